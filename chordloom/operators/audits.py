@@ -1,0 +1,121 @@
+"""Checks on landed responses and saved documents, and differences between versions."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from chordloom.functions.arrays import length_of
+from chordloom.operators.joins import attach_ends, skew_join
+from chordloom.operators.ordering import first_per_group, with_neighbour, with_position
+from chordloom.sources.documents import scan_network
+from chordloom.sources.matrices import zip_node_attributes
+from chordloom.sources.responses import readable
+from chordloom.sources.scratch import materialize
+
+
+def faulty_responses(searches: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each decoded response that is unusable or incomplete, with the first ``reason`` and its body."""
+    hit = F.get("hits", 0)
+    needed = F.array(hit["name"], hit["type"], hit["area"]["name"], hit["begin-area"]["name"])
+    lacks_field = F.exists(needed, F.isnull) | ((hit["type"] == "Person") & hit["gender"].isNull())
+    search_flaw = (
+        F.when(length_of("hits") == 0, "no_hits")
+        .when(hit["id"].isNull(), "no_id")
+        .when(lacks_field, "missing_field")
+    )
+    incomplete = F.exists("releases", lambda release: release["title"].isNull() | release["media"].isNull())
+
+    def judged(rows: DataFrame, feed: str, flaw: Column) -> DataFrame:
+        return rows.select(
+            F.lit(feed).alias("feed"),
+            F.col(f"{feed}_id").alias("response_id"),
+            "fetched_at",
+            F.coalesce("fault", flaw).alias("reason"),
+            "body",
+        )
+
+    both = judged(searches, "search", search_flaw).union(judged(pages, "page", F.when(incomplete, "missing_field")))
+    return both.where(F.col("reason").isNotNull()).dropDuplicates(["feed", "response_id"])
+
+
+def audit_documents(saves: DataFrame) -> DataFrame:
+    """Check each decoded save against the rules that a correct build keeps.
+
+    A document is one row, so it is checked in place and only the verdicts are shuffled.
+    """
+    n, matrix, ids = F.array_size("artists").cast("bigint"), F.col("matrix"), F.col("artists.id")
+
+    def throughout(values: Column, holds) -> Column:
+        return F.forall(F.transform(values, holds), lambda verdict: verdict.eqNullSafe(True))
+
+    square = throughout(matrix, lambda row: (length_of(row) == n) & throughout(row, lambda w: w >= 0))
+    symmetric = throughout(matrix, lambda row, i: throughout(row, lambda w, j: w == F.get(F.get(matrix, j), i)))
+    checks = {
+        "readable": F.col("fault").isNull(),
+        "node_count": n,
+        "square": square,
+        "is_symmetric": F.when(square, symmetric),
+        "zero_diagonal": F.when(square, throughout(matrix, lambda row, i: F.get(row, i) == 0)),
+        "counts_match": throughout(
+            F.col("artists"), lambda node: node["number_releases"] == length_of(node["record_list"])
+        ),
+        "ids_unique": F.array_size(F.array_distinct(F.array_compact(ids))) == n,
+    }
+    audited = saves.withColumn("matrix", F.col("artists.colaborations")).withColumns(checks)
+    return audited.select("save_id", "chart_id", *checks).distinct()
+
+
+def newest_save_first() -> list:
+    return [F.desc("saved_at"), F.desc("save_id")]
+
+
+def latest_saves(saves: DataFrame) -> DataFrame:
+    """Each chart's latest readable save."""
+    return first_per_group(saves.where(F.col("fault").isNull()), ["chart_id"], newest_save_first())
+
+
+def copied_value_drift(nodes: DataFrame, charts: DataFrame, matrix_rows: DataFrame) -> DataFrame:
+    """The saved ``nodes`` whose name, release count or weights differ from their chart's copy."""
+    place = ["chart_id", "idx"]
+    cards = zip_node_attributes(charts).select(
+        *place, F.col("name").alias("copied_name"), F.col("number_releases").alias("copied_count")
+    )
+    rows = matrix_rows.withColumnRenamed("row_idx", "idx").dropDuplicates(place)
+    flags = {
+        "name_differs": ~F.col("name").eqNullSafe(F.col("copied_name")),
+        "count_differs": ~F.col("number_releases").eqNullSafe(F.col("copied_count")),
+        "weights_differ": F.coalesce("colaborations", F.array()) != F.coalesce("weights", F.array()),
+    }
+    charted = skew_join(nodes, charts.select("chart_id"), ["chart_id"], "left_semi")
+    compared = charted.join(cards, place, "left").join(rows, place, "left").withColumns(flags)
+    return compared.where(F.greatest(*flags)).select(*place, "save_id", *flags)
+
+
+def weights_by_id(saves: DataFrame) -> DataFrame:
+    """The non-zero weights of readable saves between ids; an id stands where its first node does."""
+    nodes = scan_network(saves.select("save_id", "artists"))
+    places = nodes.dropna(subset="artist_id").groupBy("save_id", "artist_id").agg(F.min("idx").alias("idx"))
+    cells = nodes.select("save_id", F.col("idx").alias("i"), F.posexplode("colaborations").alias("j", "weight"))
+    cells = cells.where(F.col("weight") != 0).withColumn("j", F.col("j").cast("bigint"))
+    ids = places.withColumnRenamed("artist_id", "id")
+    return attach_ends(cells, ids, "idx", {"src": "i", "dst": "j"}, ["save_id"]).drop("i", "j")
+
+
+def version_changes(saves: DataFrame) -> DataFrame:
+    """The weights that differ between each chart's consecutive readable saves, matched by id."""
+    saves = materialize(readable(saves).dropDuplicates(["save_id"]))
+    chart = ["chart_id"]
+    history = with_position(saves.drop("artists"), "version", chart, ["saved_at", "save_id"])
+    steps = with_neighbour(history, "previous_save_id", F.col("save_id"), chart, "version", -1)
+    sides = steps.dropna(subset="previous_save_id").select(
+        "save_id", *chart, "previous_save_id", F.explode(F.array("previous_save_id", "save_id")).alias("side")
+    )
+
+    def weight_in(save: str) -> Column:
+        return F.sum(F.when(F.col("side") == F.col(save), F.col("weight")).otherwise(0))
+
+    return (
+        skew_join(weights_by_id(saves).withColumnRenamed("save_id", "side"), sides, ["side"])
+        .groupBy("save_id", "src_id", "dst_id", *chart, "previous_save_id")
+        .agg(weight_in("previous_save_id").alias("old_weight"), weight_in("save_id").alias("new_weight"))
+        .where(F.col("old_weight") != F.col("new_weight"))
+    )

@@ -1,0 +1,87 @@
+"""A Parquet table that takes upserts without being rewritten for each of them."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from chordloom.operators.joins import skew_join
+from chordloom.operators.ordering import first_per_group
+from chordloom.sources.files import is_complete, names_in
+from chordloom.sources.output import JobOutput
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """One row per ``key``, stored as numbered sets of changed rows and occasional snapshots.
+
+    An upsert costs as much as the rows it changes. A read takes, for each key, the row that comes
+    first in ``precedence``, and the latest revision among equals; if that row meets ``deleted``,
+    the key is gone. A revision counts only once it is completely written, and writing it again
+    replaces it, so a retried batch does no harm.
+    """
+
+    output: JobOutput
+    name: str
+    schema: StructType | str
+    key: Sequence[str]
+    precedence: Sequence[Column] = ()
+    deleted: Column | None = None
+    revisions_per_snapshot: int = 16
+
+    def next_revision(self) -> int:
+        latest = self._latest("changes")
+        return 0 if latest is None else latest + 1
+
+    def upsert(self, rows: DataFrame, revision: int | None = None) -> DataFrame:
+        """Store ``rows`` as ``revision``, by default the next one, and return them as stored."""
+        revision = self.next_revision() if revision is None else revision
+        stored = self.output.table(self._part("changes", revision), rows)
+        if (revision + 1) % self.revisions_per_snapshot == 0 and self._latest("snapshots") != revision:
+            self.output.table(self._part("snapshots", revision), self.read(as_of=revision))
+        return stored
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The current rows, or those that were current after revision ``as_of``."""
+        return self._winners(self._candidates(as_of))
+
+    def look_up(self, keys: DataFrame, as_of: int | None = None) -> DataFrame:
+        """The rows that match ``keys`` on some of the key columns. Only those rows are resolved."""
+        return self._winners(skew_join(self._candidates(as_of), keys, keys.columns, "left_semi"))
+
+    def _candidates(self, as_of: int | None) -> DataFrame:
+        """The newest snapshot and all later changes, superseded rows included."""
+        spark = self.output.spark
+        snapshot = self._latest("snapshots", as_of)
+        parts = [] if snapshot is None else [("snapshots", snapshot)]
+        parts += [
+            ("changes", revision)
+            for revision in self._started("changes", as_of)
+            if (snapshot is None or revision > snapshot) and self._is_complete("changes", revision)
+        ]
+        rows = spark.createDataFrame([], self.schema).limit(0).withColumn("revision", F.lit(0))
+        for kind, revision in parts:
+            part = spark.read.schema(self.schema).parquet(self.output.path(self._part(kind, revision)))
+            rows = rows.unionByName(part.withColumn("revision", F.lit(revision)))
+        return rows
+
+    def _winners(self, candidates: DataFrame) -> DataFrame:
+        rows = first_per_group(candidates, self.key, [*self.precedence, F.desc("revision")]).drop("revision")
+        return rows if self.deleted is None else rows.where(~self.deleted)
+
+    def _part(self, kind: str, revision: int) -> str:
+        return f"{self.name}/{kind}/revision={revision}"
+
+    def _is_complete(self, kind: str, revision: int) -> bool:
+        return is_complete(self.output.spark, self.output.path(self._part(kind, revision)))
+
+    def _started(self, kind: str, as_of: int | None) -> list[int]:
+        names = names_in(self.output.spark, self.output.path(f"{self.name}/{kind}"))
+        revisions = [int(name.removeprefix("revision=")) for name in names if name.startswith("revision=")]
+        return sorted(revision for revision in revisions if as_of is None or revision <= as_of)
+
+    def _latest(self, kind: str, as_of: int | None = None) -> int | None:
+        newest_first = reversed(self._started(kind, as_of))
+        return next((revision for revision in newest_first if self._is_complete(kind, revision)), None)
