@@ -1,0 +1,96 @@
+"""Estimates of closeness and betweenness, whose exact values would need all pairs of nodes."""
+
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chordloom.graph.core import Adjacency, Graph, union_all
+from chordloom.sources.scratch import discard, materialize, materialize_counted
+
+# Sketches of 2^11 registers have a standard error of 2.3%.
+SKETCH_PRECISION = 11
+SOURCES = 512
+
+# A message here costs hundreds of times more than a single number, so tasks take fewer arcs.
+_ARCS_PER_TASK = 2_000
+
+
+def neighbourhood_sizes(graph: Graph, precision: int = SKETCH_PRECISION) -> DataFrame:
+    """``degree``, and estimates of ``within_two``, ``within_three`` and ``harmonic`` closeness.
+
+    Each node holds a HyperLogLog sketch of the nodes within some distance, and merging its partners'
+    sketches widens that by one (Boldi and Vigna's HyperBall). Isolated nodes have no row.
+    """
+    degrees = materialize(graph.degrees())
+    near = graph.arcs.select(F.col("src").alias("node"), "dst").union(degrees.select("node", "node"))
+    balls = near.groupBy("node").agg(F.hll_sketch_agg("dst", precision).alias("sketch")).join(degrees, "node")
+    figures = ["degree", "others", "within_two", "within_three", "harmonic"]
+    balls = materialize(balls.select("node", "sketch", *[F.col("degree").alias(name) for name in figures]))
+    senders = balls
+    with Adjacency(graph.arcs.select("src", "dst"), graph.arc_count, _ARCS_PER_TASK) as adjacency:
+        for distance in count(2):
+            merged = (
+                union_all([balls, adjacency.send(senders.select("node", "sketch"))])
+                .groupBy("node")
+                .agg(F.hll_union_agg("sketch").alias("sketch"), *[F.max(name).alias(name) for name in figures])
+                .withColumn("added", F.greatest(F.hll_sketch_estimate("sketch") - 1 - F.col("others"), F.lit(0)))
+            )
+            others = F.col("others") + F.col("added")
+            updates = {"others": others, "harmonic": F.col("harmonic") + F.col("added") / distance}
+            updates |= {name: others for name, limit in (("within_two", 2), ("within_three", 3)) if distance <= limit}
+            widened, growing = materialize_counted(merged.withColumns(updates), F.col("added") > 0)
+            discard(balls)
+            balls = senders = widened
+            if not growing:
+                return balls.select("node", "degree", "within_two", "within_three", "harmonic")
+
+
+def _count_shortest_paths(adjacency: Adjacency, sources: DataFrame) -> list[DataFrame]:
+    """Level d lists each ``source``, the nodes at distance d, and their number of shortest ``paths``."""
+    levels = [sources.select(F.col("node").alias("source"), "node", F.lit(1.0).alias("paths"))]
+    while True:
+        arrivals = adjacency.send(levels[-1].hint("shuffle_hash")).select("source", "node", "paths")
+        # In an undirected graph, a step from one level can only lead back to that level or the one before.
+        visited = [level.select("source", "node", F.lit(True).alias("visited")) for level in levels[-2:]]
+        level, size = materialize_counted(
+            union_all([arrivals, *visited])
+            .groupBy("source", "node")
+            .agg(F.sum("paths").alias("paths"), F.count("visited").alias("visits"))
+            .where(F.col("visits") == 0)
+            .drop("visits")
+        )
+        if not size:
+            return levels
+        levels.append(level)
+
+
+def betweenness(graph: Graph, sources: int = SOURCES) -> DataFrame:
+    """Normalised ``betweenness``, estimated from the shortest paths out of a sample of nodes.
+
+    This is Brandes' accumulation for all sampled sources at once. A path counts in proportion to how
+    far along it the node lies (Geisberger et al., 2008), so the partners of a source are not overrated.
+    The error depends on ``sources`` and not on the size of the graph; with that many connected nodes
+    or fewer the result is exact. Nodes on no sampled path have no row.
+    """
+    connected, population = materialize_counted(graph.nodes.join(graph.degrees(), "node", "left_semi"))
+    sample = materialize(connected.orderBy(F.xxhash64("artist_id"), "node").limit(sources))
+    pairs = (graph.node_count - 1) * (graph.node_count - 2) / 2
+    scale = max(population / sources, 1) / max(pairs, 1)
+    shares = [sample.select("node", F.lit(0.0).alias("share"))]
+    with Adjacency(graph.arcs.select("src", "dst"), graph.arc_count, _ARCS_PER_TASK) as adjacency:
+        levels = _count_shortest_paths(adjacency, sample)
+        outer = levels[-1].withColumn("beyond", F.lit(0.0))
+        for distance in range(len(levels) - 2, 0, -1):
+            # Per path into a node: the nodes beyond it, each weighed by one over its distance.
+            beyond = (1 / (F.col("paths") * (distance + 1)) + F.col("beyond")).alias("beyond")
+            returns = adjacency.send(outer.select("source", "node", beyond).hint("shuffle_hash"))
+            outer = materialize(
+                union_all([levels[distance].withColumn("beyond", F.lit(0.0)), returns])
+                .groupBy("source", "node")
+                .agg(F.max("paths").alias("paths"), F.sum("beyond").alias("beyond"))
+                .where(F.col("paths").isNotNull())
+            )
+            discard(levels[distance])
+            shares.append(outer.select("node", (distance * F.col("paths") * F.col("beyond")).alias("share")))
+    return union_all(shares).groupBy("node").agg((F.sum("share") * scale).alias("betweenness"))
