@@ -8,6 +8,11 @@ def length_of(array: Column | str) -> Column:
     return F.coalesce(F.array_size(array), F.lit(0)).cast("bigint")
 
 
+def sum_of(array: Column | str) -> Column:
+    zero = F.lit(0).cast("bigint")
+    return F.coalesce(F.aggregate(array, zero, lambda total, value: total + F.coalesce(value, zero)), zero)
+
+
 def collect_in_order(value: Column, position: str) -> Column:
     """Aggregate ``value`` into an array ordered by ``position``, nulls kept. For bounded groups."""
     entry = F.struct(F.col(position).alias("position"), value.alias("value"))

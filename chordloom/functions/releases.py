@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chordloom.functions.arrays import length_of
+from chordloom.functions.arrays import sum_of
 
 
 def release_year(release_date: Column) -> Column:
@@ -17,13 +17,8 @@ def tracks_of(media: Column) -> Column:
 
 
 def track_count(media: Column) -> Column:
-    return _summed_lengths(media["tracks"])
+    return sum_of(F.transform(media["tracks"], F.array_size))
 
 
 def credit_count(media: Column) -> Column:
-    return _summed_lengths(tracks_of(media)["artist_credit"])
-
-
-def _summed_lengths(arrays: Column) -> Column:
-    zero = F.lit(0).cast("bigint")
-    return F.coalesce(F.aggregate(arrays, zero, lambda total, array: total + length_of(array)), zero)
+    return sum_of(F.transform(tracks_of(media)["artist_credit"], F.array_size))

@@ -5,7 +5,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chordloom.graph.core import Adjacency, Graph, union_all
+from chordloom.graph.core import Adjacency, Graph
+from chordloom.operators.joins import union_all
 from chordloom.sources.scratch import discard, materialize, materialize_counted
 
 # Sketches of 2^11 registers have a standard error of 2.3%.

@@ -9,8 +9,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chordloom.graph.core import Adjacency, Graph, union_all
-from chordloom.operators.joins import attach_ends, skew_join
+from chordloom.graph.core import Adjacency, Graph
+from chordloom.operators.joins import attach_ends, skew_join, union_all
 from chordloom.sources.scratch import discard, materialize, materialize_counted
 
 _STEPS_BEFORE_SHORTCUTS = 6

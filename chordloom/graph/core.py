@@ -2,7 +2,6 @@
 
 import math
 from dataclasses import dataclass
-from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -15,10 +14,6 @@ ARCS_PER_TASK = 20_000
 _SHARDS_PER_TASK = 4
 
 
-def union_all(tables: list[DataFrame]) -> DataFrame:
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
-
-
 def with_reverse_arcs(arcs: DataFrame) -> DataFrame:
     """Each ``src, dst`` row and its reverse, in one scan."""
     ends = F.stack(F.lit(2), "src", "dst", "dst", "src").alias("src", "dst")

@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chordloom.graph.core import Adjacency, Graph, union_all
-from chordloom.operators.joins import skew_join
+from chordloom.graph.core import Adjacency, Graph
+from chordloom.operators.joins import skew_join, union_all
 from chordloom.sources.scratch import discard, materialize, materialize_measured
 
 DAMPING = 0.85

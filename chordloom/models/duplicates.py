@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from chordloom.functions.text import fold
 from chordloom.graph.components import connected_components, relabel
-from chordloom.graph.core import union_all, with_reverse_arcs
+from chordloom.graph.core import with_reverse_arcs
 from chordloom.operators.credits import song_casts
-from chordloom.operators.joins import skew_join
+from chordloom.operators.joins import skew_join, union_all
 from chordloom.operators.roster import classify_entity
 from chordloom.operators.ties import count_edges
 from chordloom.sources.scratch import materialize

@@ -3,12 +3,10 @@
 A catalog has one row per ``owner_id`` and ``release_pos``, with ``release_id``, ``title`` and ``media``.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chordloom.operators.joins import skew_join
+from chordloom.operators.joins import skew_join, union_all
 from chordloom.operators.ordering import first_per_group, ordered_lists, top_per_group, with_position
 from chordloom.sources.responses import readable, scan_release_pages
 from chordloom.sources.scratch import materialize
@@ -59,7 +57,7 @@ def record_list(catalog: DataFrame) -> DataFrame:
 def union_batches(*batches: DataFrame) -> DataFrame:
     """Concatenate separately fetched results, duplicates kept, numbering them as ``batch_pos``."""
     numbered = [batch.withColumn("batch_pos", F.lit(n).cast("bigint")) for n, batch in enumerate(batches)]
-    return reduce(lambda log, batch: log.unionByName(batch, allowMissingColumns=True), numbered)
+    return union_all(numbered)
 
 
 def fetch_log(stored: DataFrame, pages: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chordloom.operators.joins import attach_ends, skew_join
+from chordloom.operators.layout import Diagrams
 from chordloom.operators.ordering import block_of, with_running_total
 from chordloom.sources.scratch import materialize, materialize_counted, materialize_measured
 
@@ -148,11 +149,10 @@ def untangle(order: DataFrame, links: DataFrame, nodes_per_task: int = NODES_PER
     return finished.unionByName(order)
 
 
-def reorder_nodes(nodes: DataFrame, cells: DataFrame, nodes_per_task: int = NODES_PER_TASK) -> DataFrame:
+def reorder_nodes(charts: Diagrams, nodes_per_task: int = NODES_PER_TASK) -> DataFrame:
     """Give each chart node a ``new_idx``, with the chart's crossings in the old and the new order."""
-    links = cells.select("chart_id", F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j"))
-    links = materialize(links.where(F.col("i") < F.col("j")).distinct())
-    given = nodes.select(*_NODE, "n", F.col("idx").alias("place"))
+    links = materialize(charts.pairs().where(F.col("i") < F.col("j")).select("chart_id", "i", "j"))
+    given = charts.nodes().select(*_NODE, "n", F.col("idx").alias("place"))
     improved = untangle(given, links, nodes_per_task)
     before = count_crossings(given, links).toDF("chart_id", "crossings_before")
     after = count_crossings(improved, links).toDF("chart_id", "crossings_after")

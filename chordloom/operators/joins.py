@@ -4,6 +4,7 @@ Nothing here forces a broadcast. Spark chooses one where it finds a side small e
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,11 @@ from chordloom.sources.scratch import materialize_counted
 TILE_ROWS = 256
 
 
+def union_all(tables: Sequence[DataFrame]) -> DataFrame:
+    """Concatenate tables by column name; a column that one of them lacks is null there."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
+
+
 def skew_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, which may have hot keys, to a ``lookup`` with few rows per key.
 

@@ -1,72 +1,72 @@
 """The chord layout: weights in, angles out.
 
-``nodes`` has one row per ``idx`` in 0..n-1 with its diagram's ``padding``, and ``cells`` has the
-positive weights as ``i, j, value``. The ``by`` columns tell diagrams apart; leave them out for a
-single one. Work follows nodes plus cells, never the square of the nodes.
+Nodes are numbered by ``idx`` in 0..n-1, and cells are the positive weights as ``i, j, value``.
+The ``by`` columns tell diagrams apart; they are empty for a single one. Work follows nodes plus
+cells, never the square of the nodes.
 
 Places on the circle are running totals of integer weights, turned into angles once at the end:
 
     angle = units before the place * radians_per_unit + padding * idx
+
+The functions are the single steps, and ``Diagrams`` chains them.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chordloom.functions.geometry import TOTAL_PADDING, padding_fits, partner_slot, radians_per_unit
-from chordloom.operators.joins import skew_join, with_totals
+from chordloom.operators.joins import union_all, with_totals
 from chordloom.operators.ordering import block_of, top_per_group, with_position, with_running_total
-from chordloom.sources.scratch import materialize, materialize_counted
+from chordloom.sources.scratch import materialize_counted, materialize_measured
 
 ChordOrder = Callable[[Column], Column]
 
 ANGLES = ["source_start", "source_end", "target_start", "target_end"]
 
-
-def numbered_nodes(diagrams: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The nodes of diagrams that are given by their size ``n`` and their ``padding``."""
-    indexes = F.explode(F.sequence(F.lit(0), F.col("n") - 1))
-    return diagrams.where(F.col("n") > 0).select(*by, indexes.alias("idx"), "n", "padding")
+# A diagram of this many nodes has at most 262,144 cells, which one task handles with ease.
+SMALL_DIAGRAM_NODES = 512
 
 
 def circle_of(members: DataFrame, order_by: str) -> DataFrame:
-    """Make ``members`` the nodes of one diagram, with gaps that fit however many they are."""
+    """Make ``members`` the ``n`` nodes of one diagram, with a ``padding`` that fits any number."""
     nodes, n = materialize_counted(with_position(members, "idx", (), [order_by]))
-    return nodes.withColumn("padding", F.lit(TOTAL_PADDING / max(n, 1)))
+    return nodes.withColumns({"n": F.lit(n).cast("bigint"), "padding": F.lit(TOTAL_PADDING / max(n, 1))})
 
 
 def node_strength(nodes: DataFrame, cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add the sum of each node's cells as ``strength``, 0 for isolated nodes."""
-    sums = cells.groupBy(*by, F.col("i").alias("idx")).agg(F.sum("value").alias("strength"))
+    """Add the sum of each node's distinct cells as ``strength``, 0 for isolated nodes."""
+    cells = cells.select(*by, F.col("i").alias("idx"), "j", "value").distinct()
+    sums = cells.groupBy(*by, "idx").agg(F.sum("value").alias("strength"))
     return nodes.join(sums, [*by, "idx"], "left").fillna({"strength": 0})
 
 
-def total_scale(strengths: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per diagram: ``n``, ``total`` and ``radians_per_unit``, which is null without any weight.
+def total_scale(rows: DataFrame) -> DataFrame:
+    """Add ``radians_per_unit`` to rows that carry their diagram's ``n``, ``padding`` and ``total``.
 
-    Gaps that fill the circle would turn the scale negative, so they raise an error.
+    It is null without any weight. Gaps that fill the circle would turn it negative and raise an error.
     """
-    n, total, padding = F.count("*"), F.sum("strength"), F.max("padding")
-    scale = F.when(~padding_fits(n, padding), F.raise_error("The gaps between nodes do not fit in a circle."))
-    return strengths.groupBy(*by).agg(
-        n.alias("n"),
-        total.alias("total"),
-        scale.otherwise(radians_per_unit(n, padding, total)).alias("radians_per_unit"),
-    )
+    n, padding = F.col("n"), F.col("padding")
+    scale = F.when(padding_fits(n, padding), radians_per_unit(n, padding, F.col("total")))
+    return rows.withColumn("radians_per_unit", scale.otherwise(F.raise_error("The gaps do not fit in a circle.")))
 
 
-def _angles(units: Column, width: Column, idx: str) -> dict[str, Column]:
-    gaps, scale = F.col("padding") * F.col(idx), F.col("radians_per_unit")
-    return {"start_angle": units * scale + gaps, "end_angle": (units + width) * scale + gaps}
+def _with_angles(placed: DataFrame, idx: str, width: str) -> DataFrame:
+    units, gaps, scale = F.col("units_before"), F.col("padding") * F.col(idx), F.col("radians_per_unit")
+    return total_scale(placed).withColumns(
+        {"start_angle": units * scale + gaps, "end_angle": (units + F.col(width)) * scale + gaps}
+    )
 
 
-def node_intervals(strengths: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add each node's ``start_angle`` and ``end_angle``, with the scale that they come from."""
-    strengths = materialize(strengths.drop("n"))
-    scaled = with_totals(strengths, total_scale(strengths, by), by)
-    placed = with_running_total(scaled, "units_before", F.col("strength"), by, ["idx"], block_of("idx"))
-    return placed.withColumns(_angles(F.col("units_before"), F.col("strength"), "idx"))
+def node_intervals(nodes: DataFrame, by: Sequence[str] = (), bounded: bool = False) -> DataFrame:
+    """Add ``start_angle`` and ``end_angle`` to nodes that carry ``strength``, ``n`` and ``padding``."""
+    placed = with_running_total(
+        nodes, "units_before", F.col("strength"), by, ["idx"], block_of("idx"), total="total", bounded=bounded
+    )
+    return _with_angles(placed, "idx", "strength")
 
 
 def rotate_partners(cells: DataFrame) -> DataFrame:
@@ -85,17 +85,16 @@ def with_mirror_value(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def cell_intervals(node_arcs: DataFrame, cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each cell's stretch of its node's arc, in slot order.
+def cell_intervals(cells: DataFrame, by: Sequence[str] = (), bounded: bool = False) -> DataFrame:
+    """Each cell's stretch of its node's arc, in slot order; the cells must carry ``n`` and ``padding``.
 
     The empty side of a one-way tie gets a zero-width interval, which its chord tapers to.
     """
-    row = [*by, "i"]
-    origins = node_arcs.select(*by, F.col("idx").alias("i"), "n", "padding", "radians_per_unit", "units_before")
-    slotted = rotate_partners(skew_join(with_mirror_value(cells, by).drop("mirror_value"), origins, row))
-    placed = with_running_total(slotted, "units_within", F.col("value"), row, ["slot"], block_of("slot"))
-    angles = _angles(F.col("units_before") + F.col("units_within"), F.col("value"), "i")
-    return placed.withColumns(angles).select(*by, "i", "j", "value", *angles)
+    slotted = rotate_partners(with_mirror_value(cells, [*by, "n", "padding"]).drop("mirror_value"))
+    placed = with_running_total(
+        slotted, "units_before", F.col("value"), by, ["i", "slot"], total="total", bounded=bounded
+    )
+    return _with_angles(placed, "i", "value").select(*by, "i", "j", "value", "start_angle", "end_angle")
 
 
 def mirror_cells(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -129,13 +128,12 @@ def orient_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns(sides).drop("fwd", "rev")
 
 
-def chords_of(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The oriented chords of cells, with angles if the cells have them."""
-    return orient_pairs(nonzero_pairs(mirror_cells(cells, by)))
-
-
 def rank_pairs(
-    chords: DataFrame, by: Sequence[str] = (), order: ChordOrder = F.desc, limit: int | None = None
+    chords: DataFrame,
+    by: Sequence[str] = (),
+    order: ChordOrder = F.desc,
+    limit: int | None = None,
+    bounded: bool = False,
 ) -> DataFrame:
     """Add ``chord_rank``, the drawing order from 1, and optionally keep only the first ``limit``.
 
@@ -144,7 +142,7 @@ def rank_pairs(
     """
     keys = [order(F.col("source.value") + F.col("target.value")), "i", "j"]
     if limit is None:
-        return with_position(chords, "chord_rank", by, keys, start=1)
+        return with_position(chords, "chord_rank", by, keys, start=1, bounded=bounded)
     return top_per_group(chords, "chord_rank", by, keys, limit)
 
 
@@ -158,20 +156,70 @@ def flat_chords(chords: DataFrame) -> DataFrame:
     return chords.select("*", *sides).drop("source", "target", "i", "j")
 
 
-def cell_arcs(nodes: DataFrame, cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Place the nodes on the circle, and then the cells within them."""
-    cells = materialize(cells)
-    node_arcs = node_intervals(node_strength(nodes.select(*by, "idx", "padding"), cells, by), by)
-    return cell_intervals(node_arcs, cells, by)
-
-
-def lay_out(nodes: DataFrame, cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The unranked chords of each diagram, with the value and angles of both sides."""
-    return chords_of(cell_arcs(nodes, cells, by), by)
+@dataclass(frozen=True)
+class Diagrams:
+    """Any number of diagrams of any size, ready to be laid out.
 
+    Small diagrams are partitioned by diagram once, and every later step reuses that partitioning.
+    Large ones take the same steps in blocks, so that none of them ends up in a single task.
+    """
 
-def chord_table(
-    nodes: DataFrame, cells: DataFrame, by: Sequence[str] = (), order: ChordOrder = F.desc
-) -> DataFrame:
-    """The whole layout as a flat table of ranked chords."""
-    return flat_chords(rank_pairs(lay_out(nodes, cells, by), by, order))
+    frames: DataFrame
+    cells: DataFrame
+    by: Sequence[str]
+    size_classes: Sequence[bool]
+
+    @classmethod
+    def of(
+        cls, frames: DataFrame, cells: DataFrame, by: Sequence[str], small_nodes: int = SMALL_DIAGRAM_NODES
+    ) -> Self:
+        """``frames`` has each diagram's ``n`` and ``padding``. Cells may repeat or lack a frame."""
+        frames = frames.select(*by, "n", "padding", (F.col("n") <= small_nodes).alias("is_small"))
+        frames, seen = materialize_measured(frames, every=F.bool_and("is_small"), some=F.bool_or("is_small"))
+        return cls(frames, cells, by, sorted({bool(is_small) for is_small in seen.values()}))
+
+    @classmethod
+    def single(cls, nodes: DataFrame, cells: DataFrame) -> Self:
+        """One diagram, whose ``nodes`` all carry its ``n`` and ``padding``."""
+        return cls(nodes.select("n", "padding", F.lit(False).alias("is_small")).limit(1), cells, (), [False])
+
+    def nodes(self) -> DataFrame:
+        """Each frame once per ``idx``."""
+        return self.frames.where(F.col("n") > 0).withColumn("idx", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+
+    def framed_cells(self) -> DataFrame:
+        """The cells that have a frame, with its ``n`` and ``padding``."""
+        return with_totals(self.cells.select(*self.by, "i", "j", "value"), self.frames, self.by)
+
+    def _per_size_class(self, step: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+        parts = []
+        for is_small in self.size_classes:
+            cells = self.framed_cells().where(F.col("is_small") == is_small).drop("is_small")
+            parts.append(step(cells.repartition(*self.by) if is_small else cells, is_small))
+        return union_all(parts)
+
+    def node_arcs(self) -> DataFrame:
+        """Every node with its ``strength``, its angles and the scale that they come from."""
+
+        def step(cells: DataFrame, is_small: bool) -> DataFrame:
+            nodes = self.nodes().where(F.col("is_small") == is_small).drop("is_small")
+            return node_intervals(node_strength(nodes, cells, self.by), self.by, is_small)
+
+        return self._per_size_class(step)
+
+    def cell_arcs(self) -> DataFrame:
+        """Every cell that a chord ends on, with its angles."""
+        return self._per_size_class(lambda cells, is_small: cell_intervals(cells, self.by, is_small))
+
+    def chords(self, order: ChordOrder | None = F.desc) -> DataFrame:
+        """The whole layout as a flat table of chords, ranked unless ``order`` is None."""
+
+        def step(cells: DataFrame, is_small: bool) -> DataFrame:
+            chords = orient_pairs(nonzero_pairs(mirror_cells(cell_intervals(cells, self.by, is_small), self.by)))
+            return flat_chords(rank_pairs(chords, self.by, order, bounded=is_small) if order else chords)
+
+        return self._per_size_class(step)
+
+    def pairs(self) -> DataFrame:
+        """Both directions of each pair of nodes, for work that needs no angles."""
+        return mirror_cells(self.framed_cells().select(*self.by, "i", "j", "value"), self.by)

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chordloom.functions.arrays import length_of, sum_of
 from chordloom.functions.geometry import NODE_PADDING
 from chordloom.operators.joins import attach_ends
-from chordloom.operators.layout import node_intervals, node_strength
+from chordloom.operators.layout import node_intervals
 from chordloom.operators.network import roster_cells, weight_vector
 from chordloom.operators.ordering import top_per_group
 from chordloom.operators.similarity import similar_sets
@@ -31,9 +32,10 @@ def ego_networks(edges: DataFrame, partners: int, padding: float = NODE_PADDING)
     )
     centres = others.where(F.col("idx") == 1).withColumns({"idx": F.lit(0), "artist_id": F.col("centre_id")})
     rosters = materialize(others.unionByName(centres))
-    cells = materialize(roster_cells(rosters, edges, by))
-    nodes = weight_vector(rosters, cells, by).withColumn("padding", F.lit(padding))
-    return node_intervals(node_strength(nodes, cells, by), by).select(
+    nodes = weight_vector(rosters, roster_cells(rosters, edges, by), by).withColumns(
+        {"strength": sum_of("colaborations"), "n": length_of("colaborations"), "padding": F.lit(padding)}
+    )
+    return node_intervals(nodes, by, bounded=True).select(
         "centre_id",
         "idx",
         F.col("artist_id").alias("member_id"),

@@ -24,42 +24,63 @@ def block_of(position: str) -> Column:
 
 
 def with_running_total(
-    rows: DataFrame, name: str, value: Column, by: Sequence[str], order_by: Order, block: Column | None = None
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    by: Sequence[str],
+    order_by: Order,
+    block: Column | None = None,
+    *,
+    total: str | None = None,
+    bounded: bool = False,
 ) -> DataFrame:
-    """Add the sum of ``value`` over the earlier rows of each group; it is 0 for the first row.
+    """Add the sum of ``value`` over the earlier rows of each group, and the group's ``total`` if named.
 
     ``block`` is any expression that never falls along ``order_by``. Without one, a range shuffle
     finds blocks of even size. The rows are stored first, so that both passes see the same blocks.
+    A caller that has checked that all groups are small says ``bounded`` and gets a plain window.
     """
+
+    def within(keys: Sequence[str], value: Column, order_by: Order) -> dict[str, Column]:
+        group = Window.partitionBy(*keys)
+        earlier = group.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+        sums = {name: F.coalesce(F.sum(value).over(earlier), F.lit(0))}
+        return sums | {total: F.sum(value).over(group)} if total else sums
+
+    if bounded:
+        return rows.withColumns(within(by, value, order_by))
     if block is None:
         rows, block = rows.repartitionByRange(*by, *order_by), F.spark_partition_id()
-    columns, keys = rows.columns, [*by, "_block"]
     rows, blocks = materialize_measured(
         rows.withColumn("_block", block), first=F.min("_block"), last=F.max("_block")
     )
-    total = _sum_of_earlier(value, keys, order_by)
+    keys = [*by, "_block"]
+    per_block = rows.withColumns(within(keys, value, order_by))
     if blocks["first"] == blocks["last"]:
-        return rows.select(*columns, total.alias(name))
-    offsets = (
-        rows.groupBy(*keys)
-        .agg(F.sum(value).alias("_total"))
-        .select(*keys, _sum_of_earlier(F.col("_total"), by, ["_block"]).alias("_offset"))
-        .where(F.col("_offset") != 0)
-    )
+        return per_block.drop("_block")
+    block_sums = rows.groupBy(*keys).agg(F.sum(value).alias("_sum"))
+    offsets = block_sums.withColumns(within(by, F.col("_sum"), ["_block"])).withColumnRenamed(name, "_offset")
+    if total:
+        per_block = per_block.drop(total)
+    else:
+        offsets = offsets.where(F.col("_offset") != 0)
     shifted = F.col(name) + F.coalesce("_offset", F.lit(0))
-    return rows.withColumn(name, total).join(offsets, keys, "left").select(*columns, shifted.alias(name))
-
-
-def _sum_of_earlier(value: Column, by: Sequence[str], order_by: Order) -> Column:
-    earlier = Window.partitionBy(*by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+    columns = [*rows.columns[:-1], shifted.alias(name), *([total] if total else [])]
+    return per_block.join(offsets, keys, "left").select(*columns)
 
 
 def with_position(
-    rows: DataFrame, name: str, by: Sequence[str], order_by: Order, block: Column | None = None, start: int = 0
+    rows: DataFrame,
+    name: str,
+    by: Sequence[str],
+    order_by: Order,
+    block: Column | None = None,
+    *,
+    start: int = 0,
+    bounded: bool = False,
 ) -> DataFrame:
     """Number the rows of each group from ``start``, without gaps."""
-    counted = with_running_total(rows, name, F.lit(1), by, order_by, block)
+    counted = with_running_total(rows, name, F.lit(1), by, order_by, block, bounded=bounded)
     return counted.withColumn(name, F.col(name) + start) if start else counted
 
 

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chordloom.functions.arrays import length_of
+from chordloom.functions.arrays import length_of, sum_of
 from chordloom.functions.geometry import CHORD_RADIUS, PAGE_CENTRE, lower_half, page_position
 from chordloom.operators.joins import attach_ends, skew_join
-from chordloom.operators.layout import ANGLES
+from chordloom.operators.layout import ANGLES, node_intervals
+from chordloom.sources.documents import scan_network
 from chordloom.sources.matrices import NODE_ATTRIBUTES, zip_node_attributes
 
 CARD = list(NODE_ATTRIBUTES.values())
@@ -41,12 +42,20 @@ def interval_anchors(
     return arcs.withColumns({f"{prefix}mid": mid, f"{prefix}x": x, f"{prefix}y": y})
 
 
-def node_cards(node_arcs: DataFrame, attributes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each laid-out node with the way its label faces and the values on its detail card."""
+def node_cards(node_arcs: DataFrame, attributes: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Each laid-out node with the way its label faces and the values on its detail card.
+
+    The values come from ``attributes``, unless the arcs carry them already.
+    """
+    nodes = node_arcs if attributes is None else node_arcs.join(attributes, [*by, "idx"], "left")
     faces_down = lower_half(F.col("start_angle"), F.col("end_angle")).alias("lower_half")
-    return node_arcs.join(attributes, [*by, "idx"], "left").select(
-        *by, "idx", "strength", "start_angle", "end_angle", faces_down, *CARD
-    )
+    return nodes.select(*by, "idx", "strength", "start_angle", "end_angle", faces_down, *CARD)
+
+
+def document_arcs(saves: DataFrame) -> DataFrame:
+    """The nodes of distinct checked saves with their arcs. Each diagram came in one row, so it is bounded."""
+    nodes = scan_network(saves).withColumn("strength", sum_of("colaborations")).drop("colaborations", "record_list")
+    return node_intervals(nodes, ["save_id"], bounded=True)
 
 
 def incident_edges(chords: DataFrame, requests: DataFrame) -> DataFrame:

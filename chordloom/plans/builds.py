@@ -10,7 +10,6 @@ from chordloom.functions.geometry import NODE_PADDING, padding_fits
 from chordloom.operators import layout, network, roster, views
 from chordloom.operators.catalog import attach_catalog, current_catalog, record_list
 from chordloom.operators.credits import guest_credits
-from chordloom.operators.joins import skew_join
 from chordloom.operators.ties import count_edges
 from chordloom.plans.inputs import screened_pages, screened_searches
 from chordloom.plans.responses import resolve_rosters
@@ -30,7 +29,7 @@ def _member_catalogs(members: DataFrame, output: JobOutput, input_dir: str) -> D
 def network_documents(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one JSON network document per lineup, with profiles, weight matrix and title lists."""
     output = JobOutput(spark, output_dir)
-    rosters = materialize(resolve_rosters(spark, input_dir, output.folder))
+    rosters = resolve_rosters(spark, input_dir, output.folder)
     catalogs = _member_catalogs(rosters, output, input_dir)
     cells = network.roster_cells(rosters, count_edges(guest_credits(catalogs)), _LINEUP)
     nodes = network.enrich_nodes(network.weight_vector(rosters, cells, _LINEUP), record_list(catalogs))
@@ -55,10 +54,10 @@ def lineup_chords(
 ) -> DataFrame:
     """Write each lineup's chord diagram straight from the responses; oversized lineups are set aside."""
     output = JobOutput(spark, output_dir)
-    rosters = resolve_rosters(spark, input_dir, output.folder).withColumn("padding", F.lit(padding))
-    sizes = rosters.groupBy(*_LINEUP).agg(F.count("*").alias("n"), F.lit("bad_padding").alias("reason"))
-    oversized = output.set_aside("oversized_lineups", sizes.where(~padding_fits(F.col("n"), F.lit(padding))))
-    rosters = materialize(skew_join(rosters, oversized, _LINEUP, "left_anti"))
+    rosters = resolve_rosters(spark, input_dir, output.folder)
+    frames = rosters.groupBy(*_LINEUP).agg(F.count("*").alias("n"), F.lit(padding).alias("padding"))
+    fits = padding_fits(F.col("n"), F.col("padding"))
+    output.set_aside("oversized_lineups", frames.where(~fits).withColumn("reason", F.lit("bad_padding")))
     edges = count_edges(guest_credits(_member_catalogs(rosters, output, input_dir)))
-    chords = layout.chord_table(rosters, network.roster_cells(rosters, edges, _LINEUP), _LINEUP)
-    return output.table("lineup_chords", views.chord_tooltips(chords, rosters, _LINEUP))
+    diagrams = layout.Diagrams.of(frames.where(fits), network.roster_cells(rosters, edges, _LINEUP), _LINEUP)
+    return output.table("lineup_chords", views.chord_tooltips(diagrams.chords(), rosters, _LINEUP))

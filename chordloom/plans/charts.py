@@ -22,7 +22,7 @@ def chord_table(
     if order not in CHORD_ORDERS:
         raise ValueError(f"The order must be one of {list(CHORD_ORDERS)}, not {order!r}.")
     output = JobOutput(spark, output_dir)
-    chords = layout.chord_table(*usable_charts(spark, input_dir, output), CHART, CHORD_ORDERS[order])
+    chords = usable_charts(spark, input_dir, output).chords(CHORD_ORDERS[order])
     sides = ["source_idx", "target_idx", "source_value", "target_value"]
     return output.table("chords", chords.select(*CHART, "chord_rank", *sides, *layout.ANGLES))
 
@@ -30,7 +30,7 @@ def chord_table(
 def chart_node_cards(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write what a page shows for each node: its arc, the way its label faces and its detail card."""
     output = JobOutput(spark, output_dir)
-    arcs = layout.node_intervals(layout.node_strength(*usable_charts(spark, input_dir, output), CHART), CHART)
+    arcs = usable_charts(spark, input_dir, output).node_arcs()
     return output.table("node_cards", views.node_cards(arcs, zip_node_attributes(spark, input_dir), CHART))
 
 
@@ -61,7 +61,7 @@ def zip_node_attributes(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def chord_anchors(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each chord's text id and the page positions of its two ends, between which its colour fades."""
-    chords = layout.flat_chords(layout.lay_out(*usable_charts(spark, input_dir), CHART))
+    chords = usable_charts(spark, input_dir).chords(order=None)
     for side in ("source", "target"):
         chords = views.interval_anchors(chords, f"{side}_start", f"{side}_end", f"{side}_")
     key = pair_key(F.col("source_idx"), F.col("target_idx"), prefix=CHORD_KEY_PREFIX).alias("chord_key")
@@ -71,7 +71,7 @@ def chord_anchors(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def incident_edges(spark: SparkSession, input_dir: str) -> DataFrame:
     """For every node that was asked for, the chords that touch it and the number that fade."""
-    chords = layout.flat_chords(layout.chords_of(usable_charts(spark, input_dir).cells, CHART))
+    chords = layout.flat_chords(layout.orient_pairs(usable_charts(spark, input_dir).pairs()))
     return views.incident_edges(materialize(chords), read_table(spark, input_dir, "focus_requests"))
 
 
@@ -79,4 +79,4 @@ def chart_node_order(
     spark: SparkSession, input_dir: str, nodes_per_task: int = crossings.NODES_PER_TASK
 ) -> DataFrame:
     """A new order of each chart's nodes in which fewer chords cross, with the counts before and after."""
-    return crossings.reorder_nodes(*usable_charts(spark, input_dir), nodes_per_task)
+    return crossings.reorder_nodes(usable_charts(spark, input_dir), nodes_per_task)

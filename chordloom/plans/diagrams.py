@@ -19,14 +19,14 @@ def _directed_diagram(nodes: DataFrame, label: str, flows: DataFrame) -> DataFra
     """Lay out ``flows``, whose columns are a host's ``label``, a guest's and the weight between them."""
     placed = attach_ends(flows.toDF("i", "j", "value"), nodes.select(label, "idx"), label, {"i": "i", "j": "j"})
     cells = placed.select(F.col("i_idx").alias("i"), F.col("j_idx").alias("j"), "value")
-    chords = views.label_chords(layout.flat_chords(layout.lay_out(nodes, cells)), nodes, label)
+    chords = views.label_chords(layout.Diagrams.single(nodes, cells).chords(order=None), nodes, label)
     return chords.select(f"source_{label}", f"target_{label}", "source_value", "target_value", *layout.ANGLES)
 
 
 def network_chords(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the ranked chords of the whole network, however many artists it has."""
     nodes = _artist_circle(spark, input_dir)
-    chords = layout.chord_table(nodes, network.roster_cells(nodes, catalog_edges(spark, input_dir)))
+    chords = layout.Diagrams.single(nodes, network.roster_cells(nodes, catalog_edges(spark, input_dir))).chords()
     chords = views.label_chords(chords, nodes.withColumnRenamed("artist_id", "id"), "id")
     ends = ["source_id", "target_id", "source_idx", "target_idx"]
     chords = chords.select("chord_rank", *ends, F.col("source_value").alias("weight"), *layout.ANGLES)

@@ -1,14 +1,11 @@
 """The first steps that many jobs have in common."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chordloom.graph.core import Graph
 from chordloom.operators.credits import guest_credits
-from chordloom.operators.joins import skew_join
-from chordloom.operators.layout import numbered_nodes
+from chordloom.operators.layout import Diagrams
 from chordloom.operators.ties import count_edges, directed_weights, pair_evidence, roster_edges
 from chordloom.sources.documents import decode_networks
 from chordloom.sources.matrices import USABLE_STATUSES, check_charts, scan_matrix
@@ -20,11 +17,6 @@ from chordloom.sources.tables import read_directory, read_releases, read_table
 CHART = ["chart_id"]
 
 
-class Diagrams(NamedTuple):
-    nodes: DataFrame
-    cells: DataFrame
-
-
 def read_searches(spark: SparkSession, input_dir: str) -> DataFrame:
     return decode_searches(read_table(spark, input_dir, "search_responses"))
 
@@ -87,9 +79,8 @@ def chart_checks(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def usable_charts(spark: SparkSession, input_dir: str, output: JobOutput | None = None) -> Diagrams:
     """The hand-kept charts that pass their checks. With an ``output``, the others are set aside."""
-    checks, usable = materialize(chart_checks(spark, input_dir)), F.col("status").isin(USABLE_STATUSES)
+    checks, usable = chart_checks(spark, input_dir), F.col("status").isin(USABLE_STATUSES)
     if output:
+        checks = materialize(checks)
         output.set_aside("charts", checks.where(~usable).select(*CHART, F.col("status").alias("reason")))
-    cells = scan_matrix(read_table(spark, input_dir, "matrix_rows"), CHART)
-    passed = checks.where(usable)
-    return Diagrams(numbered_nodes(passed, CHART), skew_join(cells, passed, CHART, "left_semi"))
+    return Diagrams.of(checks.where(usable), scan_matrix(read_table(spark, input_dir, "matrix_rows"), CHART), CHART)

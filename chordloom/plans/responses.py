@@ -42,9 +42,10 @@ def resolve_rosters(spark: SparkSession, input_dir: str, output_dir: str | None
     """Each lineup's searched names as a numbered roster of profiles; dropped slots are set aside."""
     output = JobOutput(spark, output_dir)
     slots = roster.best_hit(screened_searches(output, input_dir))
-    rosters = roster.lineup_rosters(slots)
+    columns = ["lineup_id", "idx", "list_pos", "artist_id", *roster.PROFILE]
+    rosters = output.table("rosters", roster.lineup_rosters(slots).select(*columns))
     output.set_aside("lineup_slots", roster.dropped_slots(slots, rosters))
-    return rosters.select("lineup_id", "idx", "list_pos", "artist_id", *roster.PROFILE)
+    return rosters
 
 
 def response_quarantine(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

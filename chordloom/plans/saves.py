@@ -7,7 +7,7 @@ from chordloom.functions.geometry import NODE_PADDING
 from chordloom.operators import audits, layout, views
 from chordloom.plans.inputs import CHART, read_saves, screened_saves
 from chordloom.sources import documents
-from chordloom.sources.matrices import USABLE_STATUSES, scan_matrix
+from chordloom.sources.matrices import USABLE_STATUSES
 from chordloom.sources.output import JobOutput
 from chordloom.sources.scratch import materialize
 from chordloom.sources.tables import read_table
@@ -29,9 +29,9 @@ def saved_network_chords(
     checked = materialize(documents.check_saves(audits.latest_saves(screened_saves(output, input_dir)), padding))
     usable = F.col("status").isin(USABLE_STATUSES)
     output.set_aside("saved_charts", checked.where(~usable).select(*CHART, "save_id", F.col("status").alias("reason")))
-    nodes = documents.scan_network(checked.where(usable))
-    chords = layout.chord_table(nodes, scan_matrix(documents.as_matrix_rows(nodes, CHART), CHART), CHART)
-    return views.chord_tooltips(chords, nodes, CHART)
+    drawn = checked.where(usable)
+    chords = layout.Diagrams.of(drawn, documents.document_cells(drawn, CHART), CHART).chords()
+    return views.chord_tooltips(chords, documents.scan_network(drawn), CHART)
 
 
 def saved_network_audit(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from chordloom.functions import geometry
 from chordloom.operators import audits, catalog, credits, layout, network, profiles, roster, ties, views
-from chordloom.plans.inputs import CHART, read_pages, read_saves, read_searches, usable_charts
+from chordloom.plans.inputs import CHART, chart_checks, read_pages, read_saves, read_searches, usable_charts
 from chordloom.sources import documents
-from chordloom.sources.matrices import USABLE_STATUSES, scan_matrix
+from chordloom.sources.matrices import USABLE_STATUSES
 from chordloom.sources.output import JobOutput
 from chordloom.sources.scratch import materialize
 from chordloom.sources.tables import read_directory, read_releases, read_table
@@ -47,12 +47,12 @@ def _stored_credits(spark: SparkSession, input_dir: str) -> DataFrame:
     return credits.flatten_credits(catalog.distinct_releases(read_releases(spark, input_dir)))
 
 
-def _strengths(spark: SparkSession, input_dir: str) -> DataFrame:
-    return layout.node_strength(*usable_charts(spark, input_dir), CHART)
+def _node_arcs(spark: SparkSession, input_dir: str) -> DataFrame:
+    return usable_charts(spark, input_dir).node_arcs()
 
 
 def _chords(spark: SparkSession, input_dir: str) -> DataFrame:
-    return layout.chords_of(usable_charts(spark, input_dir).cells, CHART)
+    return layout.orient_pairs(usable_charts(spark, input_dir).pairs())
 
 
 def best_hit(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -168,18 +168,18 @@ def write_network(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 def node_strength(spark: SparkSession, input_dir: str) -> DataFrame:
     """The sum of each node's matrix row, in every usable chart."""
-    return _strengths(spark, input_dir).drop("n", "padding")
+    return _node_arcs(spark, input_dir).select(*CHART, "idx", "strength")
 
 
 def total_scale(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each usable chart's size, total weight and radians per unit."""
-    return layout.total_scale(_strengths(spark, input_dir), CHART)
+    usable = chart_checks(spark, input_dir).where(F.col("status").isin(USABLE_STATUSES))
+    return layout.total_scale(usable).select(*CHART, "n", "total", "radians_per_unit")
 
 
 def node_intervals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each chart node's arc, with the units of weight that lie before it."""
-    arcs = layout.node_intervals(_strengths(spark, input_dir), CHART)
-    return arcs.select(*CHART, "idx", "units_before", "start_angle", "end_angle")
+    return _node_arcs(spark, input_dir).select(*CHART, "idx", "units_before", "start_angle", "end_angle")
 
 
 def lower_half(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -195,14 +195,13 @@ def interval_anchors(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def rotate_partners(spark: SparkSession, input_dir: str) -> DataFrame:
     """The slot of each positive cell within its node, in every usable chart."""
-    nodes, cells = usable_charts(spark, input_dir)
-    sized = cells.join(nodes.withColumnRenamed("idx", "i"), [*CHART, "i"])
-    return layout.rotate_partners(sized).select(*CHART, "i", "j", "slot")
+    slotted = layout.rotate_partners(usable_charts(spark, input_dir).framed_cells())
+    return slotted.select(*CHART, "i", "j", "slot").distinct()
 
 
 def cell_intervals(spark: SparkSession, input_dir: str) -> DataFrame:
     """The interval of each cell that a chord ends on."""
-    return layout.cell_arcs(*usable_charts(spark, input_dir), CHART)
+    return usable_charts(spark, input_dir).cell_arcs()
 
 
 def mirror_cells(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -215,7 +214,7 @@ def mirror_cells(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def nonzero_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each pair of chart nodes that has weight in either direction, with both weights."""
-    pairs = layout.nonzero_pairs(layout.mirror_cells(usable_charts(spark, input_dir).cells, CHART))
+    pairs = layout.nonzero_pairs(usable_charts(spark, input_dir).pairs())
     return pairs.select(*CHART, "i", "j", *[F.col(f"{side}.value").alias(f"{side}_value") for side in ("fwd", "rev")])
 
 
@@ -238,8 +237,6 @@ def pair_key(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def node_cards(spark: SparkSession, input_dir: str, padding: float = geometry.NODE_PADDING) -> DataFrame:
     """Arcs and detail cards of each chart's newest saved document, in place of its hand-kept lists."""
-    saves = documents.check_saves(materialize(audits.latest_saves(read_saves(spark, input_dir).drop("body"))), padding)
-    nodes = materialize(documents.scan_network(saves.where(F.col("status").isin(USABLE_STATUSES))))
-    cells = scan_matrix(documents.as_matrix_rows(nodes, CHART), CHART)
-    strengths = layout.node_strength(nodes.select(*CHART, "idx", "padding"), cells, CHART)
-    return views.node_cards(layout.node_intervals(strengths, CHART), nodes, CHART)
+    saves = documents.check_saves(audits.latest_saves(read_saves(spark, input_dir)), padding)
+    arcs = views.document_arcs(saves.where(F.col("status").isin(USABLE_STATUSES)))
+    return views.node_cards(arcs, by=CHART)

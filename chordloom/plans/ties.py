@@ -74,7 +74,7 @@ def top_pairs(spark: SparkSession, input_dir: str, limit: int = 100) -> DataFram
     """The heaviest collaborations of the whole network; the source is the side that hosts more."""
     directory = read_directory(spark, input_dir).select("artist_id", "name")
     cells = ties.roster_arcs(directory, read_releases(spark, input_dir)).toDF("i", "j", "value")
-    pairs = layout.flat_chords(layout.rank_pairs(layout.chords_of(cells), limit=limit))
+    pairs = layout.flat_chords(layout.rank_pairs(layout.orient_pairs(layout.mirror_cells(cells)), limit=limit))
     return attach_ends(pairs, directory, "artist_id", {"source": "source_idx", "target": "target_idx"}).select(
         F.col("chord_rank").alias("pair_rank"),
         F.col("source_idx").alias("source_id"),

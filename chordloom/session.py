@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Loops repeat more generated stages than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

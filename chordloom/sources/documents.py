@@ -1,12 +1,13 @@
 """The two file forms of a network: one JSON document per network, or one JSON line per node."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chordloom.functions.arrays import collect_in_order
-from chordloom.sources.matrices import check_charts
+from chordloom.functions.arrays import collect_in_order, length_of
+from chordloom.functions.geometry import padding_fits
+from chordloom.sources.matrices import scan_matrix
 from chordloom.sources.output import write_json_lines
 from chordloom.sources.responses import decode_body, read_landed_files, readable
 
@@ -50,17 +51,31 @@ def read_network_files(spark: SparkSession, path: str) -> DataFrame:
     return scan_network(readable(decode_networks(read_landed_files(spark, path))))
 
 
-def as_matrix_rows(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
-    """View the nodes of documents as the rows of weight matrices."""
-    return nodes.select(*by, F.col("idx").alias("row_idx"), F.col("colaborations").alias("weights"))
+def document_cells(documents: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The positive cells of the documents' weight matrices."""
+    rows = documents.select(*by, F.posexplode("artists.colaborations").alias("row_idx", "weights"))
+    return scan_matrix(rows.withColumn("row_idx", F.col("row_idx").cast("bigint")), by)
 
 
 def check_saves(saves: DataFrame, padding: float) -> DataFrame:
-    """Add a chart ``status`` to distinct decoded saves; that of an unreadable one is its fault."""
-    by = ["save_id"]
-    settings = saves.withColumn("padding", F.lit(padding)).withColumnRenamed("fault", "unreadable")
-    checked = check_charts(settings, as_matrix_rows(scan_network(saves), by), by)
-    return checked.withColumn("status", F.coalesce("unreadable", "status")).drop("unreadable")
+    """Add ``n``, ``padding`` and a chart ``status`` to decoded saves; an unreadable one keeps its fault.
+
+    A document is one row, so this needs no shuffle.
+    """
+    matrix, n = F.col("artists.colaborations"), length_of("artists")
+
+    def any_weight(test: Callable[[Column], Column]) -> Column:
+        return F.exists(matrix, lambda row: F.exists(row, test))
+
+    status = (
+        F.when(F.exists(matrix, lambda row: length_of(row) != n), "not_square")
+        .when(any_weight(lambda weight: weight.isNull() | (weight < 0)), "bad_weight")
+        .when(~padding_fits(n, F.lit(padding)), "bad_padding")
+        .when(any_weight(lambda weight: weight > 0), "ok")
+        .when(n == 0, "no_rows")
+        .otherwise("all_zero")
+    )
+    return saves.withColumns({"n": n, "padding": F.lit(padding), "status": F.coalesce("fault", status)})
 
 
 def nest_document(

@@ -64,9 +64,9 @@ def check_charts(settings: DataFrame, rows: DataFrame, by: Sequence[str]) -> Dat
 
 
 def scan_matrix(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The positive cells of each matrix, once each, as ``i, j, value``."""
+    """The positive cells of each matrix as ``i, j, value``; a repeated row repeats its cells."""
     cells = rows.select(*by, F.col("row_idx").alias("i"), F.posexplode("weights").alias("j", "value"))
-    return cells.where(F.col("value") > 0).withColumn("j", F.col("j").cast("bigint")).distinct()
+    return cells.where(F.col("value") > 0).withColumn("j", F.col("j").cast("bigint"))
 
 
 def zip_node_attributes(charts: DataFrame) -> DataFrame:

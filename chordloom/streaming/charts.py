@@ -6,14 +6,11 @@ from pyspark.sql import functions as F
 from chordloom.functions.arrays import collect_in_order
 from chordloom.functions.geometry import NODE_PADDING
 from chordloom.operators.audits import newest_save_first
-from chordloom.operators.joins import skew_join
-from chordloom.operators.layout import node_intervals, node_strength
 from chordloom.operators.ordering import first_per_group
-from chordloom.operators.views import answer_requests
-from chordloom.sources.documents import as_matrix_rows, check_saves, decode_networks, scan_network
+from chordloom.operators.views import answer_requests, document_arcs
+from chordloom.sources.documents import check_saves, decode_networks
 from chordloom.sources.files import exists
 from chordloom.sources.keyed_table import KeyedTable
-from chordloom.sources.matrices import scan_matrix
 from chordloom.sources.output import JobOutput
 from chordloom.sources.responses import drop_readable_bodies
 from chordloom.sources.scratch import materialize
@@ -31,24 +28,20 @@ def live_chart_nodes(saves: DataFrame, output: JobOutput, padding: float = NODE_
     only as many nodes can be drawn as there are gaps in a circle.
     """
     table = KeyedTable(output, "live_chart_nodes", _LAYOUT, ["chart_id"], newest_save_first())
-    by, drawable = ["save_id"], F.col("status") == "ok"
+    checked, drawable = check_saves(drop_readable_bodies(decode_networks(saves)), padding), F.col("status") == "ok"
 
     def apply(batch: DataFrame, number: int) -> None:
-        batch = materialize(batch.dropDuplicates(by), output.spark)
-        checked = materialize(check_saves(batch, padding))
-        rejects = checked.where(~drawable).select(*_SAVE, F.col("status").alias("reason"), "body")
-        output.set_aside(f"live_chart_nodes/batch={number}", rejects)
-        nodes = scan_network(first_per_group(checked.where(drawable), ["chart_id"], newest_save_first()))
-        arcs = node_intervals(
-            node_strength(nodes.select(*_SAVE, "idx", "name", "padding"), scan_matrix(as_matrix_rows(nodes, by), by), by), by
-        )
+        batch = materialize(batch, output.spark)
+        rejects = batch.where(~drawable).select(*_SAVE, F.col("status").alias("reason"), "body")
+        output.set_aside(f"live_chart_nodes/batch={number}", rejects.dropDuplicates(["save_id"]))
+        arcs = document_arcs(first_per_group(batch.where(drawable), ["chart_id"], newest_save_first()))
         node = F.struct("idx", "name", "strength", "start_angle", "end_angle")
         table.upsert(arcs.groupBy(*_SAVE).agg(collect_in_order(node, "idx").alias("nodes")), number)
 
     def read() -> DataFrame:
         return table.read().select("chart_id", "save_id", F.inline("nodes"))
 
-    return LiveTable(batch_writer(drop_readable_bodies(decode_networks(saves)), output, table.name, apply), read)
+    return LiveTable(batch_writer(checked, output, table.name, apply), read)
 
 
 def live_focus_answers(requests: DataFrame, charts: DataFrame, output: JobOutput) -> LiveTable:
