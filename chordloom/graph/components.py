@@ -13,7 +13,7 @@ from chordloom.graph.core import Adjacency, Graph
 from chordloom.operators.joins import attach_ends, skew_join, union_all
 from chordloom.sources.scratch import discard, materialize, materialize_counted
 
-_STEPS_BEFORE_SHORTCUTS = 6
+_STEPS_BEFORE_SHORTCUTS = 2
 
 
 def relabel(rows: DataFrame, mapping: DataFrame, *columns: str) -> DataFrame:
@@ -120,6 +120,12 @@ def _lowest_in_reach(arcs: DataFrame, arc_count: int) -> DataFrame:
                 return labels.drop("changed")
 
 
+def _without_dead_ends(arcs: DataFrame) -> DataFrame:
+    """Drop arcs from a node that nothing enters or to one that nothing leaves; no cycle holds them."""
+    entered = skew_join(arcs, arcs.select(F.col("dst").alias("src")).distinct(), ["src"], "left_semi")
+    return skew_join(entered, arcs.select(F.col("src").alias("dst")).distinct(), ["dst"], "left_semi")
+
+
 def strong_components(graph: Graph) -> DataFrame:
     """Map nodes to the lowest node of their strong component; a node on no cycle may have no row.
 
@@ -134,7 +140,7 @@ def strong_components(graph: Graph) -> DataFrame:
         regions = labels.where(~settled).select("node", F.struct("upstream", "downstream").alias("region"))
         inside = attach_ends(arcs, regions, "node", {"src": "src", "dst": "dst"})
         inside = inside.where(F.col("src_region") == F.col("dst_region")).select("src", "dst")
-        inside, remaining = materialize_counted(inside)
+        inside, remaining = materialize_counted(_without_dead_ends(materialize(inside)))
         discard(arcs)
         arcs = inside
         if remaining < 2:

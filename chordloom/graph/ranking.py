@@ -1,5 +1,6 @@
 """Scores that flow along arcs: PageRank, its personalised form, and hubs and authorities."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +26,12 @@ def _summed(flows: DataFrame) -> DataFrame:
 
 
 def _walk(
-    graph: Graph, restarts: DataFrame, damping: float, tolerance: float, norm: Callable[[Column], Column]
+    graph: Graph,
+    restarts: DataFrame,
+    restart_count: int,
+    damping: float,
+    tolerance: float,
+    norm: Callable[[Column], Column],
 ) -> DataFrame:
     """The share of time at each node of a walk that jumps to any of ``restarts`` with equal chance.
 
@@ -33,35 +39,42 @@ def _walk(
     for any positive inflow, so dead ends need no pass of their own. The inflow is tuned to replace
     what leaks, which speeds convergence. One step's change, measured by ``norm`` and divided by
     the inflow, bounds the error.
+
+    Groups without a way out leave an error that shrinks by exactly the damping in each step. Once
+    that is all that remains, it is extrapolated away (Haveliwala et al., 2003).
     """
     chance = (damping * F.col("weight") / F.col("strength")).alias("weight")
     moves = skew_join(graph.arcs, graph.degrees().withColumnRenamed("node", "src"), ["src"])
     moves = materialize(moves.select("src", "dst", chance))
-    scores, inflow = restarts.select("node", F.lit(1.0).alias("score")), 1 - damping
+    start = stored = restarts.select("node", F.lit(1.0).alias("score"))
+    inflow, last_error, slowest_decay = 1 - damping, math.inf, damping**STEPS_PER_PLAN
     with Adjacency(moves, graph.arc_count) as adjacency:
         while True:
-            jumps, before = restarts.select("node", F.lit(inflow).alias("score")), scores
+            jumps, before = restarts.select("node", F.lit(inflow).alias("score")), start
             for _ in range(STEPS_PER_PLAN - 1):
                 before = _summed(_flow(adjacency, before).union(jumps))
-            compared = union_all([_flow(adjacency, before), jumps, before.withColumnRenamed("score", "before")])
-            after = compared.fillna(0.0, ["score", "before"]).groupBy("node")
+            parts = [_flow(adjacency, before), jumps, before.toDF("node", "before"), start.toDF("node", "start")]
+            sums = [F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in ("score", "before", "start")]
             after, seen = materialize_measured(
-                after.agg(F.sum("score").alias("score"), F.sum("before").alias("before")),
+                union_all(parts).groupBy("node").agg(*sums),
                 mass=F.sum("score"),
                 mass_before=F.sum("before"),
                 change=norm(F.abs(F.col("score") - F.col("before"))),
             )
-            discard(scores)
-            scores = after
+            discard(stored)
             # Scaling to a sum of 1 can double the error.
-            if not seen["change"] or 2 * seen["change"] / inflow <= tolerance:
-                return scores.select("node", (F.col("score") / F.lit(seen["mass"])).alias("score"))
-            inflow += seen["mass_before"] - seen["mass"]
+            stored, score, error = after, F.col("score"), 2 * (seen["change"] or 0.0) / inflow
+            if error <= tolerance:
+                return stored.select("node", (score / F.lit(seen["mass"])).alias("score"))
+            if math.isclose(error / last_error, slowest_decay, rel_tol=0.1):
+                score = F.greatest((score - slowest_decay * F.col("start")) / (1 - slowest_decay), F.lit(0.0))
+            start, last_error = stored.select("node", score.alias("score")), error
+            inflow += (seen["mass_before"] - seen["mass"]) / restart_count
 
 
 def page_rank(graph: Graph, damping: float = DAMPING, tolerance: float = 9e-4) -> DataFrame:
     """Weighted PageRank of every node, each within the relative ``tolerance`` of its limit."""
-    return _walk(graph, graph.nodes, damping, tolerance, F.max)
+    return _walk(graph, graph.nodes, graph.node_count, damping, tolerance, F.max)
 
 
 def personal_rank(graph: Graph, focus: DataFrame, damping: float = DAMPING, tolerance: float = 9e-4) -> DataFrame:
@@ -69,7 +82,7 @@ def personal_rank(graph: Graph, focus: DataFrame, damping: float = DAMPING, tole
 
     The absolute errors of all nodes add up to at most ``tolerance``.
     """
-    return _walk(graph, focus, damping, tolerance, F.sum)
+    return _walk(graph, focus, 1, damping, tolerance, F.sum)
 
 
 def hubs_and_authorities(graph: Graph, iterations: int) -> DataFrame:

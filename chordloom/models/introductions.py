@@ -67,7 +67,8 @@ def introductions(edges: DataFrame, count: int, through_partners: bool = True) -
     )
 
 
-def _best(offers: DataFrame, score: Column, count: int) -> DataFrame:
+def best_introductions(offers: DataFrame, score: Column, count: int) -> DataFrame:
+    """Each artist's ``count`` strangers with the highest ``score`` over their introductions."""
     pairs = offers.groupBy("artist_id", "suggested_id", "suggested_degree").agg(F.max(score).alias("score"))
     order = [F.desc("score"), F.desc("suggested_degree"), "suggested_id"]
     return top_per_group(pairs, "suggestion_rank", ["artist_id"], order, count).select(
@@ -85,14 +86,14 @@ def suggest_collaborators(evidence: DataFrame, cutoff_year: int, horizon: int, c
     examples = examples.join(pairs_between(evidence, earlier, cutoff_year), PAIR, "left")
     fallback = {"popularity": 0.5, "circle_size": -0.5}
     model = fit_logistic(examples, _features(), F.col("together"), fallback, non_negative=["popularity"])
-    return _best(introductions(edges_before(evidence, cutoff_year), count), model.probability(), count)
+    return best_introductions(introductions(edges_before(evidence, cutoff_year), count), model.probability(), count)
 
 
 def suggestion_recall(suggestions: DataFrame, evidence: DataFrame, cutoff_year: int, count: int) -> DataFrame:
     """One row: the share of later new pairs that was suggested, beside that of suggesting by degree."""
     past = edges_before(evidence, cutoff_year)
     new_pairs = within_roster(pairs_between(evidence, cutoff_year).join(past, PAIR, "left_anti"), degrees(past), PAIR)
-    baseline = _best(introductions(past, count, through_partners=False), F.col("suggested_degree"), count)
+    baseline = best_introductions(introductions(past, count, through_partners=False), F.col("suggested_degree"), count)
     methods = {"share_found": suggestions, "baseline_share_found": baseline}
     for name, suggested in methods.items():
         found = suggested.select(*unordered_pair("artist_id", "suggested_id"), F.lit(1).alias(name)).distinct()

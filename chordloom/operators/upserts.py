@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from chordloom.operators.credits import guest_credits
 from chordloom.operators.joins import skew_join
 from chordloom.operators.ordering import first_per_group
+from chordloom.operators.profiles import newest_sighting_first
+from chordloom.operators.roster import PROFILE
 from chordloom.operators.ties import PAIR, host_and_guest, symmetrize, within_roster
 from chordloom.sources.keyed_table import KeyedTable
+from chordloom.sources.output import JobOutput
 from chordloom.sources.responses import readable, scan_release_pages
 from chordloom.sources.scratch import materialize
+from chordloom.sources.tables import SCHEMAS
 
 RELEASE = ["owner_id", "release_id"]
 _VERSION = [*RELEASE, "release_pos", "title", "release_date", "media", "fetched_at", "page_id"]
@@ -33,6 +37,25 @@ def page_versions(pages: DataFrame) -> DataFrame:
     return scan_release_pages(readable(pages)).select(*_VERSION)
 
 
+def catalog_table(output: JobOutput) -> KeyedTable:
+    """The merged catalogs: the newest version of each owner's release."""
+    schema = f"{SCHEMAS['releases']}, page_id bigint"
+    return KeyedTable(output, "merged_catalog", schema, RELEASE, newest_version_first())
+
+
+def artist_table(output: JobOutput) -> KeyedTable:
+    """The merged directory: each artist's newest profile, and the sighting that it comes from."""
+    profile = ", ".join(f"{name} string" for name in ("artist_id", *PROFILE))
+    schema = f"{profile}, fetched_at timestamp_ntz, search_id bigint, hit_pos bigint"
+    return KeyedTable(output, "merged_artists", schema, ["artist_id"], newest_sighting_first())
+
+
+def edge_table(output: JobOutput) -> KeyedTable:
+    """The refreshed edges; a weight of 0 deletes one."""
+    schema = "a_id string, b_id string, weight bigint"
+    return KeyedTable(output, "refreshed_edges", schema, PAIR, deleted=F.col("weight") == 0)
+
+
 def merge_into(table: KeyedTable, start: DataFrame, incoming: DataFrame) -> DataFrame:
     """Upsert the best of ``incoming`` per key, creating the table from ``start`` if it is new."""
     if table.next_revision() == 0:

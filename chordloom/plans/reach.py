@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chordloom.graph import centrality, paths, ranking
+from chordloom.graph import betweenness, closeness, paths, ranking
 from chordloom.graph.core import Graph
 from chordloom.operators.credits import guest_credits
 from chordloom.operators.roster import best_hit, nominees
@@ -64,11 +64,11 @@ def approx_closeness(spark: SparkSession, input_dir: str) -> DataFrame:
     """About how much of the network lies within two and three steps of each artist, and how near."""
     graph = undirected_graph(spark, input_dir)
     figures = ["degree", "within_two", "within_three", "harmonic"]
-    return graph.per_artist(centrality.neighbourhood_sizes(graph)).select("artist_id", *figures).fillna(0, figures)
+    return graph.per_artist(closeness.neighbourhood_sizes(graph)).select("artist_id", *figures).fillna(0, figures)
 
 
-def broker_scores(spark: SparkSession, input_dir: str, sources: int = centrality.SOURCES) -> DataFrame:
+def broker_scores(spark: SparkSession, input_dir: str, pairs: int = betweenness.SAMPLED_PAIRS) -> DataFrame:
     """Which artists bridge scenes: an estimate of the share of shortest chains through each."""
     graph = undirected_graph(spark, input_dir)
-    scores = graph.per_artist(centrality.betweenness(graph, sources))
+    scores = graph.per_artist(betweenness.estimate_betweenness(graph, pairs))
     return scores.select("artist_id", "betweenness").fillna({"betweenness": 0.0})

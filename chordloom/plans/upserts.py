@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from chordloom.functions.releases import track_count
 from chordloom.operators import upserts
-from chordloom.operators.profiles import newest_sighting_first, sightings
+from chordloom.operators.profiles import sightings
 from chordloom.operators.roster import PROFILE
 from chordloom.operators.ties import PAIR, roster_edges
 from chordloom.plans.inputs import read_pages, read_searches, screened_pages
-from chordloom.sources.keyed_table import KeyedTable
 from chordloom.sources.output import JobOutput
 from chordloom.sources.scratch import materialize
 from chordloom.sources.tables import read_directory, read_releases
@@ -25,8 +24,7 @@ def catalog_upsert(spark: SparkSession, input_dir: str, output_dir: str | None =
     incoming = upserts.page_versions(screened_pages(output, input_dir))
     nameless = incoming.where(F.col("release_id").isNull()).dropDuplicates(["page_id", "release_pos"])
     output.set_aside("releases_without_id", nameless.withColumn("reason", F.lit("no_id")))
-    table = KeyedTable(output, "merged_catalog", stored.schema, upserts.RELEASE, upserts.newest_version_first())
-    merged = upserts.merge_into(table, stored, incoming.dropna(subset="release_id"))
+    merged = upserts.merge_into(upserts.catalog_table(output), stored, incoming.dropna(subset="release_id"))
     known = stored.select(*upserts.RELEASE, F.lit(True).alias("known")).distinct()
     action = F.when(F.col("known").isNull(), "inserted").when(F.col("page_id").isNotNull(), "replaced")
     return merged.join(known, upserts.RELEASE, "left").select(
@@ -45,10 +43,7 @@ def artist_upsert(spark: SparkSession, input_dir: str, output_dir: str | None =
     Later runs on the same output folder merge into the table that is already there.
     """
     directory, seen = read_directory(spark, input_dir), sightings(read_searches(spark, input_dir))
-    output = JobOutput(spark, output_dir)
-    table = KeyedTable(output, "merged_artists", seen.schema, ["artist_id"], newest_sighting_first())
-    never_sighted = directory.unionByName(seen.limit(0), allowMissingColumns=True)
-    merged = upserts.merge_into(table, never_sighted, seen)
+    merged = upserts.merge_into(upserts.artist_table(JobOutput(spark, output_dir)), directory, seen)
     profile, before = F.struct(*PROFILE), F.col("before")
     action = F.when(before.isNull(), "inserted").when(before != profile, "updated").otherwise("unchanged")
     return merged.join(directory.select("artist_id", profile.alias("before")), "artist_id", "left").select(
@@ -70,7 +65,7 @@ def edge_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = N
     directory, catalog = read_directory(spark, input_dir), read_releases(spark, input_dir)
     old = roster_edges(directory, catalog).select(*PAIR, "weight")
     output = JobOutput(spark, output_dir)
-    table = KeyedTable(output, "refreshed_edges", old.schema, PAIR, deleted=F.col("weight") == 0)
+    table = upserts.edge_table(output)
     incoming = materialize(upserts.page_versions(read_pages(spark, input_dir)).dropna(subset="release_id"))
     shifts = upserts.weight_shifts(upserts.stored_versions(catalog), incoming)
     changes = output.table("edge_changes", upserts.edge_changes(table.upsert(old, 0), shifts, directory))
