@@ -5,9 +5,11 @@ import pytest
 
 from chordloom.session import build_session
 from chordloom.sources.scratch import scratch_scope
-from tests.odd_tables import odd_tables
+from tests.odd_tables import odd_shapes, odd_tables
 from tests.tables import write_tables
 
+DEFAULT_SAMPLE = "sf0.01"
+
 # Test tables are tiny, so compiling code for each stage would take longer than running it.
 SMALL_DATA_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -20,6 +22,10 @@ SMALL_DATA_SETTINGS = {
 }
 
 
+def pytest_addoption(parser):
+    parser.addoption("--sample", default=DEFAULT_SAMPLE, help="the folder of TEST_DATA_DIR to use as sample tables")
+
+
 @pytest.fixture(scope="session")
 def session():
     started = build_session("local[*]", SMALL_DATA_SETTINGS)
@@ -39,8 +45,8 @@ def data_dir() -> Path:
 
 
 @pytest.fixture(scope="session")
-def sample_dir(data_dir) -> str:
-    return str(data_dir / "sf0.01")
+def sample_dir(data_dir, pytestconfig) -> str:
+    return str(data_dir / pytestconfig.getoption("--sample", DEFAULT_SAMPLE))
 
 
 @pytest.fixture(scope="session")
@@ -51,3 +57,8 @@ def odd_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def shapes_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("shapes"), **odd_shapes())

@@ -4,9 +4,10 @@ Everything here, the deliberately corrupted bodies included, is made up for the
 """
 
 import json
+from itertools import combinations, pairwise
 from random import Random
 
-from tests.tables import artist, at, hit, matrix, page, release, search, track
+from tests.tables import artist, at, hit, matrix, network_tables, page, release, search, track
 
 IDS = [f"id{n:02}" for n in range(22)]
 KNOWN_IDS = IDS[:18]
@@ -126,3 +127,17 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         "supplier": [dict(s_suppkey=n, s_name=make.sometimes(f"Supplier {n}")) for n in range(7)],
         "lineitem": make.with_repeats([make.line_item() for _ in range(90)]),
     }
+
+
+def odd_shapes() -> dict[str, list[dict]]:
+    """A network of awkward parts: a chain, a one-way ring, linked cycles, a clique, a star and loners."""
+    make = Random(1)
+    ids = [f"id{n:02}" for n in range(56)]
+    make.shuffle(ids)
+    chain, ring, clique, star, cycles = ids[:11], ids[11:29], ids[29:34], ids[34:40], ids[40:49]
+    links = [*pairwise(chain), *pairwise([*ring, ring[0]]), *combinations(clique, 2), (clique[0], star[1])]
+    links += [(star[0], leaf) for leaf in star[1:]] + [(ids[49], ids[50]), (ids[51], ids[52]), (ids[52], ids[51])]
+    links += [*pairwise(cycles), *[(cycles[n + 2], cycles[n]) for n in (0, 3, 6)]]
+    tables = network_tables(ids, {link: make.choice([1, 1, 2, 3]) for link in links} | {(chain[0], chain[1]): 20})
+    tables["releases"] += [release(ids[55], 0, "Alone", track(ids[55], "stranger", None)), *tables["releases"][:9]]
+    return tables

@@ -14,7 +14,8 @@ def test_odd_tables(spark, odd_dir, name):
     job = EXACT_JOBS[name]
     # The odd tables hold a clock time that this zone skips, which must not matter.
     with settings(spark, {"spark.sql.session.timeZone": "Europe/Madrid"}):
-        assert_matches_sql(job(spark, odd_dir), sql_of(job), odd_dir)
+        rows = assert_matches_sql(job(spark, odd_dir), sql_of(job), odd_dir)
+    assert rows > 0
 
 
 @pytest.mark.parametrize("name", [*WHOLE_BUILDS, "network_backbone", "similar_artists", "fuzzy_name_matches"])
