@@ -8,8 +8,8 @@ taken for one artist only if they also have the same type and gender and share a
 * ``title``: both catalogs hold the same title, and both artists have the same country.
 * ``home``: both have the same country and home city.
 
-Names and homes that searches reported count beside those in the directory. An entry that is
-credited on one track together with a namesake is evidently someone else, and is never merged.
+An entry goes by two profiles: the directory's, and the newest one that a search reported. An entry
+that is credited on one track together with a namesake is evidently someone else, and is never merged.
 """
 
 from pyspark.sql import DataFrame
@@ -20,6 +20,8 @@ from chordloom.graph.components import connected_components, relabel
 from chordloom.graph.core import with_reverse_arcs
 from chordloom.operators.credits import song_casts
 from chordloom.operators.joins import skew_join, union_all
+from chordloom.operators.ordering import first_per_group
+from chordloom.operators.profiles import newest_sighting_first
 from chordloom.operators.roster import classify_entity
 from chordloom.operators.ties import count_edges
 from chordloom.sources.scratch import materialize
@@ -66,7 +68,8 @@ def resolve_duplicates(directory: DataFrame, catalog: DataFrame, sightings: Data
     its lowest holder, so a name that thousands share never turns into pairs.
     """
     columns = ["artist_id", "name", "country", "city"]
-    profiles = materialize(directory.select(*columns).union(sightings.select(*columns)).distinct())
+    newest = first_per_group(sightings, ["artist_id"], newest_sighting_first())
+    profiles = materialize(directory.select(*columns).union(newest.select(*columns)))
     namesakes = _namesakes(directory, profiles)
     clues = _clues(namesakes, profiles, catalog)
     shared = clues.groupBy("mark").agg(F.min("artist_id").alias("dst"), F.count("*").alias("holders"))

@@ -40,33 +40,32 @@ def with_running_total(
     finds blocks of even size. The rows are stored first, so that both passes see the same blocks.
     A caller that has checked that all groups are small says ``bounded`` and gets a plain window.
     """
-
-    def within(keys: Sequence[str], value: Column, order_by: Order) -> dict[str, Column]:
-        group = Window.partitionBy(*keys)
-        earlier = group.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
-        sums = {name: F.coalesce(F.sum(value).over(earlier), F.lit(0))}
-        return sums | {total: F.sum(value).over(group)} if total else sums
-
+    columns = [*rows.columns, name, *([F.col("_total").alias(total)] if total else [])]
     if bounded:
-        return rows.withColumns(within(by, value, order_by))
-    if block is None:
+        return _with_sums(rows, value, by, order_by, name, "_total").select(*columns)
+    by_ranges, keys = block is None, [*by, "_block"]
+    if by_ranges:
         rows, block = rows.repartitionByRange(*by, *order_by), F.spark_partition_id()
-    rows, blocks = materialize_measured(
-        rows.withColumn("_block", block), first=F.min("_block"), last=F.max("_block")
-    )
-    keys = [*by, "_block"]
-    per_block = rows.withColumns(within(keys, value, order_by))
+    rows, blocks = materialize_measured(rows.withColumn("_block", block), first=F.min("_block"), last=F.max("_block"))
     if blocks["first"] == blocks["last"]:
-        return per_block.drop("_block")
+        return _with_sums(rows, value, keys, order_by, name, "_total").select(*columns)
+
     block_sums = rows.groupBy(*keys).agg(F.sum(value).alias("_sum"))
-    offsets = block_sums.withColumns(within(by, F.col("_sum"), ["_block"])).withColumnRenamed(name, "_offset")
-    if total:
-        per_block = per_block.drop(total)
-    else:
-        offsets = offsets.where(F.col("_offset") != 0)
-    shifted = F.col(name) + F.coalesce("_offset", F.lit(0))
-    columns = [*rows.columns[:-1], shifted.alias(name), *([total] if total else [])]
-    return per_block.join(offsets, keys, "left").select(*columns)
+    offsets = _with_sums(block_sums, F.col("_sum"), by, ["_block"], "_offset", "_group_total")
+    offsets = offsets.where((F.col("_offset") != 0) | (F.col("_group_total") != F.col("_sum")))
+    if by_ranges:
+        # Only a range's first and last group can go on in another, so there are two offsets per task at most.
+        rows, offsets = rows.repartitionById(blocks["last"] + 1, "_block"), F.broadcast(offsets)
+    corrected = {name: F.col(name) + F.coalesce("_offset", F.lit(0)), "_total": F.coalesce("_group_total", "_total")}
+    per_block = _with_sums(rows, value, keys, order_by, name, "_total")
+    return per_block.join(offsets, keys, "left").withColumns(corrected).select(*columns)
+
+
+def _with_sums(rows: DataFrame, value: Column, by: Sequence[str], order_by: Order, before: str, total: str) -> DataFrame:
+    group = Window.partitionBy(*by).orderBy(*order_by)
+    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns({before: F.coalesce(F.sum(value).over(earlier), F.lit(0)), total: F.sum(value).over(whole)})
 
 
 def with_position(
