@@ -12,21 +12,21 @@ from chordloom.sources.matrices import USABLE_STATUSES, check_charts, scan_matri
 from chordloom.sources.output import JobOutput
 from chordloom.sources.responses import decode_pages, decode_searches, drop_readable_bodies, unreadable
 from chordloom.sources.scratch import materialize
-from chordloom.sources.tables import read_directory, read_releases, read_table
+from chordloom.sources.tables import read_bodies, read_directory, read_releases, read_table
 
 CHART = ["chart_id"]
 
 
 def read_searches(spark: SparkSession, input_dir: str) -> DataFrame:
-    return decode_searches(read_table(spark, input_dir, "search_responses"))
+    return decode_searches(read_bodies(spark, input_dir, "search_responses"))
 
 
 def read_pages(spark: SparkSession, input_dir: str, with_media: bool = True) -> DataFrame:
-    return decode_pages(read_table(spark, input_dir, "release_pages"), with_media)
+    return decode_pages(read_bodies(spark, input_dir, "release_pages"), with_media)
 
 
 def read_saves(spark: SparkSession, input_dir: str) -> DataFrame:
-    return decode_networks(read_table(spark, input_dir, "saved_networks"))
+    return decode_networks(read_bodies(spark, input_dir, "saved_networks"))
 
 
 def screened(decoded: DataFrame, id_column: str, output: JobOutput, name: str) -> DataFrame:

@@ -3,6 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chordloom.sources.files import describe
+
+# Below this many stored bytes per core, a table of JSON bodies is worth spreading before it is parsed.
+_SPREAD_BYTES_PER_CORE = 8 << 20
+
 MEDIA = """array<struct<tracks: array<struct<
     recording: map<string, string>,
     artist_credit: array<struct<artist: struct<id: string>>>>>>>"""
@@ -37,6 +42,18 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(input_dir, name))
 
 
+def read_bodies(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    """Read a table of JSON bodies so that all cores share the parsing.
+
+    Bodies compress so well that one small file can hold a long task, and Parquet cannot be split
+    within a row group. Only such small input is shuffled; a large table has splits enough.
+    """
+    rows, cores = read_table(spark, input_dir, name), spark.sparkContext.defaultParallelism
+    table = describe(spark, table_path(input_dir, name))
+    is_one_small_file = not table.is_folder and table.size < cores * _SPREAD_BYTES_PER_CORE
+    return rows.repartition(cores) if is_one_small_file else rows
+
+
 def read_directory(spark: SparkSession, input_dir: str) -> DataFrame:
     """The artist directory as flat profiles: ``artist_id, name, country, gender, type, city``."""
     return read_table(spark, input_dir, "artists").select(
