@@ -4,5 +4,3 @@
 ``graph`` and ``models`` turn DataFrames into DataFrames. ``streaming`` keeps tables current as
 input lands, and ``plans`` assembles all of these into jobs that run on an input folder.
 """
-
-__version__ = "0.1.0"

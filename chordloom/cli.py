@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
@@ -53,8 +54,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--master", help="Spark master, if spark-submit does not set it")
         for option in inspect.signature(job).parameters.values():
             if option.name not in _FOLDER_ARGUMENTS:
-                flag, default = "--" + option.name.replace("_", "-"), option.default
-                command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
+                flag = "--" + option.name.replace("_", "-")
+                kind, *_ = get_args(option.annotation) or [option.annotation]
+                command.add_argument(flag, type=kind, default=option.default, help="default: %(default)s")
     return parser
 
 

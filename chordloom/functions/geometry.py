@@ -29,7 +29,7 @@ def radians_per_unit(n: Column, padding: Column, total: Column) -> Column:
 
 
 def partner_slot(i: Column, j: Column, n: Column) -> Column:
-    """The place of cell (i, j) within node i: i-1, i-2, ... round the circle, with i itself last.
+    """The place of cell (i, j) within node i: i-1, i-2, ... around the circle, with i itself last.
 
     In this order the chords of one node never cross each other.
     """

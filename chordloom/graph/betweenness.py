@@ -21,16 +21,27 @@ SAMPLED_PAIRS = 10_000
 _SIDES = ("out", "back")
 
 
+def _uniform(*keys: str) -> Column:
+    """A repeatable draw above 0 and up to 1."""
+    return (F.shiftrightunsigned(F.xxhash64(*keys), 11) + 1) / 2.0**53
+
+
+def _lot(weight: Column, *keys: str) -> Column:
+    """A draw such that the row with the lowest one is chosen in proportion to ``weight``."""
+    return -F.log(_uniform(*keys)) / weight
+
+
 def _sample_pairs(candidates: DataFrame, population: int, pairs: int) -> DataFrame:
     """Seat drawn nodes in a ring and pair each with the next few, so that all are ends equally often.
 
-    In a small graph the pairing goes round the ring a whole number of times.
+    In a small graph the pairing passes around the ring a whole number of times.
     """
     seats = max(min(population, pairs), 2)
     gaps = math.ceil(pairs / seats)
     if gaps >= seats:
         gaps = math.ceil(gaps / (seats - 1)) * (seats - 1)
-    drawn = candidates.select(F.struct("node", "degree").alias("end"), F.xxhash64("artist_id").alias("draw"))
+    drawn = candidates.select(F.struct("node", "degree").alias("end"), _uniform("artist_id").alias("draw"))
+    drawn = drawn.where(F.col("draw") * population <= 2 * seats + 100)
     ring = with_position(drawn.orderBy("draw", "end").limit(seats), "seat", (), ["draw", "end"], bounded=True)
     partners = ring.withColumn("gap", F.explode(F.sequence(F.lit(0), F.lit(gaps - 1)))).select(
         (F.col("seat") * gaps + F.col("gap")).alias("pair"),
@@ -45,11 +56,6 @@ def _visit(age: Column, paths: Column, trail: Column) -> Column:
     return F.struct(age.alias("age"), paths.alias("paths"), trail.alias("trail"))
 
 
-def _lot(weight: Column, *keys: str | Column) -> Column:
-    """A repeatable draw; the row with the lowest one is chosen in proportion to ``weight``."""
-    return -F.log((F.shiftrightunsigned(F.xxhash64(*keys), 11) + 1) / 2.0**53) / weight
-
-
 def _advance(adjacency: Adjacency, visits: DataFrame) -> DataFrame:
     """Take one step on the cheaper side of every pair that has neither met nor run out.
 

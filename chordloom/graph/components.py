@@ -1,7 +1,7 @@
 """What holds together: connected groups, strong components and the maximum spanning forest.
 
-Groups and forest contract the graph instead of spreading labels through it, so the number of
-passes grows with the logarithm of its size and not with its longest chain.
+Groups and forest merge nodes instead of spreading labels along the arcs, so the number of passes
+grows with the logarithm of the graph's size and not with its longest chain.
 """
 
 from itertools import count
@@ -82,7 +82,8 @@ def maximum_spanning_forest(graph: Graph) -> DataFrame:
         picks = materialize(best.groupBy("edge").agg(F.max("src").alias("node"), F.min("dst").alias("parent")))
         kept.append(picks.select("edge.a", "edge.b", (-F.col("edge.cost")).alias("weight")))
         between_trees = _contract(arcs, _tree_roots(picks.select("node", "parent")))
-        contracted, remaining = materialize_counted(between_trees.groupBy("src", "dst").agg(F.min("edge").alias("edge")))
+        best_between = between_trees.groupBy("src", "dst").agg(F.min("edge").alias("edge"))
+        contracted, remaining = materialize_counted(best_between)
         discard(arcs)
         arcs = contracted
         if not remaining:

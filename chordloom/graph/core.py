@@ -59,12 +59,12 @@ class Graph:
             F.count("*").alias("degree"), F.sum("weight").alias("strength")
         )
 
-    def per_artist(self, values: DataFrame, **references: str) -> DataFrame:
+    def per_artist(self, values: DataFrame, **id_columns: str) -> DataFrame:
         """Every artist with its row of ``values``, null if it has none.
 
-        ``references`` names new columns of artist ids for columns of ``values`` that hold nodes.
+        ``id_columns`` names new columns of artist ids for columns of ``values`` that hold nodes.
         """
-        for name, column in references.items():
+        for name, column in id_columns.items():
             ids = self.nodes.select(F.col("node").alias(column), F.col("artist_id").alias(name))
             values = skew_join(values, ids, [column], "left")
         return self.nodes.join(values, "node", "left")

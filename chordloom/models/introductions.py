@@ -41,7 +41,14 @@ def _memberships(edges: DataFrame, through_partners: bool) -> DataFrame:
     if not through_partners:
         return everyone
     ties = attach_ends(both_ways(edges), artists, "artist_id", {"centre": "src_id", "member": "dst_id"})
-    return materialize(everyone.union(ties.select("dst_id", "member_degree", circle(F.col("src_id")), "centre_degree", "weight")))
+    partners = ties.select(
+        F.col("dst_id").alias("artist_id"),
+        F.col("member_degree").alias("degree"),
+        circle(F.col("src_id")),
+        F.col("centre_degree").alias("circle_size"),
+        "weight",
+    )
+    return materialize(everyone.unionByName(partners))
 
 
 def introductions(edges: DataFrame, count: int, through_partners: bool = True) -> DataFrame:

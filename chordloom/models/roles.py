@@ -1,5 +1,7 @@
 """Roles such as prolific host or frequent guest, found by k-means on activity counts."""
 
+from itertools import islice
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -13,6 +15,7 @@ from chordloom.sources.scratch import materialize, materialize_counted
 
 COUNTS = ["number_releases", "guests", "hosts"]
 RESTARTS = 3
+_MOST_ATTEMPTS = 50
 
 
 def activity_counts(roster: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -41,10 +44,12 @@ def _nearest_centre(centres: list[list[float]]) -> Column:
 
 def _best_centres(points: DataFrame, roles: int) -> list[list[float]]:
     """The centres of the best of several runs, from the least active role to the most active."""
-    vectors = points.select(array_to_vector(F.array(*[F.log1p(name) for name in COUNTS])).alias("features"), "artists")
-    runs = [KMeans(k=roles, weightCol="artists", maxIter=200, tol=1e-3, seed=seed).fit(vectors) for seed in range(RESTARTS)]
-    runs.sort(key=lambda run: run.summary.trainingCost)
-    best = next((run for run in runs if min(run.summary.clusterSizes) > 0), runs[0])
+    logarithms = array_to_vector(F.array(*[F.log1p(name) for name in COUNTS]))
+    vectors = points.select(logarithms.alias("features"), "artists")
+    learner = KMeans(k=roles, weightCol="artists", maxIter=200, tol=1e-3)
+    runs = (learner.setSeed(seed).fit(vectors) for seed in range(_MOST_ATTEMPTS))
+    without_empty_roles = (run for run in runs if min(run.summary.clusterSizes) > 0)
+    best = min(islice(without_empty_roles, RESTARTS), key=lambda run: run.summary.trainingCost)
     return sorted((centre.tolist() for centre in best.clusterCenters()), key=sum)
 
 

@@ -1,5 +1,7 @@
 """Checks on landed responses and saved documents, and differences between versions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +25,9 @@ def faulty_responses(searches: DataFrame, pages: DataFrame) -> DataFrame:
         .when(lacks_field, "missing_field")
     )
     incomplete = F.exists("releases", lambda release: release["title"].isNull() | release["media"].isNull())
+    page_flaw = F.when(incomplete, "missing_field")
 
-    def judged(rows: DataFrame, feed: str, flaw: Column) -> DataFrame:
+    def with_reason(rows: DataFrame, feed: str, flaw: Column) -> DataFrame:
         return rows.select(
             F.lit(feed).alias("feed"),
             F.col(f"{feed}_id").alias("response_id"),
@@ -33,7 +36,7 @@ def faulty_responses(searches: DataFrame, pages: DataFrame) -> DataFrame:
             "body",
         )
 
-    both = judged(searches, "search", search_flaw).union(judged(pages, "page", F.when(incomplete, "missing_field")))
+    both = with_reason(searches, "search", search_flaw).union(with_reason(pages, "page", page_flaw))
     return both.where(F.col("reason").isNotNull()).dropDuplicates(["feed", "response_id"])
 
 
@@ -44,7 +47,7 @@ def audit_documents(saves: DataFrame) -> DataFrame:
     """
     n, matrix, ids = F.array_size("artists").cast("bigint"), F.col("matrix"), F.col("artists.id")
 
-    def throughout(values: Column, holds) -> Column:
+    def throughout(values: Column, holds: Callable[..., Column]) -> Column:
         return F.forall(F.transform(values, holds), lambda verdict: verdict.eqNullSafe(True))
 
     square = throughout(matrix, lambda row: (length_of(row) == n) & throughout(row, lambda w: w >= 0))
@@ -64,7 +67,7 @@ def audit_documents(saves: DataFrame) -> DataFrame:
     return audited.select("save_id", "chart_id", *checks).distinct()
 
 
-def newest_save_first() -> list:
+def newest_save_first() -> list[Column]:
     return [F.desc("saved_at"), F.desc("save_id")]
 
 

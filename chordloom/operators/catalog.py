@@ -3,7 +3,7 @@
 A catalog has one row per ``owner_id`` and ``release_pos``, with ``release_id``, ``title`` and ``media``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chordloom.operators.joins import skew_join, union_all
@@ -18,7 +18,7 @@ PLACE = ["owner_id", "release_pos"]
 PAGE = ["owner_id", "page_offset"]
 
 
-def newest_page_first() -> list:
+def newest_page_first() -> list[Column]:
     return [F.desc("fetched_at"), F.desc("page_id")]
 
 
@@ -37,8 +37,13 @@ def attach_catalog(roster: DataFrame, catalog: DataFrame) -> DataFrame:
     return skew_join(catalog, roster.select(F.col("artist_id").alias("owner_id")), ["owner_id"], "left_semi")
 
 
-def cap_catalog(catalog: DataFrame, limit: int = PAGE_SIZE) -> DataFrame:
-    """Each owner's first ``limit`` distinct releases, numbered from 0 as ``page_pos``."""
+def cap_catalog(catalog: DataFrame, limit: int | None = PAGE_SIZE) -> DataFrame:
+    """Each owner's first ``limit`` distinct releases, numbered from 0 as ``page_pos``.
+
+    Without a limit the catalog is returned as it is.
+    """
+    if limit is None:
+        return catalog
     kept = top_per_group(distinct_releases(catalog), "page_pos", ["owner_id"], ["release_pos"], limit)
     return kept.withColumn("page_pos", F.col("page_pos") - 1)
 

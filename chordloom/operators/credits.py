@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from chordloom.functions.releases import tracks_of
 from chordloom.operators.catalog import distinct_releases
-from chordloom.operators.joins import skew_join
-from chordloom.sources.scratch import materialize_measured
+from chordloom.operators.joins import skew_join, tiled_join
+from chordloom.sources.scratch import materialize, materialize_measured
 
 CREDIT = ["owner_id", "release_pos", "medium_pos", "track_pos", "credit_pos", "title", "credited_id"]
 
@@ -55,11 +55,32 @@ def guest_credits(catalog: DataFrame) -> DataFrame:
     return drop_self_credits(require_recording(flatten_credits(catalog)))
 
 
-def release_guests(catalog: DataFrame) -> DataFrame:
-    """Like ``guest_credits``, with each guest once per release and without a shuffle."""
+def with_guest_list(catalog: DataFrame) -> DataFrame:
+    """Replace ``media`` with ``guests``, the ids of its guest credits: far less to shuffle or store."""
     recorded = F.filter(tracks_of(F.col("media")), lambda track: F.size(track["recording"]) > 0)
     credited = F.flatten(F.array_compact(recorded["artist_credit"]))["artist"]["id"]
-    return drop_self_credits(catalog.withColumn("credited_id", F.explode(F.array_distinct(credited))).drop("media"))
+    return catalog.withColumn("guests", F.filter(credited, lambda guest: guest != F.col("owner_id"))).drop("media")
+
+
+def release_guests(catalog: DataFrame) -> DataFrame:
+    """Like ``guest_credits``, with each guest once per row of the catalog."""
+    return with_guest_list(catalog).withColumn("credited_id", F.explode(F.array_distinct("guests"))).drop("guests")
+
+
+def guest_mentions(catalog: DataFrame) -> DataFrame:
+    """Like ``guest_credits``, for counting them: repeated rows of the catalog count once."""
+    return distinct_releases(with_guest_list(catalog)).withColumn("credited_id", F.explode("guests")).drop("guests")
+
+
+def flat_guest_credits(parties: DataFrame, roster: DataFrame) -> DataFrame:
+    """Guest credits from data that is already flat, such as authors on papers or suppliers on orders.
+
+    ``parties`` has ``item, credited_id, is_owner``. Each owner of an item hosts its other parties.
+    """
+    parties = parties.groupBy("item", "credited_id").agg(F.bool_or("is_owner").alias("is_owner"))
+    parties = materialize(keep_roster_credits(parties, roster))
+    owners = parties.where("is_owner").select("item", F.col("credited_id").alias("owner_id"))
+    return drop_self_credits(tiled_join(owners, parties.drop("is_owner"), ["item"]))
 
 
 def song_casts(catalog: DataFrame) -> DataFrame:
@@ -104,7 +125,7 @@ def frequent_guests(catalog: DataFrame, min_share: float) -> DataFrame:
 
     The counts are exact: partial aggregation already reduces each task to one row per guest.
     """
-    counts = guest_credits(distinct_releases(catalog)).groupBy("credited_id").agg(F.count("*").alias("credits"))
+    counts = guest_mentions(catalog).groupBy("credited_id").agg(F.count("*").alias("credits"))
     counts, seen = materialize_measured(counts, total=F.sum("credits"))
     counts = counts.withColumn("total_credits", F.lit(seen["total"]).cast("bigint"))
     return counts.where(F.col("credits") / F.col("total_credits") >= min_share)

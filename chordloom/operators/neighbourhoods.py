@@ -18,7 +18,7 @@ _ALPHA_TOLERANCE = 1e-9
 
 def closest_partners(edges: DataFrame, count: int) -> DataFrame:
     """Each artist's ``count`` heaviest partners, ranked from 1; ties go to the lower id."""
-    partners = both_ways(edges).select(F.col("src_id").alias("artist_id"), F.col("dst_id").alias("partner_id"), "weight")
+    partners = both_ways(edges.select(*PAIR, "weight")).toDF("artist_id", "partner_id", "weight")
     return top_per_group(partners, "partner_rank", ["artist_id"], [F.desc("weight"), "partner_id"], count)
 
 
@@ -55,10 +55,10 @@ def backbone(edges: DataFrame, significance: float) -> DataFrame:
     def chance_at(end: str) -> Column:
         return F.pow(1 - F.col("weight") / F.col(f"{end}_strength"), F.col(f"{end}_degree") - 1)
 
-    judged = attach_ends(edges, degrees(edges), "artist_id", {"a": "a_id", "b": "b_id"}).select(
+    scored = attach_ends(edges, degrees(edges), "artist_id", {"a": "a_id", "b": "b_id"}).select(
         *PAIR, "weight", F.least(chance_at("a"), chance_at("b")).alias("alpha")
     )
-    return judged.where(significance - F.col("alpha") > _ALPHA_TOLERANCE)
+    return scored.where(significance - F.col("alpha") > _ALPHA_TOLERANCE)
 
 
 def similar_partners(edges: DataFrame, threshold: float, min_partners: int) -> DataFrame:

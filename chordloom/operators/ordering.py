@@ -61,7 +61,9 @@ def with_running_total(
     return per_block.join(offsets, keys, "left").withColumns(corrected).select(*columns)
 
 
-def _with_sums(rows: DataFrame, value: Column, by: Sequence[str], order_by: Order, before: str, total: str) -> DataFrame:
+def _with_sums(
+    rows: DataFrame, value: Column, by: Sequence[str], order_by: Order, before: str, total: str
+) -> DataFrame:
     group = Window.partitionBy(*by).orderBy(*order_by)
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

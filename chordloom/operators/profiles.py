@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chordloom.operators.joins import skew_join
@@ -11,7 +11,7 @@ from chordloom.operators.roster import PROFILE, project_profile
 from chordloom.sources.responses import scan_search_hits
 
 
-def newest_sighting_first() -> list:
+def newest_sighting_first() -> list[Column]:
     return [F.desc("fetched_at"), F.desc("search_id"), F.asc("hit_pos")]
 
 

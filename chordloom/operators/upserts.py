@@ -4,10 +4,10 @@ Every merge keeps the columns that decide which version wins. Merging the same i
 in another order, therefore leaves the same table.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chordloom.operators.credits import guest_credits
+from chordloom.operators.credits import with_guest_list
 from chordloom.operators.joins import skew_join
 from chordloom.operators.ordering import first_per_group
 from chordloom.operators.profiles import newest_sighting_first
@@ -23,7 +23,7 @@ RELEASE = ["owner_id", "release_id"]
 _VERSION = [*RELEASE, "release_pos", "title", "release_date", "media", "fetched_at", "page_id"]
 
 
-def newest_version_first() -> list:
+def newest_version_first() -> list[Column]:
     """The latest fetch wins, then a page over a stored row, the higher page and the lower place."""
     return [F.desc("fetched_at"), F.desc_nulls_last("page_id"), F.asc("release_pos")]
 
@@ -57,10 +57,12 @@ def edge_table(output: JobOutput) -> KeyedTable:
 
 
 def merge_into(table: KeyedTable, start: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert the best of ``incoming`` per key, creating the table from ``start`` if it is new."""
+    """Upsert the ``incoming`` rows that beat the table's own, creating it from ``start`` if it is new."""
     if table.next_revision() == 0:
         table.upsert(start)
-    table.upsert(first_per_group(incoming, table.key, table.precedence))
+    current = table.look_up(incoming.select(*table.key).distinct()).withColumn("is_new", F.lit(False))
+    rivals = current.unionByName(incoming.withColumn("is_new", F.lit(True)))
+    table.upsert(first_per_group(rivals, table.key, [*table.precedence, "is_new"]).where("is_new").drop("is_new"))
     return table.read()
 
 
@@ -70,13 +72,15 @@ def weight_shifts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     Only catalogs that the merge can alter are unnested: those with an incoming version, and those
     that list one release at several places, of which the merge keeps one.
     """
+    incoming = materialize(with_guest_list(incoming))
     relisted = stored.groupBy(*RELEASE).agg((F.min("release_pos") != F.max("release_pos")).alias("twice"))
     owners = relisted.where("twice").select("owner_id").union(incoming.select("owner_id")).distinct()
-    before = materialize(skew_join(stored, owners, ["owner_id"], "left_semi"))
+    before = materialize(skew_join(with_guest_list(stored), owners, ["owner_id"], "left_semi"))
     after = first_per_group(before.unionByName(incoming), RELEASE, newest_version_first())
     both = before.withColumn("side", F.lit(-1)).unionByName(after.withColumn("side", F.lit(1)))
     gained_or_lost = (
-        guest_credits(both.where(F.col("title").isNotNull()))
+        both.dropna(subset="title")
+        .withColumn("credited_id", F.explode("guests"))
         .groupBy(*host_and_guest(), "title")
         .agg(F.when(F.min("side") == F.max("side"), F.min("side")).alias("weight"))
         .where(F.col("weight").isNotNull())

@@ -1,6 +1,7 @@
 """The whole build: from landed searches and catalog pages to networks and their diagrams.
 
-Unreadable responses and unresolved names are set aside and never stop a build.
+Unreadable responses and unresolved names are set aside and never stop a build. Whole catalogs
+count, unless a ``limit`` such as 100 keeps only the releases that one page of the service holds.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chordloom.functions.geometry import NODE_PADDING, padding_fits
 from chordloom.operators import layout, network, roster, views
-from chordloom.operators.catalog import attach_catalog, current_catalog, record_list
+from chordloom.operators.catalog import attach_catalog, cap_catalog, current_catalog, record_list
 from chordloom.operators.credits import guest_credits
 from chordloom.operators.ties import count_edges
 from chordloom.plans.inputs import screened_pages, screened_searches
@@ -20,37 +21,45 @@ from chordloom.sources.scratch import materialize
 _LINEUP = ["lineup_id"]
 
 
-def _member_catalogs(members: DataFrame, output: JobOutput, input_dir: str) -> DataFrame:
+def _member_catalogs(members: DataFrame, output: JobOutput, input_dir: str, limit: int | None) -> DataFrame:
     """The current catalog of every member, once, in however many rosters the member stands."""
-    catalogs = current_catalog(screened_pages(output, input_dir))
+    catalogs = cap_catalog(current_catalog(screened_pages(output, input_dir)), limit)
     return attach_catalog(members.select("artist_id").distinct(), catalogs)
 
 
-def network_documents(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def network_documents(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, limit: int | None = None
+) -> DataFrame:
     """Write one JSON network document per lineup, with profiles, weight matrix and title lists."""
     output = JobOutput(spark, output_dir)
     rosters = resolve_rosters(spark, input_dir, output.folder)
-    catalogs = _member_catalogs(rosters, output, input_dir)
+    catalogs = _member_catalogs(rosters, output, input_dir, limit)
     cells = network.roster_cells(rosters, count_edges(guest_credits(catalogs)), _LINEUP)
     nodes = network.enrich_nodes(network.weight_vector(rosters, cells, _LINEUP), record_list(catalogs))
     return write_documents(nodes, output.path("network_documents"), _LINEUP)
 
 
-def network_table(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def network_table(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, limit: int | None = None
+) -> DataFrame:
     """Write all lineups as one network: a JSON line per node, with sparse weights."""
     output = JobOutput(spark, output_dir)
     slots = roster.best_hit(screened_searches(output, input_dir))
     members = materialize(roster.index_roster(roster.nominees(slots), (), roster.SLOT))
     output.set_aside("network_slots", roster.dropped_slots(slots, members))
     members = members.select("idx", "artist_id", *roster.PROFILE)
-    catalogs = _member_catalogs(members, output, input_dir)
+    catalogs = _member_catalogs(members, output, input_dir, limit)
     cells = network.roster_cells(members, count_edges(guest_credits(catalogs)))
     nodes = network.enrich_nodes(network.partner_lists(members, cells), record_list(catalogs))
     return write_network(nodes, output.path("network_nodes")).drop("record_list")
 
 
 def lineup_chords(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, padding: float = NODE_PADDING
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    limit: int | None = None,
+    padding: float = NODE_PADDING,
 ) -> DataFrame:
     """Write each lineup's chord diagram straight from the responses; oversized lineups are set aside."""
     output = JobOutput(spark, output_dir)
@@ -58,6 +67,6 @@ def lineup_chords(
     frames = rosters.groupBy(*_LINEUP).agg(F.count("*").alias("n"), F.lit(padding).alias("padding"))
     fits = padding_fits(F.col("n"), F.col("padding"))
     output.set_aside("oversized_lineups", frames.where(~fits).withColumn("reason", F.lit("bad_padding")))
-    edges = count_edges(guest_credits(_member_catalogs(rosters, output, input_dir)))
+    edges = count_edges(guest_credits(_member_catalogs(rosters, output, input_dir, limit)))
     diagrams = layout.Diagrams.of(frames.where(fits), network.roster_cells(rosters, edges, _LINEUP), _LINEUP)
     return output.table("lineup_chords", views.chord_tooltips(diagrams.chords(), rosters, _LINEUP))

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chordloom.operators import layout, neighbourhoods, summaries, ties
-from chordloom.operators.catalog import PAGE_SIZE, distinct_releases
-from chordloom.operators.credits import drop_self_credits, guest_credits
-from chordloom.operators.joins import attach_ends, tiled_join
+from chordloom.operators.catalog import PAGE_SIZE, cap_catalog
+from chordloom.operators.credits import flat_guest_credits, guest_credits, guest_mentions
+from chordloom.operators.joins import attach_ends
 from chordloom.operators.roster import classify_entity
-from chordloom.plans.inputs import catalog_arcs, catalog_edges, directory_edges
+from chordloom.plans.inputs import catalog_arcs, directory_edges
 from chordloom.sources.output import JobOutput
-from chordloom.sources.scratch import materialize
 from chordloom.sources.tables import read_directory, read_releases, read_table
 
 PERCENTILES = (25, 50, 75, 90, 99, 100)
@@ -19,12 +18,16 @@ PERCENTILES = (25, 50, 75, 90, 99, 100)
 LEADING_LINES = [1, 2]
 
 
-def collaboration_edges(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def collaboration_edges(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, limit: int | None = None
+) -> DataFrame:
     """Write who works with whom, and how much: the named, weighted edges of the whole directory.
 
     A weight counts the distinct release titles in either artist's catalog that credit the other.
+    Whole catalogs count, unless ``limit`` keeps only each one's first releases.
     """
-    edges = ties.label_edges(catalog_edges(spark, input_dir), read_directory(spark, input_dir))
+    credits = guest_credits(cap_catalog(read_releases(spark, input_dir), limit))
+    edges = ties.label_edges(ties.count_edges(credits), read_directory(spark, input_dir))
     return JobOutput(spark, output_dir).table("edges", edges)
 
 
@@ -37,20 +40,17 @@ def first_page_edges(spark: SparkSession, input_dir: str, limit: int = PAGE_SIZE
 def supplier_collaboration_edges(spark: SparkSession, input_dir: str) -> DataFrame:
     """The same network on trade data: suppliers as artists, orders as releases, line items as credits."""
     suppliers = read_table(spark, input_dir, "supplier").toDF("artist_id", "name")
-    parties = (
-        read_table(spark, input_dir, "lineitem")
-        .groupBy("l_orderkey", F.col("l_suppkey").alias("credited_id"))
-        .agg(F.bool_or(F.col("l_linenumber").isin(LEADING_LINES)).alias("leads"))
+    parties = read_table(spark, input_dir, "lineitem").select(
+        F.col("l_orderkey").alias("item"),
+        F.col("l_suppkey").alias("credited_id"),
+        F.col("l_linenumber").isin(LEADING_LINES).alias("is_owner"),
     )
-    parties = materialize(parties.dropna(subset="credited_id"))
-    owners = parties.where("leads").select("l_orderkey", F.col("credited_id").alias("owner_id"))
-    credits = drop_self_credits(tiled_join(owners, parties.drop("leads"), ["l_orderkey"]))
-    return ties.label_edges(ties.count_edges(credits, evidence="l_orderkey"), suppliers)
+    return ties.label_edges(ties.count_edges(flat_guest_credits(parties, suppliers), evidence="item"), suppliers)
 
 
 def evidence_mentions(spark: SparkSession, input_dir: str) -> DataFrame:
     """The titles behind each tie, with how often the guest is credited under each."""
-    mentions = ties.evidence_mentions(guest_credits(distinct_releases(read_releases(spark, input_dir))))
+    mentions = ties.evidence_mentions(guest_mentions(read_releases(spark, input_dir)))
     return ties.within_roster(mentions, read_directory(spark, input_dir), ties.ARC)
 
 

@@ -42,7 +42,7 @@ def artist_upsert(spark: SparkSession, input_dir: str, output_dir: str | None =
 
     Later runs on the same output folder merge into the table that is already there.
     """
-    directory, seen = read_directory(spark, input_dir), sightings(read_searches(spark, input_dir))
+    directory, seen = read_directory(spark, input_dir), materialize(sightings(read_searches(spark, input_dir)))
     merged = upserts.merge_into(upserts.artist_table(JobOutput(spark, output_dir)), directory, seen)
     profile, before = F.struct(*PROFILE), F.col("before")
     action = F.when(before.isNull(), "inserted").when(before != profile, "updated").otherwise("unchanged")
@@ -66,7 +66,7 @@ def edge_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = N
     old = roster_edges(directory, catalog).select(*PAIR, "weight")
     output = JobOutput(spark, output_dir)
     table = upserts.edge_table(output)
-    incoming = materialize(upserts.page_versions(read_pages(spark, input_dir)).dropna(subset="release_id"))
+    incoming = upserts.page_versions(read_pages(spark, input_dir)).dropna(subset="release_id")
     shifts = upserts.weight_shifts(upserts.stored_versions(catalog), incoming)
     changes = output.table("edge_changes", upserts.edge_changes(table.upsert(old, 0), shifts, directory))
     table.upsert(changes.select(*PAIR, F.col("new_weight").alias("weight")), 1)

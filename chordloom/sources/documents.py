@@ -9,7 +9,8 @@ from chordloom.functions.arrays import collect_in_order, length_of
 from chordloom.functions.geometry import padding_fits
 from chordloom.sources.matrices import scan_matrix
 from chordloom.sources.output import write_json_lines
-from chordloom.sources.responses import decode_body, read_landed_files, readable
+from chordloom.sources.responses import decode_body, readable
+from chordloom.sources.tables import read_landed_files
 
 # The fields of a node in a network document, in file order and as chart pages spell them.
 NODE_FIELDS = {
@@ -47,8 +48,8 @@ def scan_network(documents: DataFrame) -> DataFrame:
 
 
 def read_network_files(spark: SparkSession, path: str) -> DataFrame:
-    """The nodes of files that each hold one network document, told apart by ``file_path``."""
-    return scan_network(readable(decode_networks(read_landed_files(spark, path))))
+    """The nodes of files that each hold one network document, told apart by ``save_id``."""
+    return scan_network(readable(decode_networks(read_landed_files(spark, path, "saved_networks"))))
 
 
 def document_cells(documents: DataFrame, by: Sequence[str]) -> DataFrame:

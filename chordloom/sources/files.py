@@ -6,8 +6,6 @@ from pyspark.sql import SparkSession
 
 
 class FileEntry(NamedTuple):
-    name: str
-    is_folder: bool
     size: int
     modified_ms: int
 
@@ -23,10 +21,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def describe(spark: SparkSession, path: str) -> FileEntry:
+def single_file(spark: SparkSession, path: str) -> FileEntry | None:
+    """The size and time of the file at ``path``; None if that is a folder or nothing."""
     system, location = hadoop_path(spark, path)
+    if not system.isFile(location):
+        return None
     status = system.getFileStatus(location)
-    return FileEntry(location.getName(), status.isDirectory(), status.getLen(), status.getModificationTime())
+    return FileEntry(status.getLen(), status.getModificationTime())
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:

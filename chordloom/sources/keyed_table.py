@@ -29,6 +29,7 @@ class KeyedTable:
     key: Sequence[str]
     precedence: Sequence[Column] = ()
     deleted: Column | None = None
+    time_column: str | None = None
     revisions_per_snapshot: int = 16
 
     def next_revision(self) -> int:
@@ -40,7 +41,9 @@ class KeyedTable:
         revision = self.next_revision() if revision is None else revision
         stored = self.output.table(self._part("changes", revision), rows)
         if (revision + 1) % self.revisions_per_snapshot == 0 and self._latest("snapshots") != revision:
-            self.output.table(self._part("snapshots", revision), self.read(as_of=revision))
+            current = self.read(as_of=revision)
+            in_order = current.orderBy(self.time_column, *self.key) if self.time_column else current
+            self.output.table(self._part("snapshots", revision), in_order)
         return stored
 
     def read(self, as_of: int | None = None) -> DataFrame:
@@ -48,8 +51,16 @@ class KeyedTable:
         return self._winners(self._candidates(as_of))
 
     def look_up(self, keys: DataFrame, as_of: int | None = None) -> DataFrame:
-        """The rows that match ``keys`` on some of the key columns. Only those rows are resolved."""
-        return self._winners(skew_join(self._candidates(as_of), keys, keys.columns, "left_semi"))
+        """The rows that match ``keys`` on some of the key columns. Only those rows are resolved.
+
+        With a ``time_column``, the scan also skips row groups outside the period that the keys span.
+        """
+        candidates = self._candidates(as_of)
+        if self.time_column:
+            period = keys.agg(*[end(self.time_column).cast("string") for end in (F.min, F.max)]).first()
+            first, last = (F.lit(moment).cast(keys.schema[self.time_column].dataType) for moment in period)
+            candidates = candidates.where(F.col(self.time_column).between(first, last))
+        return self._winners(skew_join(candidates, keys, keys.columns, "left_semi"))
 
     def _candidates(self, as_of: int | None) -> DataFrame:
         """The newest snapshot and all later changes, superseded rows included."""

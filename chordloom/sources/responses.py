@@ -4,7 +4,7 @@ Every decoder takes rows with a ``body`` column, keeps all of them, and adds the
 and a ``fault`` that is null exactly when the body is readable.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chordloom.sources.tables import MEDIA
@@ -23,22 +23,7 @@ PAGE_BODY_WITHOUT_MEDIA = """`release-count`: bigint,
     releases: array<struct<id: string, title: string, date: string>>"""
 
 _RELEASE_FIELDS = "release_id: string, title: string, release_date: string"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-
-def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read files that each hold one response, on one line or many, as ``file_path, body``.
-
-    Folder names such as ``owner_id=.../page_offset=100`` become columns, and the file's
-    modification time becomes ``fetched_at``, so the rows can go straight into a decoder.
-    """
-    files = spark.read.format("binaryFile").load(path)
-    modified = F.timestamp_add(
-        "MICROSECOND", F.unix_micros("modificationTime"), F.lit("1970-01-01").cast("timestamp_ntz")
-    )
-    return files.withColumns(
-        {"file_path": F.col("path"), "fetched_at": modified, "body": F.col("content").cast("string")}
-    ).drop("path", "modificationTime", "length", "content")
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
 
 def decode_body(rows: DataFrame, fields: str, array_field: str) -> DataFrame:
@@ -50,17 +35,19 @@ def decode_body(rows: DataFrame, fields: str, array_field: str) -> DataFrame:
     because later filters would otherwise be pushed below it and parse the body again.
     """
     envelope = F.concat(F.lit('{"document":'), F.col("body"), F.lit(',"is_whole":true}'))
-    parsed = F.from_json(envelope, f"document struct<{fields}>, is_whole boolean", _STRICT_JSON)
+    parsed = F.from_json(envelope, f"document struct<{fields}>, is_whole boolean, misfit string", _STRICT_JSON)
     document = F.col("document")
+    # A misfit is a value of an unexpected type or a syntax error that the parser got past.
+    is_garbled = F.col("misfit").isNotNull() & F.try_parse_json("body").isNull()
     fault = (
         F.when(F.col("body").isNull() | (F.col("body") == ""), "no_body")
-        .when(F.col("is_whole").isNull() | document.isNull(), "not_json")
+        .when(F.col("is_whole").isNull() | document.isNull() | is_garbled, "not_json")
         .when(document[array_field].isNull(), "no_array")
     )
     return (
         rows.select("*", F.inline_outer(F.array(parsed)))
         .withColumns({"fault": fault, "document": F.when(fault.isNull(), document)})
-        .drop("is_whole")
+        .drop("is_whole", "misfit")
     )
 
 

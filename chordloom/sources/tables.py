@@ -1,9 +1,10 @@
 """The input tables and their declared schemas."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from chordloom.sources.files import describe
+from chordloom.sources.files import exists, single_file
 
 # Below this many stored bytes per core, a table of JSON bodies is worth spreading before it is parsed.
 _SPREAD_BYTES_PER_CORE = 8 << 20
@@ -32,26 +33,62 @@ SCHEMAS = {
     "lineitem": "l_orderkey bigint, l_suppkey bigint, l_linenumber bigint",
 }
 
+# The tables of JSON bodies, with the columns that give a row's id and its time.
+BODY_TABLES = {
+    "search_responses": ("search_id", "fetched_at"),
+    "release_pages": ("page_id", "fetched_at"),
+    "saved_networks": ("save_id", "saved_at"),
+}
+
 
 def table_path(input_dir: str, name: str) -> str:
     return f"{str(input_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Read ``<input_dir>/<name>.parquet``, which may be one file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(input_dir, name))
+    """Read ``<input_dir>/<name>.parquet``, which may be one file or a folder of files.
+
+    A table of JSON bodies may instead be a folder ``<input_dir>/<name>`` of landed files.
+    """
+    path = table_path(input_dir, name)
+    landed = path.removesuffix(".parquet")
+    if name in BODY_TABLES and not exists(spark, path) and exists(spark, landed):
+        return read_landed_files(spark, landed, name)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
+def read_landed_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read files that each hold one JSON body, on one line or many, as rows of the table ``name``.
+
+    The other columns come from URL-encoded folder names such as ``owner_id=.../page_offset=100``.
+    Where these are silent, the row's id is a hash of the file's path and its time is the file's.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    id_column, time_column = BODY_TABLES[name]
+    defaults = {
+        id_column: F.xxhash64("path"),
+        time_column: F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch),
+        "page_offset": F.lit(0),
+        "body": F.col("content").cast("string"),
+    }
+
+    def column(field: StructField) -> Column:
+        label = F.url_decode(F.nullif(F.regexp_extract("path", f"/{field.name}=([^/]*)/", 1), F.lit("")))
+        return F.coalesce(label.cast(field.dataType), defaults.get(field.name, F.lit(None))).alias(field.name)
+
+    return files.select(*map(column, StructType.fromDDL(SCHEMAS[name])))
 
 
 def read_bodies(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Read a table of JSON bodies so that all cores share the parsing.
 
     Bodies compress so well that one small file can hold a long task, and Parquet cannot be split
-    within a row group. Only such small input is shuffled; a large table has splits enough.
+    within a row group. Only such a file is shuffled; a large table has splits enough.
     """
     rows, cores = read_table(spark, input_dir, name), spark.sparkContext.defaultParallelism
-    table = describe(spark, table_path(input_dir, name))
-    is_one_small_file = not table.is_folder and table.size < cores * _SPREAD_BYTES_PER_CORE
-    return rows.repartition(cores) if is_one_small_file else rows
+    file = single_file(spark, table_path(input_dir, name))
+    return rows.repartition(cores) if file and file.size < cores * _SPREAD_BYTES_PER_CORE else rows
 
 
 def read_directory(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -9,15 +9,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from chordloom.sources.files import describe, is_complete
+from chordloom.sources.files import is_complete, single_file
 from chordloom.sources.output import JobOutput
 from chordloom.sources.scratch import scratch_scope
-from chordloom.sources.tables import SCHEMAS, read_table, table_path
+from chordloom.sources.tables import SCHEMAS, table_path
 
 BATCHES = 3
+_LANDED_FILE_BYTES = 4 << 20
 
 
 def stream_table(output: JobOutput, input_dir: str, name: str, batches: int = BATCHES) -> DataFrame:
@@ -27,12 +27,12 @@ def stream_table(output: JobOutput, input_dir: str, name: str, batches: int = BA
     cannot be read in parts, so its rows are first dealt, unchanged, into files under ``landing/``.
     """
     spark, source = output.spark, table_path(input_dir, name)
-    entry = describe(spark, source)
-    rows = read_table(spark, input_dir, name)
-    if not entry.is_folder:
-        delivery = output.path(f"landing/{name}/{entry.modified_ms}-{entry.size}")
+    rows = spark.read.schema(SCHEMAS[name]).parquet(source)
+    if file := single_file(spark, source):
+        delivery = output.path(f"landing/{name}/{file.modified_ms}-{file.size}")
         if not is_complete(spark, delivery):
-            rows.repartition(batches).write.mode("overwrite").parquet(delivery)
+            parts = batches * math.ceil(file.size / batches / _LANDED_FILE_BYTES)
+            rows.repartition(parts).write.mode("overwrite").parquet(delivery)
         source, rows = output.path(f"landing/{name}/*"), spark.read.schema(SCHEMAS[name]).parquet(delivery)
     files_per_batch = max(1, math.ceil(len(rows.inputFiles()) / batches))
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(source)

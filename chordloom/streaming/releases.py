@@ -53,7 +53,7 @@ def live_trending_guests(
     so a window's leaders are among its earlier leaders and the guests that the batch touched.
     """
     arrivals = release_guests(releases).select(*host_and_guest(), day_start(F.col("fetched_at")).alias("day"))
-    visits = KeyedTable(output, "live_visits", arrivals.schema, arrivals.columns)
+    visits = KeyedTable(output, "live_visits", arrivals.schema, arrivals.columns, time_column="day")
     schema = "window_start timestamp_ntz, guest_rank bigint, guest_id string, hosts bigint"
     leaders = KeyedTable(output, "live_trending_guests", schema, ["window_start", "guest_rank"])
     entry = ["window_start", "guest_id"]

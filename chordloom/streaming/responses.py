@@ -24,6 +24,8 @@ from chordloom.sources.scratch import materialize
 from chordloom.streaming.live import LiveTable, batch_writer
 
 _HOUR = timedelta(hours=1)
+_FOLLOW_UP = """search_id bigint, artist_id string, searched_at timestamp_ntz,
+    page_id bigint, page_fetched_at timestamp_ntz"""
 
 
 def live_best_hits(responses: DataFrame, output: JobOutput) -> LiveTable:
@@ -122,7 +124,7 @@ def _follow_ups(timeline: DataFrame) -> DataFrame:
         timeline.withColumn("next", F.min(page).over(from_now_on))
         .dropna(subset="search_id")
         .withColumn("next", F.when(in_time, F.col("next")))
-        .select("search_id", "artist_id", F.col("fetched_at").alias("searched_at"), "next.page_id", "next.page_fetched_at")
+        .select("search_id", "artist_id", F.col("fetched_at").alias("searched_at"), "next.*")
     )
 
 
@@ -133,9 +135,8 @@ def live_search_followups(searches: DataFrame, pages: DataFrame, output: JobOutp
     searches. Instead both feeds are logged, and each batch redoes the artist-hours that it touches.
     """
     events, bucket = _timeline(searches, pages), ["artist_id", "hour"]
-    log = KeyedTable(output, "live_fetch_timeline", events.schema, [*bucket, "search_id", "page_id"])
-    schema = "search_id bigint, artist_id string, searched_at timestamp_ntz, page_id bigint, page_fetched_at timestamp_ntz"
-    table = KeyedTable(output, "live_search_followups", schema, ["search_id"])
+    log = KeyedTable(output, "live_timeline", events.schema, [*bucket, "search_id", "page_id"], time_column="hour")
+    table = KeyedTable(output, "live_search_followups", _FOLLOW_UP, ["search_id"])
 
     def apply(batch: DataFrame, number: int) -> None:
         touched = log.upsert(batch, number).select(*bucket).distinct()

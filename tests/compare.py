@@ -1,6 +1,8 @@
 """Running SQL on a folder of tables, and comparing results whatever their row order."""
 
 import math
+from collections.abc import Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from importlib import import_module
 from importlib.util import find_spec
@@ -10,6 +12,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from chordloom.cli import all_jobs
+from chordloom.sources.scratch import scratch_scope
 from tests.tables import COLUMNS
 
 
@@ -62,14 +66,25 @@ def assert_same_rows(got, expected) -> None:
     assert len(got) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder) -> int:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, folder) -> int:
     """Check the columns and rows of ``result``, and return how many rows there are."""
     expected = run_sql(sql, folder)
-    assert result.columns == expected.column_names
+    assert result.schema.names == expected.column_names
     assert_same_rows(rows_of(result), rows_of(expected))
     return expected.num_rows
 
 
+def run_side_by_side(spark: SparkSession, calls: Iterable[tuple[str, str]]) -> dict[tuple[str, str], Future]:
+    """Run jobs, given by name and input folder, a few at a time: on tiny tables one keeps few cores busy."""
+
+    def run(name: str, folder: str) -> pa.Table:
+        with scratch_scope(spark):
+            return all_jobs()[name](spark, folder).toArrow()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {call: pool.submit(run, *call) for call in calls}
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: dict):
     before = {key: spark.conf.get(key) for key in changes}

@@ -92,17 +92,19 @@ class _Maker(Random):
     def save(self, save_id):
         nodes = [self.node(row) for row in self.weights(self.choice([0, 1, 2, 3, 3, 4, 6, 42]))]
         body = json.dumps({"artists": nodes}, indent=self.choice([None, "\t"]))
-        return self.spoiled(dict(save_id=save_id, chart_id=self.randrange(-2, 16), saved_at=at(self.choice(HOURS)), body=body))
+        chart_id, saved_at = self.randrange(-2, 16), at(self.choice(HOURS))
+        return self.spoiled(dict(save_id=save_id, chart_id=chart_id, saved_at=saved_at, body=body))
 
     def request(self, request_id):
-        node = dict(chart_id=self.sometimes(3, *range(-1, 40), chance=0.7), node_idx=self.sometimes(self.randrange(-1, 8)))
-        return dict(request_id=request_id, **node, asked_at=at(self.choice(HOURS)))
+        chart_id, node_idx = self.sometimes(3, *range(-1, 40), chance=0.7), self.sometimes(self.randrange(-1, 8))
+        return dict(request_id=request_id, chart_id=chart_id, node_idx=node_idx, asked_at=at(self.choice(HOURS)))
 
     def label(self, label_id):
         field, values = self.choice(
             [("name", NAMES), ("gender", GENDERS), ("type", ["author", *KINDS]), ("country", PLACES), ("City", PLACES)]
         )
-        return dict(label_id=label_id, field_name=field, stored_value=self.choice(values), display_value=self.choice(values))
+        stored, shown = self.choice(values), self.choice(values)
+        return dict(label_id=label_id, field_name=field, stored_value=stored, display_value=shown)
 
     def line_item(self):
         supplier, line = self.sometimes(self.randrange(9)), self.sometimes(self.randint(1, 4))
@@ -113,9 +115,11 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
     make = _Maker(seed)
     places = [(owner, 2 * n) for owner in IDS[3:] for n in range(make.randint(0, 4))]
     places += [(IDS[2], n * n * 40) for n in range(115)]
+    twins = {"twin1": IDS[2:8], "twin2": [*IDS[3:8], "twin1"]}
+    shared_guests = [release(twin, 0, "Friends", track(*guests)) for twin, guests in twins.items()]
     return {
-        "artists": [artist(artist_id, *make.profile()) for artist_id in KNOWN_IDS],
-        "releases": make.with_repeats([make.release(*place) for place in places]),
+        "artists": [artist(artist_id, *make.profile()) for artist_id in KNOWN_IDS] + list(map(artist, twins)),
+        "releases": make.with_repeats([make.release(*place) for place in places]) + shared_guests,
         "search_responses": make.with_repeats([make.search(n) for n in range(120)]),
         "release_pages": make.with_repeats([make.page(n) for n in range(80)]),
         "hit_reviews": [dict(search_id=n, artist_id=make.sometimes(make.choice(IDS))) for n in range(0, 140, 2)],

@@ -24,7 +24,9 @@ COLUMNS = {
         fetched_at=TIME,
         media=pa.list_(pa.struct({"tracks": _TRACKS})),
     ),
-    "search_responses": dict(search_id=LONG, lineup_id=LONG, list_pos=LONG, query_text=TEXT, fetched_at=TIME, body=TEXT),
+    "search_responses": dict(
+        search_id=LONG, lineup_id=LONG, list_pos=LONG, query_text=TEXT, fetched_at=TIME, body=TEXT
+    ),
     "release_pages": dict(page_id=LONG, owner_id=TEXT, page_offset=LONG, fetched_at=TIME, body=TEXT),
     "hit_reviews": dict(search_id=LONG, artist_id=TEXT),
     "charts": dict(chart_id=LONG, padding=pa.float64(), **_TEXT_LISTS, release_counts=pa.list_(LONG)),

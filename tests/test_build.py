@@ -1,15 +1,15 @@
 """A build small enough to work out by hand, from searches and pages to the written document."""
 
 import json
+from urllib.parse import quote
 
 import pytest
 from pyspark.sql import functions as F
 
 from chordloom.operators import credits, ties
-from chordloom.operators.catalog import attach_catalog, cap_catalog, current_catalog
+from chordloom.operators.catalog import attach_catalog, cap_catalog
 from chordloom.plans.builds import lineup_chords, network_documents, network_table
 from chordloom.sources.documents import NODE_FIELDS, nest_document, read_network_files, scan_network
-from chordloom.sources.responses import decode_pages, read_landed_files
 from chordloom.sources.tables import read_directory, read_releases
 from tests.compare import keyed, rows_of
 from tests.tables import artist, hit, page, release, search, track, write_tables
@@ -111,18 +111,22 @@ def test_a_lineup_too_large_for_its_padding_is_set_aside(spark, folder, tmp_path
     assert keyed(rejects, "lineup_id", "n", "reason") == {7: (4, "bad_padding")}
 
 
-def test_pages_can_be_read_from_landed_files(spark, tmp_path):
-    for row in PAGES:
-        target = tmp_path / f"owner_id={row['owner_id']}" / "page_offset=0" / f"page_id={row['page_id']}"
-        target.mkdir(parents=True)
-        (target / "response.json").write_text(json.dumps(json.loads(row["body"]), indent=2))
-    catalog = current_catalog(decode_pages(read_landed_files(spark, str(tmp_path))))
-    edges = ties.count_edges(credits.guest_credits(catalog))
-    assert sorted(rows_of(edges, "a_id", "b_id", "weight")) == [("A", "B", 3), ("A", "C", 1), ("A", "X", 1)]
+def test_the_build_runs_on_landed_files_and_takes_a_page_limit(spark, tmp_path):
+    files = {f"release_pages/owner_id={row['owner_id']}": row["body"].replace(", ", ",\n") for row in PAGES}
+    for row in SEARCHES:
+        slot = f"lineup_id=7/list_pos={row['list_pos']}/query_text={quote(row['query_text'])}"
+        files[f"search_responses/{slot}"] = row["body"]
+    for name, body in files.items():
+        (tmp_path / name).mkdir(parents=True)
+        (tmp_path / name / "response.json").write_text(body)
+    nodes = network_documents(spark, str(tmp_path), tmp_path / "out", limit=2)
+    assert keyed(nodes, "artist_id", "colaborations", "record_list")["A"] == ([0, 2, 0, 0], ["Duo", "Duo"])
+    dropped = spark.read.parquet(str(tmp_path / "out/set_aside/lineup_slots"))
+    assert keyed(dropped, "list_pos", "query_text") == {2: "nobody", 5: "LOS FAROS", 6: "cut off"}
 
 
 def test_a_document_file_on_many_lines_is_read_back(spark, tmp_path):
     document = {"artists": [dict(zip(NODE_FIELDS, node)) for node in NODES]}
     (tmp_path / "lineup.json").write_text(json.dumps(document, indent="\t", ensure_ascii=False), encoding="utf-8")
-    nodes = read_network_files(spark, str(tmp_path)).drop("file_path", "fetched_at")
+    nodes = read_network_files(spark, str(tmp_path)).drop("save_id", "chart_id", "saved_at")
     assert sorted(rows_of(nodes)) == [(idx, *node) for idx, node in enumerate(NODES)]

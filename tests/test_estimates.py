@@ -15,7 +15,8 @@ def folder(request) -> str:
 
 
 def test_guest_reach(spark, folder):
-    estimates, truth = sorted(rows_of(approx_guest_reach(spark, folder))), sorted(rows_of(run_sql(EXACT_GUEST_REACH, folder)))
+    estimates = sorted(rows_of(approx_guest_reach(spark, folder)))
+    truth = sorted(rows_of(run_sql(EXACT_GUEST_REACH, folder)))
     assert [row[:3] for row in estimates] == [row[:3] for row in truth]
     for estimate, exact in zip(estimates, truth):
         assert estimate[3:] == pytest.approx(exact[3:], rel=0.05)

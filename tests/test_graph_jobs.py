@@ -5,11 +5,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from chordloom.plans import reach, structure
+from chordloom.plans import reach
 from chordloom.plans.stages_sql import DROP_SELF_CREDITS, INDEX_ROSTER
 from tests import brute_force
 from tests.brute_force import network_of
-from tests.compare import assert_same_rows, keyed, rows_of, run_sql
+from tests.compare import assert_same_rows, keyed, rows_of, run_side_by_side, run_sql
 from tests.tables import network_tables, write_tables
 
 
@@ -18,42 +18,58 @@ def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def test_connected_groups(spark, folder):
+def job_under_test(item) -> str:
+    return item.originalname.removeprefix("test_")
+
+
+@pytest.fixture(scope="module")
+def graph_results(request, session) -> dict:
+    selected = [item for item in request.session.items if "graph_results" in item.fixturenames]
+    calls = [(job_under_test(item), request.getfixturevalue(item.callspec.params["folder"])) for item in selected]
+    return run_side_by_side(session, calls)
+
+
+@pytest.fixture
+def result(request, graph_results, folder):
+    """The rows of the job that the test is named after."""
+    return graph_results[job_under_test(request.node), folder].result()
+
+
+def test_connected_groups(result, folder):
     network = network_of(folder)
     expected = [
         (node, min(group), len(group), sum(map(network.strength.get, group)) // 2)
         for node, group in brute_force.components(network.partners).items()
     ]
-    assert_same_rows(rows_of(structure.connected_groups(spark, folder)), expected)
+    assert_same_rows(rows_of(result), expected)
 
 
-def test_mutual_circles(spark, folder):
+def test_mutual_circles(result, folder):
     circles = brute_force.strong_components(network_of(folder).guests)
     expected = [(node, min(circle), len(circle)) for node, circle in circles.items()]
-    assert_same_rows(rows_of(structure.mutual_circles(spark, folder)), expected)
+    assert_same_rows(rows_of(result), expected)
 
 
-def test_core_numbers(spark, folder):
+def test_core_numbers(result, folder):
     partners = network_of(folder).partners
     expected = [(node, len(partners[node]), core) for node, core in brute_force.core_numbers(partners).items()]
-    assert_same_rows(rows_of(structure.core_numbers(spark, folder)), expected)
+    assert_same_rows(rows_of(result), expected)
 
 
-def test_strongest_tie_forest(spark, folder):
+def test_strongest_tie_forest(result, folder):
     expected = brute_force.spanning_forest(network_of(folder).partners)
-    assert_same_rows(rows_of(structure.strongest_tie_forest(spark, folder)), expected)
+    assert_same_rows(rows_of(result), expected)
 
 
-def test_label_communities(spark, folder):
+def test_label_communities(result, folder):
     labels = brute_force.propagated_labels(network_of(folder).partners, 10)
     sizes = Counter(labels.values())
     expected = [(node, label, sizes[label]) for node, label in labels.items()]
-    assert_same_rows(rows_of(structure.label_communities(spark, folder)), expected)
+    assert_same_rows(rows_of(result), expected)
 
 
-def test_modularity_communities(spark, folder):
+def test_modularity_communities(result, folder):
     partners = network_of(folder).partners
-    result = structure.modularity_communities(spark, folder).toArrow()
     labels = keyed(result, "artist_id", "community_id")
     inner = {node: [other for other in partners[node] if labels[other] == labels[node]] for node in partners}
     reached = brute_force.modularity(partners, labels)
@@ -62,47 +78,47 @@ def test_modularity_communities(spark, folder):
     assert reached >= 0.93 * brute_force.louvain_modularity(partners)
 
 
-def test_influence_rank(spark, folder):
+def test_influence_rank(result, folder):
     network = network_of(folder)
     anywhere = np.full(len(network.ids), 1 / len(network.ids))
     limit = brute_force.walk_shares(network.as_matrix(network.guests), anywhere)
-    scores = keyed(reach.influence_rank(spark, folder), "artist_id", "score")
+    scores = keyed(result, "artist_id", "score")
     assert scores == pytest.approx(dict(zip(network.ids, limit)), rel=1e-3)
     assert sum(scores.values()) == pytest.approx(1)
 
 
-def test_related_artists(spark, folder):
+def test_related_artists(result, folder):
     network = network_of(folder)
     limit = brute_force.walk_shares(network.as_matrix(network.partners), np.array(network.ids) == network.focus)
-    result = keyed(reach.related_artists(spark, folder), "artist_id", "is_focus", "score")
-    assert [node for node in network.ids if result[node][0]] == [network.focus]
-    assert sum(abs(result[node][1] - share) for node, share in zip(network.ids, limit)) <= 1e-3
+    scores = keyed(result, "artist_id", "is_focus", "score")
+    assert [node for node in network.ids if scores[node][0]] == [network.focus]
+    assert sum(abs(scores[node][1] - share) for node, share in zip(network.ids, limit)) <= 1e-3
     out_of_reach = set(network.ids) - set(brute_force.hops_from([network.focus], network.partners))
-    assert all(result[node][1] == 0 for node in out_of_reach)
+    assert all(scores[node][1] == 0 for node in out_of_reach)
 
 
-def test_host_guest_scores(spark, folder):
+def test_host_guest_scores(result, folder):
     network = network_of(folder)
     weights, hosts = network.as_matrix(network.guests), np.ones(len(network.ids))
     for _ in range(20):
         guests = hosts @ weights / (hosts @ weights).sum()
         hosts = weights @ guests / (weights @ guests).sum()
-    assert_same_rows(rows_of(reach.host_guest_scores(spark, folder)), zip(network.ids, hosts, guests))
+    assert_same_rows(rows_of(result), zip(network.ids, hosts, guests))
 
 
-def test_separation_degrees(spark, folder):
+def test_separation_degrees(result, folder):
     network = network_of(folder)
     reached = brute_force.hops_from([network.focus], network.partners)
     expected = [(node, *reached.get(node, (None, None))) for node in network.ids]
-    assert_same_rows(rows_of(reach.separation_degrees(spark, folder)), expected)
+    assert_same_rows(rows_of(result), expected)
 
 
-def test_closest_star(spark, folder):
+def test_closest_star(result, folder):
     network = network_of(folder)
     stars = {star: brute_force.distances_from(star, network.partners) for star in network.by_strength[:10]}
-    result = keyed(reach.closest_star(spark, folder), "artist_id", "star_id", "distance")
-    assert sorted(result) == network.ids
-    for node, (star, distance) in result.items():
+    nearest = keyed(result, "artist_id", "star_id", "distance")
+    assert sorted(nearest) == network.ids
+    for node, (star, distance) in nearest.items():
         if options := [distances[node] for distances in stars.values() if node in distances]:
             assert [distance, stars[star][node]] == pytest.approx([min(options)] * 2)
         else:
@@ -110,17 +126,17 @@ def test_closest_star(spark, folder):
 
 
 @pytest.mark.parametrize("folder", ["odd_dir", "sample_dir"], indirect=True)
-def test_snowball(spark, folder):
+def test_snowball_rounds(result, folder):
     leads = defaultdict(set)
     for owner, guest in rows_of(run_sql(DROP_SELF_CREDITS, folder), "owner_id", "credited_id"):
         leads[owner].add(guest)
     reached = brute_force.hops_from(run_sql(INDEX_ROSTER, folder)["artist_id"].to_pylist(), leads)
-    assert keyed(reach.snowball_rounds(spark, folder), "artist_id", "round_no", "found_by") == reached
+    assert keyed(result, "artist_id", "round_no", "found_by") == reached
 
 
-def test_approx_closeness(spark, folder):
+def test_approx_closeness(result, folder):
     partners, close = network_of(folder).partners, []
-    for node, degree, *estimates in rows_of(reach.approx_closeness(spark, folder)):
+    for node, degree, *estimates in rows_of(result):
         hops = np.array([steps for steps, _ in brute_force.hops_from([node], partners).values() if steps])
         truth = np.array([(hops <= 2).sum(), (hops <= 3).sum(), (1 / hops).sum()])
         close.append(np.abs(estimates - truth) <= np.maximum(0.1 * truth, 1))
@@ -129,9 +145,9 @@ def test_approx_closeness(spark, folder):
     assert len(close) == len(partners) and np.mean(close, axis=0).min() >= 0.99
 
 
-def test_broker_scores(spark, folder):
+def test_broker_scores(result, folder):
     truth = brute_force.betweenness(network_of(folder).partners)
-    scores = keyed(reach.broker_scores(spark, folder), "artist_id", "betweenness")
+    scores = keyed(result, "artist_id", "betweenness")
     errors = {node: abs(scores[node] - value) for node, value in truth.items()}
     assert len(scores) == len(truth) and max(errors.values()) <= (0.02 if len(truth) > 100 else 0.002)
     assert np.mean([errors[node] <= 0.002 + 0.2 * value for node, value in truth.items()]) >= 0.99

@@ -3,19 +3,23 @@
 import pytest
 
 from chordloom.cli import all_jobs
-from tests.compare import assert_matches_sql, settings, sql_of
+from tests.compare import assert_matches_sql, run_side_by_side, settings, sql_of
 
 EXACT_JOBS = {name: job for name, job in all_jobs().items() if sql_of(job)}
 WHOLE_BUILDS = ["collaboration_edges", "network_documents", "network_table", "chord_table", "network_chords"]
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_odd_tables(spark, odd_dir, name):
-    job = EXACT_JOBS[name]
+@pytest.fixture(scope="module")
+def odd_results(request, session, odd_dir) -> dict:
+    selected = [item.callspec.params["name"] for item in request.session.items if "odd_results" in item.fixturenames]
     # The odd tables hold a clock time that this zone skips, which must not matter.
-    with settings(spark, {"spark.sql.session.timeZone": "Europe/Madrid"}):
-        rows = assert_matches_sql(job(spark, odd_dir), sql_of(job), odd_dir)
-    assert rows > 0
+    with settings(session, {"spark.sql.session.timeZone": "Europe/Madrid"}):
+        return run_side_by_side(session, [(name, odd_dir) for name in selected])
+
+
+@pytest.mark.parametrize("name", EXACT_JOBS)
+def test_odd_tables(odd_results, odd_dir, name):
+    assert assert_matches_sql(odd_results[name, odd_dir].result(), sql_of(EXACT_JOBS[name]), odd_dir) > 0
 
 
 @pytest.mark.parametrize("name", [*WHOLE_BUILDS, "network_backbone", "similar_artists", "fuzzy_name_matches"])

@@ -1,4 +1,4 @@
-"""The chord layout against hand-traced values and against walking round the circle."""
+"""The chord layout against hand-traced values and against walking around the circle."""
 
 import math
 
@@ -6,7 +6,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import functions as F
 
 from chordloom.operators.layout import Diagrams
 from chordloom.plans.charts import chart_validation, chord_table
@@ -72,7 +71,7 @@ def weighted_matrices(draw):
 
 @settings(max_examples=3, deadline=None, derandomize=True)
 @given(matrices=st.lists(weighted_matrices(), min_size=8, max_size=12))
-def test_small_and_large_diagrams_both_match_a_walk_round_the_circle(session, matrices):
+def test_small_and_large_diagrams_both_match_a_walk_around_the_circle(session, matrices):
     diagrams = diagrams_of(session, matrices, 0.15, small_nodes=3)
     walks = [walk_the_circle(rows, 0.15) for rows in matrices]
     arcs, chords = ([(chart, *row) for chart, walk in enumerate(walks) for row in walk[part]] for part in (0, 1))

@@ -52,18 +52,18 @@ def past_only_dir(tmp_path_factory) -> str:
 
 
 def test_learned_hits_beat_the_first_hit(spark, sample_dir, tmp_path):
-    hits = defaultdict(list)
-    for search_id, _, artist_id in sorted(rows_of(run_sql(SCAN_SEARCH_HITS, sample_dir), "search_id", "hit_pos", "artist_id")):
+    hits, listed = defaultdict(list), run_sql(SCAN_SEARCH_HITS, sample_dir)
+    for search_id, _, artist_id in sorted(rows_of(listed, "search_id", "hit_pos", "artist_id")):
         hits[search_id] += [artist_id] if artist_id else []
     # An early date leaves enough reviewed searches for the comparison to mean something.
     choices = rows_of(predictions.learned_hit_choice(spark, sample_dir, tmp_path, held_out_from="2025-03-25"))
     assert sorted(row[0] for row in choices) == [search_id for search_id in hits if hits[search_id]]
     assert all(chosen in hits[search_id] and 0 <= confidence <= 1 for search_id, _, chosen, confidence in choices)
     meant = keyed(run_sql("FROM hit_reviews", sample_dir), "search_id", "artist_id")
-    judged = [(chosen == meant[n], hits[n][0] == meant[n]) for n, held_out, chosen, _ in choices if held_out and meant.get(n)]
-    accuracy, baseline = np.mean(judged, axis=0)
+    reviewed = [(n, chosen) for n, held_out, chosen, _ in choices if held_out and meant.get(n)]
+    accuracy, baseline = np.mean([(chosen == meant[n], hits[n][0] == meant[n]) for n, chosen in reviewed], axis=0)
     assert accuracy >= baseline + 0.02
-    expected = {"reviewed_searches": len(judged), "accuracy": accuracy, "first_hit_accuracy": baseline}
+    expected = {"reviewed_searches": len(reviewed), "accuracy": accuracy, "first_hit_accuracy": baseline}
     assert report(tmp_path, "hit_choices") == pytest.approx(expected)
 
 
@@ -93,7 +93,8 @@ def assert_valid_suggestions(rows: list[tuple], partners: dict) -> None:
 def test_suggestions_beat_suggesting_the_best_connected(spark, sample_dir, tmp_path):
     partners, rows = past_partners(sample_dir), rows_of(predictions.predict_collaborators(spark, sample_dir, tmp_path))
     assert_valid_suggestions(rows, partners)
-    new = [(a, b) for a, b in dated_edges(sample_dir, 2020, 9999) if a in partners and b in partners and b not in partners[a]]
+    later = dated_edges(sample_dir, 2020, 9999)
+    new = [(a, b) for a, b in later if a in partners and b in partners and b not in partners[a]]
     by_degree = sorted(partners, key=lambda node: (-len(partners[node]), node))
     popular = {
         (node, other)
@@ -124,7 +125,7 @@ def test_reading_the_top_of_each_circle_finds_the_best_of_all_strangers(spark, s
         circles = {other: len(partners) for other in partners}
         for centre in sorted(known, key=lambda centre: -len(partners[centre])):
             circles |= dict.fromkeys(partners[centre], len(partners[centre]))
-        strangers = [(-len(partners[x]) / size, -len(partners[x]), x) for x, size in circles.items() if x != node and x not in known]
+        strangers = [(-len(partners[x]) / circles[x], -len(partners[x]), x) for x in circles.keys() - {node, *known}]
         expected += [(node, rank, other, -cost) for rank, (cost, _, other) in enumerate(sorted(strangers)[:3], 1)]
     assert_same_rows(rows_of(best), expected)
 
@@ -136,12 +137,13 @@ def test_forecast_outranks_the_past_weight(spark, sample_dir, tmp_path):
     returned, scores = np.array([row[:2] in later for row in rows]), np.array([row[2:] for row in rows])
     by_weight, by_model = (auc(column[returned], column[~returned]) for column in scores.T)
     assert by_model > max(0.68, by_weight) and 0 <= scores[:, 1].min() and scores[:, 1].max() <= 1
-    assert report(tmp_path, "repeat_forecast") == pytest.approx({"probability_auc": by_model, "past_weight_auc": by_weight})
+    expected = {"probability_auc": by_model, "past_weight_auc": by_weight}
+    assert report(tmp_path, "repeat_forecast") == pytest.approx(expected)
 
 
 def test_forecast_ignores_later_and_undated_releases(spark, odd_dir, past_only_dir):
-    whole, past = (sorted(rows_of(predictions.repeat_collaboration_forecast(spark, f))) for f in (odd_dir, past_only_dir))
-    assert whole and whole == past
+    whole = sorted(rows_of(predictions.repeat_collaboration_forecast(spark, odd_dir)))
+    assert whole and whole == sorted(rows_of(predictions.repeat_collaboration_forecast(spark, past_only_dir)))
 
 
 def test_inferred_countries_beat_the_most_common_one(spark, sample_dir, tmp_path):
@@ -163,13 +165,15 @@ def test_own_country_never_affects_the_prediction(spark, tmp_path, subject):
     for own in ("Spain", "Chile", None):
         artists = [artist(node, country=country) for node, country in (countries | {subject: own}).items()]
         folder = write_tables(tmp_path / str(own), artists=artists, releases=releases)
-        answers.add(keyed(predictions.infer_country(spark, folder), "artist_id", "predicted_country", "confidence")[subject])
+        inferred = predictions.infer_country(spark, folder)
+        answers.add(keyed(inferred, "artist_id", "predicted_country", "confidence")[subject])
     assert len(answers) == 1
 
 
 def test_the_only_artist_with_a_country_gets_no_prediction(spark, tmp_path):
     folder = write_tables(tmp_path, artists=[artist("a", country="Chile"), artist("b")])
-    assert keyed(predictions.infer_country(spark, folder), "artist_id", "predicted_country") == {"a": None, "b": "Chile"}
+    inferred = predictions.infer_country(spark, folder)
+    assert keyed(inferred, "artist_id", "predicted_country") == {"a": None, "b": "Chile"}
 
 
 def test_roles_are_tight_and_stable(spark, sample_dir):
