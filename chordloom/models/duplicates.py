@@ -1,7 +1,7 @@
 """Telling duplicate directory entries from namesakes.
 
 A like name alone proves nothing: most people who share one are different people. Two entries are
-taken for one artist only if they also have the same type and gender and share a *clue*:
+taken for one artist only if their types and genders do not conflict and they share a *clue*:
 
 * ``release``: the same release stands in both catalogs.
 * ``song``: both are credited on the same song.
@@ -22,7 +22,6 @@ from chordloom.operators.credits import song_casts
 from chordloom.operators.joins import skew_join, union_all
 from chordloom.operators.ordering import first_per_group
 from chordloom.operators.profiles import newest_sighting_first
-from chordloom.operators.roster import classify_entity
 from chordloom.operators.ties import count_edges
 from chordloom.sources.scratch import materialize
 
@@ -30,14 +29,14 @@ from chordloom.sources.scratch import materialize
 def _namesakes(directory: DataFrame, profiles: DataFrame) -> DataFrame:
     """Directory entries under each folded name (``alias``) that several of them go by."""
     aliases = profiles.select("artist_id", fold(F.col("name")).alias("alias")).distinct()
-    entries = classify_entity(directory).select("artist_id", "type", "gender", "country")
+    entries = directory.select("artist_id", "country")
     aliases = materialize(aliases.join(entries, "artist_id")).where(F.col("alias") != "")
     shared = aliases.groupBy("alias").agg(F.count("*").alias("bearers")).where(F.col("bearers") > 1)
     return materialize(skew_join(aliases, shared, ["alias"]))
 
 
 def _clues(namesakes: DataFrame, profiles: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Rows of ``artist_id, clue, mark``; entries with the same mark are one artist."""
+    """Rows of ``artist_id, clue, mark``; like-named entries that share a clue have the same mark."""
     credited = song_casts(catalog).select(
         "song_id", F.xxhash64("release_id", "song_id", "cast").alias("track"), F.explode("cast").alias("artist_id")
     )
@@ -48,7 +47,7 @@ def _clues(namesakes: DataFrame, profiles: DataFrame, catalog: DataFrame) -> Dat
     homes = skew_join(profiles, namesakes.drop("country"), ["artist_id"])
 
     def marked(rows: DataFrame, clue: str, *values: str) -> DataFrame:
-        mark = F.md5(F.to_json(F.array(F.lit(clue), "alias", "type", "gender", *values)))
+        mark = F.md5(F.to_json(F.array(F.lit(clue), "alias", *values)))
         present = F.forall(F.array(*values), lambda value: value != "")
         return rows.where(present).select("artist_id", F.lit(clue).alias("clue"), mark.alias("mark"))
 
@@ -61,24 +60,45 @@ def _clues(namesakes: DataFrame, profiles: DataFrame, catalog: DataFrame) -> Dat
     return materialize(skew_join(union_all(clues).distinct(), told_apart, ["artist_id"], "left_anti"))
 
 
+def _links(clues: DataFrame, directory: DataFrame) -> DataFrame:
+    """The clues that several entries hold, with the lowest holder that each is compatible with as ``dst``.
+
+    A null type or gender suits any other. Where a mark's holders conflict, only equal ones are
+    compatible, and a holder that is left alone has no ``dst``.
+    """
+    gender = F.when(F.col("type") == "Person", F.col("gender"))
+    kinds = directory.select("artist_id", F.struct("type", gender.alias("gender")).alias("kind"))
+    clues = skew_join(clues, kinds, ["artist_id"])
+    conflicts = [F.min(f"kind.{field}") != F.max(f"kind.{field}") for field in ("type", "gender")]
+    marks = clues.groupBy("mark").agg(F.count("*").alias("holders"), F.greatest(*conflicts).alias("conflict"))
+    shared = skew_join(clues, marks.where(F.col("holders") > 1), ["mark"])
+    shared = materialize(shared.withColumn("group", F.struct("mark", F.when(F.col("conflict"), F.col("kind")))))
+    lowest = shared.groupBy("group").agg(F.when(F.count("*") > 1, F.min("artist_id")).alias("dst"))
+    return materialize(skew_join(shared, lowest, ["group"]).select("artist_id", "clue", "dst").distinct())
+
+
 def resolve_duplicates(directory: DataFrame, catalog: DataFrame, sightings: DataFrame) -> DataFrame:
     """Each entry's ``canonical_id``, its ``verdict`` and the kinds of ``evidence`` for a merge.
 
-    The verdict is ``duplicate``, ``namesake`` or ``unique``. Each holder of a mark is linked only to
-    its lowest holder, so a name that thousands share never turns into pairs.
+    The verdict is ``duplicate``, ``doubtful`` (a clue, but conflicting profiles: worth a look by
+    hand), ``namesake`` or ``unique``. Each holder of a clue is linked only to its lowest holder, so a
+    name that thousands share never turns into pairs.
     """
     columns = ["artist_id", "name", "country", "city"]
     newest = first_per_group(sightings, ["artist_id"], newest_sighting_first())
     profiles = materialize(directory.select(*columns).union(newest.select(*columns)))
     namesakes = _namesakes(directory, profiles)
-    clues = _clues(namesakes, profiles, catalog)
-    shared = clues.groupBy("mark").agg(F.min("artist_id").alias("dst"), F.count("*").alias("holders"))
-    links = materialize(skew_join(clues, shared.where(F.col("holders") > 1), ["mark"]))
-    groups = connected_components(with_reverse_arcs(links.select(F.col("artist_id").alias("src"), "dst")))
-    evidence = links.groupBy("artist_id").agg(F.sort_array(F.collect_set("clue")).alias("evidence"))
+    links = _links(_clues(namesakes, profiles, catalog), directory)
+    groups = connected_components(with_reverse_arcs(links.select(F.col("artist_id").alias("src"), "dst").dropna()))
+    evidence = links.groupBy("artist_id").agg(
+        F.sort_array(F.collect_set("clue")).alias("evidence"), (F.count("dst") > 0).alias("is_merged")
+    )
     like_named = namesakes.groupBy("artist_id").agg((F.max("bearers") - 1).alias("like_named"))
     verdict = (
-        F.when(F.col("evidence").isNotNull(), "duplicate").when(F.col("like_named") > 0, "namesake").otherwise("unique")
+        F.when(F.col("is_merged"), "duplicate")
+        .when(F.col("evidence").isNotNull(), "doubtful")
+        .when(F.col("like_named") > 0, "namesake")
+        .otherwise("unique")
     )
     return (
         directory.join(groups.toDF("artist_id", "canonical_id"), "artist_id", "left")

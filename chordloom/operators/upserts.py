@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from chordloom.operators.credits import with_guest_list
 from chordloom.operators.joins import skew_join
+from chordloom.operators.keyed_table import KeyedTable
 from chordloom.operators.ordering import first_per_group
 from chordloom.operators.profiles import newest_sighting_first
 from chordloom.operators.roster import PROFILE
 from chordloom.operators.ties import PAIR, host_and_guest, symmetrize, within_roster
-from chordloom.sources.keyed_table import KeyedTable
 from chordloom.sources.output import JobOutput
 from chordloom.sources.responses import readable, scan_release_pages
 from chordloom.sources.scratch import materialize

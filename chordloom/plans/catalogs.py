@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chordloom.functions.arrays import length_of
 from chordloom.operators import catalog, credits, names, network, similarity, summaries
 from chordloom.operators.roster import NOT_APPLICABLE
 from chordloom.sources.output import JobOutput
@@ -24,9 +23,11 @@ def credit_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
 def record_lists(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each artist's release titles in catalog order, with their number and how many are different."""
     artists = read_directory(spark, input_dir).select("artist_id")
-    lists = catalog.record_list(catalog.attach_catalog(artists, read_releases(spark, input_dir)))
-    different = length_of(F.array_distinct(F.array_compact("record_list")))
-    return network.enrich_nodes(artists, lists).withColumn("distinct_titles", different)
+    releases = catalog.attach_catalog(artists, read_releases(spark, input_dir))
+    owners = releases.groupBy(F.col("owner_id").alias("artist_id"))
+    different = owners.agg(F.count_distinct("title").alias("distinct_titles"))
+    listed = network.enrich_nodes(artists, catalog.record_list(releases))
+    return listed.join(different, "artist_id", "left").fillna({"distinct_titles": 0})
 
 
 def cap_catalog(spark: SparkSession, input_dir: str, limit: int = catalog.PAGE_SIZE) -> DataFrame:

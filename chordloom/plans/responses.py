@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chordloom.functions.arrays import length_of
 from chordloom.functions.releases import credit_count, track_count
-from chordloom.operators import audits, catalog, roster
+from chordloom.operators import catalog, quarantine, roster
 from chordloom.plans.inputs import read_pages, read_searches, screened_pages, screened_searches
 from chordloom.sources import responses
 from chordloom.sources.output import JobOutput
@@ -50,7 +50,7 @@ def resolve_rosters(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def response_quarantine(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every unusable or incomplete response to a quarantine, with its raw body and the reason."""
-    faulty = audits.faulty_responses(read_searches(spark, input_dir), read_pages(spark, input_dir))
+    faulty = quarantine.faulty_responses(read_searches(spark, input_dir), read_pages(spark, input_dir))
     return JobOutput(spark, output_dir).table("quarantine", faulty).drop("body")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chordloom.functions.geometry import NODE_PADDING
-from chordloom.operators import audits, layout, views
+from chordloom.operators import layout, saves, views
 from chordloom.plans.inputs import CHART, read_saves, screened_saves
 from chordloom.sources import documents
 from chordloom.sources.matrices import USABLE_STATUSES
@@ -26,7 +26,7 @@ def saved_network_chords(
 ) -> DataFrame:
     """Each chart laid out from its newest readable document, with the names and weight of each chord."""
     output = JobOutput(spark, output_dir)
-    checked = materialize(documents.check_saves(audits.latest_saves(screened_saves(output, input_dir)), padding))
+    checked = materialize(documents.check_saves(saves.latest_saves(screened_saves(output, input_dir)), padding))
     usable = F.col("status").isin(USABLE_STATUSES)
     output.set_aside("saved_charts", checked.where(~usable).select(*CHART, "save_id", F.col("status").alias("reason")))
     drawn = checked.where(usable)
@@ -36,16 +36,16 @@ def saved_network_chords(
 
 def saved_network_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether each saved document is square, symmetric and consistent, as a correct build would be."""
-    return audits.audit_documents(read_saves(spark, input_dir))
+    return saves.audit_documents(read_saves(spark, input_dir))
 
 
 def saved_network_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     """The weights that changed between consecutive saved versions of a network, matching nodes by id."""
-    return audits.version_changes(read_saves(spark, input_dir))
+    return saves.version_changes(read_saves(spark, input_dir))
 
 
 def chart_drift(spark: SparkSession, input_dir: str) -> DataFrame:
     """The nodes whose hand-copied chart values disagree with the chart's newest saved document."""
-    nodes = documents.scan_network(audits.latest_saves(read_saves(spark, input_dir)))
+    nodes = documents.scan_network(saves.latest_saves(read_saves(spark, input_dir)))
     charts, rows = (read_table(spark, input_dir, name) for name in ("charts", "matrix_rows"))
-    return audits.copied_value_drift(nodes, charts, rows)
+    return saves.copied_value_drift(nodes, charts, rows)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chordloom.functions import geometry
-from chordloom.operators import audits, catalog, credits, layout, network, profiles, roster, ties, views
+from chordloom.operators import catalog, credits, layout, network, profiles, roster, saves, ties, views
 from chordloom.plans.inputs import CHART, chart_checks, read_pages, read_saves, read_searches, usable_charts
 from chordloom.sources import documents
 from chordloom.sources.matrices import USABLE_STATUSES
@@ -237,6 +237,6 @@ def pair_key(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def node_cards(spark: SparkSession, input_dir: str, padding: float = geometry.NODE_PADDING) -> DataFrame:
     """Arcs and detail cards of each chart's newest saved document, in place of its hand-kept lists."""
-    saves = documents.check_saves(audits.latest_saves(read_saves(spark, input_dir)), padding)
-    arcs = views.document_arcs(saves.where(F.col("status").isin(USABLE_STATUSES)))
+    checked = documents.check_saves(saves.latest_saves(read_saves(spark, input_dir)), padding)
+    arcs = views.document_arcs(checked.where(F.col("status").isin(USABLE_STATUSES)))
     return views.node_cards(arcs, by=CHART)

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Loops repeat more generated stages than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression doubles the calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -5,16 +5,15 @@ from pyspark.sql import functions as F
 
 from chordloom.functions.arrays import collect_in_order
 from chordloom.functions.geometry import NODE_PADDING
-from chordloom.operators.audits import newest_save_first
+from chordloom.operators.keyed_table import KeyedTable
 from chordloom.operators.ordering import first_per_group
+from chordloom.operators.saves import newest_save_first
 from chordloom.operators.views import answer_requests, document_arcs
 from chordloom.sources.documents import check_saves, decode_networks
-from chordloom.sources.files import exists
-from chordloom.sources.keyed_table import KeyedTable
 from chordloom.sources.output import JobOutput
 from chordloom.sources.responses import drop_readable_bodies
 from chordloom.sources.scratch import materialize
-from chordloom.streaming.live import LiveTable, batch_writer
+from chordloom.streaming.live import LiveTable, batch_writer, read_batches, set_aside_once
 
 _SAVE = ["chart_id", "save_id", "saved_at"]
 _LAYOUT = """chart_id bigint, save_id bigint, saved_at timestamp_ntz, nodes array<struct<
@@ -33,7 +32,7 @@ def live_chart_nodes(saves: DataFrame, output: JobOutput, padding: float = NODE_
     def apply(batch: DataFrame, number: int) -> None:
         batch = materialize(batch, output.spark)
         rejects = batch.where(~drawable).select(*_SAVE, F.col("status").alias("reason"), "body")
-        output.set_aside(f"live_chart_nodes/batch={number}", rejects.dropDuplicates(["save_id"]))
+        set_aside_once(output, table.name, rejects, "save_id", number)
         arcs = document_arcs(first_per_group(batch.where(drawable), ["chart_id"], newest_save_first()))
         node = F.struct("idx", "name", "strength", "start_angle", "end_angle")
         table.upsert(arcs.groupBy(*_SAVE).agg(collect_in_order(node, "idx").alias("nodes")), number)
@@ -53,9 +52,7 @@ def live_focus_answers(requests: DataFrame, charts: DataFrame, output: JobOutput
         output.table(f"{name}/batch={number}", answer_requests(materialize(batch, spark), charts))
 
     def read() -> DataFrame:
-        none = answer_requests(spark.createDataFrame([], requests.schema).limit(0), charts)
-        if not exists(spark, output.path(name)):
-            return none
-        return spark.read.schema(none.schema).parquet(output.path(name)).select(*none.columns)
+        schema = answer_requests(spark.createDataFrame([], requests.schema), charts).schema
+        return read_batches(output, name, schema).drop("batch")
 
     return LiveTable(batch_writer(requests.dropDuplicates(["request_id"]), output, name, apply), read)

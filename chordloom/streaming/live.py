@@ -9,9 +9,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import LongType, StructField, StructType
 
-from chordloom.sources.files import is_complete, single_file
+from chordloom.sources.files import exists, is_complete, single_file
 from chordloom.sources.output import JobOutput
 from chordloom.sources.scratch import scratch_scope
 from chordloom.sources.tables import SCHEMAS, table_path
@@ -70,3 +72,17 @@ def batch_writer(
 
     writer = changes.writeStream.outputMode("update").foreachBatch(apply_in_scope)
     return writer.option("checkpointLocation", output.path(f"checkpoints/{name}"))
+
+
+def read_batches(output: JobOutput, name: str, schema: StructType) -> DataFrame:
+    """The rows that were written to ``<name>/batch=<number>``, with that number as ``batch``."""
+    numbered = StructType([*schema, StructField("batch", LongType())])
+    if not exists(output.spark, output.path(name)):
+        return output.spark.createDataFrame([], numbered).limit(0)
+    return output.spark.read.schema(numbered).parquet(output.path(name))
+
+
+def set_aside_once(output: JobOutput, name: str, rejects: DataFrame, key: str, number: int) -> None:
+    """Set a batch's rejects aside, except for repeats of those that are there already."""
+    earlier = read_batches(output, f"set_aside/{name}", rejects.schema).where(F.col("batch") < number)
+    output.set_aside(f"{name}/batch={number}", rejects.dropDuplicates([key]).join(earlier, key, "left_anti"))

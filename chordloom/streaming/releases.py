@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from chordloom.functions.times import day_start
 from chordloom.operators.credits import release_guests
+from chordloom.operators.keyed_table import KeyedTable
 from chordloom.operators.ordering import top_per_group
 from chordloom.operators.ties import ARC, PAIR, host_and_guest, unordered_pair, within_roster
-from chordloom.sources.keyed_table import KeyedTable
 from chordloom.sources.output import JobOutput
 from chordloom.sources.scratch import materialize
 from chordloom.streaming.live import LiveTable, batch_writer

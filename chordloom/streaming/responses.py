@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from chordloom.functions.arrays import length_of
 from chordloom.functions.times import hour_start
 from chordloom.operators.catalog import PAGE, newest_page_first
+from chordloom.operators.keyed_table import KeyedTable
 from chordloom.operators.ordering import first_per_group
 from chordloom.operators.roster import SLOT
-from chordloom.sources.keyed_table import KeyedTable
 from chordloom.sources.output import JobOutput
 from chordloom.sources.responses import (
     decode_pages,
@@ -21,7 +21,7 @@ from chordloom.sources.responses import (
     unreadable,
 )
 from chordloom.sources.scratch import materialize
-from chordloom.streaming.live import LiveTable, batch_writer
+from chordloom.streaming.live import LiveTable, batch_writer, set_aside_once
 
 _HOUR = timedelta(hours=1)
 _FOLLOW_UP = """search_id bigint, artist_id string, searched_at timestamp_ntz,
@@ -64,7 +64,7 @@ def live_catalog(responses: DataFrame, output: JobOutput) -> LiveTable:
 
     def apply(batch: DataFrame, number: int) -> None:
         batch = materialize(batch, output.spark)
-        output.set_aside(f"live_catalog/batch={number}", unreadable(batch, "page_id"))
+        set_aside_once(output, table.name, unreadable(batch, "page_id"), "page_id", number)
         table.upsert(first_per_group(readable(batch), PAGE, newest_page_first()), number)
 
     return LiveTable(batch_writer(pages, output, table.name, apply), lambda: scan_release_pages(table.read()))

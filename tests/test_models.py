@@ -211,7 +211,7 @@ def test_duplicates_are_merged_and_namesakes_are_not(spark, tmp_path):
     artists = [
         artist("a1", "Inés Marín", gender="female", country="Spain", city="Ávila"),
         artist("a2", "INES  MARIN", gender="female", country="Spain", city="Ávila"),
-        artist("a3", "Ines Marin", gender="female"),
+        artist("a3", "Ines Marin"),
         artist("a4", "Ines Marin", gender="female", country="Peru"),
         artist("a5", "Ines Marin", "Group", country="Spain", city="Ávila"),
         artist("b1", "Ciro", country="Chile", city="Arica"),
@@ -234,7 +234,7 @@ def test_duplicates_are_merged_and_namesakes_are_not(spark, tmp_path):
         "a2": ("a1", "duplicate", "home,release"),
         "a3": ("a1", "duplicate", "release"),
         "a4": ("a4", "namesake", None),
-        "a5": ("a5", "namesake", None),
+        "a5": ("a5", "doubtful", "home"),
         "b1": ("b1", "namesake", None),
         "b2": ("b2", "namesake", None),
         "c1": ("c1", "duplicate", "home"),

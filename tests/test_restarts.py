@@ -48,6 +48,9 @@ def test_a_stream_resumes_after_a_stop_and_takes_in_late_files(spark, tmp_path,
     for table in streamed:
         land(source, table, tables[table][2::3] + tables[table][:10])
     assert assert_matches_sql(job(spark, folder, tmp_path / "out"), sql_of(job), folder) > 0
+    for quarantine in (tmp_path / "out").glob("set_aside/*"):
+        rejects = rows_of(spark.read.parquet(str(quarantine)).drop("batch"))
+        assert len(set(rejects)) == len(rejects) > 0
 
 
 @pytest.mark.parametrize(

@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
-from chordloom.sources.keyed_table import KeyedTable
+from chordloom.operators.keyed_table import KeyedTable
 from chordloom.sources.output import JobOutput
 from chordloom.sources.scratch import discard, materialize, materialize_counted, scratch_scope
 from tests.compare import keyed
