@@ -4,8 +4,6 @@ Groups and forest merge nodes instead of spreading labels along the arcs, so the
 grows with the logarithm of the graph's size and not with its longest chain.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +11,6 @@ from chordloom.graph.core import Adjacency, Graph
 from chordloom.operators.joins import attach_ends, skew_join, union_all
 from chordloom.sources.scratch import discard, materialize, materialize_counted
 
-_STEPS_BEFORE_SHORTCUTS = 2
-
 
 def relabel(rows: DataFrame, mapping: DataFrame, *columns: str) -> DataFrame:
     """Replace the nodes in ``columns`` through a two-column mapping; unmapped nodes stay."""
@@ -36,7 +32,6 @@ def compose(mappings: list[DataFrame]) -> DataFrame:
 
 def _tree_roots(pointers: DataFrame) -> DataFrame:
     """Point every ``node`` at its root by repeatedly skipping to its ``parent``'s parent."""
-    pointers = materialize(pointers)
     while True:
         links = pointers.select("node", "parent")
         jumped = relabel(links, links, "parent").withColumn("before", F.col("parent"))
@@ -91,34 +86,37 @@ def maximum_spanning_forest(graph: Graph) -> DataFrame:
 
 
 def _lowest_in_reach(arcs: DataFrame, arc_count: int) -> DataFrame:
-    """Per node, the lowest node that reaches it (``upstream``) and that it reaches (``downstream``)."""
-    node, along = F.col("node"), F.col("along")
-    both = arcs.select(
-        F.stack(F.lit(2), "src", "dst", F.lit(True), "dst", "src", F.lit(False)).alias("src", "dst", "along")
-    )
-    labels = both.select(F.col("src").alias("node")).distinct()
-    labels = labels.withColumns({"upstream": node, "downstream": node, "changed": F.lit(True)})
+    """Per node, the lowest node that reaches it (``upstream``) and that it reaches (``downstream``).
+
+    Both are found at once, on the graph and a reversed copy whose nodes are negated. Besides hearing
+    from its neighbours, a node asks an ``ancestor`` that lies twice as far back in each step, which
+    makes short work of long chains and cycles.
+    """
+    src, dst, node = F.col("src"), F.col("dst"), F.col("node")
+    both = arcs.select(F.stack(F.lit(2), src, dst, -1 - dst, -1 - src).alias("src", "dst"))
+    original = F.greatest(node, -1 - node)
+    entries = both.select(F.stack(F.lit(2), dst, src, src, F.lit(None).cast("bigint")).alias("node", "ancestor"))
+    labels = entries.groupBy("node").agg(F.min("ancestor").alias("ancestor"))
+    labels = materialize(labels.withColumns({"label": original, "changed": F.lit(True)}))
     with Adjacency(both, 2 * arc_count) as adjacency:
-        for step in count():
-            own = labels.select("*", F.col("upstream").alias("old_up"), F.col("downstream").alias("old_down"))
-            if step >= _STEPS_BEFORE_SHORTCUTS:
-                # Reach is transitive, so on long cycles a node may adopt its label's label.
-                for side in ("upstream", "downstream"):
-                    own = relabel(own, labels.select("node", side), side)
-            offers = adjacency.send(labels.where("changed")).select(
-                "node",
-                F.when(along, F.col("upstream")).alias("upstream"),
-                F.when(~along, F.col("downstream")).alias("downstream"),
+        changes = True
+        while changes:
+            asked = labels.select("node", "label", "ancestor").toDF("ancestor", "answer", "further")
+            own = skew_join(labels, asked, ["ancestor"], "left").withColumnRenamed("label", "before")
+            lowest = F.least(F.min("before"), F.min("answer"), F.min("label"))
+            lowered = (
+                union_all([own, adjacency.send(labels.where("changed").select("node", "label"))])
+                .groupBy("node")
+                .agg(F.min("further"), lowest, lowest < F.min("before"))
+                .toDF("node", "ancestor", "label", "changed")
             )
-            up, down = F.min("upstream"), F.min("downstream")
-            changed = (up < F.min("old_up")) | (down < F.min("old_down"))
-            lowered = union_all([own, offers]).groupBy("node")
-            lowered = lowered.agg(up.alias("upstream"), down.alias("downstream"), changed.alias("changed"))
             lowered, changes = materialize_counted(lowered, F.col("changed"))
             discard(labels)
             labels = lowered
-            if not changes:
-                return labels.drop("changed")
+    return labels.groupBy(original.alias("node")).agg(
+        F.min(F.when(node >= 0, F.col("label"))).alias("upstream"),
+        F.min(F.when(node < 0, F.col("label"))).alias("downstream"),
+    )
 
 
 def _without_dead_ends(arcs: DataFrame) -> DataFrame:
@@ -130,11 +128,14 @@ def _without_dead_ends(arcs: DataFrame) -> DataFrame:
 def strong_components(graph: Graph) -> DataFrame:
     """Map nodes to the lowest node of their strong component; a node on no cycle may have no row.
 
-    A node whose lowest ancestor is also its lowest descendant is in that node's component. Nodes
-    that differ in either cannot share one, so the arcs between them go, and the rest is done again.
+    Nodes with arcs both ways are merged first. Then a node whose lowest ancestor is also its lowest
+    descendant is in that node's component. Nodes that differ in either cannot share one, so the arcs
+    between them go, and the rest is done again.
     """
-    arcs, remaining, found = graph.arcs.select("src", "dst"), graph.arc_count, []
-    settled = F.col("upstream") == F.col("downstream")
+    arcs = graph.arcs.select("src", "dst")
+    mutual = connected_components(materialize(arcs.intersect(arcs.select("dst", "src"))))
+    arcs, remaining = materialize_counted(_contract(arcs, mutual).distinct())
+    settled, found = F.col("upstream") == F.col("downstream"), []
     while True:
         labels = _lowest_in_reach(arcs, remaining)
         found.append(labels.where(settled).select("node", F.col("upstream").alias("label")))
@@ -145,7 +146,7 @@ def strong_components(graph: Graph) -> DataFrame:
         discard(arcs)
         arcs = inside
         if remaining < 2:
-            return union_all(found)
+            return compose([mutual, union_all(found)])
 
 
 def describe_groups(graph: Graph, labels: DataFrame) -> DataFrame:
