@@ -10,6 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chordloom.functions.draws import lot, uniform
 from chordloom.graph.core import Adjacency, Graph
 from chordloom.operators.joins import skew_join, union_all
 from chordloom.operators.ordering import with_position
@@ -21,16 +22,6 @@ SAMPLED_PAIRS = 10_000
 _SIDES = ("out", "back")
 
 
-def _uniform(*keys: str) -> Column:
-    """A repeatable draw above 0 and up to 1."""
-    return (F.shiftrightunsigned(F.xxhash64(*keys), 11) + 1) / 2.0**53
-
-
-def _lot(weight: Column, *keys: str) -> Column:
-    """A draw such that the row with the lowest one is chosen in proportion to ``weight``."""
-    return -F.log(_uniform(*keys)) / weight
-
-
 def _sample_pairs(candidates: DataFrame, population: int, pairs: int) -> DataFrame:
     """Seat drawn nodes in a ring and pair each with the next few, so that all are ends equally often.
 
@@ -40,7 +31,7 @@ def _sample_pairs(candidates: DataFrame, population: int, pairs: int) -> DataFra
     gaps = math.ceil(pairs / seats)
     if gaps >= seats:
         gaps = math.ceil(gaps / (seats - 1)) * (seats - 1)
-    drawn = candidates.select(F.struct("node", "degree").alias("end"), _uniform("artist_id").alias("draw"))
+    drawn = candidates.select(F.struct("node", "degree").alias("end"), uniform("artist_id").alias("draw"))
     drawn = drawn.where(F.col("draw") * population <= 2 * seats + 100)
     ring = with_position(drawn.orderBy("draw", "end").limit(seats), "seat", (), ["draw", "end"], bounded=True)
     partners = ring.withColumn("gap", F.explode(F.sequence(F.lit(0), F.lit(gaps - 1)))).select(
@@ -74,7 +65,7 @@ def _advance(adjacency: Adjacency, visits: DataFrame) -> DataFrame:
         *place, *sides(F.col("out"), F.col("back"), ("mover", "waiter"))
     )
     sent = adjacency.send(active.where(mover["age"] == 0).select("pair", "node", "outward", "mover.*"))
-    sent = sent.withColumn("lot", _lot(F.col("paths"), "pair", "node", "src"))
+    sent = sent.withColumn("lot", lot(F.col("paths"), "pair", "node", "src"))
     seen, arrivals = F.first(mover, ignorenulls=True), F.sum("paths")
     moved = F.when(seen["age"] == 0, seen.withField("age", F.lit(1))).when(
         seen.isNull() & arrivals.isNotNull(),
@@ -109,8 +100,8 @@ def estimate_betweenness(graph: Graph, pairs: int = SAMPLED_PAIRS) -> DataFrame:
             visits, searching = materialize_counted(_advance(adjacency, visits))
             meetings.append(visits.where("met"))
     path = F.concat("out.trail", F.array("node"), F.reverse("back.trail"))
-    lot = _lot(F.col("out.paths") * F.col("back.paths"), "pair", "node")
-    paths = union_all(meetings).groupBy("pair").agg(F.min_by(path, lot).alias("path"))
+    draw = lot(F.col("out.paths") * F.col("back.paths"), "pair", "node")
+    paths = union_all(meetings).groupBy("pair").agg(F.min_by(path, draw).alias("path"))
     inner = paths.select(F.explode(F.slice("path", 2, F.size("path") - 2)).alias("node"))
     scale = math.comb(population, 2) / max(sampled * math.comb(max(graph.node_count - 1, 0), 2), 1)
     return inner.groupBy("node").agg((F.count("*") * scale).alias("betweenness"))

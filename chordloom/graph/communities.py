@@ -1,17 +1,18 @@
 """Scenes of nodes that mostly link to each other: label propagation and the Louvain method."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chordloom.functions.draws import uniform
 from chordloom.graph.components import compose, connected_components, relabel
 from chordloom.graph.core import Adjacency, Graph
 from chordloom.operators.joins import skew_join
 from chordloom.sources.scratch import discard, materialize, materialize_counted, materialize_measured
 
 _STEPS_PER_PLAN = 4
-_DRAW_RANGE = 1 << 20
+_FIRST_SHARE = 0.6
+_SWEEPS_OF_PATIENCE = 3
+_SWEEPS_FOR_A_FIRST_GAIN = 20
 _NEGLIGIBLE_GAIN = 1e-12
 
 
@@ -49,12 +50,23 @@ def _weigh_moves(adjacency: Adjacency, members: DataFrame, total: float) -> Data
     )
 
 
+def _has_settled(history: list[float], on_offer: float, tolerance: float) -> bool:
+    """Whether the gains on offer, or those that recent sweeps did make, are too small to go on.
+
+    ``history`` holds the best modularity after each sweep.
+    """
+    negligible = max(tolerance * history[-1], _NEGLIGIBLE_GAIN)
+    patience = _SWEEPS_OF_PATIENCE if history[-1] > history[0] else _SWEEPS_FOR_A_FIRST_GAIN
+    stalled = len(history) > patience and history[-1] - history[-1 - patience] <= negligible
+    return on_offer <= negligible or stalled
+
+
 def _move_nodes(arcs: DataFrame, arc_count: int, tolerance: float) -> DataFrame | None:
     """One Louvain level as a ``node, community`` mapping, or None if no move is worth making.
 
     Nodes that move at once can spoil each other's gains, so a sweep moves only a drawn share of them
     and the one with most to gain. A sweep that does not raise the modularity is undone and the share
-    halved. The level ends when the gains on offer are below ``tolerance`` times the modularity.
+    halved. Gains below ``tolerance`` times the modularity end the level.
     """
     is_loop = F.col("src") == F.col("dst")
     nodes, sums = materialize_measured(
@@ -66,32 +78,29 @@ def _move_nodes(arcs: DataFrame, arc_count: int, tolerance: float) -> DataFrame
         squares=F.sum(F.pow("strength", 2)),
     )
     total = float(sums["total"])
-    modularity_apart = sums["inner"] / total - sums["squares"] / total**2
-    members = nodes.select("node", F.col("node").alias("community"), "strength")
     gain = 2 * (F.col("best.worth") - F.col("stay"))
-    accepted, standing, share, moved = None, None, 0.6, False
+    measures = {
+        "modularity": F.sum("stay") + (sums["inner"] / total - sums["squares"] / total**2),
+        "on_offer": F.sum(gain),
+        "keenest": F.max_by("node", F.struct(gain, "node")),
+    }
     with Adjacency(arcs.where(~is_loop), arc_count) as adjacency:
-        for sweep in count():
-            weighed, seen = materialize_measured(
-                _weigh_moves(adjacency, members, total),
-                modularity=F.sum("stay") + modularity_apart,
-                on_offer=F.sum(gain),
-                keenest=F.max_by("node", F.struct(gain, "node")),
-            )
-            if accepted is None:
-                accepted, standing = weighed, seen
-            elif seen["modularity"] > standing["modularity"] + _NEGLIGIBLE_GAIN / 2:
+        alone = nodes.select("node", F.col("node").alias("community"), "strength")
+        accepted, standing = materialize_measured(_weigh_moves(adjacency, alone, total), **measures)
+        history, share = [standing["modularity"]], _FIRST_SHARE
+        while not _has_settled(history, standing["on_offer"], tolerance):
+            moves = (uniform("node", F.lit(len(history))) <= share) | (F.col("node") == standing["keenest"])
+            choice = F.when(moves, F.col("best.target")).otherwise(F.col("community")).alias("community")
+            trial = _weigh_moves(adjacency, accepted.select("node", choice, "strength"), total)
+            trial, seen = materialize_measured(trial, **measures)
+            if seen["modularity"] > standing["modularity"] + _NEGLIGIBLE_GAIN:
                 discard(accepted)
-                accepted, standing, moved = weighed, seen, True
+                accepted, standing = trial, seen
             else:
-                discard(weighed)
+                discard(trial)
                 share /= 2
-            exhausted = standing["on_offer"] <= max(tolerance * standing["modularity"], _NEGLIGIBLE_GAIN)
-            if exhausted or share * _DRAW_RANGE < 1:
-                return accepted.select("node", "community") if moved else None
-            drawn = F.pmod(F.xxhash64("node", F.lit(sweep)), _DRAW_RANGE) < share * _DRAW_RANGE
-            choice = F.when(drawn | (F.col("node") == standing["keenest"]), F.col("best.target"))
-            members = accepted.select("node", F.coalesce(choice, "community").alias("community"), "strength")
+            history.append(standing["modularity"])
+    return accepted.select("node", "community") if history[-1] > history[0] else None
 
 
 def louvain(graph: Graph, tolerance: float = 0.02) -> DataFrame:
