@@ -32,6 +32,7 @@ def _sample_pairs(candidates: DataFrame, population: int, pairs: int) -> DataFra
     if gaps >= seats:
         gaps = math.ceil(gaps / (seats - 1)) * (seats - 1)
     drawn = candidates.select(F.struct("node", "degree").alias("end"), uniform("artist_id").alias("draw"))
+    # Thinning first keeps the final pick small however many tasks there are.
     drawn = drawn.where(F.col("draw") * population <= 2 * seats + 100)
     ring = with_position(drawn.orderBy("draw", "end").limit(seats), "seat", (), ["draw", "end"], bounded=True)
     partners = ring.withColumn("gap", F.explode(F.sequence(F.lit(0), F.lit(gaps - 1)))).select(
@@ -57,6 +58,7 @@ def _advance(adjacency: Adjacency, visits: DataFrame) -> DataFrame:
     outward, mover = F.col("outward"), F.col("mover")
 
     def sides(first: Column, second: Column, names: tuple[str, str]) -> list[Column]:
+        """Swap the two unless it is the outward side's turn; swapping again undoes it."""
         ordered = F.when(outward, first).otherwise(second), F.when(outward, second).otherwise(first)
         return [side.alias(name) for side, name in zip(ordered, names)]
 

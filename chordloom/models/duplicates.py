@@ -80,6 +80,7 @@ def _links(clues: DataFrame, directory: DataFrame) -> DataFrame:
 def resolve_duplicates(directory: DataFrame, catalog: DataFrame, sightings: DataFrame) -> DataFrame:
     """Each entry's ``canonical_id``, its ``verdict`` and the kinds of ``evidence`` for a merge.
 
+    ``like_named`` counts the other entries under its most widely shared name.
     The verdict is ``duplicate``, ``doubtful`` (a clue, but conflicting profiles: worth a look by
     hand), ``namesake`` or ``unique``. Each holder of a clue is linked only to its lowest holder, so a
     name that thousands share never turns into pairs.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chordloom.functions.releases import release_year
 from chordloom.operators.catalog import release_count
-from chordloom.operators.credits import guest_credits
+from chordloom.operators.credits import guest_credits, with_guest_list
 from chordloom.operators.joins import attach_ends, skew_join
 from chordloom.operators.ordering import block_of, with_position, with_running_total
 from chordloom.operators.ties import ARC, PAIR, host_and_guest, unordered_pair, with_degrees, within_roster
@@ -94,28 +94,28 @@ def catalog_reach(roster: DataFrame, catalog: DataFrame) -> DataFrame:
     Each task reduces its rows to one fixed-size sketch per country, and the overall row merges those.
     """
     owners = roster.select(F.col("artist_id").alias("owner_id"), "country")
-    owned = skew_join(catalog, owners, ["owner_id"])
-
-    def sketches(rows: DataFrame, column: str, name: str) -> DataFrame:
-        # The sketch skips empty strings, which count here, so it is fed their hashes.
-        sketch = F.hll_sketch_agg(F.xxhash64(column), SKETCH_PRECISION)
-        return rows.dropna(subset=column).groupBy("country").agg(sketch.alias(name))
-
-    def estimate(name: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name)
-
-    counts = release_count(catalog).join(owners, "owner_id").groupBy("country")
-    countries = (
-        counts.agg(F.sum("number_releases").alias("releases"))
-        .join(sketches(guest_credits(owned), "credited_id", "guests"), "country", "left")
-        .join(sketches(owned, "title", "titles"), "country", "left")
+    # Sketches skip empty strings, which count here. Hashes avoid that and are less to shuffle.
+    hashed = with_guest_list(catalog).select(
+        "owner_id",
+        F.when(F.col("title").isNotNull(), F.xxhash64("title")).alias("titles"),
+        F.transform(F.array_distinct("guests"), lambda guest: F.xxhash64(guest)).alias("guests"),
+    )
+    sketched = ["guests", "titles"]
+    sketches = (
+        skew_join(hashed, owners, ["owner_id"])
+        .withColumn("guests", F.explode_outer("guests"))
+        .groupBy("country")
+        .agg(*[F.hll_sketch_agg(name, SKETCH_PRECISION).alias(name) for name in sketched])
     )
+    counts = release_count(catalog).join(owners, "owner_id").groupBy("country")
+    countries = counts.agg(F.sum("number_releases").alias("releases")).join(sketches, "country")
+    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in sketched]
     scope = F.when(F.grouping("country") == 1, "all").otherwise("country").alias("scope")
     return (
         countries.rollup("country")
-        .agg(scope, F.sum("releases").alias("release_count"), estimate("guests"), estimate("titles"))
+        .agg(scope, F.sum("releases").alias("release_count"), *estimates)
         .fillna({"country": "ALL"})
-        .select("scope", "country", "release_count", "guests", "titles")
+        .select("scope", "country", "release_count", *sketched)
     )
 
 

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from chordloom.operators.catalog import PAGE_SIZE, PLACE, cap_catalog, distinct_releases
 from chordloom.operators.credits import guest_credits, song_casts
 from chordloom.operators.joins import attach_ends, skew_join, tiled_join
-from chordloom.sources.scratch import materialize
+from chordloom.sources.scratch import materialize, materialize_counted
 
 ARC = ["src_id", "dst_id"]
 PAIR = ["a_id", "b_id"]
 
+# A track with this many credits gives about 2,000 pairs.
+SMALL_CAST = 64
+
 
 def host_and_guest() -> list[Column]:
     return [F.col("owner_id").alias("src_id"), F.col("credited_id").alias("dst_id")]
@@ -160,22 +163,27 @@ def page_limit_losses(catalog: DataFrame, limit: int = PAGE_SIZE) -> DataFrame:
     )
 
 
+def _pairs_of_large_casts(roster: DataFrame, casts: DataFrame) -> DataFrame:
+    track = ["release_id", "song_id", "cast_key"]
+    keyed = casts.withColumn("cast_key", F.unhex(F.md5(F.to_json("cast"))))
+    credited = keyed.select(*track, F.explode("cast").alias("a_id")).distinct()
+    credited = materialize(within_roster(credited, roster, ["a_id"]))
+    pairs = tiled_join(credited, credited.withColumnRenamed("a_id", "b_id"), track)
+    return pairs.where(F.col("a_id") < F.col("b_id")).drop("cast_key")
+
+
 def co_credits(roster: DataFrame, catalog: DataFrame) -> DataFrame:
     """Pairs of members credited on one track, with the distinct songs and releases that show it.
 
-    Solo tracks, repeats and outsiders go first, so every pair that is formed belongs to the result.
+    The pairs of a track are the result itself. Those of a small cast are formed in place, and a
+    larger cast is spread over many tasks.
     """
-    track = ["release_id", "song_id", "cast_key"]
-    credited = (
-        song_casts(catalog)
-        .where(F.size("cast") > 1)
-        .withColumn("cast_key", F.unhex(F.md5(F.to_json("cast"))))
-        .select(*track, F.explode("cast").alias("a_id"))
-    )
-    credited = materialize(within_roster(credited.distinct(), roster, ["a_id"]))
-    return (
-        tiled_join(credited, credited.withColumnRenamed("a_id", "b_id"), track)
-        .where(F.col("a_id") < F.col("b_id"))
-        .groupBy(*PAIR)
-        .agg(F.count_distinct("song_id").alias("songs"), F.count_distinct("release_id").alias("release_count"))
-    )
+    size = F.size("cast")
+    casts, large_casts = materialize_counted(song_casts(catalog).where(size > 1), size > SMALL_CAST)
+    firsts = casts.where(size <= SMALL_CAST).select("*", F.posexplode("cast").alias("place", "a_id"))
+    later = F.explode(F.slice("cast", F.col("place") + 2, size)).alias("b_id")
+    pairs = firsts.select("release_id", "song_id", "a_id", later)
+    if large_casts:
+        pairs = pairs.unionByName(_pairs_of_large_casts(roster, casts.where(size > SMALL_CAST)))
+    counts = [F.count_distinct("song_id").alias("songs"), F.count_distinct("release_id").alias("release_count")]
+    return within_roster(pairs.groupBy(*PAIR).agg(*counts), roster, PAIR)

@@ -75,7 +75,8 @@ def top_pairs(spark: SparkSession, input_dir: str, limit: int = 100) -> DataFram
     directory = read_directory(spark, input_dir).select("artist_id", "name")
     cells = ties.roster_arcs(directory, read_releases(spark, input_dir)).toDF("i", "j", "value")
     pairs = layout.flat_chords(layout.rank_pairs(layout.orient_pairs(layout.mirror_cells(cells)), limit=limit))
-    return attach_ends(pairs, directory, "artist_id", {"source": "source_idx", "target": "target_idx"}).select(
+    named = attach_ends(pairs, directory, "artist_id", {"source": "source_idx", "target": "target_idx"})
+    return named.orderBy("chord_rank").limit(limit).select(
         F.col("chord_rank").alias("pair_rank"),
         F.col("source_idx").alias("source_id"),
         F.col("target_idx").alias("target_id"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chordloom.cli import all_jobs
 from chordloom.graph.core import Adjacency
-from chordloom.operators import joins, ordering
+from chordloom.operators import joins, ordering, ties
 from tests.compare import assert_matches_sql, final_plan, keyed, rows_of, settings, sql_of
 
 ROWS = 6000
@@ -18,6 +18,7 @@ ROWS = 6000
 def as_on_large_data(spark, monkeypatch):
     monkeypatch.setattr(ordering, "BLOCK_ROWS", 3)
     monkeypatch.setattr(joins, "TILE_ROWS", 2)
+    monkeypatch.setattr(ties, "SMALL_CAST", 2)
     changes = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chordloom.operators.keyed_table import KeyedTable
 from chordloom.sources.output import JobOutput
 from chordloom.sources.scratch import discard, materialize, materialize_counted, scratch_scope
-from tests.compare import keyed
+from tests.compare import final_plan, keyed
 
 SCHEMA = "key bigint, value bigint"
 
@@ -34,6 +34,14 @@ def test_upserts_deletes_and_snapshots(spark, tmp_path):
     assert folders == {"t/snapshots/revision=1", "t/changes/revision=2"}
 
 
+def test_a_look_up_by_time_narrows_the_scan(spark, tmp_path):
+    table = KeyedTable(JobOutput(spark, tmp_path), "t", SCHEMA, ["key"], time_column="key", revisions_per_snapshot=1)
+    table.upsert(rows(spark, {hour: hour * 10 for hour in range(9)}))
+    found = table.look_up(spark.range(3, 6, 2).toDF("key"))
+    assert keyed(found, "key", "value") == {3: 30, 5: 50}
+    assert "GreaterThanOrEqual(key,3), LessThanOrEqual(key,5)" in final_plan(found)
+
+
 def test_a_half_written_revision_is_ignored_and_then_replaced(spark, tmp_path):
     table = KeyedTable(JobOutput(spark, tmp_path), "t", SCHEMA, ["key"])
     table.upsert(rows(spark, {1: 10}))
