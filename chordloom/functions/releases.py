@@ -16,6 +16,13 @@ def tracks_of(media: Column) -> Column:
     return F.flatten(F.array_compact(media["tracks"]))
 
 
+def guest_ids(media: Column, owner_id: Column) -> Column:
+    """The ids, other than the owner's, that tracks with a recording credit; repeats are kept."""
+    recorded = F.filter(tracks_of(media), lambda track: F.size(track["recording"]) > 0)
+    credited = F.flatten(F.array_compact(recorded["artist_credit"]))["artist"]["id"]
+    return F.filter(credited, lambda guest: guest != owner_id)
+
+
 def track_count(media: Column) -> Column:
     return sum_of(F.transform(media["tracks"], F.array_size))
 

@@ -4,10 +4,10 @@ An owner is paired with the artists credited on its tracks. The owner need not b
 and two guests of one track are not thereby linked.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chordloom.functions.releases import tracks_of
+from chordloom.functions.releases import guest_ids, tracks_of
 from chordloom.operators.catalog import distinct_releases
 from chordloom.operators.joins import skew_join, tiled_join
 from chordloom.sources.scratch import materialize, materialize_measured
@@ -57,14 +57,22 @@ def guest_credits(catalog: DataFrame) -> DataFrame:
 
 def with_guest_list(catalog: DataFrame) -> DataFrame:
     """Replace ``media`` with ``guests``, the ids of its guest credits: far less to shuffle or store."""
-    recorded = F.filter(tracks_of(F.col("media")), lambda track: F.size(track["recording"]) > 0)
-    credited = F.flatten(F.array_compact(recorded["artist_credit"]))["artist"]["id"]
-    return catalog.withColumn("guests", F.filter(credited, lambda guest: guest != F.col("owner_id"))).drop("media")
+    return catalog.withColumn("guests", guest_ids(F.col("media"), F.col("owner_id"))).drop("media")
 
 
-def release_guests(catalog: DataFrame) -> DataFrame:
-    """Like ``guest_credits``, with each guest once per row of the catalog."""
-    return with_guest_list(catalog).withColumn("credited_id", F.explode(F.array_distinct("guests"))).drop("guests")
+def with_guest_lists_per_release(pages: DataFrame) -> DataFrame:
+    """Reduce each release of decoded pages to its ``title`` and distinct ``guests``."""
+
+    def reduced(release: Column) -> Column:
+        guests = F.array_distinct(guest_ids(release["media"], F.col("owner_id")))
+        return F.struct(release["title"].alias("title"), guests.alias("guests"))
+
+    return pages.withColumn("releases", F.transform("releases", reduced))
+
+
+def listed_guests(catalog: DataFrame) -> DataFrame:
+    """Like ``guest_credits`` for releases that carry a ``guests`` list, with each guest once per row."""
+    return catalog.withColumn("credited_id", F.explode(F.array_distinct("guests"))).drop("guests")
 
 
 def guest_mentions(catalog: DataFrame) -> DataFrame:

@@ -22,16 +22,16 @@ def roster_cells(rosters: DataFrame, edges: DataFrame, by: Sequence[str] = ()) -
     every lineup then costs nothing extra, and the members of a roster are never paired up blindly.
     """
     members = rosters.select(*by, "artist_id", "idx")
-    edges, ends = edges.select(*PAIR, "weight"), {"a": "a_id", "b": "b_id"}
+    edges = edges.select(*PAIR, F.col("weight").alias("value"))
     if by:
         memberships = members.groupBy("artist_id").agg(F.count("*").alias("rosters"))
-        rarer = F.when(F.col("a_rosters") <= F.col("b_rosters"), F.col("a_id")).otherwise(F.col("b_id"))
-        anchored = attach_ends(edges, memberships, "artist_id", ends).withColumn("artist_id", rarer)
-        edges = skew_join(members, anchored, ["artist_id"]).select(*by, *PAIR, "weight")
-    mirrored = [F.struct(F.col(f"{i}_idx").alias("i"), F.col(f"{j}_idx").alias("j")) for i, j in ("ab", "ba")]
-    return attach_ends(edges, members, "artist_id", ends, by).select(
-        *by, F.inline(F.array(*mirrored)), F.col("weight").alias("value")
-    )
+        ends = [F.struct(F.col(f"{end}_rosters").alias("rosters"), F.col(f"{end}_id").alias("id")) for end in "ab"]
+        edges = attach_ends(edges, memberships, "artist_id", {"a": "a_id", "b": "b_id"}).select(
+            F.least(*ends)["id"].alias("a_id"), F.greatest(*ends)["id"].alias("b_id"), "value"
+        )
+    found = skew_join(members.toDF(*by, "a_id", "a_idx"), edges, ["a_id"])
+    found = skew_join(found, members.toDF(*by, "b_id", "b_idx"), [*by, "b_id"])
+    return found.select(*by, F.stack(F.lit(2), "a_idx", "b_idx", "b_idx", "a_idx").alias("i", "j"), "value")
 
 
 def partner_lists(rosters: DataFrame, cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -81,8 +81,8 @@ def label_edges(edges: DataFrame, roster: DataFrame) -> DataFrame:
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge once from either end, as ``src_id, dst_id`` and its other columns, in one scan."""
-    sides = [F.struct(F.col(src).alias("src_id"), F.col(dst).alias("dst_id")) for src, dst in (PAIR, PAIR[::-1])]
-    return edges.select(F.inline(F.array(*sides)), *[name for name in edges.columns if name not in PAIR])
+    ends = F.stack(F.lit(2), "a_id", "b_id", "b_id", "a_id").alias(*ARC)
+    return edges.select(ends, *[name for name in edges.columns if name not in PAIR])
 
 
 def degrees(edges: DataFrame) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from chordloom.functions.geometry import NODE_PADDING, padding_fits
 from chordloom.operators import layout, network, roster, views
-from chordloom.operators.catalog import attach_catalog, cap_catalog, current_catalog, record_list
-from chordloom.operators.credits import guest_credits
+from chordloom.operators.catalog import PLACE, attach_catalog, cap_catalog, current_catalog, record_list
+from chordloom.operators.credits import listed_guests, with_guest_lists_per_release
 from chordloom.operators.ties import count_edges
-from chordloom.plans.inputs import screened_pages, screened_searches
+from chordloom.plans.inputs import read_pages, screened, screened_searches
 from chordloom.plans.responses import resolve_rosters
 from chordloom.sources.documents import write_documents, write_network
 from chordloom.sources.output import JobOutput
@@ -22,9 +22,13 @@ _LINEUP = ["lineup_id"]
 
 
 def _member_catalogs(members: DataFrame, output: JobOutput, input_dir: str, limit: int | None) -> DataFrame:
-    """The current catalog of every member, once, in however many rosters the member stands."""
-    catalogs = cap_catalog(current_catalog(screened_pages(output, input_dir)), limit)
-    return attach_catalog(members.select("artist_id").distinct(), catalogs)
+    """The titles and guests of every member's current catalog, once, in however many rosters it stands.
+
+    The nested media are reduced in the task that parses them, so they are never stored or shuffled.
+    """
+    pages = screened(with_guest_lists_per_release(read_pages(output.spark, input_dir)), "page_id", output, "pages")
+    catalogs = attach_catalog(members.select("artist_id").distinct(), cap_catalog(current_catalog(pages), limit))
+    return catalogs.select(*PLACE, "title", "guests")
 
 
 def network_documents(
@@ -33,8 +37,8 @@ def network_documents(
     """Write one JSON network document per lineup, with profiles, weight matrix and title lists."""
     output = JobOutput(spark, output_dir)
     rosters = resolve_rosters(spark, input_dir, output.folder)
-    catalogs = _member_catalogs(rosters, output, input_dir, limit)
-    cells = network.roster_cells(rosters, count_edges(guest_credits(catalogs)), _LINEUP)
+    catalogs = materialize(_member_catalogs(rosters, output, input_dir, limit))
+    cells = network.roster_cells(rosters, count_edges(listed_guests(catalogs)), _LINEUP)
     nodes = network.enrich_nodes(network.weight_vector(rosters, cells, _LINEUP), record_list(catalogs))
     return write_documents(nodes, output.path("network_documents"), _LINEUP)
 
@@ -48,8 +52,8 @@ def network_table(
     members = materialize(roster.index_roster(roster.nominees(slots), (), roster.SLOT))
     output.set_aside("network_slots", roster.dropped_slots(slots, members))
     members = members.select("idx", "artist_id", *roster.PROFILE)
-    catalogs = _member_catalogs(members, output, input_dir, limit)
-    cells = network.roster_cells(members, count_edges(guest_credits(catalogs)))
+    catalogs = materialize(_member_catalogs(members, output, input_dir, limit))
+    cells = network.roster_cells(members, count_edges(listed_guests(catalogs)))
     nodes = network.enrich_nodes(network.partner_lists(members, cells), record_list(catalogs))
     return write_network(nodes, output.path("network_nodes")).drop("record_list")
 
@@ -67,6 +71,6 @@ def lineup_chords(
     frames = rosters.groupBy(*_LINEUP).agg(F.count("*").alias("n"), F.lit(padding).alias("padding"))
     fits = padding_fits(F.col("n"), F.col("padding"))
     output.set_aside("oversized_lineups", frames.where(~fits).withColumn("reason", F.lit("bad_padding")))
-    edges = count_edges(guest_credits(_member_catalogs(rosters, output, input_dir, limit)))
+    edges = count_edges(listed_guests(_member_catalogs(rosters, output, input_dir, limit)))
     diagrams = layout.Diagrams.of(frames.where(fits), network.roster_cells(rosters, edges, _LINEUP), _LINEUP)
     return output.table("lineup_chords", views.chord_tooltips(diagrams.chords(), rosters, _LINEUP))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chordloom.functions.times import day_start
-from chordloom.operators.credits import release_guests
+from chordloom.operators.credits import listed_guests, with_guest_list
 from chordloom.operators.keyed_table import KeyedTable
 from chordloom.operators.ordering import top_per_group
 from chordloom.operators.ties import ARC, PAIR, host_and_guest, unordered_pair, within_roster
@@ -21,7 +21,7 @@ def live_edges(roster: DataFrame, releases: DataFrame, output: JobOutput) -> Liv
     A late release can move a piece of evidence back in time, and with it ``last_grown_at``. The
     evidence is therefore kept, and the pairs that a batch touches are summed up afresh.
     """
-    sightings = release_guests(releases.dropna(subset="title")).select(
+    sightings = listed_guests(with_guest_list(releases.dropna(subset="title"))).select(
         *unordered_pair("owner_id", "credited_id"), "owner_id", "title", "fetched_at"
     )
     key = [*PAIR, "owner_id", "title"]
@@ -52,7 +52,8 @@ def live_trending_guests(
     A visit is stored once per day and spread over its windows only when counted. Counts never fall,
     so a window's leaders are among its earlier leaders and the guests that the batch touched.
     """
-    arrivals = release_guests(releases).select(*host_and_guest(), day_start(F.col("fetched_at")).alias("day"))
+    guests = listed_guests(with_guest_list(releases))
+    arrivals = guests.select(*host_and_guest(), day_start(F.col("fetched_at")).alias("day"))
     visits = KeyedTable(output, "live_visits", arrivals.schema, arrivals.columns, time_column="day")
     schema = "window_start timestamp_ntz, guest_rank bigint, guest_id string, hosts bigint"
     leaders = KeyedTable(output, "live_trending_guests", schema, ["window_start", "guest_rank"])
