@@ -44,19 +44,21 @@ def fit_logistic(
     Features in ``non_negative`` can only raise the probability. Examples that lack either outcome
     teach nothing, and then the ``fallback`` weights are used.
     """
-    values = F.array(*[_numeric(feature) for feature in features.values()])
+    columns = [_numeric(value).alias(name) for name, value in {**features, "label": label}.items()]
+    copies = F.col("count")
+    # Equal examples are common where features are counts; each is fitted once, with a weight.
     rows, seen = materialize_measured(
-        examples.select(values.alias("features"), _numeric(label).alias("label")),
-        positives=F.count_if(F.col("label") > 0),
-        negatives=F.count_if(F.col("label") == 0),
+        examples.groupBy(*columns).count(),
+        positives=F.coalesce(F.sum(copies * F.col("label")), F.lit(0.0)),
+        negatives=F.coalesce(F.sum(copies * (1 - F.col("label"))), F.lit(0.0)),
     )
     if not all(seen.values()):
         return LogisticModel(features, fallback, math.log((seen["positives"] + 1) / (seen["negatives"] + 1)))
-    learner = LogisticRegression(regParam=1 / sum(seen.values()), maxIter=40, tol=1e-5)
+    learner = LogisticRegression(weightCol="count", regParam=1 / sum(seen.values()), maxIter=40, tol=1e-5)
     if non_negative:
         floors = [0.0 if name in non_negative else -math.inf for name in features]
         learner.setLowerBoundsOnCoefficients(Matrices.dense(1, len(floors), floors))
-    fitted = learner.fit(rows.withColumn("features", array_to_vector("features")))
+    fitted = learner.fit(rows.withColumn("features", array_to_vector(F.array(*features))))
     discard(rows)
     weights = [round(float(weight), _WEIGHT_DIGITS) for weight in fitted.coefficients.toArray()]
     return LogisticModel(features, dict(zip(features, weights)), round(fitted.intercept, _WEIGHT_DIGITS))

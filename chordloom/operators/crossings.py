@@ -27,37 +27,42 @@ _STRETCH = ["chart_id", "stretch"]
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _placed_links(order: DataFrame, links: DataFrame) -> DataFrame:
-    return attach_ends(links, order.select(*_NODE, "place"), "idx", {"i": "i", "j": "j"}, ["chart_id"])
+def _placed_links(order: DataFrame, links: DataFrame, *places: str) -> DataFrame:
+    return attach_ends(links, order.select(*_NODE, *places), "idx", {"i": "i", "j": "j"}, ["chart_id"])
 
 
-def count_crossings(order: DataFrame, links: DataFrame) -> DataFrame:
-    """The number of crossing pairs of chords in each chart, without forming the pairs.
+def count_crossings(order: DataFrame, links: DataFrame, **placements: str) -> DataFrame:
+    """Per chart with links, the crossing pairs of chords under each named column of places.
 
-    Chords (a, b) and (c, d) cross if a < c < b < d. Halving the circle again and again separates
-    a from c at exactly one level. At that level a sweep over the places keeps a running count of
-    the open chords that start in the upper half, and reads it at every end b from the lower half.
+    The pairs are never formed. Chords (a, b) and (c, d) cross if a < c < b < d. Halving the circle
+    again and again separates a from c at exactly one level. At that level a sweep over the places keeps
+    a running count of the open chords that start in the upper half, and reads it at every end b from
+    the lower half.
     """
+    alternatives = [
+        F.struct(
+            F.lit(name).alias("placement"),
+            F.least(f"i_{column}", f"j_{column}").alias("low"),
+            F.greatest(f"i_{column}", f"j_{column}").alias("high"),
+        )
+        for name, column in placements.items()
+    ]
+    spans = _placed_links(order, links, *placements.values()).select("chart_id", F.inline(F.array(*alternatives)))
     low, high, level = F.col("low"), F.col("high"), F.col("level")
-    spans = _placed_links(order, links).select(
-        "chart_id", F.least("i_place", "j_place").alias("low"), F.greatest("i_place", "j_place").alias("high")
+    upper, zero = F.bit_get(low, level).cast("int"), F.lit(0)
+    tallies, sweep = ["opens", "closes", "reads"], ["chart_id", "placement", "level", "part"]
+    stops = (
+        spans.withColumn("level", F.explode(F.sequence(zero, F.length(F.bin(high)) - 1)))
+        .withColumn("part", F.call_function("shiftright", low, level + 1))
+        .select(*sweep, F.stack(F.lit(2), low, upper, zero, zero, high, zero, upper, 1 - upper).alias("at", *tallies))
+        .groupBy(*sweep, "at")
+        .agg(*[F.sum(name).alias(name) for name in tallies])
     )
-    halves = spans.withColumn("level", F.explode(F.sequence(F.lit(0), F.length(F.bin(high)) - 1)))
-    upper, zero, one = F.bit_get(low, level).cast("int"), F.lit(0), F.lit(1)
-    events = halves.select(
-        "chart_id",
-        "level",
-        F.call_function("shiftright", low, level + 1).alias("part"),
-        F.stack(F.lit(2), low, upper, zero, zero, high, zero, upper, one - upper).alias(
-            "place", "opens", "closes", "reads"
-        ),
+    swept = with_running_total(stops, "open", F.col("opens") - F.col("closes"), sweep, ["at"], block_of("at"))
+    crossed = F.col("reads") * (F.col("open") - F.col("closes"))
+    return swept.groupBy("chart_id").agg(
+        *[F.sum(F.when(F.col("placement") == name, crossed)).alias(name) for name in placements]
     )
-    sweep = ["chart_id", "level", "part"]
-    stops = events.groupBy(*sweep, "place").agg(*[F.sum(name).alias(name) for name in ("opens", "closes", "reads")])
-    change = F.col("opens") - F.col("closes")
-    swept = with_running_total(stops, "open", change, sweep, ["place"], block_of("place"))
-    counts = swept.groupBy("chart_id").agg(F.sum(F.col("reads") * (F.col("open") - F.col("closes"))).alias("crossings"))
-    return order.select("chart_id").distinct().join(counts, "chart_id", "left").fillna({"crossings": 0})
 
 
 def _swap_gain(first: int, second: int, partners: dict, places: dict, n: int) -> int:
@@ -99,7 +104,7 @@ def _propose(order: DataFrame, links: DataFrame, nodes_per_task: int, turn: int)
         F.struct(F.col(a).alias("idx"), F.struct(F.col(b).alias("idx"), F.col(f"{b}_place").alias("place")).alias("to"))
         for a, b in ("ij", "ji")
     ]
-    ends = _placed_links(order, links).select("chart_id", F.inline(F.array(*sides)))
+    ends = _placed_links(order, links, "place").select("chart_id", F.inline(F.array(*sides)))
     # A node's partners are no more than its matrix row, which arrived as one value.
     partners = ends.groupBy(*_NODE).agg(F.collect_list("to").alias("partners"))
     turned = (F.col("place") + turn) % F.col("n")
@@ -118,11 +123,9 @@ def _accept(proposals: DataFrame, links: DataFrame) -> DataFrame:
     Stretches can undo each other's gains. A chart takes all proposals if a recount shows fewer
     crossings, and otherwise only the best one, whose gain on its own is certain.
     """
-    before = count_crossings(proposals, links).withColumnRenamed("crossings", "before")
-    after = count_crossings(proposals.withColumn("place", F.col("proposed")), links)
     best = proposals.groupBy("chart_id").agg(F.max_by("stretch", F.struct("saved", "stretch")).alias("best"))
-    verdicts = best.join(before, "chart_id").join(after, "chart_id")
-    taken = (F.col("crossings") < F.col("before")) | (F.col("stretch") == F.col("best"))
+    verdicts = best.join(count_crossings(proposals, links, before="place", after="proposed"), "chart_id", "left")
+    taken = (F.col("after") < F.col("before")) | (F.col("stretch") == F.col("best"))
     return skew_join(proposals, verdicts, ["chart_id"]).select(
         *_NODE, "n", F.when(taken, F.col("proposed")).otherwise(F.col("place")).alias("place")
     )
@@ -153,8 +156,7 @@ def reorder_nodes(charts: Diagrams, nodes_per_task: int = NODES_PER_TASK) -> Dat
     """Give each chart node a ``new_idx``, with the chart's crossings in the old and the new order."""
     links = materialize(charts.pairs().where(F.col("i") < F.col("j")).select("chart_id", "i", "j"))
     given = charts.nodes().select(*_NODE, "n", F.col("idx").alias("place"))
-    improved = untangle(given, links, nodes_per_task)
-    before = count_crossings(given, links).toDF("chart_id", "crossings_before")
-    after = count_crossings(improved, links).toDF("chart_id", "crossings_after")
-    placed = improved.select(*_NODE, F.col("place").alias("new_idx"))
-    return skew_join(placed, before.join(after, "chart_id"), ["chart_id"])
+    placed = untangle(given, links, nodes_per_task).select(*_NODE, F.col("place").alias("new_idx"))
+    both = placed.withColumn("old_idx", F.col("idx"))
+    counts = count_crossings(both, links, crossings_before="old_idx", crossings_after="new_idx")
+    return skew_join(placed, counts, ["chart_id"], "left").fillna(0, ["crossings_before", "crossings_after"])

@@ -63,17 +63,17 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     are cut into tiles of about ``TILE_ROWS`` rows a side, which spread over all tasks. Both sides
     are read twice, so they should be stored tables.
     """
-
-    def bands(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy(*on).agg(F.ceil(F.count("*") / TILE_ROWS).alias(name))
-
-    sizes = bands(left, "_left").join(bands(right, "_right"), list(on))
-    crowded, crowded_keys = materialize_counted(sizes.where(F.greatest("_left", "_right") > 1))
+    is_left = F.col("_is_left")
+    keys = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
+    bands = keys.groupBy(*on).agg(
+        F.ceil(F.count_if(is_left) / TILE_ROWS).alias("_left"), F.ceil(F.count_if(~is_left) / TILE_ROWS).alias("_right")
+    )
+    crowded, crowded_keys = materialize_counted(bands.where(F.greatest("_left", "_right") > 1))
     if not crowded_keys:
         return left.join(right, list(on))
 
     def band_count(name: str) -> Column:
-        return F.coalesce(name, F.lit(1))
+        return F.greatest(name, F.lit(1))
 
     def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
         return (

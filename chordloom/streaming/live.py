@@ -19,7 +19,7 @@ from chordloom.sources.scratch import scratch_scope
 from chordloom.sources.tables import SCHEMAS, table_path
 
 BATCHES = 3
-_LANDED_FILE_BYTES = 4 << 20
+_LANDED_FILE_BYTES = 256 << 10
 
 
 def stream_table(output: JobOutput, input_dir: str, name: str, batches: int = BATCHES) -> DataFrame:
@@ -33,8 +33,8 @@ def stream_table(output: JobOutput, input_dir: str, name: str, batches: int = BA
     if file := single_file(spark, source):
         delivery = output.path(f"landing/{name}/{file.modified_ms}-{file.size}")
         if not is_complete(spark, delivery):
-            parts = batches * math.ceil(file.size / batches / _LANDED_FILE_BYTES)
-            rows.repartition(parts).write.mode("overwrite").parquet(delivery)
+            tasks = min(math.ceil(file.size / batches / _LANDED_FILE_BYTES), spark.sparkContext.defaultParallelism)
+            rows.repartition(batches * tasks).write.mode("overwrite").parquet(delivery)
         source, rows = output.path(f"landing/{name}/*"), spark.read.schema(SCHEMAS[name]).parquet(delivery)
     files_per_batch = max(1, math.ceil(len(rows.inputFiles()) / batches))
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(source)
