@@ -1,117 +1,128 @@
 """Telling duplicate directory entries from namesakes.
 
-A like name alone proves nothing: most people who share one are different people. Two entries are
-taken for one artist only if their types and genders do not conflict and they share a *clue*:
-
-* ``release``: the same release stands in both catalogs.
-* ``song``: both are credited on the same song.
-* ``title``: both catalogs hold the same title, and both artists have the same country.
-* ``home``: both have the same country and home city.
+A like name alone proves nothing: most people who share one are different people. Two like-named
+entries earn points for each *clue* that they have in common, and are taken for one artist once they
+have enough, unless their types or genders conflict.
 
 An entry goes by two profiles: the directory's, and the newest one that a search reported. An entry
 that is credited on one track together with a namesake is evidently someone else, and is never merged.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chordloom.functions.text import fold
 from chordloom.graph.components import connected_components, relabel
 from chordloom.graph.core import with_reverse_arcs
-from chordloom.operators.credits import song_casts
-from chordloom.operators.joins import skew_join, union_all
+from chordloom.operators.credits import guest_credits, song_casts
+from chordloom.operators.joins import attach_ends, skew_join, union_all
 from chordloom.operators.ordering import first_per_group
 from chordloom.operators.profiles import newest_sighting_first
-from chordloom.operators.ties import count_edges
+from chordloom.operators.ties import both_ways, count_edges, degrees
 from chordloom.sources.scratch import materialize
 
+# Points for a release in both catalogs, a song that credits both, the same country and home city,
+# a title in both catalogs, and a collaborator of both.
+POINTS = {"release": 3, "song": 2, "home": 2, "title": 1, "partner": 1}
+POINTS_TO_MERGE = 3
+POINTS_TO_DOUBT = 2
+
+# A collaborator with more partners than this is worth less, in proportion: everyone knows a star.
+TELLING_DEGREE = 10
+
 
-def _namesakes(directory: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Directory entries under each folded name (``alias``) that several of them go by."""
+def _namesakes(profiles: DataFrame) -> DataFrame:
+    """Entries under each folded name (``alias``) that several of them go by."""
     aliases = profiles.select("artist_id", fold(F.col("name")).alias("alias")).distinct()
-    entries = directory.select("artist_id", "country")
-    aliases = materialize(aliases.join(entries, "artist_id")).where(F.col("alias") != "")
+    aliases = materialize(aliases).where(F.col("alias") != "")
     shared = aliases.groupBy("alias").agg(F.count("*").alias("bearers")).where(F.col("bearers") > 1)
     return materialize(skew_join(aliases, shared, ["alias"]))
 
 
 def _clues(namesakes: DataFrame, profiles: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Rows of ``artist_id, clue, mark``; like-named entries that share a clue have the same mark."""
-    credited = song_casts(catalog).select(
-        "song_id", F.xxhash64("release_id", "song_id", "cast").alias("track"), F.explode("cast").alias("artist_id")
-    )
-    credited = materialize(skew_join(credited, namesakes, ["artist_id"]).distinct())
-    duets = credited.groupBy("track", "alias").agg(F.count("*").alias("voices")).where(F.col("voices") > 1)
-    told_apart = skew_join(credited, duets, ["track", "alias"], "left_semi").select("artist_id").distinct()
-    owned = skew_join(catalog.withColumnRenamed("owner_id", "artist_id"), namesakes, ["artist_id"])
-    homes = skew_join(profiles, namesakes.drop("country"), ["artist_id"])
+    """Rows of ``artist_id, clue, points, mark``; like-named entries that share a clue have the same mark."""
 
-    def marked(rows: DataFrame, clue: str, *values: str) -> DataFrame:
-        mark = F.md5(F.to_json(F.array(F.lit(clue), "alias", *values)))
-        present = F.forall(F.array(*values), lambda value: value != "")
-        return rows.where(present).select("artist_id", F.lit(clue).alias("clue"), mark.alias("mark"))
+    def named(rows: DataFrame, artist: str = "artist_id") -> DataFrame:
+        return skew_join(rows.withColumnRenamed(artist, "artist_id"), namesakes, ["artist_id"])
 
+    def marked(rows: DataFrame, clue: str, *values: str, worth: Column | float = 1.0) -> DataFrame:
+        mark = F.unhex(F.md5(F.to_json(F.array(F.lit(clue), "alias", *values)))).alias("mark")
+        stated = rows.where(F.forall(F.array(*values), lambda value: value != ""))
+        return stated.select("artist_id", F.lit(clue).alias("clue"), F.lit(worth * POINTS[clue]).alias("points"), mark)
+
+    track = F.xxhash64("release_id", "song_id", "cast").alias("track")
+    credited = song_casts(catalog).select("song_id", track, F.explode("cast").alias("artist_id"))
+    credited = materialize(named(credited).distinct())
+    duets = credited.groupBy("track", "alias").count().where(F.col("count") > 1)
+    told_apart = skew_join(credited, duets, ["track", "alias"], "left_semi").select("artist_id").distinct()
+    edges = materialize(count_edges(guest_credits(catalog)))
+    ties = attach_ends(named(both_ways(edges), "src_id"), degrees(edges), "artist_id", {"partner": "dst_id"})
     clues = [
-        marked(owned, "release", "release_id"),
+        marked(named(catalog, "owner_id"), "release", "release_id"),
         marked(credited, "song", "song_id"),
-        marked(owned, "title", "title", "country"),
-        marked(homes, "home", "country", "city"),
+        marked(named(profiles), "home", "country", "city"),
+        marked(named(catalog, "owner_id"), "title", "title"),
+        marked(ties, "partner", "dst_id", worth=F.least(TELLING_DEGREE / F.col("partner_degree"), F.lit(1.0))),
     ]
     return materialize(skew_join(union_all(clues).distinct(), told_apart, ["artist_id"], "left_anti"))
 
 
 def _links(clues: DataFrame, directory: DataFrame) -> DataFrame:
-    """The clues that several entries hold, with the lowest holder that each is compatible with as ``dst``.
+    """Entries ``src`` and ``dst`` that share clues, with their ``score`` and whether to ``merge`` them.
 
-    A null type or gender suits any other. Where a mark's holders conflict, only equal ones are
-    compatible, and a holder that is left alone has no ``dst``.
+    Each holder of a clue is compared only with its lowest holder, so a name that thousands share
+    never turns into pairs. A null type or gender conflicts with nothing.
     """
-    gender = F.when(F.col("type") == "Person", F.col("gender"))
-    kinds = directory.select("artist_id", F.struct("type", gender.alias("gender")).alias("kind"))
-    clues = skew_join(clues, kinds, ["artist_id"])
-    conflicts = [F.min(f"kind.{field}") != F.max(f"kind.{field}") for field in ("type", "gender")]
-    marks = clues.groupBy("mark").agg(F.count("*").alias("holders"), F.greatest(*conflicts).alias("conflict"))
-    shared = skew_join(clues, marks.where(F.col("holders") > 1), ["mark"])
-    shared = materialize(shared.withColumn("group", F.struct("mark", F.when(F.col("conflict"), F.col("kind")))))
-    lowest = shared.groupBy("group").agg(F.when(F.count("*") > 1, F.min("artist_id")).alias("dst"))
-    return materialize(skew_join(shared, lowest, ["group"]).select("artist_id", "clue", "dst").distinct())
+    lowest = clues.groupBy("mark").agg(F.min("artist_id").alias("dst"), F.count("*").alias("holders"))
+    links = (
+        skew_join(clues, lowest.where(F.col("holders") > 1), ["mark"])
+        .where(F.col("artist_id") != F.col("dst"))
+        .groupBy(F.col("artist_id").alias("src"), "dst")
+        .agg(
+            F.round(F.sum("points"), 3).alias("score"),
+            F.array_join(F.sort_array(F.collect_set("clue")), ",").alias("evidence"),
+        )
+    )
+    kinds = directory.select("artist_id", "type", F.when(F.col("type") == "Person", F.col("gender")).alias("gender"))
+    conflict = (F.col("src_type") != F.col("dst_type")) | (F.col("src_gender") != F.col("dst_gender"))
+    merge = (F.col("score") >= POINTS_TO_MERGE) & ~conflict.eqNullSafe(True)
+    described = attach_ends(links, kinds, "artist_id", {"src": "src", "dst": "dst"})
+    return materialize(with_reverse_arcs(described.select(*links.columns, merge.alias("merge"))))
 
 
 def resolve_duplicates(directory: DataFrame, catalog: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Each entry's ``canonical_id``, its ``verdict`` and the kinds of ``evidence`` for a merge.
+    """Each entry's ``canonical_id`` and ``verdict``, with the ``score`` and ``evidence`` of its best match.
 
+    The verdict is ``duplicate``, ``doubtful`` (worth a look by hand), ``namesake`` or ``unique``.
     ``like_named`` counts the other entries under its most widely shared name.
-    The verdict is ``duplicate``, ``doubtful`` (a clue, but conflicting profiles: worth a look by
-    hand), ``namesake`` or ``unique``. Each holder of a clue is linked only to its lowest holder, so a
-    name that thousands share never turns into pairs.
     """
     columns = ["artist_id", "name", "country", "city"]
     newest = first_per_group(sightings, ["artist_id"], newest_sighting_first())
+    newest = newest.join(directory, "artist_id", "left_semi")
     profiles = materialize(directory.select(*columns).union(newest.select(*columns)))
-    namesakes = _namesakes(directory, profiles)
+    namesakes = _namesakes(profiles)
     links = _links(_clues(namesakes, profiles, catalog), directory)
-    groups = connected_components(with_reverse_arcs(links.select(F.col("artist_id").alias("src"), "dst").dropna()))
-    evidence = links.groupBy("artist_id").agg(
-        F.sort_array(F.collect_set("clue")).alias("evidence"), (F.count("dst") > 0).alias("is_merged")
-    )
+    best = first_per_group(links, ["src"], [F.desc("merge"), F.desc("score"), "dst"])
     like_named = namesakes.groupBy("artist_id").agg((F.max("bearers") - 1).alias("like_named"))
     verdict = (
-        F.when(F.col("is_merged"), "duplicate")
-        .when(F.col("evidence").isNotNull(), "doubtful")
+        F.when(F.col("merge"), "duplicate")
+        .when(F.col("score") >= POINTS_TO_DOUBT, "doubtful")
         .when(F.col("like_named") > 0, "namesake")
         .otherwise("unique")
     )
     return (
-        directory.join(groups.toDF("artist_id", "canonical_id"), "artist_id", "left")
-        .join(evidence, "artist_id", "left")
+        directory.join(connected_components(links.where("merge")).toDF("artist_id", "lowest"), "artist_id", "left")
+        .join(best.withColumnRenamed("src", "artist_id"), "artist_id", "left")
         .join(like_named, "artist_id", "left")
+        .fillna(0, ["like_named", "score"])
         .select(
             "artist_id",
             F.col("name").alias("artist_name"),
-            F.coalesce("canonical_id", "artist_id").alias("canonical_id"),
+            F.coalesce("lowest", "artist_id").alias("canonical_id"),
             verdict.alias("verdict"),
-            F.coalesce("like_named", F.lit(0)).alias("like_named"),
-            F.array_join("evidence", ",").alias("evidence"),
+            "like_named",
+            "score",
+            "evidence",
         )
     )
 

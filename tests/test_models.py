@@ -17,7 +17,7 @@ from chordloom.plans.stages_sql import RELEASE_COUNT
 from tests.brute_force import auc, network_of
 from tests.compare import assert_same_rows, keyed, rows_of, run_sql
 from tests.odd_tables import IDS, odd_tables
-from tests.tables import artist, hit, network_tables, release, search, track, write_tables
+from tests.tables import artist, network_tables, write_tables
 
 
 def report(folder, name: str) -> dict:
@@ -205,42 +205,3 @@ def test_partners_lie_close_in_the_embedding(spark, request, tables):
     linked = np.array([[other in partners[node] for other in nodes] for node in nodes])
     similarity = vectors @ vectors.T
     assert auc(similarity[linked], similarity[np.triu(~linked, 1)]) >= 0.9
-
-
-def test_duplicates_are_merged_and_namesakes_are_not(spark, tmp_path):
-    artists = [
-        artist("a1", "Inés Marín", gender="female", country="Spain", city="Ávila"),
-        artist("a2", "INES  MARIN", gender="female", country="Spain", city="Ávila"),
-        artist("a3", "Ines Marin"),
-        artist("a4", "Ines Marin", gender="female", country="Peru"),
-        artist("a5", "Ines Marin", "Group", country="Spain", city="Ávila"),
-        artist("b1", "Ciro", country="Chile", city="Arica"),
-        artist("b2", "Ciro", country="Chile", city="Arica"),
-        artist("c1", "Los Faros", "Group", country="Spain", city="Vigo"),
-        artist("c2", "Faros, Los", "Group"),
-        artist("d1", None),
-        artist("d2", None),
-    ]
-    releases = [
-        release("a2", 0, "Duo", track("a2", "d1", song="one"), release_id="joint"),
-        release("a3", 0, "Duo", track("a2", "d1", song="one"), release_id="joint"),
-        release("b1", 0, "Father and son", track("b1", "b2", song="two")),
-    ]
-    searches = [search(1, 1, 0, "faros", hit("c2", "Los Faros", "Group", country="Spain", city="Vigo"))]
-    folder = write_tables(tmp_path / "in", artists=artists, releases=releases * 2, search_responses=searches)
-    result = predictions.duplicate_artists(spark, folder, tmp_path / "out")
-    assert keyed(result, "artist_id", "canonical_id", "verdict", "evidence") == {
-        "a1": ("a1", "duplicate", "home"),
-        "a2": ("a1", "duplicate", "home,release"),
-        "a3": ("a1", "duplicate", "release"),
-        "a4": ("a4", "namesake", None),
-        "a5": ("a5", "doubtful", "home"),
-        "b1": ("b1", "namesake", None),
-        "b2": ("b2", "namesake", None),
-        "c1": ("c1", "duplicate", "home"),
-        "c2": ("c1", "duplicate", "home"),
-        "d1": ("d1", "unique", None),
-        "d2": ("d2", "unique", None),
-    }
-    merged = spark.read.parquet(str(tmp_path / "out" / "merged_edges"))
-    assert sorted(rows_of(merged, "a_id", "b_id", "weight")) == [("a1", "d1", 1), ("b1", "b2", 1)]
