@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chordloom.functions.arrays import collect_in_order
 from chordloom.sources.scratch import materialize_measured
 
-BLOCK_ROWS = 50_000
+BLOCK_ROWS = 10_000
 
 Order = Sequence[Column | str]
 
