@@ -14,12 +14,16 @@ from chordloom.functions.draws import lot, uniform
 from chordloom.graph.core import Adjacency, Graph
 from chordloom.operators.joins import skew_join, union_all
 from chordloom.operators.ordering import with_position
-from chordloom.sources.scratch import materialize, materialize_counted
+from chordloom.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # A betweenness b gets a standard error of at most sqrt(b / pairs), whatever the graph's size.
 SAMPLED_PAIRS = 10_000
 
+# From this degree on, expanding a node costs more than an extra look-up that may avoid it.
+HUB_DEGREE = 4096
+
 _SIDES = ("out", "back")
+_PLACE = ["pair", "node", "degree", "outward"]
 
 
 def _sample_pairs(candidates: DataFrame, population: int, pairs: int) -> DataFrame:
@@ -48,26 +52,44 @@ def _visit(age: Column, paths: Column, trail: Column) -> Column:
     return F.struct(age.alias("age"), paths.alias("paths"), trail.alias("trail"))
 
 
-def _advance(adjacency: Adjacency, visits: DataFrame) -> DataFrame:
-    """Take one step on the cheaper side of every pair that has neither met nor run out.
+def _sides(first: str, second: str, names: tuple[str, str]) -> list[Column]:
+    """Swap two columns unless it is the outward side's turn; swapping again undoes it."""
+    outward, a, b = F.col("outward"), F.col(first), F.col(second)
+    return [F.when(outward, a).otherwise(b).alias(names[0]), F.when(outward, b).otherwise(a).alias(names[1])]
+
 
-    A side remembers only its last two levels, since an undirected arc cannot lead further back.
+def _take_turns(visits: DataFrame) -> DataFrame:
+    """The visits of pairs that have neither met nor run out, with the cheaper side as the ``mover``.
+
+    ``worth_probing`` marks pairs whose frontiers could be joined by fewer arcs than the mover has.
     """
-    out_cost, back_cost = (F.sum(F.when(F.col(side)["age"] == 0, F.col("degree"))) for side in _SIDES)
-    turns = visits.groupBy("pair").agg(F.when(~F.bool_or("met"), out_cost <= back_cost).alias("outward"))
-    outward, mover = F.col("outward"), F.col("mover")
-
-    def sides(first: Column, second: Column, names: tuple[str, str]) -> list[Column]:
-        """Swap the two unless it is the outward side's turn; swapping again undoes it."""
-        ordered = F.when(outward, first).otherwise(second), F.when(outward, second).otherwise(first)
-        return [side.alias(name) for side, name in zip(ordered, names)]
-
-    place = ["pair", "node", "degree", "outward"]
-    active = skew_join(visits, turns.dropna(), ["pair"]).select(
-        *place, *sides(F.col("out"), F.col("back"), ("mover", "waiter"))
+    frontiers = [F.col(side)["age"] == 0 for side in _SIDES]
+    out_cost, back_cost = (F.sum(F.when(frontier, F.col("degree"))) for frontier in frontiers)
+    turns = visits.groupBy("pair").agg(
+        F.when(~F.bool_or("met"), out_cost <= back_cost).alias("outward"),
+        (F.count_if(frontiers[0]) * F.count_if(frontiers[1]) < F.least(out_cost, back_cost)).alias("worth_probing"),
     )
-    sent = adjacency.send(active.where(mover["age"] == 0).select("pair", "node", "outward", "mover.*"))
-    sent = sent.withColumn("lot", lot(F.col("paths"), "pair", "node", "src"))
+    active = skew_join(visits, turns.dropna(), ["pair"])
+    return active.select(*_PLACE, "worth_probing", *_sides(*_SIDES, ("mover", "waiter")))
+
+
+def _steps_taken(active: DataFrame, adjacency: Adjacency, arcs: DataFrame, at_hubs: bool) -> DataFrame:
+    """One row per arc that a mover follows. Between hubs, arcs from frontier to frontier are looked up first.
+
+    Where there are any, the pair meets on them, and the hub's other arcs are never followed.
+    """
+    movers = active.where(F.col("mover.age") == 0).select("pair", "node", "outward", "mover.*")
+    if not at_hubs:
+        return adjacency.send(movers)
+    targets = active.where(F.col("worth_probing") & (F.col("waiter.age") == 0)).select("pair", "node")
+    probes = movers.withColumnRenamed("node", "src").join(targets, "pair")
+    bridges = materialize(probes.join(arcs.withColumnRenamed("dst", "node"), ["src", "node"]))
+    return adjacency.send(movers.join(bridges, "pair", "left_anti")).unionByName(bridges)
+
+
+def _advance(active: DataFrame, steps: DataFrame) -> DataFrame:
+    """The visits after ``steps``. A side keeps its last two levels; an undirected arc leads no further back."""
+    mover, sent = F.col("mover"), steps.withColumn("lot", lot(F.col("paths"), "pair", "node", "src"))
     seen, arrivals = F.first(mover, ignorenulls=True), F.sum("paths")
     moved = F.when(seen["age"] == 0, seen.withField("age", F.lit(1))).when(
         seen.isNull() & arrivals.isNotNull(),
@@ -75,10 +97,10 @@ def _advance(adjacency: Adjacency, visits: DataFrame) -> DataFrame:
     )
     return (
         union_all([active, sent])
-        .groupBy(*place)
+        .groupBy(*_PLACE)
         .agg(moved.alias("mover"), F.first("waiter", ignorenulls=True).alias("waiter"))
         .dropna(how="all", subset=["mover", "waiter"])
-        .select("pair", "node", "degree", *sides(mover, F.col("waiter"), _SIDES))
+        .select("pair", "node", "degree", *_sides("mover", "waiter", _SIDES))
         .withColumn("met", F.col("out").isNotNull() & F.col("back").isNotNull())
     )
 
@@ -96,10 +118,15 @@ def estimate_betweenness(graph: Graph, pairs: int = SAMPLED_PAIRS) -> DataFrame:
     )
     degrees = connected.select(F.col("node").alias("dst"), "degree")
     arcs = materialize(skew_join(graph.arcs.select("src", "dst"), degrees, ["dst"]))
-    meetings, searching = [], True
+    meetings, seen = [], {"visits": 1, "at_hubs": False}
     with Adjacency(arcs, graph.arc_count) as adjacency:
-        while searching:
-            visits, searching = materialize_counted(_advance(adjacency, visits))
+        while seen["visits"]:
+            active = _take_turns(visits)
+            visits, seen = materialize_measured(
+                _advance(active, _steps_taken(active, adjacency, arcs, seen["at_hubs"])),
+                visits=F.count("*"),
+                at_hubs=F.bool_or(F.col("degree") >= HUB_DEGREE),
+            )
             meetings.append(visits.where("met"))
     path = F.concat("out.trail", F.array("node"), F.reverse("back.trail"))
     draw = lot(F.col("out.paths") * F.col("back.paths"), "pair", "node")

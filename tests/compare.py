@@ -74,6 +74,11 @@ def assert_matches_sql(result: DataFrame | pa.Table, sql: str, folder) -> int:
     return expected.num_rows
 
 
+def selected_tests(request) -> list:
+    """The tests of this run that use the requesting fixture."""
+    return [item for item in request.session.items if request.fixturename in item.fixturenames]
+
+
 def run_side_by_side(spark: SparkSession, calls: Iterable[tuple[str, str]]) -> dict[tuple[str, str], Future]:
     """Run jobs, given by name and input folder, a few at a time: on tiny tables one keeps few cores busy."""
 

@@ -5,11 +5,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from chordloom.graph import betweenness
 from chordloom.plans import reach
 from chordloom.plans.stages_sql import DROP_SELF_CREDITS, INDEX_ROSTER
 from tests import brute_force
 from tests.brute_force import network_of
-from tests.compare import assert_same_rows, keyed, rows_of, run_side_by_side, run_sql
+from tests.compare import assert_same_rows, keyed, rows_of, run_side_by_side, run_sql, selected_tests
 from tests.tables import network_tables, write_tables
 
 
@@ -24,7 +25,7 @@ def job_under_test(item) -> str:
 
 @pytest.fixture(scope="module")
 def graph_results(request, session) -> dict:
-    selected = [item for item in request.session.items if "graph_results" in item.fixturenames]
+    selected = selected_tests(request)
     calls = [(job_under_test(item), request.getfixturevalue(item.callspec.params["folder"])) for item in selected]
     return run_side_by_side(session, calls)
 
@@ -154,7 +155,9 @@ def test_broker_scores(result, folder):
     assert all(scores[node] == 0 for node, value in truth.items() if value == 0)
 
 
-def test_equally_short_paths_share_the_credit(spark, tmp_path):
+@pytest.mark.parametrize("hub_degree", [4, 100])
+def test_equally_short_paths_share_the_credit(spark, tmp_path, monkeypatch, hub_degree):
+    monkeypatch.setattr(betweenness, "HUB_DEGREE", hub_degree)
     # Between s and t, three of the four shortest paths lead through m.
     links = ["sa", "sb", "sc", "am", "bm", "cm", "mt", "sx", "xy", "yt"]
     folder = write_tables(tmp_path, **network_tables("sabcmxyt", {tuple(link): 1 for link in links}))

@@ -3,7 +3,7 @@
 import pytest
 
 from chordloom.cli import all_jobs
-from tests.compare import assert_matches_sql, run_side_by_side, settings, sql_of
+from tests.compare import assert_matches_sql, run_side_by_side, selected_tests, settings, sql_of
 
 EXACT_JOBS = {name: job for name, job in all_jobs().items() if sql_of(job)}
 WHOLE_BUILDS = ["collaboration_edges", "network_documents", "network_table", "chord_table", "network_chords"]
@@ -11,10 +11,10 @@ WHOLE_BUILDS = ["collaboration_edges", "network_documents", "network_table", "ch
 
 @pytest.fixture(scope="module")
 def odd_results(request, session, odd_dir) -> dict:
-    selected = [item.callspec.params["name"] for item in request.session.items if "odd_results" in item.fixturenames]
+    calls = [(test.callspec.params["name"], odd_dir) for test in selected_tests(request)]
     # The odd tables hold a clock time that this zone skips, which must not matter.
     with settings(session, {"spark.sql.session.timeZone": "Europe/Madrid"}):
-        return run_side_by_side(session, [(name, odd_dir) for name in selected])
+        return run_side_by_side(session, calls)
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)

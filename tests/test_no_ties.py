@@ -3,7 +3,7 @@
 import pytest
 
 from chordloom.cli import all_jobs
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_side_by_side, selected_tests, sql_of
 from tests.tables import artist, write_tables
 
 # What each job says of a directory whose only artist has no releases.
@@ -28,7 +28,7 @@ LONE_ARTIST = {
     "infer_country": [("a", None, None, 0.0)],
     "artist_role_clusters": [("a", 0, 0, 0, 0)],
     "artist_embeddings": [],
-    "duplicate_artists": [("a", "Solo", "a", "unique", 0, None)],
+    "duplicate_artists": [("a", "Solo", "a", "unique", 0, 0.0, None)],
     "approx_guest_reach": [],
     "chart_node_order": [],
 }
@@ -39,9 +39,14 @@ def lone_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("lone"), artists=[artist("a", "Solo", "Group")])
 
 
+@pytest.fixture(scope="module")
+def lone_results(request, session, lone_dir) -> dict:
+    return run_side_by_side(session, [(test.callspec.params["name"], lone_dir) for test in selected_tests(request)])
+
+
 @pytest.mark.parametrize("name", LONE_ARTIST)
-def test_a_lone_artist(spark, lone_dir, name):
-    assert_same_rows(rows_of(all_jobs()[name](spark, lone_dir)), LONE_ARTIST[name])
+def test_a_lone_artist(lone_results, lone_dir, name):
+    assert_same_rows(rows_of(lone_results[name, lone_dir].result()), LONE_ARTIST[name])
 
 
 @pytest.mark.parametrize("name", ["network_summary", "network_node_arcs", "gender_mixing", "stream_focus_answers"])

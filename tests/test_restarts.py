@@ -1,12 +1,14 @@
-"""Streams and upserts end in the same table whatever the batches, and after a stop in mid-write."""
+"""Jobs end in the same table whatever the batches, after a stop in mid-write, and after losing data."""
 
 import pytest
 
+from chordloom.graph.core import Adjacency
 from chordloom.operators.upserts import edge_table
-from chordloom.plans import streams, upserts
+from chordloom.plans import streams, structure, upserts
 from chordloom.plans.ties_sql import COLLABORATION_EDGES
 from chordloom.sources.output import JobOutput
-from tests.compare import assert_matches_sql, rows_of, run_sql, sql_of
+from tests.brute_force import core_numbers, network_of
+from tests.compare import assert_matches_sql, keyed, rows_of, run_sql, sql_of
 from tests.odd_tables import odd_tables
 from tests.tables import land, write_tables
 
@@ -64,6 +66,9 @@ def test_merging_newer_responses_before_older_ones_changes_nothing(spark, odd_di
     run_until_stopped(job, spark, newer, tmp_path / "out", after_writing="=0")
     job(spark, newer, tmp_path / "out")
     assert_matches_sql(job(spark, older, tmp_path / "out"), sql_of(job), odd_dir)
+    job(spark, odd_dir, tmp_path / "out")
+    (repeated_merge,) = (tmp_path / "out").glob("merged_*/changes/revision=3")
+    assert spark.read.parquet(str(repeated_merge)).isEmpty()
 
 
 def test_refreshed_edges_are_the_old_ones_with_the_changes_applied(spark, odd_dir, tmp_path):
@@ -74,3 +79,19 @@ def test_refreshed_edges_are_the_old_ones_with_the_changes_applied(spark, odd_di
     weights |= {(a, b): new for a, b, _, new, _ in changes}
     table = edge_table(JobOutput(spark, tmp_path)).read()
     assert sorted(rows_of(table)) == sorted((*pair, weight) for pair, weight in weights.items() if weight)
+
+
+def test_a_loop_survives_losing_all_cached_blocks_between_its_steps(spark, shapes_dir, monkeypatch):
+    send, lost = Adjacency.send, []
+
+    def lose_blocks_and_send(adjacency, values):
+        jvm = spark._jvm.org.apache.spark
+        blocks = jvm.SparkEnv.get().blockManager()
+        for cached in spark._jsc.getPersistentRDDs():
+            lost.append(blocks.getStatus(jvm.storage.RDDBlockId(cached, 0)).isDefined())
+            blocks.removeRdd(cached)
+        return send(adjacency, values)
+
+    monkeypatch.setattr(Adjacency, "send", lose_blocks_and_send)
+    cores = keyed(structure.core_numbers(spark, shapes_dir), "artist_id", "core_number")
+    assert any(lost) and cores == core_numbers(network_of(shapes_dir).partners)
