@@ -54,9 +54,8 @@ def release_count(catalog: DataFrame) -> DataFrame:
 
 
 def record_list(catalog: DataFrame) -> DataFrame:
-    """Each owner's titles in catalog order as ``record_list``, repeats and nulls kept."""
-    titles = catalog.select(*PLACE, "title").distinct()
-    return ordered_lists(titles, ["owner_id"], "release_pos", record_list=F.col("title"))
+    """Each owner's titles in catalog order as ``record_list``, reissues and nulls kept."""
+    return ordered_lists(catalog, ["owner_id"], "release_pos", record_list=F.col("title"))
 
 
 def union_batches(*batches: DataFrame) -> DataFrame:

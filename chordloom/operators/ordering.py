@@ -113,10 +113,10 @@ def first_per_group(rows: DataFrame, by: Sequence[str], order_by: Order) -> Data
 
 
 def list_blocks(rows: DataFrame, by: Sequence[str], position: str, **lists: Column) -> DataFrame:
-    """Each group's values in ``position`` order, as one bounded array per ``block``."""
-    return rows.groupBy(*by, block_of(position).alias("block")).agg(
-        *[collect_in_order(value, position).alias(name) for name, value in lists.items()]
-    )
+    """Each group's values in ``position`` order, as one bounded array per ``block``; repeats count once."""
+    entry = F.struct(position, *[value.alias(name) for name, value in lists.items()])
+    entries = F.sort_array(F.collect_set(entry))
+    return rows.groupBy(*by, block_of(position).alias("block")).agg(*[entries[name].alias(name) for name in lists])
 
 
 def ordered_lists(rows: DataFrame, by: Sequence[str], position: str, **lists: Column) -> DataFrame:

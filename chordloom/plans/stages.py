@@ -24,12 +24,13 @@ def _slots(spark: SparkSession, input_dir: str) -> DataFrame:
     return roster.best_hit(read_searches(spark, input_dir))
 
 
-def _fetched_catalog(spark: SparkSession, input_dir: str, with_media: bool = True) -> DataFrame:
-    return catalog.current_catalog(read_pages(spark, input_dir, with_media))
+def _fetched_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
+    return catalog.current_catalog(read_pages(spark, input_dir, with_media=False))
 
 
 def _fetched_edges(spark: SparkSession, input_dir: str) -> DataFrame:
-    return ties.count_edges(credits.guest_credits(_fetched_catalog(spark, input_dir)))
+    pages = credits.with_guest_lists_per_release(read_pages(spark, input_dir))
+    return ties.count_edges(credits.listed_guests(catalog.current_catalog(pages)))
 
 
 def _lineup_matrices(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -39,7 +40,7 @@ def _lineup_matrices(spark: SparkSession, input_dir: str) -> tuple[DataFrame, Da
 
 def _lineup_nodes(spark: SparkSession, input_dir: str) -> DataFrame:
     vectors = network.weight_vector(*_lineup_matrices(spark, input_dir), _LINEUP)
-    lists = catalog.record_list(_fetched_catalog(spark, input_dir, with_media=False))
+    lists = catalog.record_list(_fetched_catalog(spark, input_dir))
     return network.enrich_nodes(vectors.select(*_LINEUP, "idx", "artist_id", *roster.PROFILE, "colaborations"), lists)
 
 
@@ -93,7 +94,7 @@ def attach_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
 def union_batches(spark: SparkSession, input_dir: str) -> DataFrame:
     """The stored catalogs as batch 0 and the currently fetched ones as batch 1, in one table."""
     stored = read_releases(spark, input_dir).select(*_RELEASE).distinct()
-    return catalog.union_batches(stored, _fetched_catalog(spark, input_dir, with_media=False).select(*_RELEASE))
+    return catalog.union_batches(stored, _fetched_catalog(spark, input_dir).select(*_RELEASE))
 
 
 def release_count(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -103,7 +104,7 @@ def release_count(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def record_list(spark: SparkSession, input_dir: str) -> DataFrame:
     """The titles of every owner's currently fetched catalog, in order."""
-    return catalog.record_list(_fetched_catalog(spark, input_dir, with_media=False))
+    return catalog.record_list(_fetched_catalog(spark, input_dir))
 
 
 def require_recording(spark: SparkSession, input_dir: str) -> DataFrame:
