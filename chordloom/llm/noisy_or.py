@@ -1,7 +1,8 @@
 """Multiple-instance logistic regression: a bag is positive if any of its instances is.
 
-An instance is positive with probability ``sigmoid(bias + sum of its features' weights)``, and a bag
-with one minus the product of the complements. That product is kept as a sum of hazards, ``-log(1 - p)``.
+An instance is positive with probability ``sigmoid(bias - log(instances in its bag) + its features'
+weights)``, and a bag with one minus the product of the complements. The second term keeps a bag
+from looking positive merely for being large. The product is kept as a sum of hazards, ``-log(1 - p)``.
 """
 
 from typing import NamedTuple
@@ -10,16 +11,16 @@ import numpy as np
 
 # The hazard that training grants every bag, so that a wrong label has a bounded loss.
 _LEAK = 1e-3
-_FIRST_BIAS = -8.0
-_STEPS = 400
+_FIRST_BIAS = -5.0
+_STEPS = 300
 _STEP_SIZE = 0.4
 
 
 class Bags(NamedTuple):
-    """Sparse training data. Instances without a feature are only counted, in ``blank``."""
+    """Sparse training data. Instances without a feature are only counted, in ``sizes``."""
 
     labels: np.ndarray
-    blank: np.ndarray
+    sizes: np.ndarray
     bag_of_instance: np.ndarray
     instance_of_entry: np.ndarray
     feature_of_entry: np.ndarray
@@ -33,27 +34,33 @@ def probability(hazards: np.ndarray) -> np.ndarray:
     return -np.expm1(-hazards)
 
 
+def base_logits(bias: float, sizes: np.ndarray) -> np.ndarray:
+    """The logit of an instance without features, in bags of these sizes."""
+    return bias - np.log(np.maximum(sizes, 1))
+
+
 def _gradient(bags: Bags, weights: np.ndarray, bias: float) -> tuple[np.ndarray, float]:
     """The derivatives of the bags' negative log-likelihood by the weights and by the bias."""
-    sums = np.bincount(bags.instance_of_entry, weights[bags.feature_of_entry], len(bags.bag_of_instance))
-    hazards = hazard(bias + sums)
-    totals = np.bincount(bags.bag_of_instance, hazards, len(bags.labels)) + bags.blank * hazard(bias) + _LEAK
+    base, owners = base_logits(bias, bags.sizes), bags.bag_of_instance
+    blank = bags.sizes - np.bincount(owners, minlength=len(base))
+    hazards = hazard(base[owners] + np.bincount(bags.instance_of_entry, weights[bags.feature_of_entry], len(owners)))
+    totals = np.bincount(owners, hazards, len(base)) + blank * hazard(base) + _LEAK
     by_total = np.where(bags.labels, -np.exp(-totals) / probability(totals), 1.0)
-    by_logit = by_total[bags.bag_of_instance] * probability(hazards)
+    by_logit = by_total[owners] * probability(hazards)
     by_weight = np.bincount(bags.feature_of_entry, by_logit[bags.instance_of_entry], len(weights))
-    return by_weight, by_logit.sum() + (by_total * bags.blank).sum() * probability(hazard(bias))
+    return by_weight, by_logit.sum() + (by_total * blank * probability(hazard(base))).sum()
 
 
-def fit_noisy_or(bags: Bags, start: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights and bias by projected Adam, from the weights ``start`` and under an L1 penalty for each.
+def fit_noisy_or(bags: Bags, penalties: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights and bias by projected Adam, with a ridge penalty of its own for each weight.
 
     Weights stay at or above zero: harmless words do not excuse the offensive ones beside them.
     """
-    values = np.append(start, _FIRST_BIAS)
+    values = np.append(np.ones(len(penalties)), _FIRST_BIAS)
     mean, square = np.zeros((2, len(values)))
     for step in range(1, _STEPS + 1):
         by_weight, by_bias = _gradient(bags, values[:-1], values[-1])
-        gradient = np.append(by_weight + penalties, by_bias)
+        gradient = np.append(by_weight + penalties * values[:-1], by_bias)
         mean += 0.1 * (gradient - mean)
         square += 0.05 * (gradient**2 - square)
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-8)

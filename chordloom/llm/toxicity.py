@@ -1,8 +1,7 @@
 """Toxicity of documents and of their sentences, learned from labels of whole documents.
 
-A document is toxic if any one sentence is, so a single insult is not diluted by a long text, and
-the sentences that the model blames can be shown. Features are words and their first bytes, which
-stand in for stems.
+A document is toxic if any one sentence is, so the sentences that the model blames can be shown.
+Features are words and their first bytes, which stand in for stems.
 """
 
 from typing import NamedTuple
@@ -29,7 +28,7 @@ from chordloom.llm.arrays import (
 )
 from chordloom.llm.blocks import LARGE_BLOCK_BYTES, Columns, map_texts, summarize_texts, text_blocks, whole_text
 from chordloom.llm.hashing import hash_spans, leading_bytes
-from chordloom.llm.noisy_or import Bags, fit_noisy_or, hazard, probability
+from chordloom.llm.noisy_or import Bags, base_logits, fit_noisy_or, hazard, probability
 from chordloom.sources.scratch import discard, materialize, materialize_measured
 
 THRESHOLD = 0.7
@@ -42,11 +41,12 @@ _ENDS_SENTENCE = byte_class(b".!?\n")
 _IS_SPACE = byte_class(WHITE_SPACE)
 # A feature must be this many times as common in toxic documents as in others, with a G statistic this high.
 _MIN_LIFT, _MIN_EVIDENCE = 3.0, 6.0
-_PENALTY = 5.0
+# A feature with this much evidence gets a ridge penalty of one; the penalty falls with its cube.
+_FAIR_EVIDENCE = 13.0
 
 
 class ToxicityModel(NamedTuple):
-    """A weight per feature, and the logit of a sentence without any."""
+    """A weight per feature, and about the logit of a document without any."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -72,7 +72,8 @@ class _Parsed(NamedTuple):
     def hazards(self, model: ToxicityModel) -> np.ndarray:
         weights = np.append(model.weights, 0)[index_in(self.features, pa.array(model.features))]
         per_word = np.bincount(self.feature_words, weights, self.word_count).take(self.word_codes)
-        return hazard(model.bias + np.bincount(self.sentence_of_word, per_word, len(self.sentences.starts)))
+        base = np.repeat(base_logits(model.bias, self.sentences.counts()), self.sentences.counts())
+        return hazard(base + np.bincount(self.sentence_of_word, per_word, len(base)))
 
     def scores(self, hazards: np.ndarray) -> np.ndarray:
         return probability(np.bincount(self.sentences.owners(), hazards, len(self.sentences.bounds) - 1))
@@ -142,7 +143,7 @@ def _bags(examples: DataFrame, features: pa.Array, max_entries: int) -> Bags:
     instances = per_bag.flatten()
     return Bags(
         labels=table["toxic"].to_numpy(),
-        blank=table["n_sentences"].to_numpy() - per_bag.value_lengths().to_numpy(),
+        sizes=table["n_sentences"].to_numpy(),
         bag_of_instance=per_bag.value_parent_indices().to_numpy(),
         instance_of_entry=instances.value_parent_indices().to_numpy(),
         feature_of_entry=instances.flatten().to_numpy(),
@@ -174,7 +175,7 @@ def train_toxicity(
     if not (len(features) and seen["toxic"] and seen["clean"]):
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), -np.inf)
     bags = _bags(examples, pa.array(features), max_entries)
-    weights, bias = fit_noisy_or(bags, np.zeros(len(features)), _PENALTY / evidence)
+    weights, bias = fit_noisy_or(bags, (_FAIR_EVIDENCE / evidence) ** 3)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
 
 
