@@ -101,18 +101,15 @@ def train_languages(
     """Fit piece probabilities to the column ``lang`` by expectation maximisation; the vocabulary stays as it is.
 
     Each language is learned from at most ``max_examples`` whole documents, drawn by hash, and its
-    prior from the count of all. Rows with a null id or language are ignored. More than
-    ``MAX_LANGUAGES`` languages raise ValueError, which bounds the model's size.
+    prior from the count of all. Rows with a null id or language are ignored, and so is a language
+    whose examples have no letter. More than ``MAX_LANGUAGES`` languages raise ValueError, which
+    bounds the model's size.
     """
     lexicon, size = _vocabulary(tokenizer_path(vocabulary_file))
     labelled = docs.select("doc_id", F.col("lang").cast("string"), "text").dropna(subset=["doc_id", "lang"])
-    documents = dict(sorted(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)))
+    documents = dict(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
     if len(documents) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
-    uniform = np.full((size, len(documents)), -np.log(size), np.float32)
-    model = LanguageModel(lexicon, list(documents), np.log(list(documents.values())), uniform)
-    if not documents:
-        return model
 
     def tally(texts: pa.LargeStringArray, langs: pa.Array) -> Columns:
         words = _words(lexicon, texts)
@@ -124,7 +121,10 @@ def train_languages(
     schema = "lang string, word string, occurrences bigint"
     tallies = summarize_texts(only_ids(labelled, sample), tally, schema, ["lang"], LARGE_BLOCK_BYTES)
     words = materialize(tallies.groupBy("lang", "word").agg(F.sum("occurrences").alias("occurrences")))
-    for _ in range(iterations):
+    learned = sorted(lang for (lang,) in words.where(F.col("word").rlike(r"\p{L}")).select("lang").distinct().collect())
+    uniform = np.full((size, len(learned)), -np.log(size), np.float32)
+    model = LanguageModel(lexicon, learned, np.log([documents[lang] for lang in learned]), uniform)
+    for _ in range(iterations if learned else 0):
         counts = _expected_counts(words, model) + _UNIFORM_PRIOR / size
         counts += _POOLED_PRIOR * counts.sum(axis=1, keepdims=True) / counts.sum()
         model = model._replace(log_probabilities=np.log(counts / counts.sum(axis=0)).astype(np.float32))
