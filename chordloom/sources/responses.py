@@ -4,6 +4,9 @@ Every decoder takes rows with a ``body`` column, keeps all of them, and adds the
 and a ``fault`` that is null exactly when the body is readable.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,28 +29,33 @@ _RELEASE_FIELDS = "release_id: string, title: string, release_date: string"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
 
-def decode_body(rows: DataFrame, fields: str, array_field: str) -> DataFrame:
+def decode_body(rows: DataFrame, fields: str, *required: str) -> DataFrame:
     """Parse ``body`` once into a ``document`` struct of ``fields``, null if it is unreadable.
 
-    ``fault`` is ``no_body``, ``not_json`` or ``no_array``. Spark's parser stops after the first
-    value and accepts whatever follows, so the body is parsed inside an envelope whose last field
-    is reached only if the body is exactly one complete value. The parse sits in a generator
-    because later filters would otherwise be pushed below it and parse the body again.
+    ``fault`` is ``no_body``, ``not_json``, or ``no_array`` if it has none of the ``required`` fields.
+    Spark's parser stops after the first value and accepts whatever follows. So the body is parsed
+    as the middle one of three array elements, between seals that hold its hash, which it cannot
+    forge. The parse sits in a generator because later filters would otherwise be pushed below it
+    and parse the body again.
     """
-    envelope = F.concat(F.lit('{"document":'), F.col("body"), F.lit(',"is_whole":true}'))
-    parsed = F.from_json(envelope, f"document struct<{fields}>, is_whole boolean, misfit string", _STRICT_JSON)
-    document = F.col("document")
+    seal, parts = F.xxhash64("body"), F.col("parts")
+    sealed = F.concat(F.lit('{"_seal":'), seal.cast("string"), F.lit("}"))
+    envelope = F.concat(F.lit('{"parts":['), sealed, F.lit(","), F.col("body"), F.lit(","), sealed, F.lit("]}"))
+    parsed = F.from_json(envelope, f"parts array<struct<{fields}, _seal: bigint>>, misfit string", _STRICT_JSON)
+    document = F.get(parts, 1)
+    is_whole = (F.array_size(parts) == 3) & (F.get(parts, 0)["_seal"] == seal) & (F.get(parts, 2)["_seal"] == seal)
     # A misfit is a value of an unexpected type or a syntax error that the parser got past.
     is_garbled = F.col("misfit").isNotNull() & F.try_parse_json("body").isNull()
     fault = (
         F.when(F.col("body").isNull() | (F.col("body") == ""), "no_body")
-        .when(F.col("is_whole").isNull() | document.isNull() | is_garbled, "not_json")
-        .when(document[array_field].isNull(), "no_array")
+        .when(~is_whole.eqNullSafe(True) | document.isNull() | is_garbled, "not_json")
+        .when(reduce(and_, [document[field].isNull() for field in required]), "no_array")
     )
     return (
         rows.select("*", F.inline_outer(F.array(parsed)))
-        .withColumns({"fault": fault, "document": F.when(fault.isNull(), document)})
-        .drop("is_whole", "misfit")
+        .withColumn("fault", fault)
+        .withColumn("document", F.when(F.col("fault").isNull(), document))
+        .drop("parts", "misfit")
     )
 
 

@@ -24,6 +24,8 @@ def corruptions(body: str) -> set[str | None]:
     with_a_hole = {body[:place] + body[place + 1 :] for place in range(len(body))}
     around = {f"{body} x", body * 2, f"{body}}}", f"[{body}]", f" \n{body}\t\n", body.replace('"', "'")}
     others = {None, " ", "null", "7", "{}", "<p>{}</p>", '{"error": "busy"}', '{"artists": {}, "releases": "none"}'}
+    endings = [',"x":1', ',"is_whole":true} <html>', ",{}", '],"x":[1', f'],"parts":[{{}},{body}', ",{}]} <html>"]
+    around |= {body + ending for ending in endings}
     return cut_off | with_a_hole | around | others
 
 
