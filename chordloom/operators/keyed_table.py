@@ -1,5 +1,6 @@
 """A Parquet table that takes upserts without being rewritten for each of them."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,15 +13,23 @@ from chordloom.operators.ordering import first_per_group
 from chordloom.sources.files import is_complete, names_in
 from chordloom.sources.output import JobOutput
 
+_BUCKETS = 1 << 24
+# A look-up of more buckets than this would skip few pages, and reads them all.
+_MAX_FILTERED_BUCKETS = 10_000
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per ``key``, stored as numbered sets of changed rows and occasional snapshots.
+    """One row per ``key``, stored as numbered sets of changed rows and snapshots that merge runs of them.
 
     An upsert costs as much as the rows it changes. A read takes, for each key, the row that comes
     first in ``precedence``, and the latest revision among equals; if that row meets ``deleted``,
     the key is gone. A revision counts only once it is completely written, and writing it again
     replaces it, so a retried batch does no harm.
+
+    Every 16th revision merges the last 16, every 256th the last 256, and so on, so a row is
+    rewritten only a few times. Rows are kept in the order of ``time_column``, or of a hash of the
+    ``cluster_by`` columns, which lets look-ups skip the row groups and pages that they do not touch.
     """
 
     output: JobOutput
@@ -30,6 +39,7 @@ class KeyedTable:
     precedence: Sequence[Column] = ()
     deleted: Column | None = None
     time_column: str | None = None
+    cluster_by: Sequence[str] = ()
     revisions_per_snapshot: int = 16
 
     def next_revision(self) -> int:
@@ -39,47 +49,70 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, revision: int | None = None) -> DataFrame:
         """Store ``rows`` as ``revision``, by default the next one, and return them as stored."""
         revision = self.next_revision() if revision is None else revision
-        stored = self.output.table(self._part("changes", revision), rows)
+        stored = self._store("changes", revision, rows)
         if (revision + 1) % self.revisions_per_snapshot == 0 and self._latest("snapshots") != revision:
-            current = self.read(as_of=revision)
-            in_order = current.orderBy(self.time_column, *self.key) if self.time_column else current
-            self.output.table(self._part("snapshots", revision), in_order)
+            merged = self._winners(self._candidates(revision, after=revision - self._span(revision)))
+            in_order = merged.orderBy(self.time_column, *self.key) if self.time_column else merged
+            self._store("snapshots", revision, in_order)
         return stored
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or those that were current after revision ``as_of``."""
-        return self._winners(self._candidates(as_of))
+        return self._current(self._candidates(as_of))
 
     def look_up(self, keys: DataFrame, as_of: int | None = None) -> DataFrame:
-        """The rows that match ``keys`` on some of the key columns. Only those rows are resolved.
-
-        With a ``time_column``, the scan also skips row groups outside the period that the keys span.
-        """
+        """The rows that match ``keys`` on some of the key columns. Only those rows are resolved."""
         candidates = self._candidates(as_of)
         if self.time_column:
             period = keys.agg(*[end(self.time_column).cast("string") for end in (F.min, F.max)]).first()
             first, last = (F.lit(moment).cast(keys.schema[self.time_column].dataType) for moment in period)
             candidates = candidates.where(F.col(self.time_column).between(first, last))
-        return self._winners(skew_join(candidates, keys, keys.columns, "left_semi"))
-
-    def _candidates(self, as_of: int | None) -> DataFrame:
-        """The newest snapshot and all later changes, superseded rows included."""
-        spark = self.output.spark
-        snapshot = self._latest("snapshots", as_of)
-        parts = [] if snapshot is None else [("snapshots", snapshot)]
-        parts += [
-            ("changes", revision)
-            for revision in self._started("changes", as_of)
-            if (snapshot is None or revision > snapshot) and self._is_complete("changes", revision)
-        ]
-        rows = spark.createDataFrame([], self.schema).limit(0).withColumn("revision", F.lit(0))
+        if self.cluster_by:
+            buckets = [str(bucket) for (bucket,) in keys.select(self._bucket()).take(_MAX_FILTERED_BUCKETS + 1)]
+            if len(buckets) <= _MAX_FILTERED_BUCKETS:
+                candidates = candidates.where(f"_bucket IN ({', '.join(buckets) or 'NULL'})")
+        return self._current(skew_join(candidates, keys, keys.columns, "left_semi"))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self.cluster_by), F.lit(_BUCKETS))
+
+    def _store(self, kind: str, revision: int, rows: DataFrame) -> DataFrame:
+        if self.cluster_by:
+            rows = rows.withColumn("_bucket", self._bucket())
+            rows = rows.orderBy("_bucket") if kind == "snapshots" else rows.sortWithinPartitions("_bucket")
+        return self.output.table(self._part(kind, revision), rows).drop("_bucket")
+
+    def _span(self, revision: int) -> int:
+        """How many revisions the snapshot at ``revision`` merges."""
+        span = self.revisions_per_snapshot
+        while span > 1 and (revision + 1) % (span * self.revisions_per_snapshot) == 0:
+            span *= self.revisions_per_snapshot
+        return span
+
+    def _candidates(self, as_of: int | None, after: int = -1) -> DataFrame:
+        """The rows of the fewest parts that cover the revisions, superseded rows included."""
+        spark, snapshots = self.output.spark, set(self._started("snapshots", as_of))
+        parts, covered_from = [], math.inf
+        for revision in sorted(snapshots.union(self._started("changes", as_of)), reverse=True):
+            if not after < revision < covered_from:
+                continue
+            if revision in snapshots and self._is_complete("snapshots", revision):
+                parts.append(("snapshots", revision))
+                covered_from = revision + 1 - self._span(revision)
+            elif self._is_complete("changes", revision):
+                parts.append(("changes", revision))
+        nothing = spark.createDataFrame([], self.schema).limit(0).withColumn("_bucket", F.lit(0))
+        rows = nothing.withColumn("revision", F.lit(0))
         for kind, revision in parts:
-            part = spark.read.schema(self.schema).parquet(self.output.path(self._part(kind, revision)))
+            part = spark.read.schema(nothing.schema).parquet(self.output.path(self._part(kind, revision)))
             rows = rows.unionByName(part.withColumn("revision", F.lit(revision)))
         return rows
 
     def _winners(self, candidates: DataFrame) -> DataFrame:
-        rows = first_per_group(candidates, self.key, [*self.precedence, F.desc("revision")]).drop("revision")
+        return first_per_group(candidates, self.key, [*self.precedence, F.desc("revision")]).drop("revision", "_bucket")
+
+    def _current(self, candidates: DataFrame) -> DataFrame:
+        rows = self._winners(candidates)
         return rows if self.deleted is None else rows.where(~self.deleted)
 
     def _part(self, kind: str, revision: int) -> str:

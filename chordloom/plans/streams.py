@@ -1,4 +1,4 @@
-"""Streaming jobs. Each works through what has landed in several batches and returns its table.
+"""Streaming jobs. Each works through what has landed in batches of bounded size and returns its table.
 
 A later run on the same output folder resumes from its checkpoint and reads only new files.
 """
@@ -10,78 +10,81 @@ from chordloom.functions.releases import track_count
 from chordloom.sources.output import JobOutput
 from chordloom.sources.tables import read_directory, read_table
 from chordloom.streaming import charts, releases, responses
-from chordloom.streaming.live import BATCHES, stream_table
+from chordloom.streaming.live import BATCH_BYTES, stream_table
 
 
-def _both_feeds(output: JobOutput, input_dir: str, batches: int) -> list[DataFrame]:
-    return [stream_table(output, input_dir, name, batches) for name in ("search_responses", "release_pages")]
+def _both_feeds(output: JobOutput, input_dir: str, batch_bytes: int) -> list[DataFrame]:
+    return [stream_table(output, input_dir, name, batch_bytes) for name in ("search_responses", "release_pages")]
 
 
 def stream_catalog_ingest(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep a table of current catalogs as release pages land."""
     output = JobOutput(spark, output_dir)
-    catalog = responses.live_catalog(stream_table(output, input_dir, "release_pages", batches), output).catch_up()
+    pages = stream_table(output, input_dir, "release_pages", batch_bytes)
+    catalog = responses.live_catalog(pages, output).catch_up()
     tracks = track_count(F.col("media")).alias("track_count")
     return catalog.select("owner_id", "release_pos", "release_id", "title", tracks, "page_id", "fetched_at")
 
 
 def stream_best_hits(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep the current resolution of every looked-up name as searches and retries land."""
     output = JobOutput(spark, output_dir)
-    return responses.live_best_hits(stream_table(output, input_dir, "search_responses", batches), output).catch_up()
+    searches = stream_table(output, input_dir, "search_responses", batch_bytes)
+    return responses.live_best_hits(searches, output).catch_up()
 
 
 def stream_fetch_health(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Count failures and empty answers of both response feeds, hour by hour."""
     output = JobOutput(spark, output_dir)
-    return responses.live_fetch_health(*_both_feeds(output, input_dir, batches), output).catch_up()
+    return responses.live_fetch_health(*_both_feeds(output, input_dir, batch_bytes), output).catch_up()
 
 
 def stream_search_followup(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Pair each successful search with the catalog fetch that it set off, as both feeds land."""
     output = JobOutput(spark, output_dir)
-    return responses.live_search_followups(*_both_feeds(output, input_dir, batches), output).catch_up()
+    return responses.live_search_followups(*_both_feeds(output, input_dir, batch_bytes), output).catch_up()
 
 
 def stream_collaboration_edges(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep the weighted edge table current as releases arrive."""
     output = JobOutput(spark, output_dir)
-    arrivals = stream_table(output, input_dir, "releases", batches)
+    arrivals = stream_table(output, input_dir, "releases", batch_bytes)
     return releases.live_edges(read_directory(spark, input_dir), arrivals, output).catch_up()
 
 
 def stream_trending_guests(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep the ten guests who turn up in the most catalogs fetched over each sliding week."""
     output = JobOutput(spark, output_dir)
-    arrivals = stream_table(output, input_dir, "releases", batches)
+    arrivals = stream_table(output, input_dir, "releases", batch_bytes)
     return releases.live_trending_guests(read_directory(spark, input_dir), arrivals, output).catch_up()
 
 
 def stream_chart_refresh(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Lay a chart's nodes out again whenever a newer drawable document is saved for it."""
     output = JobOutput(spark, output_dir)
-    nodes = charts.live_chart_nodes(stream_table(output, input_dir, "saved_networks", batches), output).catch_up()
+    saves = stream_table(output, input_dir, "saved_networks", batch_bytes)
+    nodes = charts.live_chart_nodes(saves, output).catch_up()
     return nodes.select("chart_id", "idx", "save_id", "name", "strength", "start_angle", "end_angle")
 
 
 def stream_focus_answers(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Answer a stream of node requests with each node's detail card, exactly once."""
     output = JobOutput(spark, output_dir)
-    requests = stream_table(output, input_dir, "focus_requests", batches)
+    requests = stream_table(output, input_dir, "focus_requests", batch_bytes)
     return charts.live_focus_answers(requests, read_table(spark, input_dir, "charts"), output).catch_up()

@@ -1,7 +1,7 @@
 """What the streaming jobs share: reading a table as a stream, and running a job over it.
 
 No job sets a watermark. Responses land days late and must still count, so no state expires;
-use the RocksDB state store on a cluster.
+``build_session`` therefore keeps it in RocksDB.
 """
 
 import math
@@ -16,28 +16,31 @@ from pyspark.sql.types import LongType, StructField, StructType
 from chordloom.sources.files import exists, is_complete, single_file
 from chordloom.sources.output import JobOutput
 from chordloom.sources.scratch import scratch_scope
-from chordloom.sources.tables import SCHEMAS, table_path
+from chordloom.sources.tables import SCHEMAS, read_table, table_path
 
-BATCHES = 3
+BATCH_BYTES = 1 << 30
+
+_DEALT_BATCHES = 3
 _LANDED_FILE_BYTES = 256 << 10
 
 
-def stream_table(output: JobOutput, input_dir: str, name: str, batches: int = BATCHES) -> DataFrame:
-    """Read an input table as a stream that takes what is there now in about ``batches`` steps.
+def stream_table(output: JobOutput, input_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Read an input table as a stream whose batches hold about ``batch_bytes`` at most, whatever the backlog.
 
     A folder of files is streamed in place, and files that land later are picked up. A single file
-    cannot be read in parts, so its rows are first dealt, unchanged, into files under ``landing/``.
+    cannot be read in parts, so its rows are first dealt, unchanged, into the files of several
+    batches under ``landing/``.
     """
     spark, source = output.spark, table_path(input_dir, name)
-    rows = spark.read.schema(SCHEMAS[name]).parquet(source)
-    if file := single_file(spark, source):
-        delivery = output.path(f"landing/{name}/{file.modified_ms}-{file.size}")
-        if not is_complete(spark, delivery):
-            tasks = min(math.ceil(file.size / batches / _LANDED_FILE_BYTES), spark.sparkContext.defaultParallelism)
-            rows.repartition(batches * tasks).write.mode("overwrite").parquet(delivery)
-        source, rows = output.path(f"landing/{name}/*"), spark.read.schema(SCHEMAS[name]).parquet(delivery)
-    files_per_batch = max(1, math.ceil(len(rows.inputFiles()) / batches))
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if not (file := single_file(spark, source)):
+        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(source)
+    batches = max(_DEALT_BATCHES, math.ceil(file.size / batch_bytes))
+    tasks = min(math.ceil(file.size / batches / _LANDED_FILE_BYTES), spark.sparkContext.defaultParallelism)
+    delivery = output.path(f"landing/{name}/{file.modified_ms}-{file.size}")
+    if not is_complete(spark, delivery):
+        read_table(spark, input_dir, name).repartition(batches * tasks).write.mode("overwrite").parquet(delivery)
+    return reader.option("maxFilesPerTrigger", tasks).parquet(output.path(f"landing/{name}/*"))
 
 
 @dataclass(frozen=True)

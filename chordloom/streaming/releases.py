@@ -33,7 +33,7 @@ def live_edges(roster: DataFrame, releases: DataFrame, output: JobOutput) -> Liv
             F.max("fetched_at").alias("last_grown_at"),
         )
 
-    evidence = KeyedTable(output, "live_evidence", sightings.schema, key, [F.asc("fetched_at")])
+    evidence = KeyedTable(output, "live_evidence", sightings.schema, key, [F.asc("fetched_at")], cluster_by=PAIR)
     edges = KeyedTable(output, "live_edges", summed(sightings).schema, PAIR)
 
     def apply(batch: DataFrame, number: int) -> None:

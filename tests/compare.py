@@ -106,3 +106,17 @@ def final_plan(result: DataFrame) -> str:
     """Run ``result`` and return the physical plan that adaptive execution ended with."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def rows_scanned(result: DataFrame) -> int:
+    """How many rows the file scans of a collected result produced."""
+
+    def under(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return node.metrics().apply("numOutputRows").value()
+        if kind.endswith("QueryStageExec"):
+            return under(node.plan())
+        return sum(under(node.children().apply(n)) for n in range(node.children().size()))
+
+    return under(result._jdf.queryExecution().executedPlan().executedPlan())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chordloom.operators.keyed_table import KeyedTable
 from chordloom.sources.output import JobOutput
 from chordloom.sources.scratch import discard, materialize, materialize_counted, scratch_scope
-from tests.compare import final_plan, keyed
+from tests.compare import final_plan, keyed, rows_scanned
 
 SCHEMA = "key bigint, value bigint"
 
@@ -34,6 +34,25 @@ def test_upserts_deletes_and_snapshots(spark, tmp_path):
     assert folders == {"t/snapshots/revision=1", "t/changes/revision=2"}
 
 
+def test_a_snapshot_rewrites_only_recent_revisions_and_keeps_their_deletes(spark, tmp_path):
+    output = JobOutput(spark, tmp_path)
+    table = KeyedTable(output, "t", SCHEMA, ["key"], deleted=F.col("value") == 0, revisions_per_snapshot=2)
+    for changes in ({1: 10}, {2: 20}, {3: 30}, {4: 40}, {1: 0}, {5: 50}):
+        table.upsert(rows(spark, changes))
+    assert keyed(table.read(), "key", "value") == {2: 20, 3: 30, 4: 40, 5: 50}
+    assert keyed(spark.read.parquet(str(tmp_path / "t/snapshots/revision=5")), "key", "value") == {1: 0, 5: 50}
+    assert {file.parent.name for file in files_of(table.read())} == {"revision=3", "revision=5"}
+
+
+def test_a_look_up_in_a_clustered_table_skips_most_rows(spark, tmp_path):
+    table = KeyedTable(JobOutput(spark, tmp_path), "t", SCHEMA, ["key"], cluster_by=["key"])
+    table.upsert(spark.range(0, 400_000, 1, 1).selectExpr("id AS key", "2 * id AS value"))
+    found = table.look_up(spark.range(7, 9).toDF("key"))
+    assert dict(found.collect()) == {7: 14, 8: 16}
+    assert 0 < rows_scanned(found) <= 50_000
+    assert table.look_up(spark.range(0).toDF("key")).isEmpty()
+
+
 def test_a_look_up_by_time_narrows_the_scan(spark, tmp_path):
     table = KeyedTable(JobOutput(spark, tmp_path), "t", SCHEMA, ["key"], time_column="key", revisions_per_snapshot=1)
     table.upsert(rows(spark, {hour: hour * 10 for hour in range(9)}))
