@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chordloom.functions.geometry import TOTAL_PADDING, padding_fits, partner_slot, radians_per_unit
+from chordloom.functions.totals import narrow, wide
 from chordloom.operators.joins import union_all, with_totals
 from chordloom.operators.ordering import block_of, top_per_group, with_position, with_running_total
 from chordloom.sources.scratch import materialize_counted, materialize_measured
@@ -38,9 +39,9 @@ def circle_of(members: DataFrame, order_by: str) -> DataFrame:
 
 
 def node_strength(nodes: DataFrame, cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add the sum of each node's distinct cells as ``strength``, 0 for isolated nodes."""
+    """Add the sum of each node's distinct cells as a wide ``strength``, 0 for isolated nodes."""
     cells = cells.select(*by, F.col("i").alias("idx"), "j", "value").distinct()
-    sums = cells.groupBy(*by, "idx").agg(F.sum("value").alias("strength"))
+    sums = cells.groupBy(*by, "idx").agg(F.sum(wide(F.col("value"))).alias("strength"))
     return nodes.join(sums, [*by, "idx"], "left").fillna({"strength": 0})
 
 
@@ -62,11 +63,15 @@ def _with_angles(placed: DataFrame, idx: str, width: str) -> DataFrame:
 
 
 def node_intervals(nodes: DataFrame, by: Sequence[str] = (), bounded: bool = False) -> DataFrame:
-    """Add ``start_angle`` and ``end_angle`` to nodes that carry ``strength``, ``n`` and ``padding``."""
+    """Add ``start_angle`` and ``end_angle`` to nodes that carry ``strength``, ``n`` and ``padding``.
+
+    Angles are right for any total. A ``strength``, ``units_before`` or ``total`` beyond 64 bits is given as null.
+    """
     placed = with_running_total(
-        nodes, "units_before", F.col("strength"), by, ["idx"], block_of("idx"), total="total", bounded=bounded
+        nodes, "units_before", wide(F.col("strength")), by, ["idx"], block_of("idx"), total="total", bounded=bounded
     )
-    return _with_angles(placed, "idx", "strength")
+    counts = {name: narrow(name) for name in ("strength", "units_before", "total")}
+    return _with_angles(placed, "idx", "strength").withColumns(counts)
 
 
 def rotate_partners(cells: DataFrame) -> DataFrame:
@@ -92,7 +97,7 @@ def cell_intervals(cells: DataFrame, by: Sequence[str] = (), bounded: bool = Fal
     """
     slotted = rotate_partners(with_mirror_value(cells, [*by, "n", "padding"]).drop("mirror_value"))
     placed = with_running_total(
-        slotted, "units_before", F.col("value"), by, ["i", "slot"], total="total", bounded=bounded
+        slotted, "units_before", wide(F.col("value")), by, ["i", "slot"], total="total", bounded=bounded
     )
     return _with_angles(placed, "i", "value").select(*by, "i", "j", "value", "start_angle", "end_angle")
 
@@ -140,7 +145,7 @@ def rank_pairs(
     ``order`` turns the sum of a chord's two values, which ranks like their mean but stays an exact
     integer, into a sort key. Ties go to the lower ``i``, then the lower ``j``.
     """
-    keys = [order(F.col("source.value") + F.col("target.value")), "i", "j"]
+    keys = [order(wide(F.col("source.value")) + F.col("target.value")), "i", "j"]
     if limit is None:
         return with_position(chords, "chord_rank", by, keys, start=1, bounded=bounded)
     return top_per_group(chords, "chord_rank", by, keys, limit)

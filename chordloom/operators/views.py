@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chordloom.functions.arrays import length_of, sum_of
+from chordloom.functions.arrays import length_of
 from chordloom.functions.geometry import CHORD_RADIUS, PAGE_CENTRE, lower_half, page_position
+from chordloom.functions.totals import wide_sum
 from chordloom.operators.joins import attach_ends, skew_join
 from chordloom.operators.layout import ANGLES, node_intervals
 from chordloom.sources.documents import scan_network
@@ -54,7 +55,7 @@ def node_cards(node_arcs: DataFrame, attributes: DataFrame | None = None, by: Se
 
 def document_arcs(saves: DataFrame) -> DataFrame:
     """The nodes of distinct checked saves with their arcs. Each diagram came in one row, so it is bounded."""
-    nodes = scan_network(saves).withColumn("strength", sum_of("colaborations")).drop("colaborations", "record_list")
+    nodes = scan_network(saves).withColumn("strength", wide_sum("colaborations")).drop("colaborations", "record_list")
     return node_intervals(nodes, ["save_id"], bounded=True)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chordloom.functions.geometry import CHORD_KEY_PREFIX, pair_key
+from chordloom.functions.totals import narrow
 from chordloom.operators import crossings, layout, views
 from chordloom.operators.joins import skew_join
 from chordloom.plans.inputs import CHART, chart_checks, usable_charts
@@ -51,7 +52,7 @@ def chart_validation(spark: SparkSession, input_dir: str) -> DataFrame:
     uneven = pairs.where(F.col("fwd.value") != F.col("rev.value")).select(*CHART, F.lit(True).alias("uneven"))
     is_symmetric = F.when(F.col("total").isNotNull(), F.col("uneven").isNull()).alias("is_symmetric")
     checked = chart_checks(spark, input_dir).join(uneven.distinct(), CHART, "left")
-    return checked.select(*CHART, "status", "n", "total", is_symmetric, "radians_per_unit")
+    return checked.select(*CHART, "status", "n", narrow("total"), is_symmetric, "radians_per_unit")
 
 
 def zip_node_attributes(spark: SparkSession, input_dir: str) -> DataFrame:

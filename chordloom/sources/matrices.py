@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chordloom.functions.arrays import length_of
 from chordloom.functions.geometry import padding_fits, radians_per_unit
+from chordloom.functions.totals import wide_sum
 
 # Each list of a chart's settings, and what one of its elements is called.
 NODE_ATTRIBUTES = {
@@ -26,18 +27,17 @@ USABLE_STATUSES = ["ok", "all_zero"]
 
 
 def check_matrices(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per matrix: its size ``n``, its ``total`` and a ``fault`` that is null if it is sound.
+    """Per matrix: its size ``n``, its wide ``total`` and a ``fault`` that is null if it is sound.
 
     The fault is ``not_square`` unless the rows are numbered 0..n-1 and are n long, and then
-    ``bad_weight`` if a weight is null or negative or the total does not fit in 64 bits.
+    ``bad_weight`` if a weight is null or negative.
     """
-    zero = F.lit(0).cast("bigint")
-    row_sum = F.aggregate("weights", zero, lambda total, w: F.try_add(total, F.when(w >= 0, w)))
+    row_sum = F.when(F.array_min("weights") >= 0, wide_sum(F.array_remove("weights", 0)))
     summaries = rows.select(*by, "row_idx", length_of("weights").alias("width"), row_sum.alias("row_sum"))
     n = F.count("*")
     square = (F.min("row_idx") == 0) & (F.max("row_idx") == n - 1)
     square &= (F.min("width") == n) & (F.max("width") == n)
-    total = F.when(square & (F.count("row_sum") == n), F.try_sum("row_sum"))
+    total = F.when(square & (F.count("row_sum") == n), F.sum("row_sum"))
     fault = F.when(~square, "not_square").when(total.isNull(), "bad_weight")
     return summaries.distinct().groupBy(*by).agg(n.alias("n"), total.alias("total"), fault.alias("fault"))
 

@@ -1,5 +1,6 @@
 """The chord layout against hand-traced values and against walking around the circle."""
 
+import json
 import math
 
 import pytest
@@ -8,9 +9,12 @@ from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 
 from chordloom.operators.layout import Diagrams
-from chordloom.plans.charts import chart_validation, chord_table
+from chordloom.plans.charts import chart_node_cards, chart_validation, chord_table, scan_matrix
+from chordloom.plans.saves import saved_network_chords
+from chordloom.plans.stages import node_cards
+from chordloom.plans.streams import stream_chart_refresh
 from tests.compare import assert_same_rows, keyed, rows_of
-from tests.tables import matrix, write_tables
+from tests.tables import at, matrix, write_tables
 
 LOPSIDED = [[2, 1, 0, 0], [3, 0, 0, 0], [4, 0, 0, 0], [0, 0, 0, 0]]
 SIDES = ["source_idx", "source_value", "source_start", "source_end"]
@@ -62,6 +66,23 @@ def test_loops_swaps_and_one_way_ties(spark):
     assert isolated == pytest.approx((math.tau - 0.1, math.tau - 0.1))
 
 
+def test_a_symmetric_six_node_chart(spark):
+    # Source, target and weight in drawing order, then the units that lie before each end.
+    ranked = [(3, 4, 15, 27, 42), (0, 3, 4, 3, 22), (0, 4, 3, 0, 59), (1, 5, 2, 10, 64), (2, 3, 2, 17, 19)]
+    ranked += [(0, 1, 1, 8, 9), (0, 2, 1, 7, 14), (1, 3, 1, 13, 21), (1, 4, 1, 12, 58), (2, 4, 1, 16, 57)]
+    ranked += [(2, 5, 1, 15, 63), (3, 5, 1, 26, 62)]
+    rows, unit = [[0] * 6 for _ in range(6)], (math.tau - 0.9) / 66
+    for i, j, weight, *_ in ranked:
+        rows[i][j] = rows[j][i] = weight
+    diagram = diagrams_of(spark, [rows], 0.15)
+    assert_same_rows(
+        rows_of(diagram.chords(), "chord_rank", "source_idx", "target_idx", "source_start", "target_start"),
+        [(rank, i, j, a * unit + 0.15 * i, b * unit + 0.15 * j) for rank, (i, j, _, a, b) in enumerate(ranked, 1)],
+    )
+    ends = dict(enumerate([0.734071, 1.291888, 1.849705, 3.875663, 5.656932, 6.133185]))
+    assert keyed(diagram.node_arcs(), "idx", "end_angle") == pytest.approx(ends, abs=1e-6)
+
+
 @st.composite
 def weighted_matrices(draw):
     n = draw(st.integers(1, 7))
@@ -91,7 +112,7 @@ def test_gaps_that_fill_the_circle_are_refused(spark):
 
 
 def test_chord_order_is_a_parameter_and_failing_charts_are_set_aside(spark, tmp_path):
-    rows = matrix(1, [[0, 5, 1], [5, 0, 3], [1, 3, 0]]) + matrix(2, [[0, 1], [1]]) + matrix(3, [[2**62] * 2] * 2)
+    rows = matrix(1, [[0, 5, 1], [5, 0, 3], [1, 3, 0]]) + matrix(2, [[0, 1], [1]]) + matrix(3, [[0, -1], [1, 0]])
     folder = write_tables(tmp_path / "in", charts=[{"chart_id": n} for n in (1, 2, 3, 4)], matrix_rows=rows)
     chords = chord_table(spark, folder, tmp_path / "out", order="ascending")
     assert keyed(chords, "chord_rank", "source_value") == {1: 1, 2: 3, 3: 5}
@@ -100,3 +121,24 @@ def test_chord_order_is_a_parameter_and_failing_charts_are_set_aside(spark, tmp_
     assert keyed(chart_validation(spark, folder), "chart_id", "status") == reasons | {1: "ok"}
     with pytest.raises(ValueError, match="order"):
         chord_table(spark, folder, order="sideways")
+
+
+def test_totals_beyond_64_bits_are_laid_out(spark, tmp_path):
+    matrices = {1: [[0, 2**62], [2**62, 0]], 2: [[2**62, 2**63 - 1], [2**63 - 1, 1]]}
+    bodies = {n: json.dumps({"artists": [{"colaborations": row} for row in rows]}) for n, rows in matrices.items()}
+    folder = write_tables(
+        tmp_path,
+        charts=[{"chart_id": n, "padding": 0.15} for n in matrices],
+        matrix_rows=[row for n, rows in matrices.items() for row in matrix(n, rows)],
+        saved_networks=[dict(save_id=n, chart_id=n, saved_at=at(0), body=body) for n, body in bodies.items()],
+    )
+    walks = {n: walk_the_circle(rows, 0.15) for n, rows in matrices.items()}
+    arcs, chords = ([(n, *row) for n, walk in walks.items() for row in walk[part]] for part in (0, 1))
+    checks = keyed(chart_validation(spark, folder), "chart_id", "status", "total", "is_symmetric")
+    assert checks == dict.fromkeys(matrices, ("ok", None, True)) and scan_matrix(spark, folder).count() == 6
+    assert_same_rows(rows_of(chord_table(spark, folder), "chart_id", "chord_rank", *SIDES), chords)
+    assert saved_network_chords(spark, folder).count() == len(chords) == 4
+    for job in (chart_node_cards, node_cards, stream_chart_refresh):
+        nodes = job(spark, folder).toArrow()
+        assert_same_rows(rows_of(nodes, "chart_id", "idx", "start_angle", "end_angle"), arcs)
+        assert set(rows_of(nodes, "chart_id", "strength")) == {(1, 2**62), (2, None)}
