@@ -5,20 +5,23 @@ An *order* gives each ``chart_id, idx`` a ``place`` on the circle, and *links* a
 """
 
 import sys
-from bisect import bisect_left, bisect_right
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chordloom.operators.joins import attach_ends, skew_join
+from chordloom.operators.joins import attach_ends, skew_join, union_all
 from chordloom.operators.layout import Diagrams
 from chordloom.operators.ordering import block_of, with_running_total
 from chordloom.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # One task reorders at most this many neighbouring nodes of a chart.
-NODES_PER_TASK = 512
+NODES_PER_TASK = 1024
+
+# Among this many placings of the borders, every two neighbours are in one stretch at least once.
+_TURNS = 3
 
 _NODE = ["chart_id", "idx"]
 _STRETCH = ["chart_id", "stretch"]
@@ -65,37 +68,52 @@ def count_crossings(order: DataFrame, links: DataFrame, **placements: str) -> Da
     )
 
 
-def _swap_gain(first: int, second: int, partners: dict, places: dict, n: int) -> int:
-    """How many crossings vanish if two neighbours trade places.
+def _swap_gain(first: np.ndarray, second: np.ndarray, at: int, n: int) -> int:
+    """How many crossings vanish if neighbours with partners at these places trade places; the second is ``at``.
 
     Only pairs of their own chords change, and each such pair flips between crossing and not.
     """
-    origin = places[second]
-    others = sorted((places[node] - origin) % n for node in partners[second] if node != first)
-    reaches = ((places[node] - origin) % n for node in partners[first] if node != second)
-    return sum(len(others) - bisect_right(others, reach) - bisect_left(others, reach) for reach in reaches)
+    reaches, others = (first - at) % n, np.sort((second - at) % n)
+    reaches, others = reaches[reaches != 0], others[others != n - 1]
+    passed = others.searchsorted(reaches, "left") + others.searchsorted(reaches, "right")
+    return len(reaches) * len(others) - int(passed.sum())
 
 
 def _untangle_stretch(rows: pa.Table) -> pa.Table:
-    """Swap neighbours within one stretch of a circle for as long as that removes crossings."""
-    nodes = sorted(rows.to_pylist(), key=lambda node: node["turned_place"])
-    n, seats = nodes[0]["n"], [node["idx"] for node in nodes]
-    partners = {node["idx"]: [link["idx"] for link in node["partners"] or ()] for node in nodes}
-    places = {known["idx"]: known["place"] for node in nodes for known in (node, *(node["partners"] or ()))}
-    gaps = len(seats) if len(seats) == n else len(seats) - 1
-    saved, before = 0, -1
-    while saved > before:
-        before = saved
-        for seat in range(gaps):
-            following = (seat + 1) % len(seats)
-            first, second = seats[seat], seats[following]
-            if (gain := _swap_gain(first, second, partners, places, n)) > 0:
-                seats[seat], seats[following] = second, first
-                places[first], places[second] = places[second], places[first]
-                saved += gain
-    proposed = pa.array([places[idx] for idx in rows["idx"].to_pylist()], pa.int64())
-    kept = rows.select(["chart_id", "idx", "n", "place", "stretch"])
-    return kept.append_column("proposed", proposed).append_column("saved", pa.repeat(saved, len(nodes)))
+    """Within one stretch of a circle, make the best swap of neighbours for as long as one removes crossings.
+
+    A swap shifts the gain of any other two neighbours only through chords between the two couples,
+    so just the gains beside it are counted afresh.
+    """
+    rows = rows.sort_by("turned_place")
+    n, size, idx = rows["n"][0].as_py(), len(rows), rows["idx"].to_numpy()
+    lists = rows["partners"].combine_chunks()
+    known, known_places = (field.to_numpy() for field in lists.flatten().flatten())
+    counts = lists.value_lengths().fill_null(0).to_numpy()
+    partners, places, member = np.split(known, np.cumsum(counts)[:-1]), np.zeros(n, np.int64), np.full(n, size)
+    places[known], places[idx], member[idx] = known_places, rows["place"].to_numpy(), np.arange(size)
+    linked = np.zeros((size, size + 1), np.int8)
+    linked[np.repeat(np.arange(size), counts), member[known]] = 1
+
+    # Gap g has members left[g] and right[g] beside it. Only a whole circle has a gap after its last member.
+    left = np.arange(size if size == n else size - 1)
+    right = (left + 1) % size
+
+    def gain_at(gap: int) -> int:
+        return _swap_gain(places[partners[left[gap]]], places[partners[right[gap]]], places[idx[right[gap]]], n)
+
+    gains, saved = np.array([gain_at(gap) for gap in range(len(left))], np.int64), 0
+    while len(gains) and (gain := int(gains[gap := gains.argmax()])) > 0:
+        first, second, before, after = left[gap], right[gap], (gap - 1) % size, (gap + 1) % size
+        gains -= 2 * (linked[first][left] * linked[second][right] - linked[second][left] * linked[first][right])
+        places[idx[first]], places[idx[second]] = places[idx[second]], places[idx[first]]
+        left[gap], right[gap], gains[gap], saved = second, first, -gain, saved + gain
+        for beside, side, node in ((before, right, second), (after, left, first)):
+            if beside < len(gains):
+                side[beside] = node
+                gains[beside] = gain_at(beside)
+    kept = rows.select(["chart_id", "idx", "n", "place", "quiet_passes", "stretch"])
+    return kept.append_column("proposed", pa.array(places[idx])).append_column("saved", pa.repeat(saved, size))
 
 
 def _propose(order: DataFrame, links: DataFrame, nodes_per_task: int, turn: int) -> DataFrame:
@@ -113,43 +131,55 @@ def _propose(order: DataFrame, links: DataFrame, nodes_per_task: int, turn: int)
     )
     # The rows are small but slow to process, so adaptive execution must not merge the partitions.
     tasks = int(order.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    schema = "chart_id bigint, idx bigint, n bigint, place bigint, stretch bigint, proposed bigint, saved bigint"
+    columns = ["chart_id", "idx", "n", "place", "quiet_passes", "stretch", "proposed", "saved"]
+    schema = ", ".join(f"{name} bigint" for name in columns)
     return nodes.repartition(tasks, *_STRETCH).groupBy(*_STRETCH).applyInArrow(_untangle_stretch, schema)
 
 
+def _with_progress(proposals: DataFrame) -> DataFrame:
+    """Add each chart's ``best`` stretch, count its ``quiet_passes`` and tell whether it has ``settled``.
+
+    It has if every two neighbours are known not to gain: one stretch saw them all, or three quiet passes did.
+    """
+    quiet = F.when(F.max("saved") == 0, F.max("quiet_passes") + 1).otherwise(0)
+    progress = proposals.groupBy("chart_id").agg(
+        F.max_by("stretch", F.struct("saved", "stretch")).alias("best"),
+        quiet.alias("quiet_passes"),
+        ((F.max("stretch") == 0) | (quiet == _TURNS)).alias("settled"),
+    )
+    return skew_join(proposals.drop("quiet_passes"), progress, ["chart_id"])
+
+
 def _accept(proposals: DataFrame, links: DataFrame) -> DataFrame:
-    """Apply the proposals of charts that have several stretches.
+    """The order after a pass.
 
     Stretches can undo each other's gains. A chart takes all proposals if a recount shows fewer
     crossings, and otherwise only the best one, whose gain on its own is certain.
     """
-    best = proposals.groupBy("chart_id").agg(F.max_by("stretch", F.struct("saved", "stretch")).alias("best"))
-    verdicts = best.join(count_crossings(proposals, links, before="place", after="proposed"), "chart_id", "left")
+    recount = count_crossings(proposals.where(F.col("quiet_passes") == 0), links, before="place", after="proposed")
     taken = (F.col("after") < F.col("before")) | (F.col("stretch") == F.col("best"))
-    return skew_join(proposals, verdicts, ["chart_id"]).select(
-        *_NODE, "n", F.when(taken, F.col("proposed")).otherwise(F.col("place")).alias("place")
+    return skew_join(proposals, recount, ["chart_id"], "left").select(
+        *_NODE, "n", F.when(taken, F.col("proposed")).otherwise(F.col("place")).alias("place"), "quiet_passes"
     )
 
 
 def untangle(order: DataFrame, links: DataFrame, nodes_per_task: int = NODES_PER_TASK) -> DataFrame:
     """Improve an order, whose rows carry the chart's ``n``, until no swap of neighbours helps.
 
-    A chart that fits in one task is done after one pass. Larger ones are worked on in stretches
-    whose borders move from pass to pass; three quiet passes have seen every pair of neighbours.
+    Circles are worked on in stretches whose borders move from pass to pass, and each chart leaves
+    the loop as soon as it has settled.
     """
-    if nodes_per_task < 3:
+    if nodes_per_task < _TURNS:
         raise ValueError("A stretch needs at least three nodes.")
-    is_large = F.col("n") > nodes_per_task
-    proposals, large_nodes = materialize_counted(_propose(order, links, nodes_per_task, 0), is_large)
-    finished = proposals.where(~is_large).select(*_NODE, "n", F.col("proposed").alias("place"))
-    order, passes, quiet_passes = order.where(is_large), 0, 0
-    while large_nodes and quiet_passes < 3:
-        turn = passes % 3 * (nodes_per_task // 3)
-        proposals, seen = materialize_measured(_propose(order, links, nodes_per_task, turn), saved=F.max("saved"))
-        if seen["saved"]:
-            order = materialize(_accept(proposals, links))
-        passes, quiet_passes = passes + 1, 0 if seen["saved"] else quiet_passes + 1
-    return finished.unionByName(order)
+    order, finished, settled = order.withColumn("quiet_passes", F.lit(0).cast("bigint")), [], F.col("settled")
+    while True:
+        turn = len(finished) % _TURNS * (nodes_per_task // _TURNS)
+        proposals = materialize(_propose(order, links, nodes_per_task, turn))
+        proposals, unsettled = materialize_counted(_with_progress(proposals), ~settled)
+        finished.append(proposals.where(settled).select(*_NODE, "n", F.col("proposed").alias("place")))
+        if not unsettled:
+            return union_all(finished)
+        order = materialize(_accept(proposals.where(~settled), links))
 
 
 def reorder_nodes(charts: Diagrams, nodes_per_task: int = NODES_PER_TASK) -> DataFrame:
