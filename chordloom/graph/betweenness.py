@@ -3,6 +3,9 @@
 Each pair is searched from both ends, always on the side with fewer arcs to follow (Borassi and
 Natale, 2016). The two searches meet at hubs instead of expanding them, so a pair costs a small part
 of the graph. All pairs advance together, as rows of ``pair, node`` with one visit per side.
+
+The largest hubs are closed to those searches. Each is expanded just once, by a search of its own
+that serves all pairs, and a pair's paths around them compete with its paths through them.
 """
 
 import math
@@ -12,8 +15,9 @@ from pyspark.sql import functions as F
 
 from chordloom.functions.draws import lot, uniform
 from chordloom.graph.core import Adjacency, Graph
+from chordloom.graph.hub_routes import HubSearches
 from chordloom.operators.joins import skew_join, union_all
-from chordloom.operators.ordering import with_position
+from chordloom.operators.ordering import first_per_group, with_position
 from chordloom.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # A betweenness b gets a standard error of at most sqrt(b / pairs), whatever the graph's size.
@@ -22,6 +26,9 @@ SAMPLED_PAIRS = 10_000
 # From this degree on, expanding a node costs more than an extra look-up that may avoid it.
 HUB_DEGREE = 4096
 
+# This many hubs at most get a search of their own, which costs one pass over the arcs each.
+SHARED_HUBS = 16
+
 _SIDES = ("out", "back")
 _PLACE = ["pair", "node", "degree", "outward"]
 
@@ -105,10 +112,11 @@ def _advance(active: DataFrame, steps: DataFrame) -> DataFrame:
     )
 
 
-def estimate_betweenness(graph: Graph, pairs: int = SAMPLED_PAIRS) -> DataFrame:
-    """An unbiased, normalised ``betweenness`` for the nodes that lie within a sampled path."""
-    connected, population = materialize_counted(graph.nodes.join(graph.degrees(), "node"))
-    sample, sampled = materialize_counted(_sample_pairs(connected, population, pairs))
+def _meetings(sample: DataFrame, arcs: DataFrame, arc_count: int, longest: DataFrame | None) -> DataFrame:
+    """Where each pair's two searches meet: ``length``, the number of ``paths`` and the ``inner`` nodes of one.
+
+    A pair that has a ``length`` in ``longest`` gives up after that many steps.
+    """
     start = _visit(F.lit(0), F.lit(1.0), F.array().cast("array<bigint>"))
     visits = sample.select("pair", F.posexplode("ends").alias("side", "end")).select(
         "pair",
@@ -116,11 +124,11 @@ def estimate_betweenness(graph: Graph, pairs: int = SAMPLED_PAIRS) -> DataFrame:
         *[F.when(F.col("side") == number, start).alias(side) for number, side in enumerate(_SIDES)],
         F.lit(False).alias("met"),
     )
-    degrees = connected.select(F.col("node").alias("dst"), "degree")
-    arcs = materialize(skew_join(graph.arcs.select("src", "dst"), degrees, ["dst"]))
     meetings, seen = [], {"visits": 1, "at_hubs": False}
-    with Adjacency(arcs, graph.arc_count) as adjacency:
+    with Adjacency(arcs, arc_count) as adjacency:
         while seen["visits"]:
+            if longest is not None:
+                visits = skew_join(visits, longest.where(F.col("length") <= len(meetings)), ["pair"], "left_anti")
             active = _take_turns(visits)
             visits, seen = materialize_measured(
                 _advance(active, _steps_taken(active, adjacency, arcs, seen["at_hubs"])),
@@ -129,8 +137,37 @@ def estimate_betweenness(graph: Graph, pairs: int = SAMPLED_PAIRS) -> DataFrame:
             )
             meetings.append(visits.where("met"))
     path = F.concat("out.trail", F.array("node"), F.reverse("back.trail"))
-    draw = lot(F.col("out.paths") * F.col("back.paths"), "pair", "node")
-    paths = union_all(meetings).groupBy("pair").agg(F.min_by(path, draw).alias("path"))
-    inner = paths.select(F.explode(F.slice("path", 2, F.size("path") - 2)).alias("node"))
+    return union_all(meetings).select(
+        "pair",
+        "node",
+        (F.size(path) - 1).alias("length"),
+        (F.col("out.paths") * F.col("back.paths")).alias("paths"),
+        F.slice(path, 2, F.size(path) - 2).alias("inner"),
+    )
+
+
+def _inner_nodes(graph: Graph, connected: DataFrame, sample: DataFrame) -> DataFrame:
+    """The ``node``s between the ends on one random shortest path of each pair."""
+    largest = connected.where(F.col("degree") >= HUB_DEGREE).orderBy(F.desc("degree"), "node").take(SHARED_HUBS)
+    hubs = [row["node"] for row in largest]
+    arcs = graph.arcs.select("src", "dst").where(~F.col("src").isin(hubs) & ~F.col("dst").isin(hubs))
+    arcs = materialize(skew_join(arcs, connected.select(F.col("node").alias("dst"), "degree"), ["dst"]))
+    shortest_by_lot = ["length", lot(F.col("paths"), "pair", "node")]
+    if not hubs:
+        chosen = first_per_group(_meetings(sample, arcs, graph.arc_count, None), ["pair"], shortest_by_lot)
+        return chosen.select(F.explode("inner").alias("node"))
+
+    searches, ends = HubSearches.run(graph, hubs), sample.select("pair", F.col("ends.node").alias("ends"))
+    routes = materialize(searches.routes(ends).withColumn("node", F.col("hub")))
+    around = _meetings(sample, arcs, graph.arc_count, routes.groupBy("pair").agg(F.min("length").alias("length")))
+    chosen = materialize(first_per_group(union_all([around, routes]), ["pair"], shortest_by_lot))
+    through_hubs = searches.inner_nodes(chosen.dropna(subset="hub").join(ends, "pair"))
+    return chosen.select(F.explode("inner").alias("node")).union(through_hubs)
+
+
+def estimate_betweenness(graph: Graph, pairs: int = SAMPLED_PAIRS) -> DataFrame:
+    """An unbiased, normalised ``betweenness`` for the nodes that lie within a sampled path."""
+    connected, population = materialize_counted(graph.nodes.join(graph.degrees(), "node"))
+    sample, sampled = materialize_counted(_sample_pairs(connected, population, pairs))
     scale = math.comb(population, 2) / max(sampled * math.comb(max(graph.node_count - 1, 0), 2), 1)
-    return inner.groupBy("node").agg((F.count("*") * scale).alias("betweenness"))
+    return _inner_nodes(graph, connected, sample).groupBy("node").agg((F.count("*") * scale).alias("betweenness"))

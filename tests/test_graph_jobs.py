@@ -155,11 +155,29 @@ def test_broker_scores(result, folder):
     assert all(scores[node] == 0 for node, value in truth.items() if value == 0)
 
 
-@pytest.mark.parametrize("hub_degree", [4, 100])
-def test_equally_short_paths_share_the_credit(spark, tmp_path, monkeypatch, hub_degree):
+@pytest.mark.parametrize("hub_degree, shared_hubs", [(4, 0), (4, 2), (100, 2)])
+def test_equally_short_paths_share_the_credit(spark, tmp_path, monkeypatch, hub_degree, shared_hubs):
+    monkeypatch.setattr(betweenness, "SHARED_HUBS", shared_hubs)
     monkeypatch.setattr(betweenness, "HUB_DEGREE", hub_degree)
     # Between s and t, three of the four shortest paths lead through m.
     links = ["sa", "sb", "sc", "am", "bm", "cm", "mt", "sx", "xy", "yt"]
     folder = write_tables(tmp_path, **network_tables("sabcmxyt", {tuple(link): 1 for link in links}))
     scores = keyed(reach.broker_scores(spark, folder), "artist_id", "betweenness")
     assert scores == pytest.approx(brute_force.betweenness(network_of(folder).partners), abs=0.01)
+
+
+def test_hubs_without_a_bridge_are_expanded_once_and_not_once_per_pair(spark, tmp_path, monkeypatch):
+    leaves = {hub: [f"{hub}{n}" for n in range(60)] for hub in "gh"}
+    links = [(hub, node) for hub in "gh" for node in [*leaves[hub], "x", "y"]]
+    folder = write_tables(tmp_path, **network_tables([*"ghxy", *leaves["g"], *leaves["h"]], dict.fromkeys(links, 1)))
+    send, sent = betweenness.Adjacency.send, []
+
+    def count_and_send(adjacency, values):
+        sent.append(send(adjacency, values).count())
+        return send(adjacency, values)
+
+    monkeypatch.setattr(betweenness, "HUB_DEGREE", 50)
+    monkeypatch.setattr(betweenness.Adjacency, "send", count_and_send)
+    scores = keyed(reach.broker_scores(spark, folder), "artist_id", "betweenness")
+    assert scores == pytest.approx(brute_force.betweenness(network_of(folder).partners), abs=0.02)
+    assert sum(sent) < betweenness.SAMPLED_PAIRS
