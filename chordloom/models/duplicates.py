@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chordloom.functions.text import fold
-from chordloom.graph.components import connected_components, relabel
+from chordloom.graph.components import connected_components
 from chordloom.graph.core import with_reverse_arcs
+from chordloom.models.clue_pairs import score_pairs
 from chordloom.operators.credits import guest_credits, song_casts
 from chordloom.operators.joins import attach_ends, skew_join, union_all
 from chordloom.operators.ordering import first_per_group
@@ -70,24 +71,11 @@ def _clues(namesakes: DataFrame, profiles: DataFrame, catalog: DataFrame) -> Dat
 def _links(clues: DataFrame, directory: DataFrame) -> DataFrame:
     """Entries ``src`` and ``dst`` that share clues, with their ``score`` and whether to ``merge`` them.
 
-    Each holder of a clue is compared only with its lowest holder, so a name that thousands share
-    never turns into pairs. A null type or gender conflicts with nothing.
+    A null type or gender conflicts with nothing.
     """
-    lowest = clues.groupBy("mark").agg(F.min("artist_id").alias("dst"), F.count("*").alias("holders"))
-    links = (
-        skew_join(clues, lowest.where(F.col("holders") > 1), ["mark"])
-        .where(F.col("artist_id") != F.col("dst"))
-        .groupBy(F.col("artist_id").alias("src"), "dst")
-        .agg(
-            F.round(F.sum("points"), 3).alias("score"),
-            F.array_join(F.sort_array(F.collect_set("clue")), ",").alias("evidence"),
-        )
-    )
-    kinds = directory.select("artist_id", "type", F.when(F.col("type") == "Person", F.col("gender")).alias("gender"))
-    conflict = (F.col("src_type") != F.col("dst_type")) | (F.col("src_gender") != F.col("dst_gender"))
-    merge = (F.col("score") >= POINTS_TO_MERGE) & ~conflict.eqNullSafe(True)
-    described = attach_ends(links, kinds, "artist_id", {"src": "src", "dst": "dst"})
-    return materialize(with_reverse_arcs(described.select(*links.columns, merge.alias("merge"))))
+    kind = F.array("type", F.when(F.col("type") == "Person", F.col("gender"))).alias("kind")
+    with_kind = skew_join(clues, directory.select("artist_id", kind), ["artist_id"])
+    return with_reverse_arcs(score_pairs(with_kind, POINTS_TO_MERGE, POINTS_TO_DOUBT))
 
 
 def resolve_duplicates(directory: DataFrame, catalog: DataFrame, sightings: DataFrame) -> DataFrame:
@@ -125,11 +113,3 @@ def resolve_duplicates(directory: DataFrame, catalog: DataFrame, sightings: Data
             "evidence",
         )
     )
-
-
-def merged_edges(credits: DataFrame, resolved: DataFrame) -> DataFrame:
-    """The edges of guest credits once duplicates are one artist, so a title in both counts once."""
-    renames = resolved.where(F.col("artist_id") != F.col("canonical_id")).select("artist_id", "canonical_id")
-    evidence = credits.select("owner_id", "credited_id", "title").distinct()
-    merged = relabel(evidence, renames, "owner_id", "credited_id")
-    return count_edges(merged.where(F.col("owner_id") != F.col("credited_id")))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chordloom.operators.credits import with_guest_list
-from chordloom.operators.joins import skew_join
+from chordloom.operators.joins import skew_join, union_all
 from chordloom.operators.keyed_table import KeyedTable
 from chordloom.operators.ordering import first_per_group
 from chordloom.operators.profiles import newest_sighting_first
@@ -56,13 +56,22 @@ def edge_table(output: JobOutput) -> KeyedTable:
     return KeyedTable(output, "refreshed_edges", schema, PAIR, deleted=F.col("weight") == 0)
 
 
-def merge_into(table: KeyedTable, start: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert the ``incoming`` rows that beat the table's own, creating it from ``start`` if it is new."""
+def merge_into(table: KeyedTable, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Upsert the rows that beat the table's own. A new table starts as ``stored``; later, its rows compete too.
+
+    Of two equally new rows that differ, the offered one wins, so a corrected stored row gets in.
+    """
     if table.next_revision() == 0:
-        table.upsert(start)
-    current = table.look_up(incoming.select(*table.key).distinct()).withColumn("is_new", F.lit(False))
-    rivals = current.unionByName(incoming.withColumn("is_new", F.lit(True)))
-    table.upsert(first_per_group(rivals, table.key, [*table.precedence, "is_new"]).where("is_new").drop("is_new"))
+        table.upsert(stored)
+        current = table.look_up(incoming.select(*table.key).distinct())
+    else:
+        current, incoming = table.read(), union_all([incoming, stored])
+    content = F.unhex(F.md5(F.to_json(F.struct(*current.columns))))
+    held = current.select(*table.key, content.alias("content"))
+    rivals = current.withColumn("is_new", F.lit(False)).unionByName(incoming.withColumn("is_new", F.lit(True)))
+    winners = first_per_group(rivals, table.key, [*table.precedence, F.desc("is_new")]).where("is_new")
+    changed = winners.withColumn("content", content).join(held, held.columns, "left_anti")
+    table.upsert(changed.select(*current.columns))
     return table.read()
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chordloom.models import countries, duplicates, embeddings, hit_choice, introductions, repeats, roles
 from chordloom.models.history import dated_evidence
 from chordloom.operators.credits import guest_credits
+from chordloom.operators.merges import merged_edges
 from chordloom.operators.profiles import sightings
 from chordloom.operators.ties import label_edges
 from chordloom.plans.inputs import catalog_edges, read_searches, undirected_graph
@@ -86,5 +87,5 @@ def duplicate_artists(spark: SparkSession, input_dir: str, output_dir: str | Non
     directory, catalog = read_directory(spark, input_dir), read_releases(spark, input_dir)
     resolved = duplicates.resolve_duplicates(directory, catalog, sightings(read_searches(spark, input_dir)))
     resolved = output.table("artist_identities", resolved)
-    output.table("merged_edges", label_edges(duplicates.merged_edges(guest_credits(catalog), resolved), directory))
+    output.table("merged_edges", label_edges(merged_edges(guest_credits(catalog), resolved), directory))
     return resolved

@@ -1,17 +1,19 @@
-"""Jobs that bring stored tables up to date with newly landed responses. The input is never changed."""
+"""Jobs that bring stored tables up to date with new responses and reviews. The input is never changed."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chordloom.functions.releases import track_count
-from chordloom.operators import upserts
+from chordloom.operators import merges, upserts
+from chordloom.operators.credits import guest_credits
+from chordloom.operators.joins import attach_ends, union_all
 from chordloom.operators.profiles import sightings
 from chordloom.operators.roster import PROFILE
 from chordloom.operators.ties import PAIR, roster_edges
 from chordloom.plans.inputs import read_pages, read_searches, screened_pages
 from chordloom.sources.output import JobOutput
 from chordloom.sources.scratch import materialize
-from chordloom.sources.tables import read_directory, read_releases
+from chordloom.sources.tables import read_directory, read_releases, read_table
 
 
 def catalog_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -71,3 +73,18 @@ def edge_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = N
     changes = output.table("edge_changes", upserts.edge_changes(table.upsert(old, 0), shifts, directory))
     table.upsert(changes.select(*PAIR, F.col("new_weight").alias("weight")), 1)
     return changes
+
+
+def merge_artists(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fold the imported source into the directory by the reviewers' verdicts; write redirects and merged edges."""
+
+    def both_sources(name: str) -> list[DataFrame]:
+        return [read_table(spark, input_dir, table) for table in (name, f"imported_{name}")]
+
+    output, entries = JobOutput(spark, output_dir), union_all(both_sources("artists")).select("artist_id").distinct()
+    confirmed = merges.confirmed_pairs(read_table(spark, input_dir, "duplicate_reviews"), entries)
+    redirects = output.table("artist_redirects", merges.redirects(entries, confirmed))
+    edges = merges.merged_edges(union_all([guest_credits(catalog) for catalog in both_sources("releases")]), redirects)
+    groups = redirects.groupBy("canonical_id").agg(F.count("*").alias("entries"))
+    edges = attach_ends(edges, groups, "canonical_id", {"a": "a_id", "b": "b_id"})
+    return output.table("merged_artist_edges", edges.select(*PAIR, "a_entries", "b_entries", "weight"))

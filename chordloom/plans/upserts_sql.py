@@ -52,3 +52,25 @@ SELECT a_id, b_id, coalesce(edges.weight, 0) AS old_weight, coalesce(rebuilt.wei
        CASE WHEN old_weight = 0 THEN 'added' WHEN new_weight = 0 THEN 'removed'
             WHEN new_weight > old_weight THEN 'raised' ELSE 'lowered' END AS change
 FROM edges FULL JOIN rebuilt USING (a_id, b_id) WHERE old_weight <> new_weight"""
+
+MERGE_ARTISTS = """
+WITH RECURSIVE
+entries AS (SELECT DISTINCT artist_id AS id FROM (FROM artists UNION ALL FROM imported_artists)),
+verdicts AS (SELECT * FROM duplicate_reviews
+             WHERE same_artist IS NOT NULL AND a_id IN (FROM entries) AND b_id IN (FROM entries)
+             QUALIFY row_number() OVER (PARTITION BY least(a_id, b_id), greatest(a_id, b_id)
+                                        ORDER BY reviewed_at DESC, review_id DESC) = 1),
+links AS (SELECT unnest([a_id, b_id]) AS one, unnest([b_id, a_id]) AS other FROM verdicts WHERE same_artist),
+chains(id, one) AS (SELECT id, id FROM entries UNION SELECT id, other FROM chains JOIN links USING (one)),
+redirects AS (SELECT id, min(one) AS group_id FROM chains GROUP BY id),
+sizes AS (SELECT group_id, count(*) AS size FROM redirects GROUP BY group_id),
+tracks AS (SELECT owner_id, title, unnest(disc.tracks) AS track
+           FROM (SELECT owner_id, title, unnest(media) AS disc FROM (FROM releases UNION ALL FROM imported_releases))),
+credits AS (SELECT owner_id, title, unnest(track.artist_credit).artist.id AS credited_id
+            FROM tracks WHERE cardinality(track.recording) > 0 AND title IS NOT NULL),
+edges AS (SELECT least(host.group_id, guest.group_id) AS a_id, greatest(host.group_id, guest.group_id) AS b_id,
+                 count(DISTINCT (host.group_id, title)) AS weight
+          FROM credits JOIN redirects host ON host.id = owner_id JOIN redirects guest ON guest.id = credited_id
+          WHERE host.group_id <> guest.group_id GROUP BY ALL)
+SELECT a_id, b_id, a.size AS a_entries, b.size AS b_entries, weight
+FROM edges JOIN sizes a ON a.group_id = a_id JOIN sizes b ON b.group_id = b_id"""

@@ -31,7 +31,9 @@ SCHEMAS = {
     "display_labels": "label_id bigint, field_name string, stored_value string, display_value string",
     "supplier": "s_suppkey bigint, s_name string",
     "lineitem": "l_orderkey bigint, l_suppkey bigint, l_linenumber bigint",
+    "duplicate_reviews": "review_id bigint, a_id string, b_id string, same_artist boolean, reviewed_at timestamp_ntz",
 }
+SCHEMAS |= {f"imported_{name}": SCHEMAS[name] for name in ("artists", "releases")}
 
 # The tables of JSON bodies, with the columns that give a row's id and its time.
 BODY_TABLES = {

@@ -106,6 +106,12 @@ class _Maker(Random):
         stored, shown = self.choice(values), self.choice(values)
         return dict(label_id=label_id, field_name=field, stored_value=stored, display_value=shown)
 
+    def review(self, review_id):
+        first = self.randrange(8, 21)
+        a_id, b_id = self.sample([IDS[first], IDS[first + self.sometimes(1, 0, -2)]], 2)
+        verdict = dict(same_artist=self.choice([True, True, False, None]), reviewed_at=at(self.choice(HOURS[:5])))
+        return dict(review_id=review_id, a_id=a_id, b_id=b_id, **verdict)
+
     def line_item(self):
         supplier, line = self.sometimes(self.randrange(9)), self.sometimes(self.randint(1, 4))
         return dict(l_orderkey=self.randrange(20), l_suppkey=supplier, l_linenumber=line)
@@ -130,6 +136,9 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         "display_labels": [make.label(n) for n in range(50)],
         "supplier": [dict(s_suppkey=n, s_name=make.sometimes(f"Supplier {n}")) for n in range(7)],
         "lineitem": make.with_repeats([make.line_item() for _ in range(90)]),
+        "imported_artists": [artist(artist_id, *make.profile()) for artist_id in IDS[17:21]],
+        "imported_releases": make.with_repeats([make.release(owner, n) for owner in IDS[17:] for n in range(4)]),
+        "duplicate_reviews": [make.review(n) for n in range(40)],
     }
 
 

@@ -36,7 +36,9 @@ COLUMNS = {
     "display_labels": dict(label_id=LONG, field_name=TEXT, stored_value=TEXT, display_value=TEXT),
     "supplier": dict(s_suppkey=LONG, s_name=TEXT),
     "lineitem": dict(l_orderkey=LONG, l_suppkey=LONG, l_linenumber=pa.int32()),
+    "duplicate_reviews": dict(review_id=LONG, a_id=TEXT, b_id=TEXT, same_artist=pa.bool_(), reviewed_at=TIME),
 }
+COLUMNS |= {f"imported_{table}": COLUMNS[table] for table in ("artists", "releases")}
 
 
 def _write(path: Path, table: str, rows: list[dict]) -> None:

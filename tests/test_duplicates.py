@@ -1,9 +1,13 @@
 """Duplicate entries are merged, and namesakes are not."""
 
 from collections import Counter
+from itertools import combinations
+from random import Random
 
 import pyarrow.parquet as pq
+import pytest
 
+from chordloom.models.clue_pairs import score_pairs
 from chordloom.plans.predictions import duplicate_artists
 from tests.compare import keyed, rows_of
 from tests.tables import artist, hit, release, search, track, write_tables
@@ -35,8 +39,8 @@ def test_each_kind_of_clue_and_veto(spark, tmp_path):
     result = duplicate_artists(spark, folder, tmp_path / "out")
     assert keyed(result, "artist_id", "canonical_id", "verdict", "evidence") == {
         "a1": ("a1", "duplicate", "home,partner"),
-        "a2": ("a1", "duplicate", "release,title"),
-        "a3": ("a1", "duplicate", "release,title"),
+        "a2": ("a1", "duplicate", "partner,release,title"),
+        "a3": ("a1", "duplicate", "partner,release,title"),
         "a4": ("a4", "namesake", None),
         "a5": ("a5", "doubtful", "home,title"),
         "b1": ("b1", "namesake", None),
@@ -63,3 +67,44 @@ def test_artists_split_in_two_are_found_again(spark, sample_dir, tmp_path):
     merged = set(rows_of(result.where("artist_id <> canonical_id"), "canonical_id", "artist_id"))
     right = merged & {(original, f"{original}-again") for original in split}
     assert len(right) >= 0.8 * len(split) and len(right) >= 0.95 * len(merged)
+
+
+def test_a_namesake_with_a_lower_id_does_not_keep_two_others_apart(spark, tmp_path):
+    artists = [artist(artist_id, "Ana Ruiz", country="Spain", city="Vigo") for artist_id in "abc"]
+    folder = write_tables(tmp_path, artists=artists, releases=[release("b", 0, "Debut"), release("c", 0, "Debut")])
+    verdicts = keyed(duplicate_artists(spark, folder), "artist_id", "canonical_id", "verdict")
+    assert verdicts == {"a": ("a", "doubtful"), "b": ("b", "duplicate"), "c": ("b", "duplicate")}
+
+
+def test_verdicts_equal_those_from_scoring_every_pair(spark, tmp_path):
+    draw, entries, artists, releases = Random(3), {}, [], []
+    for artist_id in (f"id{n:03}" for n in range(240)):
+        name, kind, city = draw.choice("ABCDEF"), draw.choice(["Group", "Choir", None]), draw.choice("uvwxyz0123456789")
+        titles = {f"Title {int(draw.paretovariate(0.3))}" for _ in range(draw.randrange(6))}
+        own = [release(artist_id, *place, release_id=f"r{draw.randrange(900)}") for place in enumerate(sorted(titles))]
+        entries[artist_id] = name, kind, city, titles, {row["release_id"] for row in own}
+        artists.append(artist(artist_id, name, kind, country="Peru", city=city))
+        releases += own
+
+    groups, best = {artist_id: {artist_id} for artist_id in entries}, Counter()
+    for a, b in combinations(entries, 2):
+        names, kinds, cities, titles, release_ids = zip(entries[a], entries[b])
+        if names[0] == names[1]:
+            score = 2 * (cities[0] == cities[1]) + len(titles[0] & titles[1]) + 3 * len(release_ids[0] & release_ids[1])
+            best |= {a: score, b: score}
+            if score >= 3 and len(set(kinds) - {None}) < 2:
+                groups |= dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b])
+    expected = {
+        artist_id: (min(group), "duplicate" if len(group) > 1 else "doubtful" if best[artist_id] >= 2 else "namesake")
+        for artist_id, group in groups.items()
+    }
+    assert min(Counter(verdict for _, verdict in expected.values()).values()) >= 5
+    result = duplicate_artists(spark, write_tables(tmp_path, artists=artists, releases=releases))
+    assert keyed(result, "artist_id", "canonical_id", "verdict") == expected
+
+
+@pytest.mark.parametrize("common", ["('home', 2.0D)", "('home', 2.0D), ('title', 1.0D)"])
+def test_thousands_of_namesakes_with_the_same_clues_are_not_paired_up(spark, common):
+    marks = f"inline(array({common}, (string(id div 2), 0.5D))) AS (mark, points)"
+    clues = spark.range(3000).selectExpr("id AS artist_id", "array(id % 2) AS kind", "'any' AS clue", marks)
+    assert 2999 <= score_pairs(clues, 3, 2).count() < 3 * 3000

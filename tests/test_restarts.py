@@ -1,5 +1,7 @@
 """Jobs end in the same table whatever the batches, after a stop in mid-write, and after losing data."""
 
+from functools import partial
+
 import pytest
 
 from chordloom.graph.core import Adjacency
@@ -10,7 +12,7 @@ from chordloom.sources.output import JobOutput
 from tests.brute_force import core_numbers, network_of
 from tests.compare import assert_matches_sql, keyed, rows_of, run_sql, sql_of
 from tests.odd_tables import odd_tables
-from tests.tables import land, write_tables
+from tests.tables import artist, land, release, write_tables
 
 STREAMED_TABLES = {
     streams.stream_best_hits: ["search_responses"],
@@ -46,7 +48,7 @@ def test_a_stream_resumes_after_a_stop_and_takes_in_late_files(spark, tmp_path,
     for table in streamed:
         land(source, table, tables[table][0::3])
         land(source, table, tables[table][1::3])
-    run_until_stopped(job, spark, folder, tmp_path / "out", after_writing="=1")
+    run_until_stopped(partial(job, batch_bytes=1), spark, folder, tmp_path / "out", after_writing="=1")
     for table in streamed:
         land(source, table, tables[table][2::3] + tables[table][:10])
     assert assert_matches_sql(job(spark, folder, tmp_path / "out"), sql_of(job), folder) > 0
@@ -71,6 +73,32 @@ def test_merging_newer_responses_before_older_ones_changes_nothing(spark, odd_di
     assert spark.read.parquet(str(repeated_merge)).isEmpty()
 
 
+@pytest.mark.parametrize("job", [upserts.catalog_upsert, upserts.artist_upsert])
+def test_a_rerun_takes_in_added_and_corrected_stored_rows(spark, tmp_path, job):
+    def with_rows(folder: str, **names: str) -> str:
+        tables = odd_tables()
+        tables["artists"] += [artist(artist_id, name) for artist_id, name in names.items()]
+        tables["releases"] += [release(artist_id, 0, name) for artist_id, name in names.items()]
+        return write_tables(tmp_path / folder, **tables)
+
+    job(spark, with_rows("earlier", old="Mistyped"), tmp_path / "out")
+    later = with_rows("later", old="Corrected", new="Added")
+    assert_matches_sql(job(spark, later, tmp_path / "out"), sql_of(job), later)
+    (second_merge,) = (tmp_path / "out").glob("merged_*/changes/revision=2")
+    assert spark.read.parquet(str(second_merge)).count() == 2
+
+
+def test_batches_are_bounded_in_bytes_and_state_is_kept_off_the_heap(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", focus_requests=None)
+    for _ in range(4):
+        land(tmp_path / "in", "focus_requests", odd_tables()["focus_requests"])
+    two_files = 2 * (tmp_path / "in/focus_requests.parquet/part-0.parquet").stat().st_size
+    streams.stream_focus_answers(spark, folder, tmp_path / "out", batch_bytes=two_files)
+    checkpoint = tmp_path / "out/checkpoints/live_focus_answers"
+    assert len(list(checkpoint.glob("commits/[0-9]"))) == 2
+    assert any(checkpoint.glob("state/**/*.changelog")) and not any(checkpoint.glob("state/**/*.delta"))
+
+
 def test_refreshed_edges_are_the_old_ones_with_the_changes_applied(spark, odd_dir, tmp_path):
     run_until_stopped(upserts.edge_refresh, spark, odd_dir, tmp_path, after_writing="=1")
     changes = rows_of(upserts.edge_refresh(spark, odd_dir, tmp_path))
