@@ -8,12 +8,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chordloom.functions.releases import guest_ids, tracks_of
-from chordloom.operators.catalog import distinct_releases
+from chordloom.operators.catalog import PLACE, distinct_releases
 from chordloom.operators.joins import skew_join, tiled_join
-from chordloom.sources.scratch import materialize, materialize_measured
+from chordloom.sources.scratch import materialize, materialize_counted, materialize_measured
 
 CREDIT = ["owner_id", "release_pos", "medium_pos", "track_pos", "credit_pos", "title", "credited_id"]
 
+# An item with this many rows gives about 4,000 guest credits at most.
+SMALL_ITEM = 64
+
+
+def _track_summary(track: Column, with_song: bool = True) -> Column:
+    fields = {
+        "credited": track["artist_credit"]["artist"]["id"],
+        "has_recording": F.coalesce(F.size(track["recording"]) > 0, F.lit(False)),
+        "song_id": track["recording"]["id"] if with_song else F.lit(None).cast("string"),
+    }
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+
+def _unnest(catalog: DataFrame, discs: str, summary: Column) -> DataFrame:
+    """The credits of ``discs``, an array of arrays of tracks, given the ``summary`` of a column ``track``."""
+    kept = [name for name in catalog.columns if name != "media"]
+    media = catalog.select(*kept, F.posexplode(discs).alias("medium_pos", "tracks"))
+    tracks = media.select(*kept, "medium_pos", F.posexplode("tracks").alias("track_pos", "track"))
+    tracks = tracks.withColumns({name: summary[name] for name in ("credited", "has_recording", "song_id")})
+    credits = tracks.select("*", F.posexplode("credited").alias("credit_pos", "credited_id"))
+    places = [F.col(name).cast("bigint") for name in ("medium_pos", "track_pos", "credit_pos")]
+    return credits.select(*kept, *places, "credited_id", "has_recording", "song_id")
+
 
 def flatten_credits(catalog: DataFrame) -> DataFrame:
     """Replace ``media`` with one row per track credit; all other columns stay.
@@ -21,17 +44,17 @@ def flatten_credits(catalog: DataFrame) -> DataFrame:
     Adds ``medium_pos``, ``track_pos``, ``credit_pos``, ``credited_id``, ``has_recording`` and
     ``song_id``. Null or empty lists give no rows, while a null credit keeps its place.
     """
-    kept = [name for name in catalog.columns if name != "media"]
-    media = catalog.select(*kept, F.posexplode("media.tracks").alias("medium_pos", "tracks"))
-    tracks = media.select(*kept, "medium_pos", F.posexplode("tracks").alias("track_pos", "track")).withColumns(
-        {
-            "has_recording": F.coalesce(F.size("track.recording") > 0, F.lit(False)),
-            "song_id": F.col("track.recording")["id"],
-        }
-    )
-    credits = tracks.select("*", F.posexplode("track.artist_credit.artist.id").alias("credit_pos", "credited_id"))
-    places = [F.col(name).cast("bigint") for name in ("medium_pos", "track_pos", "credit_pos")]
-    return credits.select(*kept, *places, "credited_id", "has_recording", "song_id")
+    return _unnest(catalog, "media.tracks", _track_summary(F.col("track")))
+
+
+def distinct_credits(catalog: DataFrame, *columns: str, with_songs: bool = False) -> DataFrame:
+    """Like ``flatten_credits`` with the given ``columns``, for a catalog whose rows may repeat.
+
+    Repeats are dropped per release, after each track is cut down to what its credits need.
+    """
+    discs = F.transform("media.tracks", lambda disc: F.transform(disc, lambda track: _track_summary(track, with_songs)))
+    credits = _unnest(catalog.select(*PLACE, *columns, discs.alias("media")).distinct(), "media", F.col("track"))
+    return credits if with_songs else credits.drop("song_id")
 
 
 def require_recording(credits: DataFrame) -> DataFrame:
@@ -81,14 +104,25 @@ def guest_mentions(catalog: DataFrame) -> DataFrame:
 
 
 def flat_guest_credits(parties: DataFrame, roster: DataFrame) -> DataFrame:
-    """Guest credits from data that is already flat, such as authors on papers or suppliers on orders.
+    """Distinct guest credits from data that is already flat, such as authors on papers or suppliers on orders.
 
     ``parties`` has ``item, credited_id, is_owner``. Each owner of an item hosts its other parties.
+    They are paired in place, except in items that are counted to be large, which are tiled.
     """
-    parties = parties.groupBy("item", "credited_id").agg(F.bool_or("is_owner").alias("is_owner"))
-    parties = materialize(keep_roster_credits(parties, roster))
-    owners = parties.where("is_owner").select("item", F.col("credited_id").alias("owner_id"))
-    return drop_self_credits(tiled_join(owners, parties.drop("is_owner"), ["item"]))
+    parties = parties.where(F.col("item").isNotNull())
+    crowded, any_crowded = materialize_counted(parties.groupBy("item").count().where(F.col("count") > SMALL_ITEM))
+    parties = keep_roster_credits(parties, roster)
+    small = skew_join(parties, crowded, ["item"], "left_anti") if any_crowded else parties
+    owners = F.collect_set(F.when(F.col("is_owner"), F.col("credited_id")))
+    casts = small.groupBy("item").agg(owners.alias("owners"), F.collect_set("credited_id").alias("cast"))
+    credits = casts.withColumn("owner_id", F.explode("owners")).withColumn("credited_id", F.explode("cast"))
+    credits = credits.drop("owners", "cast")
+    if any_crowded:
+        large = skew_join(parties, crowded, ["item"], "left_semi")
+        large = materialize(large.groupBy("item", "credited_id").agg(F.bool_or("is_owner").alias("is_owner")))
+        hosts = large.where("is_owner").select("item", F.col("credited_id").alias("owner_id"))
+        credits = credits.unionByName(tiled_join(hosts, large.drop("is_owner"), ["item"]))
+    return drop_self_credits(credits)
 
 
 def song_casts(catalog: DataFrame) -> DataFrame:
@@ -103,7 +137,7 @@ def count_surviving_credits(roster: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per roster member, how many of its track credits are left after each rule in turn."""
     members = roster.select("artist_id")
     tallies = (
-        flatten_credits(distinct_releases(catalog))
+        distinct_credits(catalog, "title")
         .groupBy("owner_id", "credited_id", "title")
         .agg(F.count("*").alias("credits"), F.count_if("has_recording").alias("recorded"))
     )

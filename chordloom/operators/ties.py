@@ -8,8 +8,14 @@ Ids may be of any orderable type.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chordloom.operators.catalog import PAGE_SIZE, PLACE, cap_catalog, distinct_releases
-from chordloom.operators.credits import guest_credits, song_casts
+from chordloom.operators.catalog import PAGE_SIZE, PLACE, cap_catalog
+from chordloom.operators.credits import (
+    distinct_credits,
+    drop_self_credits,
+    guest_credits,
+    require_recording,
+    song_casts,
+)
 from chordloom.operators.joins import attach_ends, skew_join, tiled_join
 from chordloom.sources.scratch import materialize, materialize_counted
 
@@ -134,7 +140,7 @@ def alternative_weights(catalog: DataFrame) -> DataFrame:
         "by_mention": F.count("*"),
     }
     directed = (
-        guest_credits(distinct_releases(catalog))
+        drop_self_credits(require_recording(distinct_credits(catalog, "release_id", "title", with_songs=True)))
         .groupBy(*host_and_guest())
         .agg(*[measure.alias(name) for name, measure in measures.items()])
     )

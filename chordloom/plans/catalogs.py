@@ -11,7 +11,7 @@ from chordloom.sources.tables import read_directory, read_releases
 
 def flatten_credits(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the catalogs as one flat row per track credit."""
-    flat = credits.flatten_credits(catalog.distinct_releases(read_releases(spark, input_dir)))
+    flat = credits.distinct_credits(read_releases(spark, input_dir), "title")
     return JobOutput(spark, output_dir).table("credits", flat.select(*credits.CREDIT, "has_recording"))
 
 

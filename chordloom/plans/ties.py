@@ -45,7 +45,8 @@ def supplier_collaboration_edges(spark: SparkSession, input_dir: str) -> DataFra
         F.col("l_suppkey").alias("credited_id"),
         F.col("l_linenumber").isin(LEADING_LINES).alias("is_owner"),
     )
-    return ties.label_edges(ties.count_edges(flat_guest_credits(parties, suppliers), evidence="item"), suppliers)
+    evidence = flat_guest_credits(parties, suppliers).select(*ties.host_and_guest(), F.lit(1).alias("weight"))
+    return ties.label_edges(ties.symmetrize(evidence), suppliers)
 
 
 def evidence_mentions(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -4,10 +4,11 @@ import re
 
 import pytest
 
+from chordloom.operators.credits import distinct_credits
 from chordloom.operators.ties import label_edges
-from chordloom.plans import catalogs, stages
+from chordloom.plans import catalogs, stages, ties
 from chordloom.plans.inputs import catalog_edges, usable_charts
-from chordloom.sources.tables import read_directory
+from chordloom.sources.tables import read_directory, read_releases
 from tests.compare import final_plan
 
 
@@ -34,3 +35,15 @@ def test_a_body_is_parsed_once(spark, odd_dir):
 @pytest.mark.parametrize("job", [stages.complete_pairs, catalogs.title_variants])
 def test_dense_matrices_and_folding_need_no_product_and_no_python(spark, odd_dir, job):
     assert not re.search("Cartesian|NestedLoop|Python", final_plan(job(spark, odd_dir)))
+
+
+def test_flat_credits_are_shuffled_by_item_and_by_pair_only(spark, odd_dir):
+    plan = final_plan(ties.supplier_collaboration_edges(spark, odd_dir))
+    keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    assert sorted(key.count("#") for key in keys) == [1, 2]
+
+
+def test_repeated_releases_are_dropped_without_sorting_or_moving_recordings(spark, odd_dir):
+    plan = final_plan(distinct_credits(read_releases(spark, odd_dir), "title"))
+    above_the_shuffle, _ = plan.split("Exchange hashpartitioning")
+    assert "SortAggregate" not in plan and not re.search(r"\brecording\b", above_the_shuffle)
