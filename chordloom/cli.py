@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from chordloom.plans import (
     charts,
     diagrams,
     directory,
+    files,
     predictions,
     reach,
     responses,
@@ -32,21 +34,28 @@ _MODULES = [builds, responses, directory, catalogs, upserts, ties, charts, saves
 _MODULES += [structure, reach, predictions, streams, stages]
 _FOLDER_ARGUMENTS = ("spark", "input_dir", "output_dir")
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job modules, by name."""
+
+def jobs_of(*modules: ModuleType) -> Jobs:
+    """Every public function of the modules, by name."""
     return {
         name: job
-        for module in _MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="chordloom", description="Run a job on a folder of Parquet tables.")
+def all_jobs() -> Jobs:
+    """The jobs that read a folder of tables."""
+    return jobs_of(*_MODULES)
+
+
+def _parser(program: str, jobs: Jobs) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run a job on a folder of Parquet tables.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--input", required=True, help="folder that holds the input tables")
@@ -60,13 +69,18 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def run_command(program: str, jobs: Jobs, arguments: Sequence[str] | None) -> None:
+    """Run the job that the arguments name, and write its result under the output folder."""
+    options = vars(_parser(program, jobs).parse_args(arguments))
     name, input_dir, output_dir = options.pop("job"), options.pop("input"), options.pop("output")
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("chordloom").setLevel(logging.INFO)
-    spark, job = build_session(options.pop("master")), all_jobs()[name]
+    spark, job = build_session(options.pop("master")), jobs[name]
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = output_dir
     with scratch_scope(spark):
         JobOutput(spark, output_dir).table(f"results/{name}", job(spark, input_dir, **options))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    run_command("chordloom", all_jobs() | jobs_of(files), arguments)

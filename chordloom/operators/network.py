@@ -4,15 +4,19 @@ A roster has ``idx`` and ``artist_id``; the ``by`` columns tell several rosters
 Cells are sparse: ``i, j, value`` with positive values only.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chordloom.functions.arrays import dense_vector, length_of
 from chordloom.operators.joins import attach_ends, skew_join, with_totals
 from chordloom.operators.ordering import ordered_lists
 from chordloom.operators.ties import PAIR
+from chordloom.sources.scratch import materialize_measured
+
+CELLS_PER_TASK = 4_000_000
 
 
 def roster_cells(rosters: DataFrame, edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -45,6 +49,10 @@ def partner_lists(rosters: DataFrame, cells: DataFrame, by: Sequence[str] = ())
     )
 
 
+def _dense_row() -> Column:
+    return dense_vector(F.col("partner_idxs"), F.col("partner_weights"), F.col("n"))
+
+
 def weight_vector(rosters: DataFrame, cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add each member's dense matrix row as ``colaborations``.
 
@@ -53,14 +61,18 @@ def weight_vector(rosters: DataFrame, cells: DataFrame, by: Sequence[str] = ())
     """
     sizes = rosters.groupBy(*by).agg(F.count("*").alias("n"))
     sparse = partner_lists(with_totals(rosters, sizes, by), cells, by)
-    dense = dense_vector(F.col("partner_idxs"), F.col("partner_weights"), F.col("n"))
-    return sparse.select(*rosters.columns, dense.alias("colaborations"))
+    return sparse.select(*rosters.columns, _dense_row().alias("colaborations"))
 
 
 def complete_pairs(rosters: DataFrame, cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The dense matrix in long form, zeros included, for tools that cannot read sparse cells."""
-    vectors = weight_vector(rosters.select(*by, "idx"), cells, by)
-    dense = vectors.select(*by, F.col("idx").alias("i"), F.posexplode("colaborations").alias("j", "value"))
+    """The dense matrix in long form, zeros included, for tools that cannot read sparse cells.
+
+    Spark would size tasks by the small sparse rows, so their number is set from the size of the output.
+    """
+    sizes, seen = materialize_measured(rosters.groupBy(*by).agg(F.count("*").alias("n")), cells=F.sum(F.pow("n", 2)))
+    sparse = partner_lists(with_totals(rosters.select(*by, "idx"), sizes, by), cells, by)
+    spread = sparse.repartition(math.ceil((seen["cells"] or 1) / CELLS_PER_TASK), *by, "idx")
+    dense = spread.select(*by, F.col("idx").alias("i"), F.posexplode(_dense_row()).alias("j", "value"))
     return dense.withColumn("j", F.col("j").cast("bigint"))
 
 

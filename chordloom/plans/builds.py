@@ -9,26 +9,52 @@ from pyspark.sql import functions as F
 
 from chordloom.functions.geometry import NODE_PADDING, padding_fits
 from chordloom.operators import layout, network, roster, views
-from chordloom.operators.catalog import PLACE, attach_catalog, cap_catalog, current_catalog, record_list
+from chordloom.operators.catalog import PLACE, cap_catalog, current_catalog
 from chordloom.operators.credits import listed_guests, with_guest_lists_per_release
 from chordloom.operators.ties import count_edges
-from chordloom.plans.inputs import read_pages, screened, screened_searches
-from chordloom.plans.responses import resolve_rosters
-from chordloom.sources.documents import write_documents, write_network
+from chordloom.plans.files import chart_network_files
+from chordloom.plans.inputs import read_pages, resolved_slots, screened, stored_rosters
+from chordloom.session import side_by_side
+from chordloom.sources.network_writer import write_documents, write_network
 from chordloom.sources.output import JobOutput
+from chordloom.sources.publishing import publish_documents
 from chordloom.sources.scratch import materialize
 
 _LINEUP = ["lineup_id"]
+_DOCUMENTS, _NODE_LINES = "network_documents", "network_nodes"
 
 
-def _member_catalogs(members: DataFrame, output: JobOutput, input_dir: str, limit: int | None) -> DataFrame:
-    """The titles and guests of every member's current catalog, once, in however many rosters it stands.
+def _catalogs(output: JobOutput, input_dir: str, limit: int | None) -> DataFrame:
+    """The titles and guests of every current catalog, stored once, in however many rosters its owner stands.
 
     The nested media are reduced in the task that parses them, so they are never stored or shuffled.
     """
     pages = screened(with_guest_lists_per_release(read_pages(output.spark, input_dir)), "page_id", output, "pages")
-    catalogs = attach_catalog(members.select("artist_id").distinct(), cap_catalog(current_catalog(pages), limit))
-    return catalogs.select(*PLACE, "title", "guests")
+    return materialize(cap_catalog(current_catalog(pages), limit).select(*PLACE, "title", "guests"))
+
+
+def _lineups_and_catalogs(output: JobOutput, input_dir: str, limit: int | None) -> list[DataFrame]:
+    return side_by_side(
+        output.spark,
+        lambda: stored_rosters(output, resolved_slots(output, input_dir)),
+        lambda: _catalogs(output, input_dir, limit),
+    )
+
+
+def _lineup_nodes(rosters: DataFrame, catalogs: DataFrame) -> DataFrame:
+    cells = network.roster_cells(rosters, count_edges(listed_guests(catalogs)), _LINEUP)
+    return network.weight_vector(rosters, cells, _LINEUP)
+
+
+def _joint_roster(output: JobOutput, slots: DataFrame) -> DataFrame:
+    members = materialize(roster.index_roster(roster.nominees(slots), (), roster.SLOT))
+    output.set_aside("network_slots", roster.dropped_slots(slots, members))
+    return members.select("idx", "artist_id", *roster.PROFILE)
+
+
+def _write_node_lines(output: JobOutput, members: DataFrame, catalogs: DataFrame) -> DataFrame:
+    cells = network.roster_cells(members, count_edges(listed_guests(catalogs)))
+    return write_network(network.partner_lists(members, cells), catalogs, output.path(_NODE_LINES))
 
 
 def network_documents(
@@ -36,11 +62,18 @@ def network_documents(
 ) -> DataFrame:
     """Write one JSON network document per lineup, with profiles, weight matrix and title lists."""
     output = JobOutput(spark, output_dir)
-    rosters = resolve_rosters(spark, input_dir, output.folder)
-    catalogs = materialize(_member_catalogs(rosters, output, input_dir, limit))
-    cells = network.roster_cells(rosters, count_edges(listed_guests(catalogs)), _LINEUP)
-    nodes = network.enrich_nodes(network.weight_vector(rosters, cells, _LINEUP), record_list(catalogs))
-    return write_documents(nodes, output.path("network_documents"), _LINEUP)
+    rosters, catalogs = _lineups_and_catalogs(output, input_dir, limit)
+    return write_documents(_lineup_nodes(rosters, catalogs), catalogs, output.path(_DOCUMENTS), _LINEUP)
+
+
+def publish_network_files(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, limit: int | None = None
+) -> DataFrame:
+    """Write each lineup's document to published/<lineup_id>/network.json, for a page to load, and list the files."""
+    output = JobOutput(spark, output_dir)
+    rosters, catalogs = _lineups_and_catalogs(output, input_dir, limit)
+    nodes = materialize(_lineup_nodes(rosters, catalogs))
+    return output.table("published_files", publish_documents(nodes, catalogs, output.path("published"), "lineup_id"))
 
 
 def network_table(
@@ -48,14 +81,12 @@ def network_table(
 ) -> DataFrame:
     """Write all lineups as one network: a JSON line per node, with sparse weights."""
     output = JobOutput(spark, output_dir)
-    slots = roster.best_hit(screened_searches(output, input_dir))
-    members = materialize(roster.index_roster(roster.nominees(slots), (), roster.SLOT))
-    output.set_aside("network_slots", roster.dropped_slots(slots, members))
-    members = members.select("idx", "artist_id", *roster.PROFILE)
-    catalogs = materialize(_member_catalogs(members, output, input_dir, limit))
-    cells = network.roster_cells(members, count_edges(listed_guests(catalogs)))
-    nodes = network.enrich_nodes(network.partner_lists(members, cells), record_list(catalogs))
-    return write_network(nodes, output.path("network_nodes")).drop("record_list")
+    members, catalogs = side_by_side(
+        spark,
+        lambda: _joint_roster(output, resolved_slots(output, input_dir)),
+        lambda: _catalogs(output, input_dir, limit),
+    )
+    return _write_node_lines(output, members, catalogs).drop("record_list")
 
 
 def lineup_chords(
@@ -67,10 +98,30 @@ def lineup_chords(
 ) -> DataFrame:
     """Write each lineup's chord diagram straight from the responses; oversized lineups are set aside."""
     output = JobOutput(spark, output_dir)
-    rosters = resolve_rosters(spark, input_dir, output.folder)
+    rosters, catalogs = _lineups_and_catalogs(output, input_dir, limit)
     frames = rosters.groupBy(*_LINEUP).agg(F.count("*").alias("n"), F.lit(padding).alias("padding"))
     fits = padding_fits(F.col("n"), F.col("padding"))
-    output.set_aside("oversized_lineups", frames.where(~fits).withColumn("reason", F.lit("bad_padding")))
-    edges = count_edges(listed_guests(_member_catalogs(rosters, output, input_dir, limit)))
-    diagrams = layout.Diagrams.of(frames.where(fits), network.roster_cells(rosters, edges, _LINEUP), _LINEUP)
+    cells = network.roster_cells(rosters, count_edges(listed_guests(catalogs)), _LINEUP)
+    diagrams, _ = side_by_side(
+        spark,
+        lambda: layout.Diagrams.of(frames.where(fits), cells, _LINEUP),
+        lambda: output.set_aside("oversized_lineups", frames.where(~fits).withColumn("reason", F.lit("bad_padding"))),
+    )
     return output.table("lineup_chords", views.chord_tooltips(diagrams.chords(), rosters, _LINEUP))
+
+
+def written_network_chords(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, limit: int | None = None
+) -> DataFrame:
+    """Write the lineups' documents and the whole network's node lines, then chart both from those files alone."""
+    output = JobOutput(spark, output_dir)
+    slots, catalogs = side_by_side(
+        spark, lambda: resolved_slots(output, input_dir), lambda: _catalogs(output, input_dir, limit)
+    )
+    documents = output.path(_DOCUMENTS)
+    side_by_side(
+        spark,
+        lambda: write_documents(_lineup_nodes(stored_rosters(output, slots), catalogs), catalogs, documents, _LINEUP),
+        lambda: _write_node_lines(output, _joint_roster(output, slots), catalogs),
+    )
+    return chart_network_files(spark, [documents, output.path(_NODE_LINES)], output.folder)

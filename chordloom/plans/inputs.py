@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from chordloom.graph.core import Graph
 from chordloom.operators.credits import guest_credits
 from chordloom.operators.layout import Diagrams
+from chordloom.operators.roster import PROFILE, best_hit, dropped_slots, lineup_rosters
 from chordloom.operators.ties import count_edges, directed_weights, pair_evidence, roster_edges
+from chordloom.session import side_by_side
 from chordloom.sources.documents import decode_networks
 from chordloom.sources.matrices import USABLE_STATUSES, check_charts, scan_matrix
 from chordloom.sources.output import JobOutput
@@ -40,6 +42,26 @@ def screened_searches(output: JobOutput, input_dir: str) -> DataFrame:
     return screened(read_searches(output.spark, input_dir), "search_id", output, "searches")
 
 
+def resolved_slots(output: JobOutput, input_dir: str) -> DataFrame:
+    """Each slot's best hit, stored. Only the first hit of a search leaves the task that parses it."""
+    searches = read_searches(output.spark, input_dir).withColumn("hits", F.slice("hits", 1, 1))
+    stored = materialize(drop_readable_bodies(searches))
+    slots, _ = side_by_side(
+        output.spark,
+        lambda: materialize(best_hit(stored)),
+        lambda: output.set_aside("unreadable_searches", unreadable(stored, "search_id")),
+    )
+    return slots
+
+
+def stored_rosters(output: JobOutput, slots: DataFrame) -> DataFrame:
+    """Write each lineup's numbered members, and set aside the slots that gave none."""
+    members = lineup_rosters(slots).select("lineup_id", "idx", "list_pos", "artist_id", *PROFILE)
+    rosters = output.table("rosters", members)
+    output.set_aside("lineup_slots", dropped_slots(slots, rosters))
+    return rosters
+
+
 def screened_pages(output: JobOutput, input_dir: str) -> DataFrame:
     return screened(read_pages(output.spark, input_dir), "page_id", output, "pages")
 

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from chordloom.functions.arrays import length_of
 from chordloom.functions.releases import credit_count, track_count
 from chordloom.operators import catalog, quarantine, roster
-from chordloom.plans.inputs import read_pages, read_searches, screened_pages, screened_searches
+from chordloom.plans.inputs import (
+    read_pages,
+    read_searches,
+    resolved_slots,
+    screened_pages,
+    screened_searches,
+    stored_rosters,
+)
 from chordloom.sources import responses
 from chordloom.sources.output import JobOutput
 from chordloom.sources.tables import read_releases
@@ -41,11 +48,7 @@ def scan_release_pages(spark: SparkSession, input_dir: str, output_dir: str | No
 def resolve_rosters(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each lineup's searched names as a numbered roster of profiles; dropped slots are set aside."""
     output = JobOutput(spark, output_dir)
-    slots = roster.best_hit(screened_searches(output, input_dir))
-    columns = ["lineup_id", "idx", "list_pos", "artist_id", *roster.PROFILE]
-    rosters = output.table("rosters", roster.lineup_rosters(slots).select(*columns))
-    output.set_aside("lineup_slots", roster.dropped_slots(slots, rosters))
-    return rosters
+    return stored_rosters(output, resolved_slots(output, input_dir))
 
 
 def response_quarantine(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

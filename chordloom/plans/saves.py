@@ -8,7 +8,7 @@ from chordloom.operators import layout, saves, views
 from chordloom.plans.inputs import CHART, read_saves, screened_saves
 from chordloom.sources import documents
 from chordloom.sources.matrices import USABLE_STATUSES
-from chordloom.sources.output import JobOutput
+from chordloom.sources.output import JobOutput, write_json_lines
 from chordloom.sources.scratch import materialize
 from chordloom.sources.tables import read_table
 
@@ -17,8 +17,8 @@ def scan_network(spark: SparkSession, input_dir: str, output_dir: str | None = N
     """Convert every readable saved document to one JSON line per node, unchanged."""
     output = JobOutput(spark, output_dir)
     nodes = documents.scan_network(screened_saves(output, input_dir).dropDuplicates(["save_id"]))
-    fields = ["artist_id" if name == "id" else name for name in documents.NODE_FIELDS]
-    return documents.write_network(nodes.select("save_id", "idx", *CHART, *fields), output.path("saved_nodes"))
+    lines = nodes.withColumnRenamed("artist_id", "id").select("save_id", "idx", *CHART, *documents.NODE_FIELDS)
+    return write_json_lines(lines, output.path("saved_nodes")).withColumnRenamed("id", "artist_id")
 
 
 def saved_network_chords(

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chordloom.functions import geometry
+from chordloom.functions.totals import narrow
 from chordloom.operators import catalog, credits, layout, network, profiles, roster, saves, ties, views
 from chordloom.plans.inputs import CHART, chart_checks, read_pages, read_saves, read_searches, usable_charts
-from chordloom.sources import documents
+from chordloom.sources import documents, network_writer
 from chordloom.sources.matrices import USABLE_STATUSES
 from chordloom.sources.output import JobOutput
 from chordloom.sources.scratch import materialize
@@ -40,12 +41,11 @@ def _lineup_matrices(spark: SparkSession, input_dir: str) -> tuple[DataFrame, Da
 
 def _lineup_nodes(spark: SparkSession, input_dir: str) -> DataFrame:
     vectors = network.weight_vector(*_lineup_matrices(spark, input_dir), _LINEUP)
-    lists = catalog.record_list(_fetched_catalog(spark, input_dir))
-    return network.enrich_nodes(vectors.select(*_LINEUP, "idx", "artist_id", *roster.PROFILE, "colaborations"), lists)
+    return vectors.select(*_LINEUP, "idx", "artist_id", *roster.PROFILE, "colaborations")
 
 
 def _stored_credits(spark: SparkSession, input_dir: str) -> DataFrame:
-    return credits.flatten_credits(catalog.distinct_releases(read_releases(spark, input_dir)))
+    return credits.distinct_credits(read_releases(spark, input_dir), "title")
 
 
 def _node_arcs(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -158,13 +158,14 @@ def enrich_nodes(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def nest_document(spark: SparkSession, input_dir: str) -> DataFrame:
     """The JSON text of each lineup's network document, as a page would be served it."""
-    body = F.to_json(F.struct("artists"), {"ignoreNullFields": "false"}).alias("body")
-    return documents.nest_document(_lineup_nodes(spark, input_dir), _LINEUP).select(*_LINEUP, "first_idx", body)
+    titles = materialize(_fetched_catalog(spark, input_dir))
+    return network_writer.nest_document(_lineup_nodes(spark, input_dir), titles, _LINEUP)
 
 
 def write_network(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the lineups' networks as one JSON line per node, with dense weights."""
-    return documents.write_network(_lineup_nodes(spark, input_dir), JobOutput(spark, output_dir).path("lineup_nodes"))
+    titles, path = materialize(_fetched_catalog(spark, input_dir)), JobOutput(spark, output_dir).path("lineup_nodes")
+    return network_writer.write_network(_lineup_nodes(spark, input_dir), titles, path, _LINEUP)
 
 
 def node_strength(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -175,7 +176,7 @@ def node_strength(spark: SparkSession, input_dir: str) -> DataFrame:
 def total_scale(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each usable chart's size, total weight and radians per unit."""
     usable = chart_checks(spark, input_dir).where(F.col("status").isin(USABLE_STATUSES))
-    return layout.total_scale(usable).select(*CHART, "n", "total", "radians_per_unit")
+    return layout.total_scale(usable).select(*CHART, "n", narrow("total"), "radians_per_unit")
 
 
 def node_intervals(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -226,7 +227,7 @@ def orient_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def rank_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
     """The order in which each chart's chords are drawn, and the mean weight that decides it."""
-    mean = ((F.col("source.value") + F.col("target.value")) / 2).alias("mean_value")
+    mean = ((F.col("source.value").cast("double") + F.col("target.value")) / 2).alias("mean_value")
     return layout.rank_pairs(_chords(spark, input_dir), CHART).select(*CHART, "chord_rank", "i", "j", mean)
 
 

@@ -1,5 +1,6 @@
 """The tables between the steps, stated in DuckDB SQL."""
 
+from chordloom.plans.builds_sql import LINEUP_TEXTS
 from chordloom.plans.directory_sql import DISPLAY_WORDS
 from chordloom.plans.inputs_sql import CHART_LAYOUT, CREDITS, EDGES, LATEST_SAVE_LAYOUT, LINEUPS, PAGES, SEARCHES
 
@@ -66,13 +67,7 @@ WITH {SEARCHES}, {PAGES}
 SELECT idx, artist_id, name, coalesce(titles, []) AS record_list, coalesce(len(titles), 0) AS number_releases
 FROM members LEFT JOIN fetched_titles USING (artist_id)"""
 
-NEST_DOCUMENT = f"""
-WITH {LINEUPS}
-SELECT lineup_id, idx // 2048 * 2048 AS first_idx,
-       json_object('artists', list(struct_pack(id := artist_id, name, country, gender, type, city,
-                                               colaborations, record_list, number_releases)
-                                   ORDER BY idx))::VARCHAR AS body
-FROM lineup_nodes GROUP BY ALL"""
+NEST_DOCUMENT = f"WITH {LINEUP_TEXTS} SELECT lineup_id, body FROM lineup_texts"
 
 WRITE_NETWORK = f"WITH {LINEUPS} SELECT * FROM lineup_nodes"
 

@@ -1,16 +1,14 @@
-"""The two file forms of a network: one JSON document per network, or one JSON line per node."""
+"""Network documents: their fields, and decoding and checking those that come as table rows."""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chordloom.functions.arrays import collect_in_order, length_of
+from chordloom.functions.arrays import length_of
 from chordloom.functions.geometry import padding_fits
 from chordloom.sources.matrices import scan_matrix
-from chordloom.sources.output import write_json_lines
-from chordloom.sources.responses import decode_body, readable
-from chordloom.sources.tables import read_landed_files
+from chordloom.sources.responses import decode_body
 
 # The fields of a node in a network document, in file order and as chart pages spell them.
 NODE_FIELDS = {
@@ -24,34 +22,25 @@ NODE_FIELDS = {
     "record_list": "array<string>",
     "number_releases": "bigint",
 }
-
-NODES_PER_DOCUMENT = 2048
-
-_NODE = ", ".join(f"{name}: {kind}" for name, kind in NODE_FIELDS.items())
+NODE_STRUCT = "struct<" + ", ".join(f"{name}: {kind}" for name, kind in NODE_FIELDS.items()) + ">"
 
 
 def decode_networks(saves: DataFrame) -> DataFrame:
     """Add the ``artists`` array and a ``fault`` to rows whose ``body`` is a network document."""
-    decoded = decode_body(saves, f"artists: array<struct<{_NODE}>>", "artists")
+    decoded = decode_body(saves, f"artists: array<{NODE_STRUCT}>", "artists")
     return decoded.withColumn("artists", F.col("document.artists")).drop("document")
 
 
 def scan_network(documents: DataFrame) -> DataFrame:
     """One row per node of decoded documents, with its place as ``idx``. Nothing is repaired."""
-    first_idx = F.col("first_idx") if "first_idx" in documents.columns else F.lit(0)
     nodes = documents.select("*", F.posexplode("artists").alias("place", "node"))
     return (
-        nodes.select("*", (first_idx + F.col("place")).cast("bigint").alias("idx"), "node.*")
-        .drop("artists", "first_idx", "place", "node")
+        nodes.select("*", F.col("place").cast("bigint").alias("idx"), "node.*")
+        .drop("artists", "place", "node")
         .withColumnRenamed("id", "artist_id")
     )
 
 
-def read_network_files(spark: SparkSession, path: str) -> DataFrame:
-    """The nodes of files that each hold one network document, told apart by ``save_id``."""
-    return scan_network(readable(decode_networks(read_landed_files(spark, path, "saved_networks"))))
-
-
 def document_cells(documents: DataFrame, by: Sequence[str]) -> DataFrame:
     """The positive cells of the documents' weight matrices."""
     rows = documents.select(*by, F.posexplode("artists.colaborations").alias("row_idx", "weights"))
@@ -77,29 +66,3 @@ def check_saves(saves: DataFrame, padding: float) -> DataFrame:
         .otherwise("all_zero")
     )
     return saves.withColumns({"n": n, "padding": F.lit(padding), "status": F.coalesce("fault", status)})
-
-
-def nest_document(
-    network: DataFrame, by: Sequence[str] = (), nodes_per_document: int = NODES_PER_DOCUMENT
-) -> DataFrame:
-    """Wrap each network's nodes in an ``artists`` array in ``idx`` order.
-
-    A document is one row and grows with the square of its nodes. A network with more than
-    ``nodes_per_document`` therefore continues in further rows; ``first_idx`` tells where each starts.
-    """
-    first_idx = F.col("idx") - F.col("idx") % nodes_per_document
-    nodes = network.withColumnRenamed("artist_id", "id")
-    return nodes.groupBy(*by, first_idx.alias("first_idx")).agg(
-        collect_in_order(F.struct(*NODE_FIELDS), "idx").alias("artists")
-    )
-
-
-def write_network(network: DataFrame, path: str) -> DataFrame:
-    """Write one JSON line per node in place of earlier output, and return the nodes as read back."""
-    lines = write_json_lines(network.withColumnRenamed("artist_id", "id"), path)
-    return lines.withColumnRenamed("id", "artist_id")
-
-
-def write_documents(network: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
-    """Write one JSON document per network, each on one line, and return the nodes as read back."""
-    return scan_network(write_json_lines(nest_document(network, by), path))

@@ -4,12 +4,11 @@ import json
 from urllib.parse import quote
 
 import pytest
-from pyspark.sql import functions as F
 
 from chordloom.operators import credits, ties
 from chordloom.operators.catalog import attach_catalog, cap_catalog
 from chordloom.plans.builds import lineup_chords, network_documents, network_table
-from chordloom.sources.documents import NODE_FIELDS, nest_document, read_network_files, scan_network
+from chordloom.sources.documents import NODE_FIELDS
 from chordloom.sources.tables import read_directory, read_releases
 from tests.compare import keyed, rows_of
 from tests.tables import artist, hit, page, release, search, track, write_tables
@@ -87,10 +86,7 @@ def test_the_document_keeps_field_order_and_nulls_and_replaces_earlier_output(sp
     dropped = keyed(spark.read.parquet(str(rejects / "lineup_slots")), "list_pos", "reason")
     assert dropped == {2: "no_hits", 5: "repeated_artist", 6: "no_readable_search"}
     assert rows_of(spark.read.parquet(str(rejects / "unreadable_searches"))) == [(6, "not_json", SEARCHES[6]["body"])]
-
-    in_parts = nest_document(nodes, ["lineup_id"], nodes_per_document=3)
-    assert sorted(rows_of(in_parts.select("first_idx", F.size("artists")))) == [(0, 3), (3, 1)]
-    assert sorted(rows_of(scan_network(in_parts))) == [(7, idx, *node) for idx, node in enumerate(NODES)]
+    assert sorted(rows_of(nodes)) == [(7, idx, *node) for idx, node in enumerate(NODES)]
 
 
 def test_node_lines_are_sparse_and_keep_their_titles(spark, folder, tmp_path):
@@ -125,8 +121,12 @@ def test_the_build_runs_on_landed_files_and_takes_a_page_limit(spark, tmp_path):
     assert keyed(dropped, "list_pos", "query_text") == {2: "nobody", 5: "LOS FAROS", 6: "cut off"}
 
 
-def test_a_document_file_on_many_lines_is_read_back(spark, tmp_path):
-    document = {"artists": [dict(zip(NODE_FIELDS, node)) for node in NODES]}
-    (tmp_path / "lineup.json").write_text(json.dumps(document, indent="\t", ensure_ascii=False), encoding="utf-8")
-    nodes = read_network_files(spark, str(tmp_path)).drop("save_id", "chart_id", "saved_at")
-    assert sorted(rows_of(nodes)) == [(idx, *node) for idx, node in enumerate(NODES)]
+def test_a_lineup_of_thousands_is_one_square_document(spark, tmp_path):
+    size = 2050
+    searches = [search(n, 1, n, "name", hit(f"id{n}")) for n in range(size)]
+    pages = [page(1, "id0", release("id0", 0, "Duo", track(f"id{size - 1}")))]
+    network_documents(spark, write_tables(tmp_path / "in", search_responses=searches, release_pages=pages), tmp_path)
+    (document,) = json_lines(tmp_path / "network_documents")
+    matrix = [node["colaborations"] for node in document["artists"]]
+    assert list(map(len, matrix)) == [size] * size
+    assert matrix[0][-1] == matrix[-1][0] == 1 and sum(map(sum, matrix)) == 2

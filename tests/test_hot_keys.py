@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 
 from chordloom.cli import all_jobs
 from chordloom.graph.core import Adjacency
-from chordloom.operators import joins, ordering, ties
+from chordloom.operators import credits, joins, network, ordering, ties
 from tests.compare import assert_matches_sql, final_plan, keyed, rows_of, settings, sql_of
 
 ROWS = 6000
+SPLIT_JOBS = ["network_chords", "network_documents", "network_table", "publish_network_files", "profile_history"]
+SPLIT_JOBS += ["union_fetches", "shared_track_edges", "supplier_collaboration_edges"]
 
 
 @pytest.fixture(autouse=True)
 def as_on_large_data(spark, monkeypatch):
     monkeypatch.setattr(ordering, "BLOCK_ROWS", 3)
     monkeypatch.setattr(joins, "TILE_ROWS", 2)
+    monkeypatch.setattr(credits, "SMALL_ITEM", 5)
     monkeypatch.setattr(ties, "SMALL_CAST", 2)
     changes = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -93,9 +96,16 @@ def test_a_hub_sends_from_several_tasks(skewed):
         assert largest_share(adjacency.send(values)) < 0.25
 
 
-@pytest.mark.parametrize(
-    "name", ["network_chords", "network_documents", "profile_history", "union_fetches", "shared_track_edges"]
-)
+def test_a_dense_matrix_is_spread_by_the_size_of_its_output(spark, monkeypatch):
+    monkeypatch.setattr(network, "CELLS_PER_TASK", 2000)
+    cells = spark.createDataFrame([(0, 199, 7)], "i bigint, j bigint, value bigint")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        pairs = network.complete_pairs(spark.range(200).toDF("idx"), cells)
+        assert tuple(pairs.agg(F.count("*"), F.sum("value")).first()) == (200 * 200, 7)
+        assert largest_share(pairs) < 0.12
+
+
+@pytest.mark.parametrize("name", SPLIT_JOBS)
 def test_jobs_give_the_same_rows_when_groups_are_split(spark, odd_dir, name):
     job = all_jobs()[name]
     assert_matches_sql(job(spark, odd_dir), sql_of(job), odd_dir)
