@@ -1,6 +1,6 @@
 """NumPy views of Arrow strings and lists, so that tasks work on whole blocks of text and not word by word."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -58,6 +58,14 @@ def factorize(values: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return encoded.indices.to_numpy(), encoded.dictionary
 
 
+def map_by_case(values: pa.Array, is_special: pa.BooleanArray, usual: Callable, special: Callable) -> pa.Array:
+    """Apply one of two element-wise array functions to each value."""
+    if not is_special.true_count:
+        return usual(values)
+    both = pa.concat_arrays([usual(values.filter(pc.invert(is_special))), special(values.filter(is_special))])
+    return both.take(pc.sort_indices(pc.sort_indices(is_special)))
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """The positions at which a value differs from the one before."""
     differs = np.ones(len(values), bool)

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chordloom.llm.arrays import Spans, count_pairs, factorize, index_in, wrapped
+from chordloom.llm.arrays import Spans, count_pairs, cut_before, factorize, index_in, wrapped
 from chordloom.llm.blocks import LARGE_BLOCK_BYTES, Columns, WordMemo, map_batches, map_texts, summarize_texts
 from chordloom.llm.corpus import only_ids
 from chordloom.llm.lattice import LATTICE_BYTES, Lattice, Lexicon
@@ -30,6 +30,7 @@ ITERATIONS = 3
 
 # Pseudo-counts per language: spread like the pieces of all languages together, and evenly.
 _POOLED_PRIOR, _UNIFORM_PRIOR = 100.0, 10.0
+_LONGEST_WORD = 256
 
 
 class LanguageModel(NamedTuple):
@@ -48,7 +49,15 @@ def _vocabulary(path: str) -> tuple[Lexicon, int]:
 
 
 def _words(lexicon: Lexicon, texts: pa.LargeStringArray) -> Spans:
-    return lexicon.words(*wrapped(pc.utf8_lower(texts), before=b" "))
+    """The stretches that pieces stay within. The model also ends a piece after every ``_LONGEST_WORD`` bytes of one."""
+    data, bounds = wrapped(pc.utf8_lower(texts), before=b" ")
+    words = lexicon.words(data, bounds)
+    if not len(long := np.flatnonzero(words.ends - words.starts > _LONGEST_WORD)):
+        return words
+    cuts = np.concatenate([np.arange(words.starts[word], words.ends[word], _LONGEST_WORD) for word in long])
+    while (within_character := data[cuts] & 0xC0 == 0x80).any():
+        cuts -= within_character
+    return cut_before(data, bounds, np.concatenate([words.starts, cuts]))
 
 
 def _log_add(first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from chordloom.llm.arrays import Spans, bounds_of, cut_before, slices_within, wrapped
 
 LATTICE_BYTES = 1 << 17
+WINDOW_BYTES = 1 << 13
 # No UTF-8 text holds this byte, so no piece reaches from one word into the next.
 _WORD_END = 0xFF
 
@@ -70,6 +71,7 @@ class Lexicon:
         self._is_character = np.zeros(size, bool)
         self._is_character[[states[spelling.encode()] for spelling in pieces if len(spelling) == 1]] = True
         self._byte_ids = np.array(byte_ids, np.int32)
+        self._overlap = max(4, *map(len, spelled))
 
     def words(self, data: np.ndarray, bounds: np.ndarray) -> Spans:
         """Cut texts between characters that no piece has side by side. Every segmentation is cut there too."""
@@ -81,6 +83,15 @@ class Lexicon:
         for rows in slices_within(pc.binary_length(words).to_numpy() + 1, limit):
             yield rows, self._compose(words[rows])
 
+    def arcs(self, word: bytes) -> Iterator[tuple[int, int, int]]:
+        """Source, target and piece of the arcs of one word, in order. Only a window of its lattice exists at a time."""
+        for start in range(0, len(word), WINDOW_BYTES):
+            begin, stop = max(start - self._overlap, 0), start + WINDOW_BYTES
+            lattice = self._compose(pa.array([word[begin : stop + self._overlap]]))
+            source, target = lattice.source + begin, lattice.target + begin
+            own = (source >= start) & (source < stop)
+            yield from zip(source[own].tolist(), target[own].tolist(), lattice.piece[own].tolist())
+
     def _compose(self, words: pa.Array) -> Lattice:
         data, bounds = wrapped(words, after=bytes([_WORD_END]))
         unspelled = data != _WORD_END

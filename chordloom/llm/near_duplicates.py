@@ -115,6 +115,7 @@ def near_duplicate_groups(
     are linked with nothing, and neither are rows without an id. Rows with the same id are each
     returned, in one component. Long texts are read whole.
     """
+    docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     sketches = materialize(_sketch(docs, shingle_words, Banding(bands, rows)))
     usable = sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     firsts = usable.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))

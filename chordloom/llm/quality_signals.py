@@ -16,6 +16,7 @@ from chordloom.llm.arrays import (
     in_class,
     lines_of,
     owners_of,
+    sorted_set,
     words_of,
     wrapped,
 )
@@ -55,7 +56,7 @@ def _in_repeated_window(codes: np.ndarray, owners: np.ndarray) -> np.ndarray:
         repeats = np.flatnonzero(np.bincount(names).take(names) > 1)
         starts, names = starts.take(repeats), names.take(repeats)
         if size == WINDOW_WORDS:
-            return np.unique(starts[:, None] + np.arange(size))
+            return sorted_set((starts[:, None] + np.arange(size)).ravel())
         name_at = np.full(len(codes) + size, -1)
         name_at[starts] = names
         starts = starts[name_at.take(starts + size) >= 0]

@@ -24,6 +24,7 @@ from chordloom.llm.arrays import (
     cut_before,
     in_class,
     lists_of,
+    map_by_case,
     raw_bytes,
     slices_within,
     wrapped,
@@ -134,12 +135,13 @@ class ByteLevelTokenizer(JsonTokenizer):
     def encode(self, pre_tokens: pa.Array) -> pa.ListArray:
         too_long = pc.greater(pc.binary_length(pre_tokens), self._LONGEST_FAST)
         unusual = pc.or_(too_long, pc.match_substring_regex(pre_tokens, self._RARE_SCRIPT))
-        joined, _ = wrapped(pre_tokens.filter(pc.invert(unusual)), after=self._SEPARATOR.encode())
+        return map_by_case(pre_tokens, unusual, self._encode_fast, super().encode)
+
+    def _encode_fast(self, pre_tokens: pa.Array) -> pa.ListArray:
+        joined, _ = wrapped(pre_tokens, after=self._SEPARATOR.encode())
         ids = self._fast.encode_to_numpy(joined.tobytes().decode(), allowed_special="all").astype(np.int32)
         is_end = ids == self._separator_id
-        usual = lists_of(ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1)
-        both = pa.concat_arrays([usual, super().encode(pre_tokens.filter(unusual))])
-        return both.take(pc.sort_indices(pc.sort_indices(unusual)))
+        return lists_of(ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1)
 
 
 class TextEncoder:

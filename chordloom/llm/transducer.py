@@ -6,19 +6,23 @@ score. The scores of a BPE model are merge ranks, which do not add up along a pa
 weighs one, and composing with ``MergeFilter`` makes all paths but the merged one infinitely long.
 """
 
+import math
+from array import array
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from chordloom.llm.arrays import Spans, bounds_of, lists_of, raw_bytes, strings_at, wrapped
+from chordloom.llm.arrays import Spans, bounds_of, lists_of, map_by_case, raw_bytes, strings_at, wrapped
 from chordloom.llm.lattice import Lattice, Lexicon
 from chordloom.llm.merge_filter import MergeFilter
 from chordloom.llm.piece_model import SPACE_MARK, PieceModel, read_piece_model
 
 # What a unigram model charges for an unknown character, beyond the cost of its rarest piece.
 _UNKNOWN_PENALTY = 10.0
+# Layers this deep hold too few arcs for array code to pay, so longer pre-tokens are searched arc by arc.
+_DEEPEST_LAYER = 2048
 
 
 class PieceTransducer:
@@ -52,6 +56,30 @@ class PieceTransducer:
 
     def encode(self, pre_tokens: pa.Array) -> pa.ListArray:
         """The ids of each pre-token."""
+        is_long = pc.greater(pc.binary_length(pre_tokens), _DEEPEST_LAYER)
+        return map_by_case(pre_tokens, is_long, self._encode_together, self._encode_singly)
+
+    def _encode_singly(self, pre_tokens: pa.Array) -> pa.ListArray:
+        @lru_cache(maxsize=1 << 16)
+        def allows(before: int, after: int) -> bool:
+            return not self._filter or bool(self._filter.allows(np.array([before]), np.array([after]))[0])
+
+        weights, sizes, paths = self._weights.tolist(), self._sizes.tolist(), []
+        for word in pre_tokens.cast(pa.large_binary()).to_pylist():
+            distance = array("d", [0]) + array("d", [math.inf]) * len(word)
+            last_piece = array("i", [self._unknown_id]) * len(distance)
+            for source, target, piece in self._lexicon.arcs(word):
+                reached = distance[source] + weights[piece]
+                if reached < distance[target] and allows(last_piece[source], piece):
+                    distance[target], last_piece[target] = reached, piece
+            path, node = [], len(word)
+            while node:
+                path.append(last_piece[node])
+                node -= sizes[path[-1]]
+            paths.append(path[::-1])
+        return pa.array(paths, pa.list_(pa.int32()))
+
+    def _encode_together(self, pre_tokens: pa.Array) -> pa.ListArray:
         paths = [self._shortest_paths(lattice) for _, lattice in self._lexicon.lattices(pre_tokens)]
         return pa.concat_arrays(paths) if paths else pa.array([], pa.list_(pa.int32()))
 

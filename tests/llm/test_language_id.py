@@ -38,13 +38,20 @@ def test_whole_texts_decide_and_texts_without_letters_are_undetermined(spark):
     english, german = "the weather is rather warm this evening ", "das wetter ist heute abend ziemlich warm "
     examples = corpus(spark, [english, german, german, None, "ignored"], lang=["en", "de", "zz", "xx", None])
     model = train_languages(examples, PIECE_MODEL)
-    assert np.exp(model.log_probabilities.astype(float)).sum(axis=0) == pytest.approx([1] * 4, abs=1e-4)
+    assert model.languages == ["de", "en", "zz"]
+    assert np.exp(model.log_probabilities.astype(float)).sum(axis=0) == pytest.approx([1] * 3, abs=1e-4)
     texts = ["THE EVENING", german * 3000 + english * 9000, "heute abend", None, "", "12 + 3 \U0001f600"]
     found = keyed(identify_languages(corpus(spark, texts), model), "doc_id", "lang_pred", "score")
     assert [found[n][0] for n in range(6)] == ["en", "en", "de", "und", "und", "und"]
     assert [found[n][1] for n in range(6)] == pytest.approx([1, 1, 0.5, 0, 0, 0], abs=0.25)
 
 
+def test_a_very_long_run_without_a_word_break(spark):
+    model = train_languages(corpus(spark, ["banana", "нана"], lang=["en", "ru"]), PIECE_MODEL)
+    found = identify_languages(corpus(spark, ["na" * 500_000, "на" * 500_000]), model)
+    assert keyed(found, "doc_id", "lang_pred") == {0: "en", 1: "ru"}
+
+
 def test_without_labelled_rows_every_text_is_undetermined(spark):
     docs = corpus(spark, ["some words"], lang=[None])
     assert rows_of(identify_languages(docs, train_languages(docs, PIECE_MODEL))) == [(0, "und", 0.0)]

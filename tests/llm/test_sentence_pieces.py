@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from chordloom.llm import blocks
+from chordloom.llm import blocks, lattice
 from chordloom.llm.jobs import PIECE_MODEL, sentence_pieces
 from chordloom.llm.sentence_pieces import decode_pieces, encode_pieces
 from chordloom.llm.tokenizing import TextEncoder, load_tokenizer, tokenizer_path
@@ -61,6 +61,12 @@ def test_any_text_and_tied_merges(library, texts):
     assert encode(PIECE_MODEL, texts) == library.encode(texts)
 
 
+def test_runs_without_a_cut_are_encoded_window_by_window(library, monkeypatch):
+    monkeypatch.setattr(lattice, "WINDOW_BYTES", 1001)
+    texts = ["a" * 9000 + " the end", "short", " " * 5000, "на" * 3000, "".join(Random(0).choices("acgt", k=9000))]
+    assert encode(PIECE_MODEL, texts) == library.encode(texts)
+
+
 def test_a_full_memo_changes_nothing(library, monkeypatch):
     monkeypatch.setattr(blocks, "MEMO_BYTES", 400)
     encoder = TextEncoder(load_tokenizer(PIECE_MODEL))
