@@ -32,7 +32,6 @@ from chordloom.sources.scratch import scratch_scope
 
 _MODULES = [builds, responses, directory, catalogs, upserts, ties, charts, saves, diagrams]
 _MODULES += [structure, reach, predictions, streams, stages]
-_FOLDER_ARGUMENTS = ("spark", "input_dir", "output_dir")
 
 Jobs = dict[str, Callable[..., DataFrame]]
 
@@ -61,15 +60,16 @@ def _parser(program: str, jobs: Jobs) -> argparse.ArgumentParser:
         command.add_argument("--input", required=True, help="folder that holds the input tables")
         command.add_argument("--output", required=True, help=f"folder to write to; see results/{name} in it")
         command.add_argument("--master", help="Spark master, if spark-submit does not set it")
-        for option in inspect.signature(job).parameters.values():
-            if option.name not in _FOLDER_ARGUMENTS:
+        _session, _input_dir, *options = inspect.signature(job).parameters.values()
+        for option in options:
+            if option.name != "output_dir":
                 flag = "--" + option.name.replace("_", "-")
                 kind, *_ = get_args(option.annotation) or [option.annotation]
                 command.add_argument(flag, type=kind, default=option.default, help="default: %(default)s")
     return parser
 
 
-def run_command(program: str, jobs: Jobs, arguments: Sequence[str] | None) -> None:
+def run_command(program: str, jobs: Jobs, arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and write its result under the output folder."""
     options = vars(_parser(program, jobs).parse_args(arguments))
     name, input_dir, output_dir = options.pop("job"), options.pop("input"), options.pop("output")

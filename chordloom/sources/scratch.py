@@ -5,6 +5,8 @@ executors, but a written table also gives the planner its true size. A checkpoin
 estimate of the plan it replaces, and in a loop of joins that estimate multiplies without bound.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -28,7 +30,9 @@ def _run_folder(spark: SparkSession) -> str:
     if not shared:
         if not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="chordloom-"))
+        own_folder = tempfile.mkdtemp(prefix="chordloom-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
         shared = context.getCheckpointDir()
     return f"{shared.rstrip('/')}/chordloom-{_SCOPE.get()}"
 
