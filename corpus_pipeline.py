@@ -2,10 +2,13 @@
 
 A stage takes the session, the documents that the stage before kept, and the input folder. All but
 the last return the columns that they were given. Odd rows are treated as each operator states.
+
+    python corpus_pipeline.py run --input FOLDER --output FOLDER
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chordloom.cli import run_command
 from chordloom.llm.corpus import in_fold, read_documents, read_labels
 from chordloom.llm.jobs import BYTE_TOKENIZER, TOXICITY_HOLD_OUT
 from chordloom.llm.line_dedup import drop_repeated_lines
@@ -62,3 +65,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         discard(docs)
         docs = result
     return docs
+
+
+if __name__ == "__main__":
+    run_command("corpus_pipeline.py", {"run": run})
