@@ -76,7 +76,7 @@ def edge_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = N
 
 
 def merge_artists(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fold the imported source into the directory by the reviewers' verdicts; write redirects and merged edges."""
+    """Fold the imported source into the directory by the duplicate reviews; write redirects and merged edges."""
 
     def both_sources(name: str) -> list[DataFrame]:
         return [read_table(spark, input_dir, table) for table in (name, f"imported_{name}")]
