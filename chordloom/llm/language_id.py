@@ -28,8 +28,8 @@ MAX_EXAMPLES = 1000
 MAX_LANGUAGES = 500
 ITERATIONS = 3
 
-# Pseudo-counts per language: spread like the pieces of all languages together, and evenly.
-_POOLED_PRIOR, _UNIFORM_PRIOR = 100.0, 10.0
+# Pseudo-counts per language, spread evenly over the vocabulary, and the share of pieces that it borrows from all.
+_UNIFORM_PRIOR, _BORROWED = 10.0, 0.01
 _LONGEST_WORD = 256
 
 
@@ -135,8 +135,9 @@ def train_languages(
     model = LanguageModel(lexicon, learned, np.log([documents[lang] for lang in learned]), uniform)
     for _ in range(iterations if learned else 0):
         counts = _expected_counts(words, model) + _UNIFORM_PRIOR / size
-        counts += _POOLED_PRIOR * counts.sum(axis=1, keepdims=True) / counts.sum()
-        model = model._replace(log_probabilities=np.log(counts / counts.sum(axis=0)).astype(np.float32))
+        own = counts / counts.sum(axis=0)
+        smoothed = (1 - _BORROWED) * own + _BORROWED * own.mean(axis=1, keepdims=True)
+        model = model._replace(log_probabilities=np.log(smoothed).astype(np.float32))
     discard(words)
     return model
 
