@@ -2,11 +2,12 @@
 
 A hash sets four bits of one 64-bit word, one in each quarter. Pairs of filters merge in any order:
 a bit is seen twice if either pair has seen it twice or both have seen it once. The once-seen filter
-grows with the input and exists only as shards inside tasks. The twice-seen filter is folded down to
-the size that its own content needs, and at most to a given bound, before it is sent to the tasks.
+grows with the input and exists only as shards inside tasks. The twice-seen filter is stored as a
+sparse table, which can be joined to or, within a bound, folded into an array for every task.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,12 @@ from pyspark.sql import functions as F
 
 from chordloom.llm.arrays import run_starts
 from chordloom.llm.blocks import Columns, map_batches
-from chordloom.sources.scratch import discard, materialize_counted
+from chordloom.operators.joins import skew_join
+from chordloom.sources.scratch import materialize_counted
 
 _HASHES_PER_WORD = 2
+# Folding this many words into one lets about 3% of the unique hashes through.
+_MAX_FOLD = 8
 _MAX_SHARD_WORDS = 1 << 21
 _QUARTERS = range(0, 64, 16)
 
@@ -41,13 +45,39 @@ def _merge_words(word: np.ndarray, once: np.ndarray, twice: np.ndarray) -> tuple
     return word[starts], np.bitwise_or.reduceat(once, starts), np.bitwise_or.reduceat(twice, starts) | set_again
 
 
-def may_repeat(twice_seen: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """True for every hash that was seen twice, and for a few others."""
+def may_repeat(folded: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """True for every hash that a folded filter has seen twice, and for a few others."""
     bits = _bits(hashes)
-    return twice_seen[hashes & (len(twice_seen) - 1)] & bits == bits
+    return folded[hashes & (len(folded) - 1)] & bits == bits
 
 
-def twice_seen_filter(hashes: DataFrame, count: int, max_bytes: int) -> np.ndarray:
+class TwiceSeen(NamedTuple):
+    """The ``used`` words of a filter of ``size`` words, as a ``table`` of ``word, twice``."""
+
+    table: DataFrame
+    used: int
+    size: int
+
+    def fold(self, max_bytes: int) -> np.ndarray | None:
+        """The filter as an array of at most ``max_bytes``, or None if that would let too much through."""
+        length = min(_power_of_two_from(self.used), _power_of_two_from(max_bytes // 16 + 1))
+        if self.used > _MAX_FOLD * length:
+            return None
+        word, twice = self.table.groupBy(F.col("word") % length).agg(F.bit_or("twice")).toArrow().columns
+        folded = np.zeros(length, np.int64)
+        folded[word.to_numpy()] = twice.to_numpy()
+        return folded
+
+    def suspects(self, rows: DataFrame) -> DataFrame:
+        """The rows whose column ``hash`` may have been seen twice, found by a join."""
+        value, one = F.col("hash"), F.lit(1).cast("bigint")
+        places = [quarter + F.shiftright(value, 48 + quarter // 4).bitwiseAND(15) for quarter in _QUARTERS]
+        bits = sum(F.call_function("shiftleft", one, place.cast("int")) for place in places)
+        probed = skew_join(rows.withColumn("word", value.bitwiseAND(self.size - 1)), self.table, ["word"])
+        return probed.where(F.col("twice").bitwiseAND(bits) == bits).select(*rows.columns)
+
+
+def twice_seen_filter(hashes: DataFrame, count: int) -> TwiceSeen:
     """The twice-seen filter of a table whose array column ``hashes`` holds about ``count`` values in all."""
     words = _power_of_two_from(count // _HASHES_PER_WORD)
     tasks = int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -70,10 +100,4 @@ def twice_seen_filter(hashes: DataFrame, count: int, max_bytes: int) -> np.ndarr
 
     parts = map_batches(hashes.select("hashes"), partial_filters, "word bigint, once bigint, twice bigint")
     shards = parts.withColumn("shard", F.shiftright("word", shard_words.bit_length() - 1)).groupBy("shard")
-    useful_words, useful_count = materialize_counted(shards.applyInArrow(merge_shard, "word bigint, twice bigint"))
-
-    folded = np.zeros(min(words, _power_of_two_from(useful_count), _power_of_two_from(max_bytes // 16 + 1)), np.int64)
-    entries = useful_words.groupBy(F.col("word") % len(folded)).agg(F.bit_or("twice")).toArrow()
-    folded[entries[0].to_numpy()] = entries[1].to_numpy()
-    discard(useful_words)
-    return folded
+    return TwiceSeen(*materialize_counted(shards.applyInArrow(merge_shard, "word bigint, twice bigint")), words)

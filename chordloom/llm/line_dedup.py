@@ -9,8 +9,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chordloom.llm.arrays import bounds_of, factorize, lines_of, lists_by_owner, lists_of, owners_of, run_starts
-from chordloom.llm.blocks import Columns, map_texts
+from chordloom.llm.arrays import (
+    bounds_of,
+    factorize,
+    index_in,
+    lines_of,
+    lists_by_owner,
+    lists_of,
+    owners_of,
+    run_starts,
+)
+from chordloom.llm.blocks import Columns, map_texts, summarize_texts
 from chordloom.llm.bloom import may_repeat, twice_seen_filter
 from chordloom.operators.joins import skew_join
 from chordloom.sources.scratch import discard, materialize, materialize_measured
@@ -18,6 +27,9 @@ from chordloom.sources.scratch import discard, materialize, materialize_measured
 MIN_KEY_CHARS = 10
 MAX_FILTER_BYTES = 64 << 20
 
+# The hash tells apart different texts that were given the same id.
+_TEXT = ["doc_id", "text_hash"]
+
 
 class _Keys(NamedTuple):
     """The distinct keys of each text in a block, with the numbers of the lines that have them."""
@@ -44,36 +56,46 @@ def _keys_of(texts: pa.LargeStringArray, min_chars: int) -> _Keys:
 
 
 def suspected_lines(docs: DataFrame, min_chars: int, max_filter_bytes: int) -> DataFrame:
-    """``doc_id, text_hash, key, lines`` for the keys that the Bloom filters cannot prove to be unique."""
+    """Stored ``doc_id, text_hash, key, lines`` for the keys that the Bloom filters cannot prove to be unique.
+
+    A twice-seen filter that fits in ``max_filter_bytes`` goes to the texts. Otherwise the lines'
+    hashes go to the filter, and its answers are joined to the texts.
+    """
 
     def hash_keys(texts: pa.LargeStringArray) -> Columns:
         found = _keys_of(texts, min_chars)
         return [lists_by_owner(found.hashes, found.owners, len(texts))]
 
-    hashes = map_texts(docs, hash_keys, "hashes array<bigint>", keep=[])
+    docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    hashes = map_texts(docs, hash_keys, "hashes array<bigint>", keep=_TEXT)
     hashes, seen = materialize_measured(hashes, count=F.sum(F.size("hashes")))
-    twice_seen = twice_seen_filter(hashes, seen["count"] or 0, max_filter_bytes)
-    twice_seen = docs.sparkSession.sparkContext.broadcast(twice_seen)
-    discard(hashes)
-
-    def probe(texts: pa.LargeStringArray) -> Columns:
+    twice_seen = twice_seen_filter(hashes, seen["count"] or 0)
+    if (folded := twice_seen.fold(max_filter_bytes)) is not None:
+        shared, by = docs.sparkSession.sparkContext.broadcast(folded), _TEXT
+    else:
+        suspects = twice_seen.suspects(hashes.select(*_TEXT, F.explode("hashes").alias("hash")))
+        docs = docs.join(suspects.groupBy(*_TEXT).agg(F.collect_set("hash").alias("suspects")), _TEXT)
+        shared, by = None, [*_TEXT, "suspects"]
+
+    def probe(texts: pa.Array, ids: pa.Array, text_hashes: pa.Array, joined: pa.ListArray | None = None) -> Columns:
         found = _keys_of(texts, min_chars)
-        hits = np.flatnonzero(may_repeat(twice_seen.value, found.hashes))
-        suspects = pa.StructArray.from_arrays([found.keys, found.lines], ["key", "lines"]).take(hits)
-        return [lists_by_owner(suspects, found.owners[hits], len(texts))]
+        suspected = may_repeat(shared.value, found.hashes) if shared else index_in(found.hashes, joined.flatten()) >= 0
+        owners = found.owners[suspected]
+        return ids.take(owners), text_hashes.take(owners), found.keys.filter(suspected), found.lines.filter(suspected)
 
-    schema = "suspects array<struct<key: string, lines: array<int>>>"
-    probed = map_texts(docs, probe, schema, keep=["doc_id", F.xxhash64("text").alias("text_hash")])
-    return probed.select("doc_id", "text_hash", F.inline("suspects"))
+    schema = "doc_id bigint, text_hash bigint, key string, lines array<int>"
+    lines = materialize(summarize_texts(docs, probe, schema, by))
+    discard(hashes, twice_seen.table)
+    return lines
 
 
 def repeated_lines(docs: DataFrame, min_chars: int, max_filter_bytes: int) -> DataFrame:
     """``doc_id, text_hash, dropped``: the numbers of the lines whose key a lower ``doc_id`` has too."""
-    suspects = materialize(suspected_lines(docs.where(F.col("doc_id").isNotNull()), min_chars, max_filter_bytes))
+    suspects = suspected_lines(docs.where(F.col("doc_id").isNotNull()), min_chars, max_filter_bytes)
     holders = suspects.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     confirmed = holders.where(F.col("first") < F.col("last")).drop("last")
     later = skew_join(suspects, confirmed, ["key"]).where(F.col("doc_id") > F.col("first"))
-    dropped = materialize(later.groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_list("lines")).alias("dropped")))
+    dropped = materialize(later.groupBy(*_TEXT).agg(F.flatten(F.collect_list("lines")).alias("dropped")))
     discard(suspects)
     return dropped
 
@@ -83,14 +105,14 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_KEY_CHARS, max_filter_byte
 
     A line's key is the line without ASCII white space at its ends and with A-Z in lower case. A key
     of at least ``min_chars`` code points keeps its lines only in the lowest ``doc_id`` that has it.
-    Keys are compared in full, so a filter that is too small costs shuffle and never changes a result.
+    Keys are compared in full, so the filters never change a result.
 
     A null or empty text is one empty line and stays as it is; a text that loses every line becomes
     empty. Rows with the same id count as one document and are each returned. Rows without an id
     take no part and stay whole. Texts of any length are read to their end.
     """
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("document"))
-    joined = rows.join(repeated_lines(docs, min_chars, max_filter_bytes), ["doc_id", "text_hash"], "left")
+    joined = rows.join(repeated_lines(docs, min_chars, max_filter_bytes), _TEXT, "left")
     text, lines, dropped = F.col("document.text"), F.col("lines"), F.col("dropped")
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
     shortened = F.array_join(F.transform(staying, lambda number: lines[number]), "\n")

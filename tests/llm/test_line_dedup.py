@@ -44,10 +44,12 @@ def test_rows_with_one_id_are_one_document_and_rows_without_take_no_part(spark):
 
 
 def test_the_filter_suspects_every_repeat_and_few_other_hashes(spark):
-    values = spark.range(0, 42_000, 1, 6).select(F.array(F.xxhash64(F.col("id") % 40_000)).alias("hashes"))
-    suspected = may_repeat(twice_seen_filter(values, 42_000, 1 << 20), np.array(rows_of(values)).ravel())
-    assert suspected[:2000].all() and suspected[2000:40_000].mean() < 0.02
-    assert twice_seen_filter(values, 42_000, 1000).nbytes <= 1000
+    values = spark.range(0, 42_000, 1, 6).select(F.xxhash64(F.col("id") % 40_000).alias("hash"))
+    twice_seen = twice_seen_filter(values.select(F.array("hash").alias("hashes")), 42_000)
+    hashes, joined = (np.array(rows_of(rows)).ravel() for rows in (values, twice_seen.suspects(values)))
+    for suspected in (may_repeat(twice_seen.fold(1 << 20), hashes), np.isin(hashes, joined)):
+        assert suspected[:2000].all() and suspected[2000:40_000].mean() < 0.02
+    assert twice_seen.fold(5000).nbytes <= 5000 and twice_seen.fold(1000) is None
 
 
 def test_sample_documents(spark, sample_dir):
