@@ -6,17 +6,11 @@ from pyspark.sql import functions as F
 from chordloom.functions.arrays import length_of
 from chordloom.functions.releases import credit_count, track_count
 from chordloom.operators import catalog, quarantine, roster
-from chordloom.plans.inputs import (
-    read_pages,
-    read_searches,
-    resolved_slots,
-    screened_pages,
-    screened_searches,
-    stored_rosters,
-)
+from chordloom.plans.inputs import read_pages, read_searches, resolved_slots, screened_searches, stored_rosters
+from chordloom.session import side_by_side
 from chordloom.sources import responses
 from chordloom.sources.output import JobOutput
-from chordloom.sources.tables import read_releases
+from chordloom.sources.tables import read_releases, read_table
 
 
 def scan_search_hits(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -30,9 +24,16 @@ def scan_search_hits(spark: SparkSession, input_dir: str, output_dir: str | None
 def scan_release_pages(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every release of every readable page with its nested media; return their sizes."""
     output = JobOutput(spark, output_dir)
-    pages = responses.readable(screened_pages(output, input_dir)).dropDuplicates(["page_id"])
+    pages = responses.readable(responses.decode_pages(read_table(spark, input_dir, "release_pages").distinct()))
+    # Skimming the bodies a second time for faults costs less than storing their media twice.
+    faulty = responses.unreadable(read_pages(spark, input_dir, with_media=False), "page_id")
+    releases, _ = side_by_side(
+        spark,
+        lambda: output.table("page_releases", responses.scan_release_pages(pages)),
+        lambda: output.set_aside("unreadable_pages", faulty),
+    )
     media = F.col("media")
-    return output.table("page_releases", responses.scan_release_pages(pages)).select(
+    return releases.select(
         "page_id",
         "release_pos",
         "owner_id",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chordloom.functions.geometry import NODE_PADDING
 from chordloom.operators import layout, saves, views
-from chordloom.plans.inputs import CHART, read_saves, screened_saves
+from chordloom.plans.inputs import CHART, read_saves, screened, screened_saves
 from chordloom.sources import documents
 from chordloom.sources.matrices import USABLE_STATUSES
 from chordloom.sources.output import JobOutput, write_json_lines
@@ -26,7 +26,9 @@ def saved_network_chords(
 ) -> DataFrame:
     """Each chart laid out from its newest readable document, with the names and weight of each chord."""
     output = JobOutput(spark, output_dir)
-    checked = materialize(documents.check_saves(saves.latest_saves(screened_saves(output, input_dir)), padding))
+    shown = F.arrays_zip(*[F.col(f"artists.{field}").alias(field) for field in ("name", "colaborations")])
+    stored = screened(read_saves(spark, input_dir).withColumn("artists", shown), "save_id", output, "saves")
+    checked = materialize(documents.check_saves(saves.latest_saves(stored), padding))
     usable = F.col("status").isin(USABLE_STATUSES)
     output.set_aside("saved_charts", checked.where(~usable).select(*CHART, "save_id", F.col("status").alias("reason")))
     drawn = checked.where(usable)
