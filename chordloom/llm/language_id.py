@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chordloom.functions.draws import uniform
 from chordloom.llm.arrays import Spans, count_pairs, cut_before, factorize, index_in, wrapped
 from chordloom.llm.blocks import LARGE_BLOCK_BYTES, Columns, WordMemo, map_batches, map_texts, summarize_texts
 from chordloom.llm.corpus import only_ids
@@ -104,6 +105,14 @@ def _expected_counts(words: DataFrame, model: LanguageModel) -> np.ndarray:
     return counts
 
 
+def _draw_examples(labelled: DataFrame, documents: dict[str, int], count: int) -> DataFrame:
+    """The ``count`` lowest draws of each language. Rows are thinned first, so a common language fills no task."""
+    sizes = F.create_map(*[F.lit(entry) for pair in documents.items() for entry in pair]).cast("map<string, bigint>")
+    drawn = labelled.select("doc_id", "lang", uniform("doc_id").alias("draw"))
+    likely = drawn.where(F.col("draw") * sizes[F.col("lang")] <= 1.2 * count + 50)
+    return top_per_group(likely, "rank", ["lang"], ["draw", "doc_id"], count)
+
+
 def train_languages(
     docs: DataFrame, vocabulary_file: str, max_examples: int = MAX_EXAMPLES, iterations: int = ITERATIONS
 ) -> LanguageModel:
@@ -126,7 +135,7 @@ def train_languages(
         lang, word, occurrences = count_pairs(np.repeat(lang_codes, words.counts()), word_codes)
         return distinct_langs.take(lang), distinct_words.take(word), occurrences
 
-    sample = top_per_group(labelled.drop("text"), "rank", ["lang"], [F.xxhash64("doc_id"), "doc_id"], max_examples)
+    sample = _draw_examples(labelled, documents, max_examples)
     schema = "lang string, word string, occurrences bigint"
     tallies = summarize_texts(only_ids(labelled, sample), tally, schema, ["lang"], LARGE_BLOCK_BYTES)
     words = materialize(tallies.groupBy("lang", "word").agg(F.sum("occurrences").alias("occurrences")))
