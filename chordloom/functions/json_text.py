@@ -1,38 +1,21 @@
-"""JSON text in one fixed spelling, that of Python's ``json.dumps``, so that equal values give equal bytes.
-
-It is ASCII with lower-case escapes, and has a space after each comma and colon.
-"""
+"""JSON text in one fixed spelling, that of Python's ``json.dumps``, so that equal values give equal bytes."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType
-
-_NEEDS_ESCAPE = r"[^ !#-\[\]-~]"
-# Escaped text is ASCII, so this character can stand in for an escaped backslash.
-_BACKSLASH = "¦"
-
-
-def _escaped(text: Column) -> Column:
-    wrapped = F.to_json(F.array(text), {"writeNonAsciiCharacterAsCodePoint": "true"})
-    masked = F.replace(F.replace(wrapped, F.lit("\\\\"), F.lit(_BACKSLASH)), F.lit("\x7f"), F.lit("\\u007f"))
-    parts = F.split(masked, r"(?<=\\u)|(?<=\\u....)")
-    lowered = F.transform(parts, lambda part, place: F.when(place % 2 == 1, F.lower(part)).otherwise(part))
-    return F.btrim(F.replace(F.array_join(lowered, ""), F.lit(_BACKSLASH), F.lit("\\\\")), F.lit("[]"))
 
-
-def json_value(value: Column, kind: DataType) -> Column:
-    """The text of a string, a whole number or an array of those."""
-    if isinstance(kind, ArrayType):
-        text = F.concat(F.lit("["), json_items(value, kind.elementType), F.lit("]"))
-    elif isinstance(kind, StringType):
-        text = F.when(value.rlike(_NEEDS_ESCAPE), _escaped(value)).otherwise(F.concat(F.lit('"'), value, F.lit('"')))
-    else:
-        text = value.cast("string")
+# The text is ASCII, so other characters can stand in for the escapes that would mislead a pattern.
+_STAND_INS = {"\\\\": "¦", '\\"': "¨"}
+_UP_TO_SEPARATOR = r'\G(?:"[^"]*+"|[^",:]++)*+[,:]'
+
+
+def json_text(value: Column) -> Column:
+    """A struct or array as ASCII with lower-case escapes, null fields kept, and a space after each comma and colon."""
+    text = F.to_json(value, {"ignoreNullFields": "false", "writeNonAsciiCharacterAsCodePoint": "true"})
+    for escape, stand_in in {**_STAND_INS, "\x7f": "\\u007f"}.items():
+        text = F.replace(text, F.lit(escape), F.lit(stand_in))
+    for digit in "ABCDEF":
+        text = F.regexp_replace(text, rf"{digit}(?<=\\u.{{1,4}})", digit.lower())
+    text = F.regexp_replace(text, _UP_TO_SEPARATOR, "$0 ")
+    for escape, stand_in in _STAND_INS.items():
+        text = F.replace(text, F.lit(stand_in), F.lit(escape))
     return F.coalesce(text, F.lit("null"))
-
-
-def json_items(array: Column, kind: DataType) -> Column:
-    """The text between an array's brackets."""
-    if isinstance(kind, StringType):
-        array = F.transform(array, lambda item: json_value(item, kind))
-    return F.array_join(array.cast("array<string>"), ", ", "null")

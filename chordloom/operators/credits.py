@@ -30,7 +30,8 @@ def _track_summary(track: Column, with_song: bool = True) -> Column:
 def _unnest(catalog: DataFrame, discs: str, summary: Column) -> DataFrame:
     """The credits of ``discs``, an array of arrays of tracks, given the ``summary`` of a column ``track``."""
     kept = [name for name in catalog.columns if name != "media"]
-    media = catalog.select(*kept, F.posexplode(discs).alias("medium_pos", "tracks"))
+    # From an inner explode Spark would infer a filter, which computes a derived ``discs`` twice more.
+    media = catalog.select(*kept, F.posexplode_outer(discs).alias("medium_pos", "tracks"))
     tracks = media.select(*kept, "medium_pos", F.posexplode("tracks").alias("track_pos", "track"))
     tracks = tracks.withColumns({name: summary[name] for name in ("credited", "has_recording", "song_id")})
     credits = tracks.select("*", F.posexplode("credited").alias("credit_pos", "credited_id"))

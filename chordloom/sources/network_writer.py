@@ -9,9 +9,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from chordloom.functions.json_text import json_items, json_value
+from chordloom.functions.json_text import json_text
 from chordloom.operators.joins import skew_join
 from chordloom.operators.ordering import block_of, list_blocks
 from chordloom.sources.documents import NODE_FIELDS, NODE_STRUCT, scan_network
@@ -23,10 +22,9 @@ _FROM_CATALOG = ["record_list", "number_releases"]
 _ROWS_OF_TASK = 1 << 33
 
 
-def _members(rows: DataFrame, names: Sequence[str]) -> Column:
+def _members(names: Sequence[str]) -> Column:
     """An opening brace and the named columns as members of an object, each followed by a comma."""
-    parts = [(F.lit(f'"{name}": '), json_value(F.col(name), rows.schema[name].dataType), F.lit(", ")) for name in names]
-    return F.concat(F.lit("{"), *[part for member in parts for part in member])
+    return F.regexp_replace(json_text(F.struct(*names)), "}$", ", ") if names else F.lit("{")
 
 
 def _title_blocks(catalog: DataFrame) -> DataFrame:
@@ -37,12 +35,12 @@ def _title_blocks(catalog: DataFrame) -> DataFrame:
         F.max(block_of("release_pos")).alias("last_block"),
         F.count_distinct("release_pos").alias("number_releases"),
     )
-    return skew_join(blocks.withColumn("titles", json_items(F.col("titles"), StringType())), totals, ["id"])
+    return skew_join(blocks.withColumn("titles", F.btrim(json_text(F.col("titles")), F.lit("[]"))), totals, ["id"])
 
 
 def _node_fragments(nodes: DataFrame, fields: Sequence[str], catalog: DataFrame, keep: Sequence[str]) -> DataFrame:
     """``block, opens, closes, text``: each node's ``fields``, then its catalog's titles and their number."""
-    heads = nodes.select(*keep, "idx", "id", _members(nodes, fields).alias("head"))
+    heads = nodes.select(*keep, "idx", "id", _members(fields).alias("head"))
     opens, closes = (F.col("block").eqNullSafe(F.col(end)) for end in ("first_block", "last_block"))
     count = F.coalesce("number_releases", F.lit(0)).cast("string")
     text = F.concat_ws(
@@ -63,7 +61,7 @@ def document_fragments(nodes: DataFrame, catalog: DataFrame, by: Sequence[str],
     sized = nodes.withColumnRenamed("artist_id", "id").withColumn("n", F.size("colaborations"))
     fields = [name for name in NODE_FIELDS if name not in _FROM_CATALOG]
     opens, closes = F.col("opens") & (F.col("idx") == 0), F.col("closes") & (F.col("idx") == F.col("n") - 1)
-    opening = F.concat(_members(nodes, by if labelled else ()), F.lit('"artists": ['))
+    opening = F.concat(_members(by if labelled else ()), F.lit('"artists": ['))
     text = F.concat_ws("", F.when(opens, opening).when(F.col("opens"), ", "), "text", F.when(closes, "]}"))
     fragments = _node_fragments(sized, fields, catalog, [*by, "n"])
     return fragments.select(*by, *FRAGMENT_ORDER, opens.alias("opens"), text.alias("text"))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chordloom.cli import main
-from chordloom.functions.json_text import json_value
+from chordloom.functions.json_text import json_text
 from chordloom.plans.builds import lineup_chords, publish_network_files, written_network_chords
 from chordloom.plans.files import chart_network_files
 from chordloom.sources.documents import NODE_FIELDS
@@ -20,9 +20,9 @@ DOCUMENT = {"artists": [dict(zip(NODE_FIELDS, node)) for node in NODES]}
 
 
 def test_json_text_is_spelled_as_python_spells_it(spark):
-    texts = [None, "", "[plain]", "".join(map(chr, range(300))), "\\uABCD \\\\É\\", "\U0001f3ba\u2028AB", '"{"id": ']
+    texts = [None, "", "[a,b:c]", "".join(map(chr, range(300))), "\\uABCD \\\\É\\", "\U0001f3ba\u2028AB", '"{"id": ']
     rows = spark.createDataFrame([(n, texts[:n] if n < 9 else None) for n in range(10)], "n int, texts array<string>")
-    spelled = rows.withColumn("text", json_value(F.col("texts"), rows.schema["texts"].dataType))
+    spelled = rows.withColumn("text", json_text(F.col("texts")))
     assert all(text == json.dumps(value) for _, value, text in rows_of(spelled))
 
 
