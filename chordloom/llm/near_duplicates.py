@@ -76,25 +76,36 @@ def _merge(components: DataFrame, pairs: DataFrame, sets: DataFrame, percent: in
     return materialize(relabel(components, connected_components(with_reverse_arcs(links)), "component"))
 
 
+def _unsettled(stars: DataFrame, components: DataFrame) -> DataFrame:
+    """The star edges ``src, dst`` whose ends are in different components, with their ``bucket`` and its ``size``."""
+    edges = stars.select("bucket", "size", F.col("doc_id").alias("src"), F.col("centre.doc_id").alias("dst"))
+    ends = attach_ends(edges.where(F.col("src") != F.col("dst")), components, "doc_id", {"src": "src", "dst": "dst"})
+    return ends.where(F.col("src_component") != F.col("dst_component"))
+
+
+def _narrow_to(edges: DataFrame, stars: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+    """The stars and sets of the buckets that hold one of ``edges``, if there are any."""
+    stars, count = materialize_counted(skew_join(stars, edges.select("bucket").distinct(), ["bucket"], "left_semi"))
+    return (stars, only_ids(sets, stars.select("doc_id").distinct())) if count else None
+
+
 def _components(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``doc_id, component`` of all members of shared buckets."""
+    """``doc_id, component`` of all members of shared buckets. Each step sees only the buckets that are still open."""
     components = sets.select("doc_id", F.col("doc_id").alias("component")).distinct()
-    spokes = stars.withColumnRenamed("doc_id", "src").withColumn("dst", F.col("centre.doc_id"))
-    spokes = spokes.where(F.col("src") != F.col("dst"))
-
-    def unsettled() -> DataFrame:
-        ends = attach_ends(spokes.drop("centre"), components, "doc_id", {"src": "src", "dst": "dst"})
-        return ends.where(F.col("src_component") != F.col("dst_component"))
-
-    # One edge per document, to its best centre, settles most others without moving their sets.
-    best = spokes.groupBy("src").agg(F.max("centre")["doc_id"].alias("dst"))
-    components = _merge(materialize(components), best, sets, percent)
-    components = _merge(components, unsettled().select("src", "dst").subtract(best), sets, percent)
-
-    open_buckets = unsettled().where(F.col("size") > 2).select("bucket").distinct()
-    left_over = skew_join(stars, open_buckets, ["bucket"], "left_semi").select("doc_id").distinct()
-    left_over, count = materialize_counted(sets.join(left_over.join(components, "doc_id"), "doc_id"))
-    return _merge(components, pairs_across_components(left_over, percent), sets, percent) if count else components
+    # One edge per document, to its best centre, settles most other edges without moving their sets.
+    best = stars.groupBy(F.col("doc_id").alias("src")).agg(F.max("centre")["doc_id"].alias("dst"))
+    best = materialize(best.where(F.col("src") != F.col("dst")))
+    components = _merge(components, best, sets, percent)
+
+    if not (still_open := _narrow_to(_unsettled(stars, components), stars, sets)):
+        return components
+    stars, sets = still_open
+    components = _merge(components, _unsettled(stars, components).select("src", "dst").subtract(best), sets, percent)
+
+    if not (still_open := _narrow_to(_unsettled(stars, components).where(F.col("size") > 2), stars, sets)):
+        return components
+    sets = materialize(still_open[1].join(components, "doc_id"))
+    return _merge(components, pairs_across_components(sets, percent), sets, percent)
 
 
 def near_duplicate_groups(
