@@ -40,7 +40,7 @@ OPERATORS = {
 
 
 def odd_documents(spark) -> DataFrame:
-    """The text of document 4 ends in a byte that is not UTF-8, on purpose."""
+    """The text of document 4 ends in a byte that is not UTF-8; it is made up for the test."""
     short, long = prose(Random(0), 5), prose(Random(1), 20_000, "\n")
     texts = [short, None, "", short, short, long, "broken", short]
     docs = corpus(spark, texts, 2, doc_id=IDS, lang=[None, "en"] * 4, source=["web", None] * 4)
