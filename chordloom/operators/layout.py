@@ -142,10 +142,11 @@ def rank_pairs(
 ) -> DataFrame:
     """Add ``chord_rank``, the drawing order from 1, and optionally keep only the first ``limit``.
 
-    ``order`` turns the sum of a chord's two values, which ranks like their mean but stays an exact
-    integer, into a sort key. Ties go to the lower ``i``, then the lower ``j``.
+    ``order`` turns an exact integer that ranks like the mean of a chord's two values into a sort
+    key. Ties go to the lower ``i``, then the lower ``j``.
     """
-    keys = [order(wide(F.col("source.value")) + F.col("target.value")), "i", "j"]
+    # The sum less the largest bigint never overflows, and sorts much faster than a wide number.
+    keys = [order(F.col("source.value") - (2**63 - 1 - F.col("target.value"))), "i", "j"]
     if limit is None:
         return with_position(chords, "chord_rank", by, keys, start=1, bounded=bounded)
     return top_per_group(chords, "chord_rank", by, keys, limit)
