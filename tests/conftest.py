@@ -20,6 +20,9 @@ SMALL_DATA_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# One JVM serves the whole run, at times with several jobs at once.
+JVM_SETTINGS = {"spark.driver.memory": "6g", "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m"}
+
 
 def pytest_addoption(parser):
     parser.addoption("--sample", default=DEFAULT_SAMPLE, help="the folder of TEST_DATA_DIR to use as sample tables")
@@ -27,7 +30,7 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def session():
-    started = build_session("local[*]", SMALL_DATA_SETTINGS)
+    started = build_session("local[*]", SMALL_DATA_SETTINGS | JVM_SETTINGS)
     started.sparkContext.setLogLevel("ERROR")
     return started
 
