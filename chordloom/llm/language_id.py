@@ -46,7 +46,7 @@ class LanguageModel(NamedTuple):
 @lru_cache(maxsize=4)
 def _vocabulary(path: str) -> tuple[Lexicon, int]:
     model = read_piece_model(path)
-    return Lexicon(model.pieces, model.byte_ids), len(model.scores)
+    return Lexicon(model.pieces, model.byte_ids or [model.unknown_id] * 256), len(model.scores)
 
 
 def _words(lexicon: Lexicon, texts: pa.LargeStringArray) -> Spans:

@@ -27,8 +27,6 @@ class MergeFilter:
         ids, self._width = model.pieces, len(model.scores)
         rank_of_score = {score: rank for rank, score in enumerate(sorted(set(model.scores), reverse=True))}
         ranks = {spelling: rank_of_score[model.scores[piece]] for spelling, piece in ids.items()}
-        if not set("".join(ids)) <= ids.keys():
-            raise ValueError("Every character of a BPE piece must be a piece itself.")
 
         # A piece's history has a step per merge in its own text: the merge's rank and the outer symbols before it.
         histories, self.pieces = [[(_NEVER, piece, piece)] for piece in range(self._width)], {}

@@ -8,7 +8,7 @@ from typing import NamedTuple
 SPACE_MARK = "▁"
 
 # Field numbers and enum values of the public sentencepiece_model.proto.
-_PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
+_PIECES, _TRAINER, _NORMALIZER, _DENORMALIZER = 1, 2, 3, 5
 _SPELLING, _SCORE, _KIND = 1, 2, 3
 _MODEL_TYPE, _SPACE_AS_SUFFIX, _UNKNOWN_SURFACE = 3, 24, 44
 _CHARACTER_MAP, _DUMMY_PREFIX, _COLLAPSE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
@@ -17,7 +17,10 @@ _UNIGRAM, _BPE = 1, 2
 
 
 class PieceModel(NamedTuple):
-    """A vocabulary. ``surfaces`` and ``scores`` go by id; spellings have a plain space for the space mark."""
+    """A vocabulary. ``surfaces`` and ``scores`` go by id; spellings have a plain space for the space mark.
+
+    ``byte_ids`` is empty without byte fallback, and ``character_map`` if the normaliser rewrites nothing.
+    """
 
     pieces: dict[str, int]
     surfaces: list[bytes]
@@ -25,6 +28,7 @@ class PieceModel(NamedTuple):
     byte_ids: list[int]
     unknown_id: int
     is_bpe: bool
+    character_map: bytes
     adds_prefix: bool
     collapses_spaces: bool
 
@@ -51,16 +55,22 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
 
 
 def read_piece_model(path: str) -> PieceModel:
-    """Read a BPE or unigram model with byte fallback. Features that would change its results raise ValueError."""
+    """Read a BPE or unigram model. Unsupported features that would change its results raise ValueError."""
     fields = list(_fields(Path(path).read_bytes()))
     entries = [dict(_fields(value)) for number, value in fields if number == _PIECES]
-    trainer, normalizer = (dict(_fields(dict(fields).get(part, b""))) for part in (_TRAINER, _NORMALIZER))
+    trainer, normalizer, denormalizer = (
+        dict(_fields(b"".join(value for number, value in fields if number == part)))
+        for part in (_TRAINER, _NORMALIZER, _DENORMALIZER)
+    )
     kinds = [entry.get(_KIND, _NORMAL) for entry in entries]
+    spellings = {entry[_SPELLING].decode() for entry, kind in zip(entries, kinds) if kind == _NORMAL}
+    is_bpe = trainer.get(_MODEL_TYPE) == _BPE
     unsupported = {
         "a type other than BPE or unigram": trainer.get(_MODEL_TYPE, _UNIGRAM) not in (_UNIGRAM, _BPE),
-        "no byte fallback": kinds.count(_BYTE) != 256,
+        "an incomplete byte fallback": kinds.count(_BYTE) not in (0, 256),
+        "characters only within longer pieces": (is_bpe or _BYTE not in kinds) and set("".join(spellings)) - spellings,
         "user-defined or unused pieces": not set(kinds) <= {_NORMAL, _UNKNOWN, _CONTROL, _BYTE},
-        "a character map": normalizer.get(_CHARACTER_MAP),
+        "a character map for decoding": denormalizer.get(_CHARACTER_MAP),
         "trailing or unescaped spaces": trainer.get(_SPACE_AS_SUFFIX) or not normalizer.get(_ESCAPE_SPACES, 1),
     }
     if found := [feature for feature, present in unsupported.items() if present]:
@@ -80,7 +90,8 @@ def read_piece_model(path: str) -> PieceModel:
         scores=[struct.unpack("<f", entry.get(_SCORE, bytes(4)))[0] for entry in entries],
         byte_ids=sorted((piece for piece, kind in enumerate(kinds) if kind == _BYTE), key=surfaces.__getitem__),
         unknown_id=kinds.index(_UNKNOWN),
-        is_bpe=trainer.get(_MODEL_TYPE) == _BPE,
+        is_bpe=is_bpe,
+        character_map=normalizer.get(_CHARACTER_MAP, b""),
         adds_prefix=bool(normalizer.get(_DUMMY_PREFIX, 1)),
         collapses_spaces=bool(normalizer.get(_COLLAPSE_SPACES, 1)),
     )

@@ -17,9 +17,10 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """Each row's ``doc_id, ids, n_tokens, round_trip``, by the shortest path through the compiled model.
 
     The ids are those of the SentencePiece library, without begin or end ids. ``round_trip`` tells
-    whether they decode to the very text; they do not where the normaliser loses something, as it
-    does with a literal U+2581. Null and empty texts have no ids, and long ones are encoded whole.
-    Rows are independent: repeated rows and rows without an id each get their own result.
+    whether they decode to the very text; they do not where the normaliser rewrites something, as it
+    does a literal U+2581. Without byte fallback, a run of unknown characters is one unknown piece.
+    Null and empty texts have no ids, and long ones are encoded whole. Rows are independent:
+    repeated rows and rows without an id each get their own result.
     """
     transducer = compile_model(tokenizer_path(model_file))
     encoder = TextEncoder(transducer)

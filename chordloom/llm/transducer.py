@@ -14,10 +14,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from chordloom.llm.arrays import Spans, bounds_of, lists_of, map_by_case, raw_bytes, strings_at, wrapped
+from chordloom.llm.arrays import Spans, bounds_of, lists_of, map_by_case, raw_bytes, strings_at
 from chordloom.llm.lattice import Lattice, Lexicon
 from chordloom.llm.merge_filter import MergeFilter
-from chordloom.llm.piece_model import SPACE_MARK, PieceModel, read_piece_model
+from chordloom.llm.normalizer import UNKNOWN_MARK, Normalizer
+from chordloom.llm.piece_model import PieceModel, read_piece_model
 
 # What a unigram model charges for an unknown character, beyond the cost of its rarest piece.
 _UNKNOWN_PENALTY = 10.0
@@ -25,12 +26,45 @@ _UNKNOWN_PENALTY = 10.0
 _DEEPEST_LAYER = 2048
 
 
+class PieceDecoder:
+    """The transducer run backwards: the bytes that each list of ids stands for."""
+
+    def __init__(self, model: PieceModel):
+        self._unknown_id, self._size = model.unknown_id, len(model.surfaces)
+        # The second half spells each piece as it reads at the start of a text, without the added space.
+        opening = list(model.surfaces)
+        if model.adds_prefix or model.collapses_spaces:
+            for piece in model.pieces.values():
+                opening[piece] = opening[piece].removeprefix(b" ")
+        self._surfaces = pa.array(model.surfaces + opening, pa.large_binary())
+        self._begins_text = np.array(list(map(bool, opening if model.collapses_spaces else model.surfaces)))
+
+    def __call__(self, ids: pa.ListArray) -> pa.LargeBinaryArray:
+        pieces = ids.flatten().fill_null(-1).to_numpy()
+        pieces = np.where((pieces < 0) | (pieces >= self._size), self._unknown_id, pieces)
+        bounds = bounds_of(ids.value_lengths().fill_null(0).to_numpy())
+        begun = bounds_of(self._begins_text[pieces])
+        pieces[begun[:-1] == np.repeat(begun[bounds[:-1]], np.diff(bounds))] += self._size
+        data, piece_bounds = raw_bytes(self._surfaces.take(pieces))
+        return strings_at(data, piece_bounds[bounds]).cast(pa.large_binary())
+
+
+def _with_fallback(model: PieceModel) -> PieceModel:
+    """A model without byte fallback gets one more piece, on which the normaliser's unknown mark falls back."""
+    if model.byte_ids:
+        return model
+    surfaces, scores = [*model.surfaces, UNKNOWN_MARK.encode()], [*model.scores, 0.0]
+    return model._replace(surfaces=surfaces, scores=scores, byte_ids=[len(model.scores)] * 256)
+
+
 class PieceTransducer:
-    """Encodes pre-tokens and decodes ids. Its size follows from the vocabulary alone."""
+    """Encodes pre-tokens and decodes ids. Its size follows from the model alone."""
 
     def __init__(self, model: PieceModel):
-        self._adds_prefix, self._collapses_spaces = model.adds_prefix, model.collapses_spaces
+        self._normalize, self.decode = Normalizer(model), PieceDecoder(model)
         self._unknown_id = model.unknown_id
+        self._output_ids = np.array([*range(len(model.scores)), model.unknown_id], np.int32)
+        model = _with_fallback(model)
         self._filter = MergeFilter(model) if model.is_bpe else None
         self._lexicon = Lexicon(self._filter.pieces if self._filter else model.pieces, model.byte_ids)
         self._sizes = np.array([len(surface) for surface in model.surfaces])
@@ -38,21 +72,10 @@ class PieceTransducer:
         if not model.is_bpe:
             starts_character = np.arange(256) & 0xC0 != 0x80
             self._weights[model.byte_ids] = starts_character * (self._weights.max() + _UNKNOWN_PENALTY)
-        # The second half spells each piece as it reads at the start of a text, without the added space.
-        opening = list(model.surfaces)
-        if model.adds_prefix:
-            for piece in model.pieces.values():
-                opening[piece] = opening[piece].removeprefix(b" ")
-        self._surfaces = pa.array(model.surfaces + opening, pa.large_binary())
 
     def pre_tokens(self, texts: pa.LargeStringArray) -> Spans:
         """Normalise texts, and cut them at states that every path goes through."""
-        texts = pc.replace_substring(texts, SPACE_MARK, " ")
-        if self._collapses_spaces:
-            texts = pc.replace_substring_regex(pc.ascii_trim(texts, " "), "  +", " ")
-        if self._adds_prefix:
-            texts = pc.if_else(pc.equal(pc.binary_length(texts), 0), texts, strings_at(*wrapped(texts, before=b" ")))
-        return self._lexicon.words(*raw_bytes(texts))
+        return self._lexicon.words(*raw_bytes(self._normalize(texts)))
 
     def encode(self, pre_tokens: pa.Array) -> pa.ListArray:
         """The ids of each pre-token."""
@@ -76,7 +99,7 @@ class PieceTransducer:
             while node:
                 path.append(last_piece[node])
                 node -= sizes[path[-1]]
-            paths.append(path[::-1])
+            paths.append(self._output_ids[path[::-1]])
         return pa.array(paths, pa.list_(pa.int32()))
 
     def _encode_together(self, pre_tokens: pa.Array) -> pa.ListArray:
@@ -102,18 +125,7 @@ class PieceTransducer:
             nodes = nodes - self._sizes[last_piece[nodes]]
         nodes = np.flatnonzero(on_path)
         counts = np.diff(np.searchsorted(nodes, lattice.last, side="right"), prepend=0)
-        return lists_of(last_piece[nodes].astype(np.int32), counts)
-
-    def decode(self, ids: pa.ListArray) -> pa.LargeBinaryArray:
-        """Run the transducer backwards: the bytes that each list of ids stands for."""
-        pieces = ids.flatten().fill_null(-1).to_numpy()
-        pieces = np.where((pieces < 0) | (pieces >= len(self._sizes)), self._unknown_id, pieces)
-        bounds = bounds_of(ids.value_lengths().fill_null(0).to_numpy())
-        visible = np.flatnonzero(np.append((self._sizes > 0)[pieces], True))
-        opening = visible[np.searchsorted(visible, bounds[:-1])]
-        pieces[opening[opening < bounds[1:]]] += len(self._sizes)
-        data, piece_bounds = raw_bytes(self._surfaces.take(pieces))
-        return strings_at(data, piece_bounds[bounds]).cast(pa.large_binary())
+        return lists_of(self._output_ids[last_piece[nodes]], counts)
 
 
 @lru_cache(maxsize=4)

@@ -1,17 +1,20 @@
 """The transducer gives the ids and texts that the SentencePiece library gives."""
 
 import struct
+import unicodedata
+from pathlib import Path
 from random import Random
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from chordloom.llm import blocks, lattice
 from chordloom.llm.jobs import PIECE_MODEL, sentence_pieces
 from chordloom.llm.sentence_pieces import decode_pieces, encode_pieces
+from chordloom.llm.token_counts import count_tokens
 from chordloom.llm.tokenizing import TextEncoder, load_tokenizer, tokenizer_path
 from tests.compare import keyed
 from tests.llm.corpora import awkward_texts, corpus, sample_column
@@ -40,6 +43,23 @@ def write_model(path, scores: dict[str, float], model_type: int, byte_fallback:
     return str(path)
 
 
+def with_normaliser(model_file: str, path: Path, rule: str, prefix: bool = True, collapse: bool = True) -> str:
+    """A copy of a model with one of the library's built-in normalisers; later fields of a file override earlier."""
+    normaliser = SentencePieceNormalizer(
+        rule_name=rule, add_dummy_prefix=prefix, escape_whitespaces=True, remove_extra_whitespaces=collapse
+    )
+    path.write_bytes(Path(model_file).read_bytes() + normaliser.serialized_model_proto())
+    return str(path)
+
+
+def unnormalised_texts() -> list[str]:
+    """Jumbles of ligatures, wide forms, combining marks, odd spaces and controls, and every character of the BMP."""
+    draw = Random(0)
+    parts = [*"aeEo  ▁ﬁ①Ａｶﾞ¨㍿\u0301\u0302\u0323\u00a0\u200b\x01\x00\t\n", *unicodedata.normalize("NFD", "한")]
+    jumbles = ["".join(draw.choices(parts, k=draw.randrange(9))) for _ in range(2000)]
+    return [*jumbles, "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))]
+
+
 def test_awkward_texts_are_encoded_and_decoded_like_the_library_does(spark, library):
     texts = awkward_texts()
     expected = library.encode([text or "" for text in texts])
@@ -74,11 +94,13 @@ def test_a_full_memo_changes_nothing(library, monkeypatch):
         assert encoder(pa.array([text], pa.large_string())).to_pylist() == [library.encode(text)]
 
 
+@pytest.mark.parametrize("byte_fallback", [True, False], ids=["bytes", "unknown"])
 @pytest.mark.parametrize("model_type", [1, 2], ids=["unigram", "bpe"])
-def test_models_with_random_scores(tmp_path, model_type):
+def test_models_with_random_scores(tmp_path, model_type, byte_fallback):
     draw = Random(model_type)
     spellings = [*"▁abc", *["".join(draw.choices("abc", k=draw.randint(2, 4))) for _ in range(60)], "▁a"]
-    path = write_model(tmp_path / "small.model", {piece: -draw.uniform(1, 9) for piece in spellings}, model_type)
+    scores = {piece: -draw.uniform(1, 9) for piece in spellings}
+    path = write_model(tmp_path / "small.model", scores, model_type, byte_fallback)
     texts = ["".join(draw.choices("aabbcc  é", k=draw.randrange(14))) for _ in range(500)]
     own = SentencePieceProcessor(model_file=path)
     for got, expected in zip(encode(path, texts), own.encode(texts)):
@@ -87,9 +109,35 @@ def test_models_with_random_scores(tmp_path, model_type):
         assert own.decode(got) == own.decode(expected)
 
 
-def test_a_model_that_cannot_be_compiled_is_refused(tmp_path):
-    with pytest.raises(ValueError, match="no byte fallback"):
-        load_tokenizer(write_model(tmp_path / "plain.model", {"a": -1.0}, 1, byte_fallback=False))
+@pytest.mark.parametrize(
+    ("rule", "prefix", "collapse"),
+    [("nmt_nfkc", True, True), ("nmt_nfkc_cf", True, False), ("nfkc", False, True), ("identity", True, True)],
+)
+def test_normalisers_rewrite_like_the_library_does(tmp_path, rule, prefix, collapse):
+    path = with_normaliser(tokenizer_path(PIECE_MODEL), tmp_path / "normalising.model", rule, prefix, collapse)
+    own, texts = SentencePieceProcessor(model_file=path), unnormalised_texts()
+    expected = own.encode(texts)
+    assert encode(path, texts) == expected
+    decoded = load_tokenizer(path).decode(pa.array(expected, pa.list_(pa.int32())))
+    assert decoded.cast(pa.large_string()).to_pylist() == own.decode(expected)
+
+
+def test_tables_under_a_normalising_model_without_byte_fallback(spark, tmp_path):
+    scores = {"▁": -2.0, "a": -3.0, "f": -4.0, "i": -4.1, "fi": -4.3, "▁a": -3.7}
+    plain = write_model(tmp_path / "plain.model", scores, 1, byte_fallback=False)
+    path = with_normaliser(plain, tmp_path / "normalising.model", "nmt_nfkc")
+    own, texts = SentencePieceProcessor(model_file=path), awkward_texts() + unnormalised_texts()
+    docs, expected = corpus(spark, texts), own.encode([text or "" for text in texts])
+    encoded = encode_pieces(docs, path)
+    assert keyed(encoded, "doc_id", "ids") == dict(enumerate(expected))
+    assert keyed(decode_pieces(encoded, path), "doc_id", "text") == dict(enumerate(own.decode(expected)))
+    assert keyed(count_tokens(docs, path), "doc_id", "n_tokens") == dict(enumerate(map(len, expected)))
+
+
+@pytest.mark.parametrize(("model_type", "reason"), [(3, "a type other than"), (2, "only within longer pieces")])
+def test_a_model_that_cannot_be_compiled_is_refused(tmp_path, model_type, reason):
+    with pytest.raises(ValueError, match=reason):
+        load_tokenizer(write_model(tmp_path / "odd.model", {"a": -1.0, "ab": -2.0}, model_type))
 
 
 def test_odd_ids_have_a_defined_reading(spark, library):
