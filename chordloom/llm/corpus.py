@@ -35,15 +35,20 @@ def in_fold(fold: int, folds: int) -> Column:
 
 def only_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, whose ``doc_id`` is in ``ids``."""
-    return _join_ids(docs, ids, "left_semi")
+    return _join_keys(docs, docs["doc_id"], ids.select("doc_id"), "left_semi")
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, whose ``doc_id`` is null or not in ``ids``."""
-    return _join_ids(docs, ids, "left_anti")
+    return without_keys(docs, docs["doc_id"], ids.select("doc_id"))
 
 
-def _join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Broadcast the ids if they are counted to be few enough; otherwise both sides are shuffled."""
-    ids, count = materialize_counted(ids.select("doc_id"))
-    return docs.join(F.broadcast(ids) if count <= MAX_BROADCAST_IDS else ids, docs["doc_id"] == ids["doc_id"], how)
+def without_keys(docs: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose fixed-width ``key`` is null or not in the one column of ``keys``."""
+    return _join_keys(docs, key, keys, "left_anti")
+
+
+def _join_keys(docs: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
+    """Broadcast the keys if they are counted to be few enough; otherwise both sides are shuffled."""
+    keys, count = materialize_counted(keys.toDF("key"))
+    return docs.join(F.broadcast(keys) if count <= MAX_BROADCAST_IDS else keys, key == keys["key"], how)

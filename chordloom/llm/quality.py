@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chordloom.llm import quantile_sketch
-from chordloom.llm.corpus import without_ids
+from chordloom.llm.corpus import without_keys
 from chordloom.llm.quality_signals import COUNTS, measure_texts
 from chordloom.operators.joins import skew_join
 from chordloom.sources.scratch import materialize
@@ -106,6 +106,13 @@ def apply_thresholds(counts: DataFrame, thresholds: DataFrame, rules: Mapping[st
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
 
 
+def _verdicts(docs: DataFrame, key: Column, rules: Mapping[str, Rule], spreads: float, min_peers: int) -> DataFrame:
+    """Each row's ``key``, counts and verdict, by thresholds fitted to all rows."""
+    counts = materialize(measure_texts(docs, [key, *[F.col(name).cast("string") for name in _PEERS]]))
+    thresholds = materialize(fit_thresholds(materialize(sketch_ratios(counts, rules)), rules, spreads, min_peers))
+    return apply_thresholds(counts, thresholds, rules)
+
+
 def judge_quality(
     docs: DataFrame, rules: Mapping[str, Rule] = RULES, spreads: float = FENCE_SPREADS, min_peers: int = MIN_PEERS
 ) -> DataFrame:
@@ -116,11 +123,16 @@ def judge_quality(
     A ratio exactly on a threshold passes. Long texts are measured whole. Repeated rows and rows
     without an id each count in the sketches and get their own verdict.
     """
-    counts = materialize(measure_texts(docs, ["doc_id", *[F.col(name).cast("string") for name in _PEERS]]))
-    thresholds = materialize(fit_thresholds(materialize(sketch_ratios(counts, rules)), rules, spreads, min_peers))
-    return apply_thresholds(counts, thresholds, rules).select("doc_id", *COUNTS, "base_failed", "failed_rules", "kept")
+    judged = _verdicts(docs, F.col("doc_id"), rules, spreads, min_peers)
+    return judged.select("doc_id", *COUNTS, "base_failed", "failed_rules", "kept")
 
 
-def drop_low_quality(docs: DataFrame, rules: Mapping[str, Rule] = RULES) -> DataFrame:
-    """The rows of ``docs``, unchanged, except those with an id that ``judge_quality`` rejects a row of."""
-    return without_ids(docs, judge_quality(docs, rules).where(~F.col("kept")))
+def drop_low_quality(
+    docs: DataFrame, rules: Mapping[str, Rule] = RULES, spreads: float = FENCE_SPREADS, min_peers: int = MIN_PEERS
+) -> DataFrame:
+    """The rows of ``docs``, unchanged, that ``judge_quality`` keeps, whether they have an id, share one or lack one."""
+    # Hashing skips nulls, so a flag tells a missing language from a missing source.
+    content = F.xxhash64("text", "lang", F.isnull("lang"), "source")
+    row = F.struct("doc_id", content.alias("content"))
+    judged = _verdicts(docs, row.alias("row"), rules, spreads, min_peers)
+    return without_keys(docs, row, judged.where(~F.col("kept")).select("row").distinct())

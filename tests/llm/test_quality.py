@@ -1,5 +1,6 @@
 """Counts are exact, sketches merge, and thresholds follow each language and source."""
 
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -55,6 +56,12 @@ def test_a_text_is_judged_by_its_own_peers_or_else_by_its_language(spark):
     assert drop_low_quality(docs).count() == len(texts) - 4
 
 
+def test_rows_that_share_or_lack_an_id_go_by_their_own_verdict(spark):
+    clean = prose(Random(0), 9)
+    docs = corpus(spark, [clean, "too short", clean, clean, None, "too short"], doc_id=[1, 1, 1, None, None, None])
+    assert Counter(rows_of(drop_low_quality(docs), "doc_id", "text")) == {(1, clean): 2, (None, clean): 1}
+
+
 def test_sample_documents_are_sorted_as_their_labels_say(spark, sample_dir):
     result, quality = quality_rules(spark, sample_dir).toArrow(), sample_column(sample_dir, "quality", "labels")
     assert_exact_counts(result, sample_column(sample_dir, "text"))
