@@ -130,9 +130,9 @@ def _bags(examples: DataFrame, features: pa.Array, max_entries: int) -> Bags:
         return parsed.sentences.counts(), entries, lists_by_owner(instances, owners[marked], len(texts))
 
     schema = "n_sentences int, n_entries bigint, instances array<array<int>>"
-    # Copies of a text count once, or its harmless words would seem as telling as its offensive ones.
-    encoded = map_texts(examples, encode, schema, keep=["toxic", F.xxhash64("text").alias("text_hash")])
-    encoded = materialize(encoded.where(F.col("n_entries") <= max_entries).distinct())
+    encoded = map_texts(examples, encode, schema, keep=["toxic", "text_hash"])
+    encoded = materialize(encoded.where(F.col("n_entries") <= max_entries))
+    # This window sees two numbers for each example of the bounded sample.
     so_far = F.sum("n_entries").over(Window.orderBy("text_hash"))
     last_fitting = encoded.select("text_hash", so_far.alias("so_far")).where(F.col("so_far") <= max_entries)
     chosen = encoded.where(F.col("text_hash") <= last_fitting.agg(F.max("text_hash")).scalar())
@@ -150,6 +150,22 @@ def _bags(examples: DataFrame, features: pa.Array, max_entries: int) -> Bags:
     )
 
 
+def _draw_examples(docs: DataFrame, labels: DataFrame, count: int) -> DataFrame:
+    """``text_hash, toxic, text`` of at most ``count`` labelled texts.
+
+    Copies count once. Otherwise a much-copied text would fill the sample, and its harmless words
+    would seem as telling as its offensive ones.
+    """
+    known = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
+    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    labelled = texts.drop("text").distinct().join(known, "doc_id")
+    originals = labelled.groupBy("text_hash", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    # Stored first, so that the pass over the corpus does not count against the time limit of a broadcast.
+    sample = materialize(originals.orderBy("text_hash", "toxic").limit(count))
+    return texts.join(F.broadcast(sample), ["doc_id", "text_hash"]).drop("doc_id").distinct()
+
+
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -159,22 +175,19 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn sentence scores from ``labels``, which has ``doc_id`` and ``toxic`` (0 or 1).
 
-    The fit uses a sample, drawn by hash, of at most ``max_examples`` labelled documents. Spark
+    The fit uses a sample, drawn by hash, of at most ``max_examples`` distinct labelled texts. Spark
     picks at most ``max_features`` features from it, and at most ``max_entries`` occurrences of them
     reach the optimiser. Labels with a null or without a document are ignored, and a document with
     conflicting labels is toxic. Unless both classes occur, the model finds nothing toxic.
     """
-    known = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
-    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs, "doc_id", "left_semi")
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    sample, seen = materialize_measured(sample, toxic=F.count_if("toxic"), clean=F.count_if(~F.col("toxic")))
-    examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-
+    classes = {"toxic": F.count_if("toxic"), "clean": F.count_if(~F.col("toxic"))}
+    examples, seen = materialize_measured(_draw_examples(docs, labels, max_examples), **classes)
     candidates = _candidate_features(examples, seen["toxic"], seen["clean"], max_features)
     features, evidence = candidates["feature"].to_numpy(), candidates["evidence"].to_numpy()
-    if not (len(features) and seen["toxic"] and seen["clean"]):
+    bags = _bags(examples, pa.array(features), max_entries) if len(features) and all(seen.values()) else None
+    discard(examples)
+    if bags is None:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), -np.inf)
-    bags = _bags(examples, pa.array(features), max_entries)
     weights, bias = fit_noisy_or(bags, (_FAIR_EVIDENCE / evidence) ** 3)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
 

@@ -55,6 +55,19 @@ def test_a_small_sample_is_enough_for_clear_insults(spark, examples):
     assert np.mean([(scores[n] >= 0.7) == label for n, label in enumerate(toxic)]) >= 0.97
 
 
+@pytest.mark.parametrize("copy_ids", [range(400, 9400), [0] * 9000], ids=["own ids", "one id"])
+def test_a_flood_of_copies_teaches_no_more_than_one_of_them(spark, examples, copy_ids):
+    texts, toxic = examples
+    docs, labels = corpus(spark, texts), labels_of(spark, toxic + toxic[:1] * 9000)
+    flooded = corpus(spark, texts + texts[:1] * 9000, doc_id=[*range(400), *copy_ids])
+    plain, with_copies = (
+        keyed(score_toxicity(docs, train_toxicity(table, labels, max_examples=400)), "doc_id", "score")
+        for table in (docs, flooded)
+    )
+    assert np.mean([(with_copies[n] >= 0.7) == label for n, label in enumerate(toxic)]) >= 0.99
+    assert with_copies == pytest.approx(plain)
+
+
 @pytest.mark.parametrize("toxic", [[], [1, 1], [0, None]])
 def test_without_both_classes_nothing_is_toxic(spark, toxic):
     docs = corpus(spark, ["zuxx", "ka lo"])
