@@ -41,18 +41,23 @@ def _walk(
     the inflow, bounds the error.
 
     Groups without a way out leave an error that shrinks by exactly the damping in each step. Once
-    that is all that remains, it is extrapolated away (Haveliwala et al., 2003).
+    that is all that remains, it is extrapolated away (Haveliwala et al., 2003). In a closed ring the
+    error shrinks just as fast but also goes round, and extrapolating enlarges it. So that is done
+    again only while the error is below what plain steps would have left.
     """
     chance = (damping * F.col("weight") / F.col("strength")).alias("weight")
     moves = skew_join(graph.arcs, graph.degrees().withColumnRenamed("node", "src"), ["src"])
     moves = materialize(moves.select("src", "dst", chance))
     start = stored = restarts.select("node", F.lit(1.0).alias("score"))
     inflow, last_error, slowest_decay = 1 - damping, math.inf, damping**STEPS_PER_PLAN
+    plain_error = math.inf
     with Adjacency(moves, graph.arc_count) as adjacency:
         while True:
             jumps, before = restarts.select("node", F.lit(inflow).alias("score")), start
             for _ in range(STEPS_PER_PLAN - 1):
                 before = _summed(_flow(adjacency, before).union(jumps))
+            # These scores are read twice, and Spark would take the steps up to them for each reading.
+            before = materialize(before)
             parts = [_flow(adjacency, before), jumps, before.toDF("node", "before"), start.toDF("node", "start")]
             sums = [F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in ("score", "before", "start")]
             after, seen = materialize_measured(
@@ -61,12 +66,14 @@ def _walk(
                 mass_before=F.sum("before"),
                 change=norm(F.abs(F.col("score") - F.col("before"))),
             )
-            discard(stored)
+            discard(stored, before)
             # Scaling to a sum of 1 can double the error.
             stored, score, error = after, F.col("score"), 2 * (seen["change"] or 0.0) / inflow
             if error <= tolerance:
                 return stored.select("node", (score / F.lit(seen["mass"])).alias("score"))
-            if math.isclose(error / last_error, slowest_decay, rel_tol=0.1):
+            plain_error *= slowest_decay
+            if error < plain_error and math.isclose(error / last_error, slowest_decay, rel_tol=0.1):
+                plain_error = error
                 score = F.greatest((score - slowest_decay * F.col("start")) / (1 - slowest_decay), F.lit(0.0))
             start, last_error = stored.select("node", score.alias("score")), error
             inflow += (seen["mass_before"] - seen["mass"]) / restart_count
