@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from chordloom.models.history import edges_before, pairs_between
 from chordloom.models.logistic import fit_logistic
-from chordloom.operators.joins import attach_ends
+from chordloom.operators.joins import attach_ends, tiled_join
 from chordloom.operators.ordering import top_per_group, with_position
 from chordloom.operators.ties import PAIR, both_ways, degrees, unordered_pair, within_roster
 from chordloom.sources.scratch import materialize, materialize_counted
 
-_PLACES_PER_ROW = 1024
+_PLACES_PER_PAGE = 32
+_OFFER = ["artist_id", "suggested_id"]
 
 
 def _features() -> dict:
@@ -56,21 +57,22 @@ def introductions(edges: DataFrame, count: int, through_partners: bool = True) -
 
     An artist can skip at most itself and its partners in a list, so that many places beyond
     ``count`` suffice. The total is of the same order as the work of counting triangles.
+
+    Members fetch the lists by the page, so single introductions are shuffled just once, by their pair.
     """
     members = _memberships(edges, through_partners)
-    lists = with_position(members, "place", ["circle"], [F.desc("degree"), "artist_id"]).select(
-        "circle", "place", F.col("artist_id").alias("suggested_id"), F.col("degree").alias("suggested_degree")
+    lists = members.select("circle", "artist_id", "degree").toDF("circle", "suggested_id", "suggested_degree")
+    lists = with_position(lists, "place", ["circle"], [F.desc("suggested_degree"), "suggested_id"])
+    pages = lists.groupBy("circle", F.floor(F.col("place") / _PLACES_PER_PAGE).alias("page")).agg(
+        F.collect_list(F.struct("place", "suggested_id", "suggested_degree")).alias("entries")
     )
     last_place = F.least(F.col("degree") + count, F.col("circle_size") - 1)
-    spans = members.withColumn("first", F.explode(F.sequence(F.lit(0), last_place, F.lit(_PLACES_PER_ROW))))
-    places = F.sequence("first", F.least(F.col("first") + _PLACES_PER_ROW - 1, last_place))
+    readers = members.withColumn("page", F.explode(F.sequence(F.lit(0), F.floor(last_place / _PLACES_PER_PAGE))))
     return (
-        spans.hint("rebalance")
-        .withColumn("place", F.explode(places))
-        .join(lists, ["circle", "place"])
-        .where(F.col("artist_id") != F.col("suggested_id"))
-        .select("*", *unordered_pair("artist_id", "suggested_id"))
-        .join(edges, PAIR, "left_anti")
+        tiled_join(readers, materialize(pages), ["circle", "page"])
+        .select(*members.columns, F.inline("entries"))
+        .where((F.col("place") <= last_place) & (F.col("artist_id") != F.col("suggested_id")))
+        .join(both_ways(edges.select(*PAIR)).toDF(*_OFFER), _OFFER, "left_anti")
     )
 
 
@@ -90,7 +92,8 @@ def suggest_collaborators(evidence: DataFrame, cutoff_year: int, horizon: int, c
     """
     earlier = cutoff_year - horizon
     examples = introductions(edges_before(evidence, earlier), count)
-    examples = examples.join(pairs_between(evidence, earlier, cutoff_year), PAIR, "left")
+    outcomes = both_ways(pairs_between(evidence, earlier, cutoff_year)).toDF(*_OFFER, "together")
+    examples = examples.join(outcomes, _OFFER, "left")
     fallback = {"popularity": 0.5, "circle_size": -0.5}
     model = fit_logistic(examples, _features(), F.col("together"), fallback, non_negative=["popularity"])
     return best_introductions(introductions(edges_before(evidence, cutoff_year), count), model.probability(), count)

@@ -6,10 +6,12 @@ from chordloom.models import countries, duplicates, embeddings, hit_choice, intr
 from chordloom.models.history import dated_evidence
 from chordloom.operators.credits import guest_credits
 from chordloom.operators.merges import merged_edges
+from chordloom.operators.numbering import Numbering
 from chordloom.operators.profiles import sightings
-from chordloom.operators.ties import label_edges
+from chordloom.operators.ties import ARC, label_edges
 from chordloom.plans.inputs import catalog_edges, read_searches, undirected_graph
 from chordloom.sources.output import JobOutput
+from chordloom.sources.scratch import materialize
 from chordloom.sources.tables import read_directory, read_releases, read_table
 
 HELD_OUT_FROM = "2025-04-05"
@@ -36,11 +38,12 @@ def predict_collaborators(
     count: int = 10,
 ) -> DataFrame:
     """New collaborators to recommend to each artist, learned from releases before the cutoff year."""
-    output = JobOutput(spark, output_dir)
-    evidence = dated_evidence(read_directory(spark, input_dir), read_releases(spark, input_dir))
-    suggestions = introductions.suggest_collaborators(evidence, cutoff_year, HORIZON_YEARS, count)
-    suggestions = output.table("suggestions", suggestions)
-    output.report("suggestions", introductions.suggestion_recall(suggestions, evidence, cutoff_year, count))
+    output, directory = JobOutput(spark, output_dir), read_directory(spark, input_dir)
+    numbering = Numbering.of(directory, "artist_id")
+    evidence = materialize(numbering.to_numbers(dated_evidence(directory, read_releases(spark, input_dir)), *ARC))
+    numbered = materialize(introductions.suggest_collaborators(evidence, cutoff_year, HORIZON_YEARS, count))
+    suggestions = output.table("suggestions", numbering.to_ids(numbered, "artist_id", "suggested_id"))
+    output.report("suggestions", introductions.suggestion_recall(numbered, evidence, cutoff_year, count))
     return suggestions
 
 

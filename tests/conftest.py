@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from chordloom.session import build_session
 from chordloom.sources.scratch import scratch_scope
@@ -41,6 +42,28 @@ def spark(session):
         yield session
 
 
+@pytest.fixture
+def exchanges(monkeypatch) -> dict[str, list[str]]:
+    """The schemas of each ``Shuffle`` and ``Broadcast`` planned for the tables that the test writes."""
+    seen, write = {"Shuffle": [], "Broadcast": []}, DataFrameWriter.parquet
+
+    def visit(node) -> None:
+        kind, children = node.getClass().getSimpleName(), node.children()
+        if kind == "AdaptiveSparkPlanExec":
+            visit(node.executedPlan())
+        if kind in ("ShuffleExchangeExec", "BroadcastExchangeExec"):
+            seen[kind.removesuffix("ExchangeExec")].append(node.schema().catalogString())
+        for place in range(children.size()):
+            visit(children.apply(place))
+
+    def note_and_write(writer, *args, **options) -> None:
+        visit(writer._df._jdf.queryExecution().executedPlan())
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return seen
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     if "TEST_DATA_DIR" not in os.environ:
