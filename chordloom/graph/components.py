@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chordloom.graph.core import Adjacency, Graph
-from chordloom.operators.joins import attach_ends, skew_join, union_all
+from chordloom.operators.joins import attach_ends, shuffled, skew_join, union_all
 from chordloom.sources.scratch import discard, materialize, materialize_counted
 
 
@@ -25,15 +25,15 @@ def compose(mappings: list[DataFrame]) -> DataFrame:
     combined = mappings[-1].toDF("node", "label")
     for mapping in reversed(mappings[:-1]):
         earlier = mapping.toDF("node", "label")
-        untouched = combined.join(earlier, "node", "left_anti")
-        combined = materialize(relabel(earlier, combined, "label").unionByName(untouched))
+        untouched = combined.join(shuffled(earlier), "node", "left_anti")
+        combined = materialize(relabel(earlier, shuffled(combined), "label").unionByName(untouched))
     return combined
 
 
 def _tree_roots(pointers: DataFrame) -> DataFrame:
     """Point every ``node`` at its root by repeatedly skipping to its ``parent``'s parent."""
     while True:
-        links = pointers.select("node", "parent")
+        links = shuffled(pointers.select("node", "parent"))
         jumped = relabel(links, links, "parent").withColumn("before", F.col("parent"))
         jumped, moved = materialize_counted(relabel(jumped, links, "parent"), F.col("parent") != F.col("before"))
         discard(pointers)
@@ -43,7 +43,7 @@ def _tree_roots(pointers: DataFrame) -> DataFrame:
 
 
 def _contract(arcs: DataFrame, roots: DataFrame) -> DataFrame:
-    return relabel(arcs, roots, "src", "dst").where(F.col("src") != F.col("dst"))
+    return relabel(arcs, shuffled(roots), "src", "dst").where(F.col("src") != F.col("dst"))
 
 
 def connected_components(arcs: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def _lowest_in_reach(arcs: DataFrame, arc_count: int) -> DataFrame:
         changes = True
         while changes:
             asked = labels.select("node", "label", "ancestor").toDF("ancestor", "answer", "further")
-            own = skew_join(labels, asked, ["ancestor"], "left").withColumnRenamed("label", "before")
+            own = skew_join(labels, shuffled(asked), ["ancestor"], "left").withColumnRenamed("label", "before")
             lowest = F.least(F.min("before"), F.min("answer"), F.min("label"))
             lowered = (
                 union_all([own, adjacency.send(labels.where("changed").select("node", "label"))])
@@ -121,8 +121,8 @@ def _lowest_in_reach(arcs: DataFrame, arc_count: int) -> DataFrame:
 
 def _without_dead_ends(arcs: DataFrame) -> DataFrame:
     """Drop arcs from a node that nothing enters or to one that nothing leaves; no cycle holds them."""
-    entered = skew_join(arcs, arcs.select(F.col("dst").alias("src")).distinct(), ["src"], "left_semi")
-    return skew_join(entered, arcs.select(F.col("src").alias("dst")).distinct(), ["dst"], "left_semi")
+    entered = skew_join(arcs, shuffled(arcs.select(F.col("dst").alias("src")).distinct()), ["src"], "left_semi")
+    return skew_join(entered, shuffled(arcs.select(F.col("src").alias("dst")).distinct()), ["dst"], "left_semi")
 
 
 def strong_components(graph: Graph) -> DataFrame:
@@ -133,14 +133,15 @@ def strong_components(graph: Graph) -> DataFrame:
     between them go, and the rest is done again.
     """
     arcs = graph.arcs.select("src", "dst")
-    mutual = connected_components(materialize(arcs.intersect(arcs.select("dst", "src"))))
+    returned = arcs.join(shuffled(arcs.toDF("dst", "src")), ["src", "dst"], "left_semi")
+    mutual = connected_components(materialize(returned))
     arcs, remaining = materialize_counted(_contract(arcs, mutual).distinct())
     settled, found = F.col("upstream") == F.col("downstream"), []
     while True:
         labels = _lowest_in_reach(arcs, remaining)
         found.append(labels.where(settled).select("node", F.col("upstream").alias("label")))
         regions = labels.where(~settled).select("node", F.struct("upstream", "downstream").alias("region"))
-        inside = attach_ends(arcs, regions, "node", {"src": "src", "dst": "dst"})
+        inside = attach_ends(arcs, shuffled(regions), "node", {"src": "src", "dst": "dst"})
         inside = inside.where(F.col("src_region") == F.col("dst_region")).select("src", "dst")
         inside, remaining = materialize_counted(_without_dead_ends(materialize(inside)))
         discard(arcs)
@@ -154,11 +155,12 @@ def describe_groups(graph: Graph, labels: DataFrame) -> DataFrame:
 
     ``labels`` is a ``node, label`` mapping in which a node without a row is its own label.
     """
-    members = graph.nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    members = graph.nodes.join(shuffled(labels), "node", "left").withColumn("label", F.coalesce("label", "node"))
+    ids = graph.nodes.select(F.col("node").alias("label"), F.col("artist_id").alias("group_id"))
     groups = (
-        members.join(graph.degrees(), "node", "left")
+        members.join(shuffled(graph.degrees()), "node", "left")
         .groupBy("label")
         .agg(F.count("*").alias("group_size"), F.coalesce(F.sum("strength"), F.lit(0)).alias("group_strength"))
-        .join(graph.nodes.select(F.col("node").alias("label"), F.col("artist_id").alias("group_id")), "label")
+        .join(shuffled(ids), "label")
     )
-    return skew_join(members, groups, ["label"])
+    return skew_join(members, shuffled(groups), ["label"])

@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chordloom.operators.joins import attach_ends, skew_join
+from chordloom.operators.joins import attach_ends, shuffled, skew_join
 from chordloom.sources.scratch import materialize_counted
 
 ARCS_PER_TASK = 20_000
@@ -85,6 +85,7 @@ class Adjacency:
         self._keys = ["src"] if self._hubs is None else ["src", "shard"]
         if self._hubs is not None:
             arcs = self._with_shard_count(arcs).withColumn("shard", F.pmod(F.xxhash64("dst"), "shard"))
+        self._tasks = tasks
         self._arcs = arcs.repartition(tasks, *self._keys).sortWithinPartitions(*self._keys)
 
     @staticmethod
@@ -113,4 +114,5 @@ class Adjacency:
         if self._hubs is not None:
             every_shard = F.explode(F.sequence(F.lit(0), F.col("shard") - 1))
             senders = self._with_shard_count(senders).withColumn("shard", every_shard)
+        senders = shuffled(senders.repartition(self._tasks, *self._keys))
         return self._arcs.join(senders, self._keys).drop("shard").withColumnRenamed("dst", "node")

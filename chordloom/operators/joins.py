@@ -19,6 +19,14 @@ def union_all(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
 
 
+def shuffled(lookup: DataFrame) -> DataFrame:
+    """Have the next join shuffle ``lookup`` however small it is.
+
+    A broadcast passes through the driver, and in a loop it does so on every pass.
+    """
+    return lookup.hint("merge")
+
+
 def skew_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, which may have hot keys, to a ``lookup`` with few rows per key.
 
