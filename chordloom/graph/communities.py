@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chordloom.functions.draws import uniform
 from chordloom.graph.components import compose, connected_components, relabel
 from chordloom.graph.core import Adjacency, Graph
-from chordloom.operators.joins import skew_join
+from chordloom.operators.joins import shuffled, skew_join
 from chordloom.sources.scratch import discard, materialize, materialize_counted, materialize_measured
 
 _STEPS_PER_PLAN = 4
@@ -40,7 +40,7 @@ def _weigh_moves(adjacency: Adjacency, members: DataFrame, total: float) -> Data
     links = links.select("node", "target", "weight").union(members.select("node", "community", F.lit(0)))
     volumes = members.groupBy(F.col("community").alias("target")).agg(F.sum("strength").alias("volume"))
     options = links.groupBy("node", "target").agg(F.sum("weight").alias("weight"))
-    options = skew_join(skew_join(options, volumes, ["target"]), members, ["node"])
+    options = skew_join(skew_join(options, shuffled(volumes), ["target"]), shuffled(members), ["node"])
     is_own = F.col("target") == F.col("community")
     others = F.col("volume") - F.when(is_own, F.col("strength")).otherwise(0)
     worth = (F.col("weight") - F.col("strength") * (others / total)) / total
@@ -113,17 +113,17 @@ def louvain(graph: Graph, tolerance: float = 0.02) -> DataFrame:
     levels = [graph.nodes.select("node", "node").limit(0)]
     while arc_count and (level := _move_nodes(arcs, arc_count, tolerance)) is not None:
         levels.append(level)
-        merged = relabel(arcs, level, "src", "dst").groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-        arcs, arc_count = materialize_counted(merged)
+        merged = relabel(arcs, shuffled(level), "src", "dst")
+        arcs, arc_count = materialize_counted(merged.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
     ends = graph.arcs.withColumns({"src_label": F.col("src"), "dst_label": F.col("dst")})
-    labelled = relabel(ends, compose(levels), "src_label", "dst_label")
+    labelled = relabel(ends, shuffled(compose(levels)), "src_label", "dst_label")
     return connected_components(materialize(labelled.where(F.col("src_label") == F.col("dst_label"))))
 
 
 def modularity(graph: Graph, labels: DataFrame) -> DataFrame:
     """One row with the ``modularity`` of a ``node, label`` mapping; null without edges."""
     inner = F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0))
-    communities = relabel(graph.arcs, labels, "src", "dst").groupBy("src")
+    communities = relabel(graph.arcs, shuffled(labels), "src", "dst").groupBy("src")
     communities = communities.agg(inner.alias("inner"), F.sum("weight").alias("volume"))
     total = F.sum("volume")
     return communities.agg((F.sum("inner") / total - F.sum(F.pow("volume", 2)) / F.pow(total, 2)).alias("modularity"))
