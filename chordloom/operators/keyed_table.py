@@ -56,9 +56,12 @@ class KeyedTable:
             self._store("snapshots", revision, in_order)
         return stored
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The current rows, or those that were current after revision ``as_of``."""
-        return self._current(self._candidates(as_of))
+    def read(self, as_of: int | None = None, **derived: Column) -> DataFrame:
+        """The current rows, or those that were current after revision ``as_of``.
+
+        ``derived`` columns are added as the files are read, so a large column that only they use is not shuffled.
+        """
+        return self._current(self._candidates(as_of).withColumns(derived))
 
     def look_up(self, keys: DataFrame, as_of: int | None = None) -> DataFrame:
         """The rows that match ``keys`` on some of the key columns. Only those rows are resolved."""

@@ -4,7 +4,7 @@ Every merge keeps the columns that decide which version wins. Merging the same i
 in another order, therefore leaves the same table.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chordloom.operators.credits import with_guest_list
@@ -56,23 +56,30 @@ def edge_table(output: JobOutput) -> KeyedTable:
     return KeyedTable(output, "refreshed_edges", schema, PAIR, deleted=F.col("weight") == 0)
 
 
-def merge_into(table: KeyedTable, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def merge_into(table: KeyedTable, stored: DataFrame, incoming: DataFrame, **derived: Column) -> DataFrame:
     """Upsert the rows that beat the table's own. A new table starts as ``stored``; later, its rows compete too.
 
     Of two equally new rows that differ, the offered one wins, so a corrected stored row gets in.
+    Rows compete with a digest in the place of their content, and the winners are then fetched whole.
+    The merged table is returned with the ``derived`` columns of ``KeyedTable.read``.
     """
     if table.next_revision() == 0:
         table.upsert(stored)
-        current = table.look_up(incoming.select(*table.key).distinct())
     else:
-        current, incoming = table.read(), union_all([incoming, stored])
-    content = F.unhex(F.md5(F.to_json(F.struct(*current.columns))))
-    held = current.select(*table.key, content.alias("content"))
-    rivals = current.withColumn("is_new", F.lit(False)).unionByName(incoming.withColumn("is_new", F.lit(True)))
-    winners = first_per_group(rivals, table.key, [*table.precedence, F.desc("is_new")]).where("is_new")
-    changed = winners.withColumn("content", content).join(held, held.columns, "left_anti")
-    table.upsert(changed.select(*current.columns))
-    return table.read()
+        incoming = union_all([incoming, stored])
+    # For a join key that may be null Spark would infer a filter, which computes the digest once more.
+    content = F.coalesce(F.unhex(F.md5(F.to_json(F.struct(*table.read().columns)))), F.lit(b""))
+    held, offered = table.read(content=content), incoming.withColumn("content", content)
+    best_first = [*table.precedence, *table.key]
+    best_offers = first_per_group(offered, table.key, best_first)
+    order = Window.partitionBy(*table.key).orderBy(*table.precedence, F.desc("is_new"))
+    wins = F.col("is_new") & (F.row_number().over(order) == 1)
+    differs = ~F.lead("content").over(order).eqNullSafe(F.col("content"))
+    rivals = held.withColumn("is_new", F.lit(False)).unionByName(best_offers.withColumn("is_new", F.lit(True)))
+    changed = materialize(rivals.withColumn("changes", wins & differs).where("changes").select("content"))
+    whole = first_per_group(offered.join(changed, "content"), ["content"], best_first)
+    table.upsert(whole.select(*held.columns).drop("content"))
+    return table.read(**derived)
 
 
 def weight_shifts(stored: DataFrame, incoming: DataFrame) -> DataFrame:

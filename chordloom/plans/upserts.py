@@ -26,14 +26,15 @@ def catalog_upsert(spark: SparkSession, input_dir: str, output_dir: str | None =
     incoming = upserts.page_versions(screened_pages(output, input_dir))
     nameless = incoming.where(F.col("release_id").isNull()).dropDuplicates(["page_id", "release_pos"])
     output.set_aside("releases_without_id", nameless.withColumn("reason", F.lit("no_id")))
-    merged = upserts.merge_into(upserts.catalog_table(output), stored, incoming.dropna(subset="release_id"))
+    table, named = upserts.catalog_table(output), incoming.dropna(subset="release_id")
+    merged = upserts.merge_into(table, stored, named, track_count=track_count(F.col("media")))
     known = stored.select(*upserts.RELEASE, F.lit(True).alias("known")).distinct()
     action = F.when(F.col("known").isNull(), "inserted").when(F.col("page_id").isNotNull(), "replaced")
     return merged.join(known, upserts.RELEASE, "left").select(
         *upserts.RELEASE,
         "title",
         "release_date",
-        track_count(F.col("media")).alias("track_count"),
+        "track_count",
         "fetched_at",
         action.otherwise("kept").alias("action"),
     )
