@@ -39,9 +39,9 @@ class HubSearches:
                 sent = adjacency.send(levels[-1]).where(~rank("node").between(1, rank("hub")))
                 new, count = materialize_counted(skew_join(sent, union_all(levels[-2:]), _VISIT, "left_anti"))
                 arrivals.append(new)
-                levels.append(new.groupBy(*_VISIT).agg(F.sum("paths").alias("paths")))
+                levels.append(materialize(new.groupBy(*_VISIT).agg(F.sum("paths").alias("paths"))))
         reached = union_all([level.withColumn("distance", F.lit(steps)) for steps, level in enumerate(levels)])
-        return cls(materialize(reached), union_all(arrivals))
+        return cls(reached, union_all(arrivals))
 
     def routes(self, sample: DataFrame) -> DataFrame:
         """For rows of ``pair, ends``, the ``length`` and number of ``paths`` by way of each ``hub``."""
@@ -57,9 +57,9 @@ class HubSearches:
         passed = [chosen.where(~F.array_contains("ends", F.col("hub"))).select(F.col("hub").alias("node"))]
         on_the_way = F.col("node") != F.col("hub")
         walkers, count = materialize_counted(ends.where(on_the_way))
-        wheel = self._wheel()
-        sizes = wheel.where(F.col("low") == 0).select(*_VISIT, "slots").distinct()
         while count:
+            wheel = self._wheel(walkers)
+            sizes = wheel.where(F.col("low") == 0).select(*_VISIT, "slots").distinct()
             drawn = skew_join(walkers, sizes, _VISIT).withColumn("draw", uniform("pair", *_VISIT) * F.col("slots"))
             met = skew_join(drawn.withColumn("slot", F.floor("draw")), wheel.drop("slots"), [*_VISIT, "slot"])
             stepped = met.where(F.col("low") < F.col("draw")).groupBy("pair", *_VISIT).agg(F.max_by("src", "low"))
@@ -67,13 +67,16 @@ class HubSearches:
             passed.append(walkers.select("node"))
         return union_all(passed)
 
-    def _wheel(self) -> DataFrame:
+    def _wheel(self, walkers: DataFrame) -> DataFrame:
         """Each node's predecessors on a line of ``slots`` units, with shares from ``low`` on in proportion to paths.
 
-        A draw is joined to the few predecessors that touch its unit, however many the node has.
+        Only the nodes where ``walkers`` stand are laid out. A draw is joined to the few predecessors
+        that touch its unit, however many the node has.
         """
-        sizes = self.arrivals.groupBy(*_VISIT).agg(F.count("*").alias("slots"))
-        shares = with_running_total(self.arrivals, "before", F.col("paths"), _VISIT, ["src"], total="total")
+        # There are at most two walkers per sampled pair, whatever the graph's size.
+        arrivals = materialize(self.arrivals.join(F.broadcast(walkers.select(*_VISIT)), _VISIT, "left_semi"))
+        sizes = arrivals.groupBy(*_VISIT).agg(F.count("*").alias("slots"))
+        shares = with_running_total(arrivals, "before", F.col("paths"), _VISIT, ["src"], total="total")
         scale = F.col("slots") / F.col("total")
         low, high = F.col("before") * scale, (F.col("before") + F.col("paths")) * scale
         touched = F.explode(F.sequence(F.floor(low), F.ceil(high))).alias("slot")
