@@ -19,16 +19,20 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
 
     ``members`` has distinct rows of ``set_id, item``. The result has ``a_id < b_id``, ``shared``
     and ``jaccard``. Equal sets are compared through one representative, and their copies come back
-    only in the final rows.
+    only in the final rows. In between, sets go by numbers. Candidates are found on hashes of the
+    items, and measured on the items themselves.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     members = materialize(members)
     sets = materialize(_group_equal_sets(members, min_size))
-    representatives = sets.where(F.col("set_id") == F.col("representative")).select("set_id", "size")
-    candidates = _candidates(skew_join(members, representatives, ["set_id"]), threshold)
-    similar = _measure(candidates, members).where(F.col("jaccard") >= threshold)
-    equal = sets.where(F.col("set_id") != F.col("representative")).select(
+    representatives = sets.where(F.col("number") == F.col("representative"))
+    hashed = members.withColumn("item", _item_hash(F.col("item")))
+    candidates = materialize(_candidates(_numbered(hashed, representatives), threshold))
+    paired = candidates.select(F.explode(F.array("small_id", "large_id")).alias("number")).distinct()
+    compared = materialize(_numbered(members, materialize(sets.join(paired, "number", "left_semi"))).drop("size"))
+    similar = _measure(candidates, compared).where(F.col("jaccard") >= threshold)
+    equal = sets.where(F.col("number") != F.col("representative")).select(
         F.col("representative").alias("small_id"),
         F.col("representative").alias("large_id"),
         F.col("size").alias("shared"),
@@ -38,12 +42,23 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
 
 
 def _group_equal_sets(members: DataFrame, min_size: int) -> DataFrame:
-    """Each set's ``size`` and ``representative``, found by a 128-bit fingerprint of its items."""
+    """Each set's ``number``, ``size`` and ``representative``, found by a 128-bit fingerprint of its items."""
     halves = [F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in ("high", "low")]
     fingerprint = ["size", "high", "low"]
     sets = members.groupBy("set_id").agg(F.count("*").alias("size"), *halves).where(F.col("size") >= min_size)
-    lowest = sets.groupBy(*fingerprint).agg(F.min("set_id").alias("representative"))
-    return skew_join(sets, lowest, fingerprint).select("set_id", "size", "representative")
+    sets = materialize(sets.withColumn("number", F.monotonically_increasing_id()))
+    lowest = sets.groupBy(*fingerprint).agg(F.min("number").alias("representative"))
+    return skew_join(sets, lowest, fingerprint).select("set_id", "number", "size", "representative")
+
+
+def _item_hash(item: Column) -> Column:
+    """Items with the same hash keep a row each, so a collision can only add candidates."""
+    return F.xxhash64(item)
+
+
+def _numbered(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members of ``sets``, with the set's number as ``set_id`` and its ``size``."""
+    return skew_join(members, sets, ["set_id"]).select(F.col("number").alias("set_id"), "size", "item")
 
 
 def _at_least(amount: Column) -> Column:

@@ -45,7 +45,9 @@ def title_variants(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def near_duplicate_releases(spark: SparkSession, input_dir: str, threshold: float = 0.8) -> DataFrame:
     """Reissues, whatever they are called: all pairs of releases with nearly the same songs."""
-    songs = credits.song_casts(read_releases(spark, input_dir)).select("release_id", "song_id").distinct()
+    songs = credits.song_casts(read_releases(spark, input_dir)).select("release_id", "song_id")
+    # With a release's songs side by side, its id compresses away in each later shuffle and file.
+    songs = songs.repartition("release_id").distinct()
     pairs = similarity.similar_sets(songs.toDF("set_id", "item"), threshold)
     return pairs.toDF("a_release_id", "b_release_id", "shared_songs", "jaccard")
 

@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from chordloom.operators import joins
+from chordloom.operators import joins, similarity
 from chordloom.operators.similarity import similar_sets
 from tests.compare import assert_same_rows, rows_of
 
@@ -24,3 +24,21 @@ def test_all_similar_pairs_are_found_despite_copies_and_a_common_item(spark, mon
     ]
     found = similar_sets(spark.createDataFrame(members, "set_id bigint, item bigint"), threshold, min_size)
     assert_same_rows(rows_of(found), expected)
+
+
+def test_candidates_are_found_without_shuffling_ids_or_items_as_text(spark, exchanges):
+    members = [(name, item) for name in ("abcde", "abcd", "dcba", "vwxyz") for item in name]
+    found = similar_sets(spark.createDataFrame(members, "set_id string, item string"), 0.8)
+    assert_same_rows(rows_of(found), [("abcd", "abcde", 4, 0.8), ("abcde", "dcba", 4, 0.8), ("abcd", "dcba", 4, 1.0)])
+    ranked = [schema for schema in exchanges["Shuffle"] if "frequency" in schema]
+    assert ranked and not any("string" in schema for schema in ranked)
+
+
+def test_items_with_the_same_hash_neither_add_nor_hide_pairs(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_item_hash", lambda item: item % 4)
+    random = Random(7)
+    sets = [set(random.sample(range(12), random.randint(1, 10))) for _ in range(60)]
+    members = [(set_id, item) for set_id, items in enumerate(sets) for item in items]
+    pairs = [(a, b, len(x & y), len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(enumerate(sets), 2)]
+    found = similar_sets(spark.createDataFrame(members, "set_id bigint, item bigint"), 0.6)
+    assert_same_rows(rows_of(found), [pair for pair in pairs if pair[3] >= 0.6])
