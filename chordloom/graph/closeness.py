@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chordloom.graph.core import Adjacency, Graph
@@ -15,6 +15,51 @@ SKETCH_PRECISION = 11
 # A message here costs hundreds of times more than a single number, so tasks take fewer arcs.
 _ARCS_PER_TASK = 2_000
 
+# This many sketches at most are sent as one bit each of a 64-bit number.
+_COMMON_SKETCHES = 32
+
+_FIGURES = ["degree", "others", "within_two", "within_three", "harmonic"]
+
+
+def _common_sketches(balls: DataFrame, precision: int) -> Column:
+    """An array of the sketches that would cost most to send: those of hubs, and those that many nodes share.
+
+    Estimates can depend on the order of merging. They do not once a full-size sketch is involved
+    that merging with itself leaves as it is, so only such sketches qualify.
+    """
+    in_any_order = (F.length("sketch") > 2**precision) & (F.hll_union("sketch", "sketch") == F.col("sketch"))
+    alike = balls.where(in_any_order).groupBy(F.xxhash64("sketch")).agg(
+        F.sum(F.col("degree") * F.length("sketch")).alias("cost"), F.min("node").alias("node")
+    )
+    holders = [row["node"] for row in alike.orderBy(F.desc("cost"), "node").take(_COMMON_SKETCHES)]
+    sketches = balls.where(F.col("node").isin(holders)).select("sketch").collect()
+    return F.array(*[F.lit(sketch) for (sketch,) in sketches]).cast("array<binary>")
+
+
+def _merge_partners(adjacency: Adjacency, balls: DataFrame, grown: DataFrame, precision: int) -> DataFrame:
+    """``balls`` with the sketches of each node's ``grown`` partners merged into its own.
+
+    A common sketch travels as a bit, and is merged just once however many partners send it.
+    """
+    common, place, sketch = _common_sketches(grown, precision), F.col("place"), F.col("sketch")
+
+    def coded(rows: DataFrame) -> DataFrame:
+        placed = rows.withColumn("place", F.array_position(common, sketch).cast("int"))
+        return placed.withColumn("sketch", F.when(place == 0, sketch))
+
+    received = (
+        union_all([coded(balls), adjacency.send(coded(grown.select("node", "sketch")))])
+        .groupBy("node")
+        .agg(
+            F.when(F.count(sketch) > 0, F.hll_union_agg(sketch)).alias("sketch"),
+            F.bit_or(F.expr("shiftleft(1L, place)")).alias("places"),
+            *[F.max(name).alias(name) for name in _FIGURES],
+        )
+    )
+    named = F.filter(common, lambda _, index: F.getbit("places", index + 1) == 1)
+    merged = F.aggregate(named, sketch, lambda so_far, more: F.coalesce(F.hll_union(so_far, more), more))
+    return received.select("node", merged.alias("sketch"), *_FIGURES)
+
 
 def neighbourhood_sizes(graph: Graph, precision: int = SKETCH_PRECISION) -> DataFrame:
     """``degree``, and estimates of ``within_two``, ``within_three`` and ``harmonic`` closeness.
@@ -25,17 +70,12 @@ def neighbourhood_sizes(graph: Graph, precision: int = SKETCH_PRECISION) -> Data
     degrees = materialize(graph.degrees())
     near = graph.arcs.select(F.col("src").alias("node"), "dst").union(degrees.select("node", "node"))
     balls = near.groupBy("node").agg(F.hll_sketch_agg("dst", precision).alias("sketch")).join(degrees, "node")
-    figures = ["degree", "others", "within_two", "within_three", "harmonic"]
-    balls = materialize(balls.select("node", "sketch", *[F.col("degree").alias(name) for name in figures]))
+    balls = materialize(balls.select("node", "sketch", *[F.col("degree").alias(name) for name in _FIGURES]))
     grown = balls
     with Adjacency(graph.arcs.select("src", "dst"), graph.arc_count, _ARCS_PER_TASK) as adjacency:
         for distance in count(2):
-            merged = (
-                union_all([balls, adjacency.send(grown.select("node", "sketch"))])
-                .groupBy("node")
-                .agg(F.hll_union_agg("sketch").alias("sketch"), *[F.max(name).alias(name) for name in figures])
-                .withColumn("added", F.greatest(F.hll_sketch_estimate("sketch") - 1 - F.col("others"), F.lit(0)))
-            )
+            added = F.greatest(F.hll_sketch_estimate("sketch") - 1 - F.col("others"), F.lit(0))
+            merged = _merge_partners(adjacency, balls, grown, precision).withColumn("added", added)
             others = F.col("others") + F.col("added")
             updates = {"others": others, "harmonic": F.col("harmonic") + F.col("added") / distance}
             updates |= {name: others for name, limit in (("within_two", 2), ("within_three", 3)) if distance <= limit}
