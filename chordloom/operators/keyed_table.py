@@ -4,12 +4,12 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chordloom.operators.joins import skew_join
-from chordloom.operators.ordering import first_per_group
+from chordloom.operators.ordering import first_per_group, top_per_group
 from chordloom.sources.files import is_complete, names_in
 from chordloom.sources.output import JobOutput
 
@@ -56,12 +56,18 @@ class KeyedTable:
             self._store("snapshots", revision, in_order)
         return stored
 
-    def read(self, as_of: int | None = None, **derived: Column) -> DataFrame:
+    def read(self, as_of: int | None = None, contested: str | None = None, **derived: Column) -> DataFrame:
         """The current rows, or those that were current after revision ``as_of``.
 
         ``derived`` columns are added as the files are read, so a large column that only they use is not shuffled.
+        A column named by ``contested`` tells whether the files still hold another row of the same key.
         """
-        return self._current(self._candidates(as_of).withColumns(derived))
+        candidates = self._candidates(as_of).withColumns(derived)
+        if contested:
+            # Two rows are enough to tell, so a key with many is still trimmed before the shuffle.
+            best_two = top_per_group(candidates, contested, self.key, self._best_first(), 2)
+            candidates = best_two.withColumn(contested, F.max(contested).over(Window.partitionBy(*self.key)) > 1)
+        return self._current(candidates)
 
     def look_up(self, keys: DataFrame, as_of: int | None = None) -> DataFrame:
         """The rows that match ``keys`` on some of the key columns. Only those rows are resolved."""
@@ -111,8 +117,11 @@ class KeyedTable:
             rows = rows.unionByName(part.withColumn("revision", F.lit(revision)))
         return rows
 
+    def _best_first(self) -> list[Column]:
+        return [*self.precedence, F.desc("revision")]
+
     def _winners(self, candidates: DataFrame) -> DataFrame:
-        return first_per_group(candidates, self.key, [*self.precedence, F.desc("revision")]).drop("revision", "_bucket")
+        return first_per_group(candidates, self.key, self._best_first()).drop("revision", "_bucket")
 
     def _current(self, candidates: DataFrame) -> DataFrame:
         rows = self._winners(candidates)

@@ -4,11 +4,14 @@ Every merge keeps the columns that decide which version wins. Merging the same i
 in another order, therefore leaves the same table.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chordloom.operators.credits import with_guest_list
-from chordloom.operators.joins import skew_join, union_all
+from chordloom.operators.joins import shuffled, skew_join, union_all
 from chordloom.operators.keyed_table import KeyedTable
 from chordloom.operators.ordering import first_per_group
 from chordloom.operators.profiles import newest_sighting_first
@@ -56,17 +59,38 @@ def edge_table(output: JobOutput) -> KeyedTable:
     return KeyedTable(output, "refreshed_edges", schema, PAIR, deleted=F.col("weight") == 0)
 
 
-def merge_into(table: KeyedTable, stored: DataFrame, incoming: DataFrame, **derived: Column) -> DataFrame:
-    """Upsert the rows that beat the table's own. A new table starts as ``stored``; later, its rows compete too.
+def merge_into(
+    table: KeyedTable, stored: DataFrame, incoming: DataFrame, known: str | None = None, **derived: Column
+) -> DataFrame:
+    """Merge ``incoming`` rows into a table. A new table starts as ``stored``; later, those rows are offered too.
+
+    A new table takes each key's best offer without being read first: it cannot hold that offer yet,
+    and reads pass over an offer that a stored row beats. Later merges write only what changes the table.
+    The merged table is returned with the ``derived`` columns of ``KeyedTable.read``, and with a column
+    named by ``known`` that tells whether ``stored`` has the key. A key with a null in it is never known.
+    """
+    is_new = table.next_revision() == 0
+    changes = _changes(table, incoming if is_new else union_all([incoming, stored]))
+    if is_new:
+        table.upsert(stored)
+    table.upsert(changes)
+    if not known:
+        return table.read(**derived)
+    if not is_new:
+        stored_keys = stored.select(*table.key).distinct().withColumn(known, F.lit(True))
+        return table.read(**derived).join(stored_keys, table.key, "left").fillna({known: False})
+    # Revision 0 is ``stored`` and revision 1 has one row per key, so of two rows at least one was stored.
+    merged = table.read(contested="_contested", _stored=F.col("revision") == 0, **derived)
+    has_key = reduce(and_, [F.col(name).isNotNull() for name in table.key])
+    return merged.withColumn(known, has_key & (F.col("_stored") | F.col("_contested"))).drop("_stored", "_contested")
+
+
+def _changes(table: KeyedTable, incoming: DataFrame) -> DataFrame:
+    """The ``incoming`` rows that beat those which the table holds at the time of this call, one per key.
 
     Of two equally new rows that differ, the offered one wins, so a corrected stored row gets in.
     Rows compete with a digest in the place of their content, and the winners are then fetched whole.
-    The merged table is returned with the ``derived`` columns of ``KeyedTable.read``.
     """
-    if table.next_revision() == 0:
-        table.upsert(stored)
-    else:
-        incoming = union_all([incoming, stored])
     # For a join key that may be null Spark would infer a filter, which computes the digest once more.
     content = F.coalesce(F.unhex(F.md5(F.to_json(F.struct(*table.read().columns)))), F.lit(b""))
     held, offered = table.read(content=content), incoming.withColumn("content", content)
@@ -76,10 +100,9 @@ def merge_into(table: KeyedTable, stored: DataFrame, incoming: DataFrame, **deri
     wins = F.col("is_new") & (F.row_number().over(order) == 1)
     differs = ~F.lead("content").over(order).eqNullSafe(F.col("content"))
     rivals = held.withColumn("is_new", F.lit(False)).unionByName(best_offers.withColumn("is_new", F.lit(True)))
-    changed = materialize(rivals.withColumn("changes", wins & differs).where("changes").select("content"))
-    whole = first_per_group(offered.join(changed, "content"), ["content"], best_first)
-    table.upsert(whole.select(*held.columns).drop("content"))
-    return table.read(**derived)
+    changed = rivals.withColumn("changes", wins & differs).where("changes").select("content")
+    whole = first_per_group(offered.join(shuffled(changed), "content"), ["content"], best_first)
+    return whole.select(*held.columns).drop("content")
 
 
 def weight_shifts(stored: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -27,10 +27,9 @@ def catalog_upsert(spark: SparkSession, input_dir: str, output_dir: str | None =
     nameless = incoming.where(F.col("release_id").isNull()).dropDuplicates(["page_id", "release_pos"])
     output.set_aside("releases_without_id", nameless.withColumn("reason", F.lit("no_id")))
     table, named = upserts.catalog_table(output), incoming.dropna(subset="release_id")
-    merged = upserts.merge_into(table, stored, named, track_count=track_count(F.col("media")))
-    known = stored.select(*upserts.RELEASE, F.lit(True).alias("known")).distinct()
-    action = F.when(F.col("known").isNull(), "inserted").when(F.col("page_id").isNotNull(), "replaced")
-    return merged.join(known, upserts.RELEASE, "left").select(
+    merged = upserts.merge_into(table, stored, named, known="known", track_count=track_count(F.col("media")))
+    action = F.when(~F.col("known"), "inserted").when(F.col("page_id").isNotNull(), "replaced")
+    return merged.select(
         *upserts.RELEASE,
         "title",
         "release_date",

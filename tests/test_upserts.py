@@ -1,10 +1,14 @@
-"""What a merge moves between tasks."""
+"""What a merge reads, and what it moves between tasks."""
+
+import re
+
+from pyspark.sql import DataFrameWriter
 
 from chordloom.operators.upserts import catalog_table
 from chordloom.plans.upserts import catalog_upsert
 from chordloom.sources.output import JobOutput
 from chordloom.sources.scratch import materialize
-from tests.compare import keyed, settings
+from tests.compare import assert_same_rows, final_plan, keyed, rows_of, settings
 from tests.tables import page, release, track, write_tables
 
 
@@ -20,3 +24,47 @@ def test_only_landed_media_are_shuffled_and_winners_are_stored_whole(spark, tmp_
     table = catalog_table(JobOutput(spark, tmp_path / "out")).read()
     songs = {row.release_id: [entry.recording["id"] for entry in row.media[0].tracks] for row in table.collect()}
     assert songs == {"a/0": ["kept"], "a/1": ["new", "bonus"]}
+
+
+def test_a_first_merge_reads_the_stored_catalogs_once_and_their_copy_once(spark, tmp_path, monkeypatch):
+    files, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *args, **options) -> None:
+        files.extend(writer._df.inputFiles())
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    landed = page(1, "a", release("a", 0, "New"), hours=1)
+    folder = write_tables(tmp_path / "in", releases=[release("a", 0, "Old")], release_pages=[landed])
+    merged = catalog_upsert(spark, folder, tmp_path / "out")
+    assert keyed(materialize(merged), "title", "action") == {"New": "replaced"}
+    assert sum(file.endswith("/releases.parquet") for file in files) == 1
+    assert sum("/revision=0/" in file for file in files) == 1
+    _, below_the_shuffle = final_plan(merged).split("Exchange hashpartitioning")
+    assert re.search("WindowGroupLimit .*Partial", below_the_shuffle)
+
+
+def test_null_keys_repeats_and_older_pages_get_the_same_actions_on_every_run(spark, tmp_path):
+    stored = [release("a", 0, "Twice")] * 2 + [release("a", 1, "Newer than its page", hours=5)]
+    stored += [release("a", pos, f"Listed at {pos}", release_id="relisted") for pos in (2, 3, 4)]
+    stored += [release("a", 5, "No id") | {"release_id": None}, release(None, 0, "No owner"), release(None, 1, "Old")]
+    landed = [
+        page(1, "a", release("a", 1, "Stale"), release("a", 6, "Draft"), release("a", 6, "Draft"), None, hours=1),
+        page(2, "a", release("a", 6, "Final"), release("a", 2, None, release_id="relisted"), hours=1),
+        page(3, None, release(None, 1, "New, no owner"), hours=1),
+        page(4, "a"),
+    ]
+    folder = write_tables(tmp_path / "in", releases=stored, release_pages=landed * 2)
+    expected = [
+        ("a", "a/0", "Twice", "kept"),
+        ("a", "a/1", "Newer than its page", "kept"),
+        ("a", "relisted", None, "replaced"),
+        ("a", "a/6", "Final", "inserted"),
+        ("a", None, "No id", "inserted"),
+        (None, "None/0", "No owner", "inserted"),
+        (None, "None/1", "New, no owner", "inserted"),
+    ]
+    for _ in range(2):
+        merged = catalog_upsert(spark, folder, tmp_path / "out")
+        assert_same_rows(rows_of(merged, "owner_id", "release_id", "title", "action"), expected)
+    assert spark.read.parquet(str(tmp_path / "out/merged_catalog/changes/revision=2")).isEmpty()
