stream_trending_guests: spread visits over windows after shuffling

Symptom: The stream shuffled about seven times the bytes that it read.
Evidence: On 0.06 GB it wrote 387 MB of shuffle: 125 MB were look-up keys repeated for 13 days, and 154 MB were visits repeated for seven windows to count distinct hosts.
Fix: A visit counts only in windows that start after the same host's previous visit, so counts add up and are spread over windows after they are grouped by guest. Earlier visits are looked up with one key per guest, and the batch's own visits skip the look-up. No broadcast is added and the stored tables keep their form.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 739 -> 395 s, shuffle 4.56 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.82 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 537 -> 268 MB; at 6 GB of input CPU 3096 -> 1637 s, shuffle 32.10 -> 8.61 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 6.03 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 738 -> 672 MB; with hot keys, at 1 GB of input CPU 649 -> 400 s, shuffle 4.56 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.82 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 537 -> 268 MB.

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,19 +70,32 @@ class KeyedTable:
             candidates = best_two.withColumn(contested, F.max(contested).over(Window.partitionBy(*self.key)) > 1)
         return self._current(candidates)
 
-    def look_up(self, keys: DataFrame, as_of: int | None = None) -> DataFrame:
-        """The rows that match ``keys`` on some of the key columns. Only those rows are resolved."""
+    def look_up(self, keys: DataFrame, as_of: int | None = None, reach: timedelta | None = None) -> DataFrame:
+        """The rows that match ``keys`` on some of the key columns. Only those rows are resolved.
+
+        With a ``reach``, a row's ``time_column`` matches a key's if it is at most that far from it.
+        """
         candidates = self._candidates(as_of)
         if self.time_column:
             period = keys.agg(*[end(self.time_column).cast("string") for end in (F.min, F.max)]).first()
             first, last = (F.lit(moment).cast(keys.schema[self.time_column].dataType) for moment in period)
+            if reach is not None:
+                first, last = first - F.lit(reach), last + F.lit(reach)
             candidates = candidates.where(F.col(self.time_column).between(first, last))
         if self.cluster_by:
             buckets = [str(bucket) for (bucket,) in keys.select(self._bucket()).take(_MAX_FILTERED_BUCKETS + 1)]
             if len(buckets) <= _MAX_FILTERED_BUCKETS:
                 candidates = candidates.where(f"_bucket IN ({', '.join(buckets) or 'NULL'})")
+        if reach is not None:
+            return self._current(self._within_reach(candidates, keys, reach))
         return self._current(skew_join(candidates, keys, keys.columns, "left_semi"))
 
+    def _within_reach(self, candidates: DataFrame, keys: DataFrame, reach: timedelta) -> DataFrame:
+        time, others = F.col(self.time_column), keys.drop(self.time_column).columns
+        wanted = keys.groupBy(*others).agg(F.collect_set(time).alias("_moments"))
+        is_near = F.exists("_moments", lambda moment: time.between(moment - F.lit(reach), moment + F.lit(reach)))
+        return skew_join(candidates, wanted, others).where(is_near).select(*candidates.columns)
+
     def _bucket(self) -> Column:
         return F.pmod(F.hash(*self.cluster_by), F.lit(_BUCKETS))
 

@@ -2,11 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chordloom.functions.times import day_start
 from chordloom.operators.credits import listed_guests, with_guest_list
+from chordloom.operators.joins import union_all
 from chordloom.operators.keyed_table import KeyedTable
 from chordloom.operators.ordering import top_per_group
 from chordloom.operators.ties import ARC, PAIR, host_and_guest, unordered_pair, within_roster
@@ -44,6 +45,34 @@ def live_edges(roster: DataFrame, releases: DataFrame, output: JobOutput) -> Liv
     return LiveTable(batch_writer(sightings, output, edges.name, apply), edges.read)
 
 
+def _window_spans(visits: DataFrame, days: int) -> DataFrame:
+    """How many ``hosts`` each guest gains in the windows that start from ``first_start`` to ``last_start``.
+
+    A visit counts only in the windows that start after the same host's previous visit, so the spans
+    of a window add up to its distinct hosts. However popular, a guest has at most ``days`` spans a day.
+    """
+    day = F.col("day")
+    previous = F.lag(day).over(Window.partitionBy(*ARC).orderBy(day))
+    first = F.greatest(previous, day - F.lit(timedelta(days=days))) + F.lit(timedelta(days=1))
+    spans = visits.select(F.col("dst_id").alias("guest_id"), first.alias("first_start"), day.alias("last_start"))
+    return spans.where("first_start <= last_start").groupBy(*spans.columns).agg(F.count("*").alias("hosts"))
+
+
+def _standings(spans: DataFrame, leaders: DataFrame) -> DataFrame:
+    """``hosts`` per window and guest: the sum of its spans, or its count among earlier ``leaders`` if that is more."""
+    start = F.col("window_start")
+    earlier = leaders.withColumns({"first_start": start, "last_start": start}).withColumnRenamed("hosts", "earlier")
+    # Left to itself, Spark would merge the partitions by their size before the spans are spread out.
+    tasks = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        union_all([spans, earlier])
+        .repartition(tasks, "guest_id")
+        .withColumn("window_start", F.explode(F.sequence("first_start", "last_start")))
+        .groupBy("window_start", "guest_id")
+        .agg(F.greatest(F.sum("hosts"), F.max("earlier")).alias("hosts"))
+    )
+
+
 def live_trending_guests(
     roster: DataFrame, releases: DataFrame, output: JobOutput, days: int = 7, count: int = 10
 ) -> LiveTable:
@@ -57,20 +86,11 @@ def live_trending_guests(
     visits = KeyedTable(output, "live_visits", arrivals.schema, arrivals.columns, time_column="day")
     schema = "window_start timestamp_ntz, guest_rank bigint, guest_id string, hosts bigint"
     leaders = KeyedTable(output, "live_trending_guests", schema, ["window_start", "guest_rank"])
-    entry = ["window_start", "guest_id"]
-
-    def in_windows(rows: DataFrame) -> DataFrame:
-        starts = F.array(*[F.col("day") - F.lit(timedelta(days=back)) for back in range(days)])
-        return rows.select(F.explode(starts).alias("window_start"), F.col("dst_id").alias("guest_id"), "src_id")
 
     def apply(batch: DataFrame, number: int) -> None:
         new = visits.upsert(within_roster(materialize(batch.distinct(), output.spark), roster, ARC), number)
-        reach, day = F.lit(timedelta(days=days - 1)), F.col("day")
-        nearby = new.select("dst_id", F.explode(F.sequence(day - reach, day + reach)).alias("day")).distinct()
-        recounted = in_windows(visits.look_up(nearby, number)).groupBy(*entry)
-        recounted = recounted.agg(F.count_distinct("src_id").alias("hosts"))
-        standings = recounted.unionByName(leaders.read(as_of=number - 1).drop("guest_rank"))
-        standings = standings.groupBy(*entry).agg(F.max("hosts").alias("hosts"))
+        nearby = visits.look_up(new.select("dst_id", "day"), number - 1, reach=timedelta(days=days - 1))
+        standings = _standings(_window_spans(new.unionByName(nearby), days), leaders.read(as_of=number - 1))
         order = [F.desc("hosts"), "guest_id"]
         leaders.upsert(top_per_group(standings, "guest_rank", ["window_start"], order, count), number)
 

@@ -1,5 +1,6 @@
 """Keyed tables and scratch tables."""
 
+from datetime import timedelta
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from chordloom.operators.keyed_table import KeyedTable
 from chordloom.sources.output import JobOutput
 from chordloom.sources.scratch import discard, materialize, materialize_counted, scratch_scope
-from tests.compare import final_plan, keyed, rows_scanned
+from tests.compare import final_plan, keyed, rows_of, rows_scanned
+from tests.tables import at
 
 SCHEMA = "key bigint, value bigint"
 
@@ -61,6 +63,15 @@ def test_a_look_up_by_time_narrows_the_scan(spark, tmp_path):
     assert "GreaterThanOrEqual(key,3), LessThanOrEqual(key,5)" in final_plan(found)
 
 
+def test_a_look_up_with_a_reach_finds_each_row_near_a_key_once(spark, tmp_path):
+    schema = "key bigint, time timestamp_ntz"
+    table = KeyedTable(JobOutput(spark, tmp_path), "t", schema, ["key", "time"], time_column="time")
+    table.upsert(spark.createDataFrame([(key, at(hour)) for key in (1, 2) for hour in range(12)], schema))
+    keys = spark.createDataFrame([(1, at(2)), (1, at(2)), (1, at(3)), (1, at(9)), (2, None), (None, at(6))], schema)
+    found = table.look_up(keys, reach=timedelta(hours=1))
+    assert sorted(rows_of(found)) == [(1, at(hour)) for hour in (1, 2, 3, 4, 8, 9, 10)]
+
+
 def test_a_half_written_revision_is_ignored_and_then_replaced(spark, tmp_path):
     table = KeyedTable(JobOutput(spark, tmp_path), "t", SCHEMA, ["key"])
     table.upsert(rows(spark, {1: 10}))
