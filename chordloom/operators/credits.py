weights_by_evidence: shuffle each guest credit once, by pair

Symptom: The query shuffled about nine times the bytes that it read.
Evidence: On 0.06 GB it wrote 534 MB of shuffle: 131 MB to drop repeated releases, the owner's own tracks included, and 344 MB because three distinct counts copy every credit four times and shuffle twice.
Fix: Only guest credits are shuffled, once, by pair; repeats are dropped and all four counts taken in that task. A counting pass first finds hosts with over 50,000 credits of one guest, and those credits stay spread over all tasks, so no group grows with the input. No broadcast is forced.
Effect: at 1 GB of input CPU 452 -> 425 s, shuffle 4.93 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.95 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 780 -> 549 MB; at 6 GB of input CPU 2266 -> 1706 s, shuffle 40.79 -> 9.91 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 5.73 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 805 -> 374 MB; with hot keys, at 1 GB of input CPU 444 -> 397 s, shuffle 4.93 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.95 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 780 -> 549 MB.

@@ -4,6 +4,8 @@ An owner is paired with the artists credited on its tracks. The owner need not b
 and two guests of one track are not thereby linked.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,13 +50,23 @@ def flatten_credits(catalog: DataFrame) -> DataFrame:
     return _unnest(catalog, "media.tracks", _track_summary(F.col("track")))
 
 
-def distinct_credits(catalog: DataFrame, *columns: str, with_songs: bool = False) -> DataFrame:
+def distinct_credits(
+    catalog: DataFrame, *columns: str, with_songs: bool = False, gather: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Like ``flatten_credits`` with the given ``columns``, for a catalog whose rows may repeat.
 
     Repeats are dropped per release, after each track is cut down to what its credits need.
+    A caller that filters and shuffles the credits anyway gives that step as ``gather``. Repeats are
+    then dropped among the rows that it returns, which must keep their positions, and no release is shuffled.
     """
     discs = F.transform("media.tracks", lambda disc: F.transform(disc, lambda track: _track_summary(track, with_songs)))
-    credits = _unnest(catalog.select(*PLACE, *columns, discs.alias("media")).distinct(), "media", F.col("track"))
+    releases = catalog.select(*PLACE, *columns, discs.alias("media"))
+    if gather:
+        # The hash keeps apart rows that claim one place but differ in their tracks.
+        repeated = _unnest(releases.withColumn("_tracks_hash", F.xxhash64("media")), "media", F.col("track"))
+        credits = gather(repeated).distinct().drop("_tracks_hash")
+    else:
+        credits = _unnest(releases.distinct(), "media", F.col("track"))
     return credits if with_songs else credits.drop("song_id")
 
 

@@ -12,6 +12,7 @@ from chordloom.operators.catalog import PAGE_SIZE, PLACE, cap_catalog
 from chordloom.operators.credits import (
     distinct_credits,
     drop_self_credits,
+    flatten_credits,
     guest_credits,
     require_recording,
     song_casts,
@@ -21,9 +22,12 @@ from chordloom.sources.scratch import materialize, materialize_counted
 
 ARC = ["src_id", "dst_id"]
 PAIR = ["a_id", "b_id"]
+_ARC_HASHES = ["src_hash", "dst_hash"]
 
 # A track with this many credits gives about 2,000 pairs.
 SMALL_CAST = 64
+# This many credits of one guest in one catalog are about 12 MB of rows in a task.
+SMALL_TIE = 50_000
 
 
 def host_and_guest() -> list[Column]:
@@ -131,20 +135,43 @@ def evidence_mentions(credits: DataFrame) -> DataFrame:
     )
 
 
+def _paired_guests(credits: DataFrame) -> DataFrame:
+    """The guest credits, with host and guest given as their pair and ``a_hosts``, and as hashes."""
+    kept = credits.drop("owner_id", "credited_id", "has_recording").columns
+    guests = drop_self_credits(require_recording(credits)).select(*host_and_guest(), *kept)
+    hashes = [F.hash(end).alias(name) for end, name in zip(ARC, _ARC_HASHES)]
+    return guests.select(*unordered_pair(), (F.col("src_id") < F.col("dst_id")).alias("a_hosts"), *hashes, *kept)
+
+
 def alternative_weights(catalog: DataFrame) -> DataFrame:
-    """Each pair weighed by distinct titles, releases and songs, and by raw credits."""
-    measures = {
-        "by_title": F.count_distinct("title"),
-        "by_release": F.count_distinct("release_id"),
-        "by_song": F.count_distinct("song_id"),
-        "by_mention": F.count("*"),
-    }
-    directed = (
-        drop_self_credits(require_recording(distinct_credits(catalog, "release_id", "title", with_songs=True)))
-        .groupBy(*host_and_guest())
-        .agg(*[measure.alias(name) for name, measure in measures.items()])
-    )
-    return directed.groupBy(*unordered_pair()).agg(*[F.sum(name).alias(name) for name in measures])
+    """Each pair weighed by distinct titles, releases and songs, and by raw credits.
+
+    A pair's credits are shuffled once, to the task that drops their repeats and takes all four counts.
+    Directions that a first pass counts to be too large for that are spread over all tasks by value.
+    That pass moves only hashes, so it may take a small one for a large one; both ways count exactly.
+    """
+    evidence = {"by_title": "title", "by_release": "release_id", "by_song": "song_id"}
+    direction, mentions = [*PAIR, "a_hosts"], F.count("*").alias("by_mention")
+    sizes = _paired_guests(flatten_credits(catalog)).groupBy(*_ARC_HASHES).count()
+    crowded, any_crowded = materialize_counted(sizes.where(F.col("count") > SMALL_TIE))
+
+    def by_pair(credits: DataFrame) -> DataFrame:
+        guests = _paired_guests(credits)
+        if any_crowded:
+            guests = skew_join(guests, crowded, _ARC_HASHES, "left_anti")
+        return guests.drop(*_ARC_HASHES).repartition(*PAIR)
+
+    small = distinct_credits(catalog, "release_id", "title", with_songs=True, gather=by_pair)
+    # Several ``count_distinct`` would copy each row once per count and shuffle the copies again.
+    counts = [F.size(F.collect_set(column)).alias(name) for name, column in evidence.items()]
+    directed = small.groupBy(*direction).agg(*counts, mentions)
+    if any_crowded:
+        hosted = skew_join(catalog.withColumn("src_hash", F.hash("owner_id")), crowded, ["src_hash"], "left_semi")
+        large = _paired_guests(distinct_credits(hosted, "release_id", "title", with_songs=True))
+        large = skew_join(large, crowded, _ARC_HASHES, "left_semi")
+        counts = [F.count_distinct(column).alias(name) for name, column in evidence.items()]
+        directed = directed.unionByName(large.groupBy(*direction).agg(*counts, mentions))
+    return directed.groupBy(*PAIR).agg(*[F.sum(name).alias(name) for name in (*evidence, "by_mention")])
 
 
 def page_limit_losses(catalog: DataFrame, limit: int = PAGE_SIZE) -> DataFrame:
