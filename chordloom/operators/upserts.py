@@ -101,7 +101,9 @@ def _changes(table: KeyedTable, incoming: DataFrame) -> DataFrame:
     differs = ~F.lead("content").over(order).eqNullSafe(F.col("content"))
     rivals = held.withColumn("is_new", F.lit(False)).unionByName(best_offers.withColumn("is_new", F.lit(True)))
     changed = rivals.withColumn("changes", wins & differs).where("changes").select("content")
-    whole = first_per_group(offered.join(shuffled(changed), "content"), ["content"], best_first)
+    # Few offers may change an existing table. Once stored, Spark sees that and drops the others before the shuffle.
+    changed = shuffled(changed) if table.next_revision() == 0 else materialize(changed)
+    whole = first_per_group(offered.join(changed, "content"), ["content"], best_first)
     return whole.select(*held.columns).drop("content")
 
 

@@ -44,6 +44,15 @@ def test_a_first_merge_reads_the_stored_catalogs_once_and_their_copy_once(spark,
     assert re.search("WindowGroupLimit .*Partial", below_the_shuffle)
 
 
+def test_a_later_merge_picks_its_few_changes_before_whole_rows_are_shuffled(spark, tmp_path, exchanges):
+    landed = page(1, "a", release("a", 0, "New"), hours=1)
+    folder = write_tables(tmp_path / "in", releases=[release("a", 0, "Old")], release_pages=[landed])
+    catalog_upsert(spark, folder, tmp_path / "out")
+    exchanges["Broadcast"].clear()
+    catalog_upsert(spark, folder, tmp_path / "out")
+    assert exchanges["Broadcast"] == ["struct<content:binary>"]
+
+
 def test_null_keys_repeats_and_older_pages_get_the_same_actions_on_every_run(spark, tmp_path):
     stored = [release("a", 0, "Twice")] * 2 + [release("a", 1, "Newer than its page", hours=5)]
     stored += [release("a", pos, f"Listed at {pos}", release_id="relisted") for pos in (2, 3, 4)]
